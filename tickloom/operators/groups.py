@@ -69,7 +69,13 @@ def column(table: pa.Table, name: str) -> np.ndarray:
 
 
 def sort_table(table: pa.Table, order: Sequence[str]) -> pa.Table:
-    """A table sorted by numeric or time columns that hold no nulls."""
+    """A table sorted by numeric or time columns that hold no nulls.
+
+    Spark labels the times it hands over with the session zone but takes back only UTC.
+    """
+    for index, field in enumerate(table.schema):
+        if pa.types.is_timestamp(field.type):
+            table = table.set_column(index, field.name, table[index].cast(pa.timestamp("us", "UTC")))
     return table.take(np.lexsort([column(table, name) for name in reversed(order)]))
 
 
