@@ -1,61 +1,24 @@
-"""Mergeable summaries of prices: a weight, a mean and the summed squared deviations (``m2``).
+"""Mergeable summaries of prices: a count ``n``, a ``mean`` and summed squared deviations ``m2``.
 
-Summaries are merged around their means (Chan, Golub and LeVeque, 1979), never through sums of
-squares, which lose the cents of a five-digit price. Equal prices give an ``m2`` of exactly zero,
-so "the deviation is above zero" reliably means "the price moved".
+Summaries are kept around their means (Chan, Golub and LeVeque, 1979), never as sums of squares,
+which lose the cents of a five-digit price. Equal prices give an ``m2`` of exactly zero, so "the
+deviation is above zero" reliably means "the price moved".
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-class Moments(NamedTuple):
-    """SQL expressions for the parts of a summary. An empty one has weight 0 and a null mean."""
-
-    n: str = "n"
-    mean: str = "mean"
-    m2: str = "m2"
-
-    @classmethod
-    def named(cls, suffix: object) -> "Moments":
-        """The summary held in the columns ``n_<suffix>``, ``mean_<suffix>`` and ``m2_<suffix>``."""
-        return cls(*(f"{field}_{suffix}" for field in cls._fields))
-
-    def aliased(self, names: "Moments | None" = None) -> list[Column]:
-        """The three parts as columns with the given names."""
-        return [F.expr(f"{part} AS {name}") for part, name in zip(self, names or Moments())]
-
-    def deviation(self) -> Column:
-        """The sample standard deviation; null for fewer than two values."""
-        return F.expr(f"IF({self.n} > 1, sqrt(({self.m2}) / ({self.n} - 1)), NULL)")
-
-
-def summarise(value: str) -> Moments:
-    """Aggregate expressions that summarise a column within each group."""
+def summarise(value: str) -> list[Column]:
+    """The aggregates ``n``, ``mean`` and ``m2`` of a column."""
     constant = f"min({value}) = max({value})"
-    return Moments(
-        n=f"count({value})",
-        mean=f"IF({constant}, min({value}), avg({value}))",
-        m2=f"IF({constant}, 0D, var_pop({value}) * count({value}))",
-    )
-
-
-def merge(parts: Sequence[Moments]) -> Moments:
-    """The summary of the union of disjoint parts that stand side by side in one row."""
+    return [
+        F.expr(f"count({value}) AS n"),
+        F.expr(f"IF({constant}, min({value}), avg({value})) AS mean"),
+        F.expr(f"IF({constant}, 0D, var_pop({value}) * count({value})) AS m2"),
+    ]
 
-    def total(terms) -> str:
-        return "(" + " + ".join(f"coalesce({term}, 0)" for term in terms) + ")"
 
-    n = total(part.n for part in parts)
-    pivot = f"coalesce({', '.join(part.mean for part in parts)})"
-    offsets = [f"({part.mean} - {pivot})" for part in parts]
-    pull = total(f"{part.n} * {offset}" for part, offset in zip(parts, offsets))
-    spread = total(f"{p.m2} + {p.n} * {d} * {d}" for p, d in zip(parts, offsets))
-    return Moments(
-        n=n,
-        mean=f"IF({n} > 0, {pivot} + {pull} / {n}, NULL)",
-        m2=f"IF({n} > 0, greatest({spread} - pow({pull}, 2) / {n}, 0D), NULL)",
-    )
+def sample_deviation(n: Column, m2: Column) -> Column:
+    """The sample standard deviation of a summary; null for fewer than two values."""
+    return F.when(n > 1, F.sqrt(m2 / (n - 1)))

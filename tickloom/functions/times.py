@@ -77,6 +77,14 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return micros_between(earlier, later) / SECOND
 
 
+def order_key(time: str, number: str) -> Column:
+    """One decimal that sorts like a time followed by a 64-bit number.
+
+    A struct would do too, but Spark cannot keep one in a hash aggregate and would sort all rows.
+    """
+    return F.expr(f"CAST(unix_micros({time}) AS decimal(18, 0)) * {2**64}BD + {number}")
+
+
 def date_of(time: Column | str, utc_offset: int = 0) -> Column:
     """The calendar date of an instant at a fixed offset from UTC."""
     return F.date_from_unix_date(floor_div(F.unix_micros(time) + utc_offset, DAY).cast("int"))

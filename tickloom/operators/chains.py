@@ -1,12 +1,15 @@
 """Following each tick's first higher match onward to the peak of its rally."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.groups import answer_in_groups, column
-from tickloom.operators.lookahead import LOOK_AHEAD, block_length, first_beyond, ticks_in_reach
+from tickloom.operators.arrays import column
+from tickloom.operators.lookahead import LOOK_AHEAD, first_above, later_rows, possible_matches
+from tickloom.operators.lookups import Answers, Lookup, block_length, look_around
 from tickloom.sources.scratch import materialize
 
 _PEAK_COLUMNS = "peak_tick_id bigint, peak_price double, peak_us bigint, hops bigint, open boolean"
@@ -21,32 +24,32 @@ def rally_peaks(ticks: DataFrame, reach: int = LOOK_AHEAD) -> DataFrame:
     doubling that follows, which needs a logarithmic number of joins for a rally of any length.
     """
     block = block_length(reach)
-    local = materialize(
-        answer_in_groups(
-            ticks_in_reach(ticks, reach),
-            lambda asking, answering: _climb(asking, answering, reach, block),
-            _PEAK_COLUMNS,
-        )
-    )
-    unfinished = local.where("open")
-    entered = unfinished.select(F.col("peak_tick_id").alias("tick_id")).distinct()
-    gateways = materialize(local.select("tick_id", "hops", *_PEAK).join(entered, "tick_id", "semi"))
+    climb = Lookup(partial(_climb, reach, block), _PEAK_COLUMNS, possible_matches, after=reach)
+    local = materialize(look_around(ticks, climb, block=block))
+    entered = local.where("open").select(F.col("peak_tick_id").alias("tick_id")).distinct()
+    near_start = local.where(F.pmod(F.unix_micros("event_time"), F.lit(block)) < reach)
+    gateways = near_start.select("tick_id", "hops", *_PEAK).join(entered, "tick_id", "semi")
+    gateways = materialize(gateways)
     while not gateways.where("open").isEmpty():
         gateways = materialize(_jump(gateways, gateways))
     return _jump(local, gateways).drop("open")
 
 
-def _climb(asking: pa.Table, answering: pa.Table, reach: int, block: int) -> dict:
+def _climb(reach: int, block: int, asking: pa.Table, answering: pa.Table) -> Answers:
     """Where each asking tick's chain ends or leaves the block."""
-    block_end = (column(answering, "block")[:1] + 1) * block
-    outside = column(answering, "event_us") >= block_end
-    successor = np.where(outside, -1, first_beyond(answering, answering, reach, 1.0))
+
+    def first_higher(ticks: pa.Table) -> np.ndarray:
+        ranges = later_rows(ticks, answering, reach)
+        return first_above(column(answering, "price"), column(ticks, "price"), *ranges)
+
+    outside = column(answering, "event_time") // block != column(answering, "block")
+    successor = np.where(outside, -1, first_higher(answering))
     hops = (successor >= 0).astype(np.int64)
     end = np.where(successor >= 0, successor, np.arange(len(successor)))
     while hops[end].any():
         hops, end = hops + hops[end], end[end]
 
-    first = first_beyond(asking, answering, reach, 1.0)
+    first = first_higher(asking)
     climbs, peak = first >= 0, end[first]
 
     def at_peak(name: str) -> pa.Array:
@@ -55,7 +58,7 @@ def _climb(asking: pa.Table, answering: pa.Table, reach: int, block: int) -> dic
     return {
         "peak_tick_id": at_peak("tick_id"),
         "peak_price": at_peak("price"),
-        "peak_us": at_peak("event_us"),
+        "peak_us": at_peak("event_time"),
         "hops": pa.array(np.where(climbs, hops[first] + 1, 0)),
         "open": pa.array(climbs & outside[peak]),
     }

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, MINUTE, period_index
-from tickloom.operators.groups import column
+from tickloom.operators.arrays import column
 from tickloom.session import ship_code_with_tasks
 from tickloom.sources.scratch import materialize
 

@@ -1,29 +1,21 @@
-"""Keeping groups small enough for one task, and running array code on them.
+"""Keeping groups small enough for one task, and broadcasts small enough for every executor.
 
 Any symbol, and even any single instant of a symbol, may hold a large share of all rows. Operators
-therefore count their groups first, which costs one narrow pre-aggregated scan, and split those
-that exceed ``spark.tickloom.maxGroupRows``. Splitting never changes a result.
+therefore cut time into blocks, count their groups, which costs one narrow pre-aggregated scan, and
+split those that exceed ``spark.tickloom.maxGroupRows``. Splitting never changes a result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom.functions.times import floor_div
-from tickloom.session import ship_code_with_tasks
 from tickloom.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.tickloom.maxGroupRows"
 MAX_BROADCAST_ROWS_SETTING = "spark.tickloom.maxBroadcastRows"
 
-# What with_neighbours adds to each row.
-NEIGHBOUR_GROUP = ("symbol", "block", "shard")
-_NEIGHBOUR_COLUMNS = ["event_us", "block", "shard", "asks", "answers"]
-
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a task may hold in memory."""
@@ -63,123 +55,14 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(found, crowded.schema))
 
 
-def column(table: pa.Table, name: str) -> np.ndarray:
-    """A column of an Arrow table as a numpy array."""
-    return table[name].to_numpy()
-
-
-def sort_table(table: pa.Table, order: Sequence[str]) -> pa.Table:
-    """A table sorted by numeric or time columns that hold no nulls.
-
-    Spark labels the times it hands over with the session zone but takes back only UTC.
-    """
-    for index, field in enumerate(table.schema):
-        if pa.types.is_timestamp(field.type):
-            table = table.set_column(index, field.name, table[index].cast(pa.timestamp("us", "UTC")))
-    return table.take(np.lexsort([column(table, name) for name in reversed(order)]))
-
-
-def apply_sorted(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    function: Callable[[pa.Table], pa.Table],
-    schema: StructType | str,
-) -> DataFrame:
-    """Apply a function to each group as a sorted Arrow table. The caller bounds the groups."""
-    ship_code_with_tasks()
-    return rows.groupBy(*keys).applyInArrow(lambda t: function(sort_table(t, order)), schema)
-
-
 def overlapping_blocks(
     rows: DataFrame, time: str, *, block: int, before: int = 0, after: int = 0
 ) -> DataFrame:
-    """Copy each row to every ``block`` of time whose rows look ``before`` or ``after`` as far as it.
+    """Copy each row to every ``block`` of time whose rows look ``before`` or ``after`` up to it.
 
-    A window function can then be partitioned by block. ``at_home`` marks the copy to keep.
+    Work that looks only that far can then be split by block. ``at_home`` marks the original.
     """
     micros = F.unix_micros(time)
     blocks = F.sequence(floor_div(micros - after, block), floor_div(micros + before, block))
     copies = rows.withColumn("block", F.explode(blocks))
     return copies.withColumn("at_home", F.col("block") == floor_div(micros, block))
-
-
-def with_neighbours(
-    ticks: DataFrame,
-    *,
-    block: int,
-    before: int = 0,
-    after: int = 0,
-    condense: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Arrange ticks in bounded groups in which each sees its symbol's ticks nearby in time.
-
-    A group is a symbol's ``block`` of time. Every tick ``asks`` in exactly one group, and that
-    group holds rows that ``answers`` for the whole span from ``before`` the tick to ``after`` it.
-    The ticks of a crowded block are dealt out over several shards; each shard gets a copy of
-    ``condense(ticks of the block)``, which must give the same answers with few rows per instant.
-    """
-
-    def placed(rows: DataFrame) -> DataFrame:
-        micros = F.unix_micros("event_time")
-        return rows.withColumns({"event_us": micros, "block": floor_div(micros, block)})
-
-    def copied_to_neighbours(rows: DataFrame, asks_at_home: bool) -> DataFrame:
-        copies = overlapping_blocks(rows, "event_time", block=block, before=before, after=after)
-        roles = {"asks": F.col("at_home") & asks_at_home, "answers": F.lit(True)}
-        return copies.withColumns(roles).drop("at_home")
-
-    keys = ["symbol", "block"]
-    rows = placed(ticks)
-    crowded = crowded_groups(rows, keys)
-    if crowded is None:
-        return copied_to_neighbours(rows, True).withColumn("shard", F.lit(0))
-
-    dense = rows.join(crowded, keys, "semi")
-    answers = copied_to_neighbours(rows.join(crowded, keys, "anti"), True).unionByName(
-        copied_to_neighbours(placed(condense(dense)), False), allowMissingColumns=True
-    )
-    return deal_out(dense, answers, keys, crowded)
-
-
-def deal_out(
-    asking: DataFrame, answering: DataFrame, keys: Sequence[str], crowded: DataFrame | None
-) -> DataFrame:
-    """Unite asking and answering rows, salting crowded groups with a ``shard``.
-
-    An asking row goes to one shard of its group and an answering row to all of them.
-    """
-    asking = asking.withColumns({"asks": F.lit(True), "answers": F.lit(False)})
-    if "asks" not in answering.columns:
-        answering = answering.withColumns({"asks": F.lit(False), "answers": F.lit(True)})
-    if crowded is None:
-        return asking.unionByName(answering, allowMissingColumns=True).withColumn("shard", F.lit(0))
-
-    def sharded(rows: DataFrame, shard: str) -> DataFrame:
-        counted = rows.join(crowded, list(keys), "left").fillna({"shards": 1})
-        return counted.withColumn("shard", F.expr(shard)).drop("shards")
-
-    return sharded(asking, "int(pmod(xxhash64(tick_id), shards))").unionByName(
-        sharded(answering, "explode(sequence(0, shards - 1))"), allowMissingColumns=True
-    )
-
-
-def answer_in_groups(
-    rows: DataFrame,
-    answer: Callable[[pa.Table, pa.Table], dict[str, pa.Array | pa.ChunkedArray]],
-    added_columns: str,
-) -> DataFrame:
-    """Extend each asking row by the columns that ``answer(asking, answering)`` computes.
-
-    Both tables come sorted by time and ``tick_id``.
-    """
-
-    def extend(group: pa.Table) -> pa.Table:
-        asking = group.filter(group["asks"])
-        result = asking.drop_columns(_NEIGHBOUR_COLUMNS)
-        for name, values in answer(asking, group.filter(group["answers"])).items():
-            result = result.append_column(name, values)
-        return result
-
-    fields = rows.drop(*_NEIGHBOUR_COLUMNS).schema.fields + StructType.fromDDL(added_columns).fields
-    return apply_sorted(rows, NEIGHBOUR_GROUP, ("event_us", "tick_id"), extend, StructType(fields))

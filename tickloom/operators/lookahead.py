@@ -1,35 +1,23 @@
-"""Searching forward in time from every tick: the next higher price, lower price or later price.
-
-A self-join on a time range would pair each tick with every tick in reach. Here each block of a
-symbol's ticks is shuffled once and searched in logarithmic time per tick.
-"""
+"""Lookups into each tick's future: the next higher price, lower price or later price."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, SECOND, period_index
-from tickloom.operators.groups import (
-    answer_in_groups,
-    column,
-    crowded_groups,
-    deal_out,
-    task_count,
-    with_neighbours,
-)
+from tickloom.functions.times import SECOND
+from tickloom.operators.arrays import column, pick
+from tickloom.operators.groups import task_count
+from tickloom.operators.lookups import Answers, Lookup
 from tickloom.operators.resampling import last_per_instant
-from tickloom.sources.scratch import materialize
 
 LOOK_AHEAD = 20 * SECOND
 # A lower price is a higher one with the sign turned.
 DIRECTIONS = {"higher": 1.0, "lower": -1.0}
 
-_BLOCK = HOUR
-_MOVE_COLUMNS = ", ".join(f"{d}_tick_id bigint, {d}_wait_us bigint" for d in DIRECTIONS)
-
 
 def first_above(
     values: np.ndarray, limits: np.ndarray, starts: np.ndarray, stops: np.ndarray
@@ -50,29 +38,28 @@ def first_above(
     return np.where(found < stops, found, -1)
 
 
-def first_beyond(asking: pa.Table, answering: pa.Table, reach: int, sign: float) -> np.ndarray:
-    """For each asking tick the first answering row in ``(t, t + reach]`` beyond its price, or -1."""
-    times, asked_at = column(answering, "event_us"), column(asking, "event_us")
-    return first_above(
-        sign * column(answering, "price"),
-        sign * column(asking, "price"),
-        times.searchsorted(asked_at, "right"),
-        times.searchsorted(asked_at + reach, "right"),
-    )
-
+def later_rows(
+    asking: pa.Table, answering: pa.Table, reach: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per asking tick the range of answering rows in ``(t, t + reach]``, or to its group's end."""
+    clock, asked_at = column(answering, "clock"), column(asking, "clock")
+    if reach is None:
+        stops = column(answering, "group").searchsorted(column(asking, "group"), "right")
+    else:
+        stops = clock.searchsorted(asked_at + reach, "right")
+    return clock.searchsorted(asked_at, "right"), stops
 
-def _pick(table: pa.Table, name: str, rows: np.ndarray) -> pa.ChunkedArray:
-    """A column's values at the given rows; null for -1."""
-    return table[name].take(pa.array(rows, mask=rows < 0))
 
-
-def _moves(asking: pa.Table, answering: pa.Table, reach: int) -> dict:
+def find_moves(asking: pa.Table, answering: pa.Table, reach: int | None) -> Answers:
+    """The columns of :func:`first_moves`."""
+    ranges = later_rows(asking, answering, reach)
+    prices, limits = column(answering, "price"), column(asking, "price")
+    times = np.append(column(answering, "event_time"), 0)
     moves = {}
-    times = np.append(column(answering, "event_us"), 0)
     for direction, sign in DIRECTIONS.items():
-        found = first_beyond(asking, answering, reach, sign)
-        waits = times[found] - column(asking, "event_us")
-        moves[f"{direction}_tick_id"] = _pick(answering, "tick_id", found)
+        found = first_above(sign * prices, sign * limits, *ranges)
+        waits = times[found] - column(asking, "event_time")
+        moves[f"{direction}_tick_id"] = pick(answering, "tick_id", found)
         moves[f"{direction}_wait_us"] = pa.array(waits, mask=found < 0)
     return moves
 
@@ -80,42 +67,29 @@ def _moves(asking: pa.Table, answering: pa.Table, reach: int) -> dict:
 def possible_matches(ticks: DataFrame) -> DataFrame:
     """The ticks that set a new high or low within their instant, taken in ``tick_id`` order.
 
-    No other tick can be anyone's first match. The filter runs on slices of an instant first, so
-    that a huge instant is thinned before it meets in one task.
+    No other tick can be anyone's first match. Repeated prices go before the shuffle, and the filter
+    runs on slices of an instant first, so a huge instant is thinned before it meets in one task.
     """
 
     def record_setters(rows: DataFrame, *slices: Column) -> DataFrame:
-        in_instant = Window.partitionBy("symbol", "event_time", *slices).orderBy("tick_id")
+        in_instant = Window.partitionBy("event_time", "symbol", *slices).orderBy("tick_id")
         earlier = in_instant.rowsBetween(Window.unboundedPreceding, -1)
         covered = F.col("price").between(F.min("price").over(earlier), F.max("price").over(earlier))
         return rows.withColumn("covered", covered).where("covered IS NOT TRUE").drop("covered")
 
+    prices = ticks.groupBy("event_time", "symbol", "price").agg(F.min("tick_id").alias("tick_id"))
     slice_ = F.pmod(F.xxhash64("tick_id"), F.lit(task_count(ticks.sparkSession)))
-    narrow = ticks.select("tick_id", "symbol", "event_time", "price")
-    return record_setters(record_setters(narrow, slice_))
-
+    return record_setters(record_setters(prices, slice_))
 
-def block_length(reach: int) -> int:
-    """A block of time long enough that few ticks must be copied to the block before."""
-    return max(_BLOCK, 4 * reach)
 
+def first_moves(reach: int | None = LOOK_AHEAD) -> Lookup:
+    """The first higher and the first lower tick in ``(t, t + reach]``, or in the rest of a block.
 
-def ticks_in_reach(ticks: DataFrame, reach: int) -> DataFrame:
-    """Bounded groups in which each tick sees all that could be its first match within ``reach``."""
-    return with_neighbours(ticks, block=block_length(reach), after=reach, condense=possible_matches)
-
-
-def first_moves(ticks: DataFrame, reach: int = LOOK_AHEAD) -> DataFrame:
-    """Add to each valid tick its symbol's first higher and first lower tick in ``(t, t + reach]``.
-
-    The new columns are ``higher_tick_id``, ``higher_wait_us`` and the same for ``lower``; they are
-    null without a match. Among matches at one instant the lowest ``tick_id`` wins.
+    The columns are ``higher_tick_id``, ``higher_wait_us`` and the same for ``lower``; they are null
+    without a match. Among matches at one instant the lowest ``tick_id`` wins.
     """
-    return answer_in_groups(
-        ticks_in_reach(ticks, reach),
-        lambda asking, answering: _moves(asking, answering, reach),
-        _MOVE_COLUMNS,
-    )
+    schema = ", ".join(f"{name}_tick_id bigint, {name}_wait_us bigint" for name in DIRECTIONS)
+    return Lookup(partial(find_moves, reach=reach), schema, possible_matches, after=reach or 0)
 
 
 def window_seconds(direction: str, reach: int = LOOK_AHEAD) -> Column:
@@ -123,109 +97,15 @@ def window_seconds(direction: str, reach: int = LOOK_AHEAD) -> Column:
     return F.coalesce(f"{direction}_wait_us", F.lit(reach)) / SECOND
 
 
-def first_moves_ever(ticks: DataFrame) -> DataFrame:
-    """Like :func:`first_moves` without a time limit; returns ``tick_id``, ``symbol`` and the moves.
-
-    Most ticks find their matches within their own hour. The others look up the first later hour
-    whose extreme passes their price, and then search only the record-setting ticks of that hour.
-    """
+def later_prices(leads: Sequence[int]) -> Lookup:
+    """``later_<lead>``: the symbol's last price in ``(t, t + lead]``, null if it has none."""
 
-    def moves_and_records(asking: pa.Table, answering: pa.Table) -> dict:
-        added = _moves(asking, answering, _BLOCK)
-        earlier = column(answering, "event_us").searchsorted(column(asking, "event_us"))
-        for direction, sign in DIRECTIONS.items():
-            best = np.maximum.accumulate(np.append(-np.inf, sign * column(answering, "price")))
-            added[f"{direction}_record"] = pa.array(sign * column(asking, "price") > best[earlier])
-        return added
-
-    local = materialize(
-        answer_in_groups(
-            with_neighbours(ticks, block=_BLOCK, condense=possible_matches),
-            moves_and_records,
-            f"{_MOVE_COLUMNS}, higher_record boolean, lower_record boolean",
-        )
-    )
-    records = possible_matches(local.where("higher_record OR lower_record"))
-    is_open = F.expr("higher_tick_id IS NULL OR lower_tick_id IS NULL")
-    distant = _distant_moves(local.where(is_open), records)
-
-    moves = [f"{direction}_{field}" for direction in DIRECTIONS for field in ("tick_id", "wait_us")]
-    completed = (
-        local.where(is_open)
-        .unionByName(distant, allowMissingColumns=True)
-        .groupBy("tick_id", "symbol")
-        .agg(*(F.max(move).alias(move) for move in moves))
-    )
-    return local.where(~is_open).select(*completed.columns).unionByName(completed)
-
-
-def _distant_moves(open_ticks: DataFrame, records: DataFrame) -> DataFrame:
-    """The matches that lie beyond a tick's own hour: one row per tick and open direction."""
-
-    def search(asking: DataFrame, answering: DataFrame) -> DataFrame:
-        keys = ["symbol", "block"]
-        groups = deal_out(asking, answering, keys, crowded_groups(asking, keys))
-        found = answer_in_groups(groups, _first_in_direction, "match_id bigint, match_us bigint")
-        return found.where("match_id IS NOT NULL")
-
-    searches = open_ticks.selectExpr(
-        "tick_id",
-        "symbol",
-        "price",
-        "unix_micros(event_time) AS asked_us",
-        "explode(array(IF(higher_tick_id IS NULL, 1, NULL), IF(lower_tick_id IS NULL, -1, NULL)))"
-        " AS sign",
-    ).where("sign IS NOT NULL")
-    records = records.select(
-        "tick_id",
-        "symbol",
-        "price",
-        F.unix_micros("event_time").alias("event_us"),
-        period_index("event_time", _BLOCK).alias("block"),
-    )
-    # An hour stands in for its ticks as two rows at its start, with the hour's number as their id.
-    hours = (
-        records.groupBy("symbol", F.col("block").alias("tick_id"))
-        .agg(F.explode(F.array(F.min("price"), F.max("price"))).alias("price"))
-        .selectExpr("*", f"tick_id * {_BLOCK} AS event_us", "0L AS block")
-    )
-    targets = search(searches.selectExpr("*", "asked_us AS event_us", "0L AS block"), hours)
-    routed = targets.selectExpr(*searches.columns, "asked_us AS event_us", "match_id AS block")
-    moves = [
-        f"IF(sign = {sign}, {value}, NULL) AS {direction}_{field}"
-        for direction, sign in DIRECTIONS.items()
-        for field, value in (("tick_id", "match_id"), ("wait_us", "match_us - asked_us"))
-    ]
-    return search(materialize(routed), records).selectExpr("tick_id", "symbol", *moves)
-
-
-def _first_in_direction(asking: pa.Table, answering: pa.Table) -> dict:
-    forever = 1 << 62
-    found = np.where(
-        column(asking, "sign") > 0,
-        first_beyond(asking, answering, forever, 1.0),
-        first_beyond(asking, answering, forever, -1.0),
-    )
-    return {
-        "match_id": _pick(answering, "tick_id", found),
-        "match_us": _pick(answering, "event_us", found),
-    }
-
-
-def later_prices(ticks: DataFrame, leads: Sequence[int]) -> DataFrame:
-    """Add ``later_<lead>``: the symbol's last price in ``(t, t + lead]``, null if it has none."""
-
-    def look_up(asking: pa.Table, answering: pa.Table) -> dict:
-        times, asked_at = column(answering, "event_us"), column(asking, "event_us")
-        first = times.searchsorted(asked_at, "right")
+    def look_ahead(asking: pa.Table, answering: pa.Table) -> Answers:
         prices = {}
         for lead in leads:
-            last = times.searchsorted(asked_at + lead, "right") - 1
-            prices[f"later_{lead}"] = _pick(answering, "price", np.where(last >= first, last, -1))
+            first, stop = later_rows(asking, answering, lead)
+            prices[f"later_{lead}"] = pick(answering, "price", np.where(stop > first, stop - 1, -1))
         return prices
 
-    reach = max(leads)
-    groups = with_neighbours(
-        ticks, block=block_length(reach), after=reach, condense=last_per_instant
-    )
-    return answer_in_groups(groups, look_up, ", ".join(f"later_{lead} double" for lead in leads))
+    schema = ", ".join(f"later_{lead} double" for lead in leads)
+    return Lookup(look_ahead, schema, last_per_instant, after=max(leads))

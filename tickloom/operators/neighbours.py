@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.groups import column, max_group_rows
+from tickloom.operators.arrays import column
+from tickloom.operators.groups import max_group_rows
 from tickloom.session import ship_code_with_tasks
 from tickloom.sources.scratch import materialize
 

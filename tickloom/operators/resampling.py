@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, MINUTE, floor_time, micros_between
+from tickloom.functions.times import DAY, HOUR, MINUTE, floor_time, micros_between, order_key
 from tickloom.operators.groups import overlapping_blocks
 
 
-def first_price(*order: str) -> Column:
-    """An aggregate: the price of the group's first row, by default by time and ``tick_id``."""
-    return F.min_by("price", F.struct(*(order or ("event_time", "tick_id"))))
+def first_price(tie_breaker: str = "tick_id") -> Column:
+    """An aggregate: the price of the group's first row by ``event_time``."""
+    return F.min_by("price", order_key("event_time", tie_breaker))
 
 
-def last_price(*order: str) -> Column:
-    """An aggregate: the price of the group's last row, by default by time and ``tick_id``."""
-    return F.max_by("price", F.struct(*(order or ("event_time", "tick_id"))))
+def last_price(tie_breaker: str = "tick_id") -> Column:
+    """An aggregate: the price of the group's last row by ``event_time``."""
+    return F.max_by("price", order_key("event_time", tie_breaker))
 
 
 def last_per_instant(ticks: DataFrame) -> DataFrame:

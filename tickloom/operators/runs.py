@@ -13,7 +13,7 @@ Aggregate = Callable[[str], Column]
 
 def first_in_run(name: str) -> Column:
     """An aggregate for :func:`collapse_runs`: the value of the run's first row."""
-    return F.min_by(name, "position")
+    return F.max_by(name, "begins")
 
 
 def collapse_runs(
@@ -25,14 +25,17 @@ def collapse_runs(
     max_step: int,
     aggregates: Mapping[str, Aggregate],
     keep: Column,
+    may_crowd: bool = True,
 ) -> DataFrame:
-    """One row per maximal run of equal ``value`` whose ``event_time`` steps are at most ``max_step``.
+    """One row per maximal run of equal ``value`` whose steps in time are at most ``max_step``.
 
     A run has ``run_start``, ``run_end``, ``run_length`` and the given aggregates, which must be
-    applicable to their own results. Only runs that satisfy ``keep`` are returned.
+    applicable to their own results. Only runs that satisfy ``keep`` are returned. A null value is
+    a run of its own.
 
     Runs are found within each hour of a key, then the first and last run of each hour are joined
-    to their neighbours. Only those two meet in a per-key group.
+    to their neighbours. Only those two meet in a per-key group. Without ``may_crowd`` the caller
+    vouches that the clock bounds an hour's rows, which saves counting them.
     """
     totals = {"run_start": F.min, "run_end": F.max, "run_length": F.sum, **aggregates}
 
@@ -45,20 +48,23 @@ def collapse_runs(
         )
         marks = {
             "begins": ~F.coalesce(continues, F.lit(False)),
-            "position": F.row_number().over(in_order),
+            "repeats": F.lead(value).over(in_order) == F.col(value),
+            "is_first": F.lag("run_end").over(in_order).isNull(),
             "is_last": F.lead("run_start").over(in_order).isNull(),
         }
+        # Most rows stand alone and are not wanted, so they leave before the costlier steps.
         return (
             pieces.withColumns(marks)
+            .where(F.expr("NOT begins OR repeats OR is_first OR is_last") | keep)
             .withColumn("run", F.count_if("begins").over(in_order))
             .groupBy(*group, "run", value)
             .agg(F.max("is_last").alias("is_last"), *(f(n).alias(n) for n, f in totals.items()))
         )
 
-    chunked = with_parts(
-        rows.withColumn("hour", period_index("event_time", HOUR)), [*keys, "hour"], order
-    )
-    single_rows = chunked.selectExpr(
+    hourly = rows.withColumns({"hour": period_index("event_time", HOUR), "part": F.lit(0)})
+    if may_crowd:
+        hourly = with_parts(hourly, [*keys, "hour"], order)
+    single_rows = hourly.selectExpr(
         "*",
         "event_time AS run_start",
         "event_time AS run_end",

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.groups import apply_sorted, crowded_groups, sort_table
+from tickloom.operators.arrays import apply_sorted, sort_table
+from tickloom.operators.groups import crowded_groups
 from tickloom.operators.ordering import split_crowded
 from tickloom.sources.scratch import materialize
 

@@ -1,141 +1,114 @@
 """Sliding-window statistics for several horizons at once.
 
-Grouping by ``window(...)`` copies every tick into each window that holds it: 669 copies for the
-standard horizons. Here ticks are first reduced to one summary per slot, before any shuffle, and
-longer windows are assembled from shorter ones: 1m is two 30s windows, 5m is five 1m windows, and
-so on. A window end then costs about twenty merges however long or dense its windows are.
+Grouping by ``window(...)`` copies every tick into each window that holds it, 669 copies for the
+standard horizons, and a range frame aggregates its rows anew for every end. Here ticks are reduced
+to one summary per slot before any shuffle, and all windows are then read off those summaries.
 
 The work is split by symbol and block of time, and each block receives a copy of the slots that its
 first windows reach back to. No group exceeds a few thousand rows, however busy a symbol is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.moments import Moments, merge, summarise
+from tickloom.functions.moments import summarise
 from tickloom.functions.scores import zscore
-from tickloom.functions.times import floor_div, floor_time, period_index, period_start
+from tickloom.functions.times import floor_time
 from tickloom.horizons import STANDARD, Horizons
+from tickloom.operators.arrays import BUNDLE_ROWS, apply_on_one_clock, column, nan_as_null
+from tickloom.operators.groups import overlapping_blocks
+from tickloom.operators.summaries import (
+    MOMENTS,
+    Summaries,
+    labelled,
+    labelled_schema,
+    merge_ranges,
+    range_maxima,
+    window_ranges,
+)
 
 # A block is this many longest horizons long, so about one slot in ten is shuffled twice.
 _HORIZONS_PER_BLOCK = 10
-# An intermediate window length is introduced rather than merging more equal pieces than this.
-_MOST_PIECES = 6
-
-
-def slot_summaries(ticks: DataFrame, slide: int) -> DataFrame:
-    """Per symbol and ``slot``: the moments ``n``, ``mean``, ``m2`` and the ``low`` and ``high``."""
-    return ticks.groupBy("symbol", period_index("event_time", slide).alias("slot")).agg(
-        *summarise("price").aliased(), F.min("price").alias("low"), F.max("price").alias("high")
-    )
+# A minimum is a maximum with the sign turned.
+_EXTREMES = {"min": -1.0, "max": 1.0}
 
 
 def moving_statistics(
-    ticks: DataFrame, horizons: Horizons = STANDARD, *, linger: int | None = None
+    ticks: DataFrame,
+    horizons: Horizons = STANDARD,
+    statistics: Sequence[str] = MOMENTS,
+    *,
+    linger: int | None = None,
 ) -> DataFrame:
-    """The moving statistics of valid ticks; see :func:`slide_windows` for the result."""
-    return slide_windows(slot_summaries(ticks, horizons.slide), horizons, linger=linger)
+    """From valid ticks, one row per ``symbol`` and ``window_end`` with ``<statistic>_<label>``.
 
+    The statistics to choose from are ``count``, ``avg``, ``std``, ``min`` and ``max``. An end gets
+    a row if a tick lies within ``linger`` before it. By default that is the shortest horizon, which
+    aligns the horizons: a row exists exactly if all its windows hold a tick.
+    """
+    slot_start = floor_time("event_time", horizons.slide).alias("slot_start")
+    extremes = [F.expr(f"{name}(price) AS {name}") for name in statistics if name in _EXTREMES]
+    slots = ticks.groupBy("symbol", slot_start).agg(*summarise("price"), *extremes)
+    return slide_windows(slots, horizons, statistics, linger=linger)
 
-def slide_windows(slots: DataFrame, horizons: Horizons, *, linger: int | None = None) -> DataFrame:
-    """Combine slot summaries into one row per ``symbol`` and ``window_end``.
 
-    For each label there are ``count_``, ``avg_``, ``std_``, ``min_`` and ``max_<label>``; Spark
-    prunes whatever the caller does not select. An end gets a row if a tick lies within ``linger``
-    before it. By default that is the shortest horizon, which aligns the horizons: a row exists
-    exactly if all its windows hold a tick.
-    """
-    reach = horizons.longest.slots
-    tail = (linger or horizons.shortest.duration) // horizons.slide
-    block_length = reach * _HORIZONS_PER_BLOCK
-
-    windows = _unbroken_slots(slots, reach, tail, block_length)
-    for length, pieces in _assembly_steps(horizons).items():
-        windows = _assemble(windows, length, pieces)
-
-    statistics = []
-    for horizon in horizons:
-        moments = Moments.named(horizon.slots)
-        statistics += [
-            F.expr(f"{moments.n} AS count_{horizon.label}"),
-            F.expr(f"{moments.mean} AS avg_{horizon.label}"),
-            moments.deviation().alias(f"std_{horizon.label}"),
-            F.expr(f"low_{horizon.slots} AS min_{horizon.label}"),
-            F.expr(f"high_{horizon.slots} AS max_{horizon.label}"),
-        ]
-    window_end = period_start(F.col("slot") + 1, horizons.slide).alias("window_end")
-    wanted = f"idle_slots < {tail} AND slot >= block * {block_length}"
-    return windows.where(wanted).select("symbol", window_end, *statistics)
-
-
-def _unbroken_slots(slots: DataFrame, reach: int, tail: int, block_length: int) -> DataFrame:
-    """Add empty slots so that, within a ``stretch``, n rows back is always n slots back.
-
-    A pause that no window can span is not filled but starts a new stretch.
-    """
-    slot = F.col("slot")
-    last_block = floor_div(slot + (max(reach, tail) - 1), block_length)
-    in_block = Window.partitionBy("symbol", "block").orderBy("slot")
-    following = F.lead("slot").over(in_block)
-    last_filled = F.least(
-        F.when(following - slot < reach, following).otherwise(slot + tail),
-        following,
-        (F.col("block") + 1) * block_length,
-    )
-    return (
-        slots.withColumn("block", F.explode(F.sequence(floor_div(slot, block_length), last_block)))
-        .select(
-            "*",
-            (slot - F.lag("slot").over(in_block) >= reach).alias("after_pause"),
-            (last_filled - slot - 1).alias("empty_slots"),
-        )
-        .withColumn("stretch", F.count_if("after_pause").over(in_block))
-        .withColumn("idle_slots", F.expr("explode(sequence(0, empty_slots))"))
-        .selectExpr(
-            "symbol",
-            "block",
-            "stretch",
-            "idle_slots",
-            "slot + idle_slots AS slot",
-            "IF(idle_slots = 0, n, 0) AS n_1",
-            *(f"IF(idle_slots = 0, {c}, NULL) AS {c}_1" for c in ("mean", "m2", "low", "high")),
-        )
+def slide_windows(
+    slots: DataFrame, horizons: Horizons, statistics: Sequence[str], *, linger: int | None = None
+) -> DataFrame:
+    """Like :func:`moving_statistics`, from a summary per ``symbol`` and ``slot_start``."""
+    linger = linger or horizons.shortest.duration
+    reach = max(horizons.longest.duration, linger)
+    block = reach * _HORIZONS_PER_BLOCK
+
+    def windows(groups: pa.Table) -> Iterator[pa.Table]:
+        clock, times, blocks = (column(groups, name) for name in ("clock", "slot_start", "block"))
+        for latest, ahead in _ends_after(clock, horizons.slide, linger):
+            in_own_block = (times[latest] + ahead - 1) // block == blocks[latest]
+            latest, ahead = latest[in_own_block], ahead[in_own_block]
+            found = _statistics(groups, clock[latest] + ahead, horizons, statistics)
+            window_end = pa.array(times[latest] + ahead, pa.timestamp("us", "UTC"))
+            yield pa.table({"symbol": groups["symbol"].take(latest), "end": window_end, **found})
+
+    copies = overlapping_blocks(slots, "slot_start", block=block, before=reach - 1)
+    return apply_on_one_clock(
+        copies.drop("at_home"),
+        windows,
+        f"symbol string, window_end timestamp, {labelled_schema(statistics, horizons.labels)}",
+        keys=["symbol", "block"],
+        order=["slot_start"],
+        reach=reach,
     )
 
 
-def _assembly_steps(horizons: Horizons) -> dict[int, list[int]]:
-    """For each window length to compute, in slots, the shorter lengths that add up to it."""
-    steps: dict[int, list[int]] = {}
-    known = [1]
-    for target in sorted({horizon.slots for horizon in horizons} - {1}):
-        while target > known[-1] * _MOST_PIECES:
-            steps[known[-1] * _MOST_PIECES] = [known[-1]] * _MOST_PIECES
-            known.append(known[-1] * _MOST_PIECES)
-        pieces: list[int] = []
-        for length in reversed(known):
-            pieces += [length] * ((target - sum(pieces)) // length)
-        steps[target] = pieces
-        known.append(target)
-    return steps
-
-
-def _assemble(windows: DataFrame, length: int, pieces: list[int]) -> DataFrame:
-    """Add the summary of the last ``length`` slots, merged from adjoining shorter windows."""
-    over = "OVER (PARTITION BY symbol, block, stretch ORDER BY slot)"
-    fields = (*Moments._fields, "low", "high")
-    suffixes, lookups = [str(pieces[0])], []
-    for index, piece in enumerate(pieces[1:], start=1):
-        suffix, slots_back = f"{length}_piece{index}", sum(pieces[:index])
-        suffixes.append(suffix)
-        lookups += [f"lag({f}_{piece}, {slots_back}) {over} AS {f}_{suffix}" for f in fields]
-    return windows.selectExpr("*", *lookups).select(
-        "*",
-        *merge([Moments.named(suffix) for suffix in suffixes]).aliased(Moments.named(length)),
-        F.expr(f"least({', '.join('low_' + s for s in suffixes)}) AS low_{length}"),
-        F.expr(f"greatest({', '.join('high_' + s for s in suffixes)}) AS high_{length}"),
-    )
+def _ends_after(
+    clock: np.ndarray, slide: int, linger: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ends within ``linger`` of a slot, a bundle at a time: the latest slot and the distance."""
+    counts = np.diff(clock, append=clock[-1] + linger).clip(max=linger) // slide
+    earlier = np.append(0, counts.cumsum())
+    for first in range(0, earlier[-1], BUNDLE_ROWS):
+        numbers = np.arange(first, min(first + BUNDLE_ROWS, earlier[-1]))
+        latest = earlier.searchsorted(numbers, "right") - 1
+        yield latest, (numbers - earlier[latest] + 1) * slide
+
+
+def _statistics(
+    slots: pa.Table, ends: np.ndarray, horizons: Horizons, statistics: Sequence[str]
+) -> dict[str, pa.Array]:
+    ranges = window_ranges(column(slots, "clock"), ends, horizons)
+    moments = merge_ranges(Summaries(*(column(slots, name) for name in Summaries._fields)), *ranges)
+    found = {}
+    for name in statistics:
+        if sign := _EXTREMES.get(name):
+            values = sign * range_maxima(sign * column(slots, name), *ranges)
+        else:
+            values = moments.statistic(name)
+        found |= labelled(name, values, horizons.labels)
+    return {name: nan_as_null(values) for name, values in found.items()}
 
 
 def per_horizon(horizons: Horizons, **columns: str) -> Column:
@@ -156,12 +129,13 @@ def horizon_scores(labels: Sequence[str]) -> list[Column]:
     return [zscore("price", f"avg_{label}", f"std_{label}").alias(f"z_{label}") for label in labels]
 
 
-def score_against(ticks: DataFrame, statistics: DataFrame, horizons: Horizons) -> DataFrame:
-    """Give each tick the statistics that closed last at or before it, and its ``z_<label>``.
+def score_against(ticks: DataFrame, history: DataFrame, horizons: Horizons) -> DataFrame:
+    """Give each tick ``avg_``, ``std_`` and ``z_<label>`` from the windows that closed last.
 
-    Ticks without such statistics are dropped. This is a plain equi-join, so adaptive execution
-    splits a slot that is too busy for one task.
+    The windows hold the valid ticks of ``history``. A tick whose shortest window is empty is
+    dropped. This is a plain equi-join, so adaptive execution splits a slot too busy for one task.
     """
+    statistics = moving_statistics(history, horizons, ["avg", "std"])
     placed = ticks.withColumn("window_end", floor_time("event_time", horizons.slide))
-    joined = placed.join(statistics, ["symbol", "window_end"])
+    joined = placed.join(statistics, ["window_end", "symbol"])
     return joined.select("*", *horizon_scores(horizons.labels))

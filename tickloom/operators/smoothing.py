@@ -1,64 +1,69 @@
 """Exponentially weighted means and variances, and the z-scores they give."""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.groups import column
+from tickloom.operators.arrays import column, nan_as_null
 from tickloom.operators.scan import State, StateMachine, scan_in_order
 
 DEFAULT_WEIGHT = 0.05
 
 # A deviation of at most this share of the price is what rounding leaves of a frozen price.
 _FROZEN = 1e-7
+# No valid price is zero, so no running series has this mean.
+_NOT_STARTED = (0.0, 0.0)
 
 
 def smooth(ticks: DataFrame, order: Sequence[str], weight: float = DEFAULT_WEIGHT) -> DataFrame:
-    """Add each valid tick's ``zscore_price``, and ``ewma_price`` and ``ewma_variance`` after it.
+    """Add each valid tick's ``zscore_price``, and the ``ewma_price`` after it.
 
     A symbol's first row sets the mean to its price and the variance to its ``start_variance``, or
-    to zero without that column. So a series is resumed by putting its last state in front.
+    to zero if that is null. So a series is resumed by putting :func:`last_states` in front.
     """
+    added = "zscore_price double, ewma_price double, end_variance double"
+    machine = StateMachine(
+        partial(_smooth_range, weight), (_NOT_STARTED,), f"{ticks.schema.toDDL()}, {added}"
+    )
+    return scan_in_order(ticks, machine, keys=["symbol"], order=order)
+
+
+def _smooth_range(weight: float, rows: pa.Table, state: State) -> tuple[pa.Table, State]:
+    """``means`` and ``variances`` hold the values before each row and after the last."""
+
+    def next_mean(mean: float, price: float) -> float:
+        return mean + weight * (price - mean)
+
+    def next_variance(variance: float, distance: float) -> float:
+        return (1 - weight) * (variance + weight * distance * distance)
+
+    prices = column(rows, "price")
+    if state == _NOT_STARTED:
+        state = float(prices[0]), rows["start_variance"][0].as_py() or 0.0
+    means = np.fromiter(accumulate(prices.tolist(), next_mean, initial=state[0]), float)
+    distances = prices - means[:-1]
+    variances = np.fromiter(accumulate(distances.tolist(), next_variance, initial=state[1]), float)
 
-    def step(rows: pa.Table, state: State) -> tuple[pa.Table, State]:
-        prices = column(rows, "price").tolist()
-        mean, variance = state
-        distances, spreads, means, variances = [], [], [], []
-        if not mean:
-            mean, variance = prices.pop(0), rows["start_variance"][0].as_py() or 0.0
-            distances, spreads, means, variances = [0.0], [0.0], [mean], [variance]
-        for price in prices:
-            distance = price - mean
-            distances.append(distance)
-            spreads.append(variance)
-            mean += weight * distance
-            variance = (1 - weight) * (variance + weight * distance * distance)
-            means.append(mean)
-            variances.append(variance)
-        for name, values in zip(added, (distances, spreads, means, variances)):
-            rows = rows.append_column(name, pa.array(values, pa.float64()))
-        last = pa.array(np.arange(rows.num_rows) == rows.num_rows - 1)
-        return rows.append_column("ends_range", last), (mean, variance)
-
-    added = ("distance", "variance_before", "ewma_price", "ewma_variance")
-    rows = ticks if "start_variance" in ticks.columns else ticks.withColumn("start_variance", F.lit(0.0))
-    fields = [rows.schema.toDDL(), *(f"{name} double" for name in added), "ends_range boolean"]
-    schema = ", ".join(fields)
-    smoothed = scan_in_order(
-        rows, StateMachine(step, ((0.0, 0.0),), schema), keys=["symbol"], order=order
+    deviations = np.sqrt(variances[:-1])
+    scores = distances / np.where(deviations > _FROZEN * prices, deviations, np.nan)
+    before_last = np.arange(len(prices)) < len(prices) - 1
+    smoothed = (
+        rows.append_column("zscore_price", nan_as_null(scores))
+        .append_column("ewma_price", pa.array(means[1:]))
+        .append_column("end_variance", pa.array(variances[1:], mask=before_last))
     )
-    deviation = F.sqrt("variance_before")
-    score = F.when(deviation > _FROZEN * F.col("price"), F.col("distance") / deviation)
-    return smoothed.withColumn("zscore_price", score).drop("distance", "variance_before")
+    return smoothed, (float(means[-1]), float(variances[-1]))
 
 
 def last_states(smoothed: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per symbol the row to put in front of later ticks so that :func:`smooth` carries on."""
     state = F.struct(
-        *order, F.col("ewma_price").alias("price"), F.col("ewma_variance").alias("start_variance")
+        *order, F.col("ewma_price").alias("price"), F.col("end_variance").alias("start_variance")
     )
-    ends = smoothed.where("ends_range").groupBy("symbol").agg(F.max(state).alias("state"))
-    return ends.select("symbol", "state.*")
+    ends = smoothed.where("end_variance IS NOT NULL")
+    return ends.groupBy("symbol").agg(F.max(state).alias("state")).select("symbol", "state.*")

@@ -1,104 +1,86 @@
-"""Statistics over windows that end at each tick rather than on a grid.
+"""Lookups into each tick's past: the statistics of trailing windows, and the price before it."""
 
-A range frame would re-aggregate up to an hour of ticks for every tick. Here each block of a
-symbol's ticks is shuffled once and every window is read off two precomputed running sums.
-"""
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.moments import Moments, summarise
-from tickloom.functions.times import HOUR
-from tickloom.horizons import STANDARD, Horizons
-from tickloom.operators.groups import answer_in_groups, column, with_neighbours
-
-
-def range_moments(
-    n: np.ndarray, mean: np.ndarray, m2: np.ndarray, starts: np.ndarray, stops: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge the summaries in each ``[start, stop)``. An empty range has a NaN mean and ``m2``.
-
-    Each range is split at the middle of the smallest aligned power-of-two span around it and summed
-    outward from there, relative to the value in the middle. So no sum holds anything from outside
-    its range: a misprint nearby costs no precision, and equal prices give exactly zero.
-    """
-    counts = np.append(0, n.cumsum())
-    count = counts[stops] - counts[starts]
-    average, squares = np.full(starts.shape, np.nan), np.full(starts.shape, np.nan)
-
-    lasts = stops - 1
-    levels = np.where(stops > starts, np.frexp(starts ^ lasts)[1], -1)
-    single = levels == 0
-    average[single], squares[single] = mean[starts[single]], m2[starts[single]]
-
-    for level in np.flatnonzero(np.bincount(levels[levels > 0])):
-        span, asked = 1 << level, np.nonzero(levels == level)
-        weights, means, spreads = (_in_halves(values, span) for values in (n, mean, m2))
-        pivots = means[:, 1, 0]
-        offsets = means - pivots[:, None, None]
-        pulls = weights * offsets
-        first, last = starts[asked], lasts[asked]
-        pull = _sum_outward(pulls, first, last)
-        spread = _sum_outward(spreads + pulls * offsets, first, last)
-        average[asked] = pivots[first >> level] + pull / count[asked]
-        squares[asked] = np.maximum(spread - pull * pull / count[asked], 0)
-    return count, average, squares
-
-
-def sample_deviation(n: np.ndarray, m2: np.ndarray) -> np.ndarray:
-    """The sample standard deviation of summaries; NaN for fewer than two values."""
-    return np.sqrt(m2 / np.where(n > 1, n - 1, np.nan))
-
-
-def _in_halves(values: np.ndarray, span: int) -> np.ndarray:
-    """The values, padded with zeros, as rows of ``span`` that are each split in two halves."""
-    return np.concatenate([values, np.zeros(-len(values) % span)]).reshape(-1, 2, span // 2)
-
-
-def _sum_outward(terms: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    sums = np.empty_like(terms)
-    np.cumsum(terms[:, 0, ::-1], axis=1, out=sums[:, 0, ::-1])
-    np.cumsum(terms[:, 1], axis=1, out=sums[:, 1])
-    return sums.ravel()[first] + sums.ravel()[last]
-
-
-def trailing_statistics(ticks: DataFrame, horizons: Horizons = STANDARD) -> DataFrame:
-    """Add ``count_``, ``avg_`` and ``std_<label>`` over ``[t - horizon, t)`` to each valid tick.
-
-    ``previous_price`` and ``previous_age_us`` give the mean price and the age of the latest instant
-    inside the longest window. Ticks at ``t`` itself count in none of these.
+from tickloom.functions.moments import summarise
+from tickloom.functions.times import floor_time
+from tickloom.horizons import Horizons
+from tickloom.operators.arrays import column, nan_as_null, pick
+from tickloom.operators.lookups import Answers, Lookup
+from tickloom.operators.resampling import last_per_instant
+from tickloom.operators.summaries import (
+    Summaries,
+    labelled,
+    labelled_schema,
+    merge_equal_keys,
+    merge_ranges,
+    window_ranges,
+)
+
+
+def trailing_windows(
+    horizons: Horizons, statistics: Sequence[str] = ("z",), *, on_grid: bool = False
+) -> Lookup:
+    """``<statistic>_<label>`` over ``[end - horizon, end)``: ``count``, ``avg``, ``std`` or ``z``.
+
+    The end is the tick's own time, or with ``on_grid`` that time rounded down to the slide. ``z``
+    is the tick's score, and null unless the window holds two different prices.
     """
-    durations = np.array([horizon.duration for horizon in horizons])[:, None]
-    labels = horizons.labels
-
-    def per_instant(dense: DataFrame) -> DataFrame:
-        summary = summarise("price").aliased(Moments(mean="price"))
-        return dense.groupBy("symbol", "event_time").agg(F.min("tick_id").alias("tick_id"), *summary)
-
-    def look_back(asking: pa.Table, answering: pa.Table) -> dict:
-        times, asked_at = column(answering, "event_us"), column(asking, "event_us")
-        starts, stops = times.searchsorted(asked_at - durations), times.searchsorted(asked_at)
-        n, price, m2 = (column(answering, name) for name in ("n", "price", "m2"))
-        windows = range_moments(n, price, m2, starts, np.broadcast_to(stops, starts.shape))
-        added = {}
-        for label, count, mean, squares in zip(labels, *windows):
-            added[f"count_{label}"] = pa.array(count)
-            added[f"avg_{label}"] = pa.array(mean, mask=count < 1)
-            added[f"std_{label}"] = pa.array(sample_deviation(count, squares), mask=count < 2)
-        alone = stops == starts[-1]
-        added["previous_price"] = pa.array(np.append(price, 0)[stops - 1], mask=alone)
-        added["previous_age_us"] = pa.array(asked_at - np.append(times, 0)[stops - 1], mask=alone)
-        return added
-
-    reach = horizons.longest.duration
-    groups = with_neighbours(
-        ticks.selectExpr("*", "1L AS n", "0D AS m2"),
-        block=max(HOUR, 4 * reach),
-        before=reach,
-        condense=per_instant,
-    )
-    added = [f"count_{label} bigint, avg_{label} double, std_{label} double" for label in labels]
-    schema = ", ".join([*added, "previous_price double, previous_age_us bigint"])
-    return answer_in_groups(groups, look_back, schema).drop("n", "m2")
+    step = horizons.slide if on_grid else 1
+
+    def per_step(ticks: DataFrame) -> DataFrame:
+        start = floor_time("event_time", step).alias("event_time")
+        summaries = ticks.groupBy("symbol", start).agg(*summarise("price"))
+        return summaries.withColumnRenamed("mean", "price").withColumn("tick_id", F.lit(0))
+
+    def step_starts(ticks: pa.Table) -> np.ndarray:
+        return column(ticks, "clock") - column(ticks, "event_time") % step
+
+    def look_back(asking: pa.Table, answering: pa.Table) -> Answers:
+        starts, steps = merge_equal_keys(step_starts(answering), _as_summaries(answering))
+        ends, end_of_tick = np.unique(step_starts(asking), return_inverse=True)
+        windows = merge_ranges(steps, *window_ranges(starts, ends, horizons))
+
+        def per_tick(name: str) -> np.ndarray:
+            if name != "z":
+                return windows.statistic(name).take(end_of_tick, axis=1)
+            distance, deviation = column(asking, "price") - per_tick("avg"), per_tick("std")
+            return distance / np.where(deviation > 0, deviation, np.nan)
+
+        return {
+            name: nan_as_null(values)
+            for statistic in statistics
+            for name, values in labelled(statistic, per_tick(statistic), horizons.labels).items()
+        }
+
+    schema = labelled_schema(statistics, horizons.labels)
+    return Lookup(look_back, schema, per_step, before=horizons.longest.duration + step - 1)
+
+
+def _as_summaries(rows: pa.Table) -> Summaries:
+    """A plain tick counts as the summary of one price; only condensed rows bring their own."""
+    price = column(rows, "price")
+    if "m2" not in rows.column_names:
+        return Summaries(np.ones(len(price), np.int64), price, np.zeros(len(price)))
+    return Summaries(rows["n"].fill_null(1).to_numpy(), price, rows["m2"].fill_null(0).to_numpy())
+
+
+def previous_tick(reach: int) -> Lookup:
+    """``previous_price`` and ``previous_time`` of the last tick in ``[t - reach, t)``, if any."""
+
+    def look_back(asking: pa.Table, answering: pa.Table) -> Answers:
+        clock, asked_at = column(answering, "clock"), column(asking, "clock")
+        last = clock.searchsorted(asked_at) - 1
+        last[clock[last] < asked_at - reach] = -1
+        return {
+            "previous_price": pick(answering, "price", last),
+            "previous_time": pick(answering, "event_time", last),
+        }
+
+    schema = "previous_price double, previous_time timestamp"
+    return Lookup(look_back, schema, last_per_instant, before=reach)

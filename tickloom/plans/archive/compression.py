@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import HOUR, period_index
-from tickloom.operators.groups import column
+from tickloom.operators.arrays import column
 from tickloom.operators.scan import State, StateMachine, scan_in_order
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.store import write_new_table

@@ -7,7 +7,7 @@ from tickloom.functions.times import date_of
 from tickloom.sources.messages import decode_ticks
 from tickloom.sources.scratch import materialize, output_folder
 from tickloom.sources.store import PartitionedTable
-from tickloom.sources.tables import archived_ticks, read_table, valid_ticks
+from tickloom.sources.tables import archived_ticks, read_payloads, valid_ticks
 
 _KEY = ["symbol", "event_time", "event_date"]
 _SOURCES = ("archive", "topic")
@@ -52,7 +52,7 @@ def tick_archive_merge(spark: SparkSession, data_dir: str, output: str | None =
     archive = PartitionedTable.by_day(output_folder(spark, output), "event_date")
     cleaned = one_per_instant(archived_ticks(spark, data_dir), "archive", "tick_id")
     archive.replace_partitions(cleaned)
-    merge_topic(archive, read_table(spark, data_dir, "tick_messages"))
+    merge_topic(archive, read_payloads(spark, data_dir, "tick_messages"))
     return archive.read(spark, cleaned.schema).selectExpr(
         "symbol",
         "event_time",

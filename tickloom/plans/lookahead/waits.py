@@ -4,13 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import SECOND
-from tickloom.operators.lookahead import (
-    DIRECTIONS,
-    LOOK_AHEAD,
-    first_moves,
-    first_moves_ever,
-    window_seconds,
-)
+from tickloom.operators.lookahead import DIRECTIONS, LOOK_AHEAD, first_moves, window_seconds
+from tickloom.operators.lookups import look_around
+from tickloom.operators.records import first_moves_ever
 from tickloom.sources.scratch import materialize, output_folder
 from tickloom.sources.store import write_new_table
 from tickloom.sources.tables import archived_ticks
@@ -30,7 +26,7 @@ def higher_lower_backfill(
         window = window_seconds(direction, look_ahead).alias(f"{direction}_window")
         results += [window, f"{direction}_tick_id"]
     ticks = archived_ticks(spark, data_dir)
-    moves = materialize(first_moves(ticks, look_ahead).select(*_TICK, *results))
+    moves = materialize(look_around(ticks, first_moves(look_ahead)).select(*_TICK, *results))
     folder = output_folder(spark, output)
     for direction in DIRECTIONS:
         columns = [*_TICK, f"{direction}_window", f"{direction}_tick_id"]
@@ -40,10 +36,13 @@ def higher_lower_backfill(
 
 def wait_profile(ticks: DataFrame, reach: int = LOOK_AHEAD) -> DataFrame:
     """Per symbol, direction and whole second: the ticks matched in it and those still waiting."""
-    waits = ", ".join(f"'{d}', int(ceil({d}_wait_us / {SECOND}))" for d in DIRECTIONS)
+    waits = [
+        F.expr(f"struct('{name}' AS direction, int(ceil({name}_wait_us / {SECOND})) AS second)")
+        for name in DIRECTIONS
+    ]
     histograms = (
-        first_moves(ticks, reach)
-        .selectExpr("symbol", f"stack(2, {waits}) AS (direction, second)")
+        look_around(ticks, first_moves(reach))
+        .select("symbol", F.inline(F.array(*waits)))
         .groupBy("symbol", "direction", F.expr("nvl(second, 0) AS second"))
         .count()
         .groupBy("symbol", "direction")

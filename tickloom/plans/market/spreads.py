@@ -1,13 +1,13 @@
 """Each symbol's price relative to the market leader."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.scores import zscore
-from tickloom.functions.times import MINUTE, shift_time
-from tickloom.horizons import STANDARD
-from tickloom.operators.groups import overlapping_blocks
+from tickloom.functions.times import shift_time
+from tickloom.horizons import STANDARD_SLIDE, Horizons
+from tickloom.operators.lookups import look_around
 from tickloom.operators.resampling import closing_prices
+from tickloom.operators.trailing import trailing_windows
 from tickloom.sources.tables import archived_ticks
 
 # Spreads that vary by less than this differ only by rounding.
@@ -23,40 +23,34 @@ def busiest_symbol(ticks: DataFrame) -> str | None:
 def spread_scores(
     ticks: DataFrame,
     leader: str | None,
-    horizon: int = 15 * MINUTE,
-    slide: int = STANDARD.slide,
+    horizon: str = "15m",
+    slide: str = STANDARD_SLIDE,
     min_spreads: int = 10,
 ) -> DataFrame:
     """The log ratio of each symbol's close to the leader's, scored against its own recent past."""
+    past = Horizons.parse([f"past={horizon}"], slide)
 
     def closes(rows: DataFrame) -> DataFrame:
-        end = shift_time("period_start", slide).alias("window_end")
-        return closing_prices(rows, slide).select(end, "symbol", "close")
+        end = shift_time("period_start", past.slide).alias("event_time")
+        return closing_prices(rows, past.slide).select(end, "symbol", "close")
 
-    is_leader = F.col("symbol") == F.lit(leader)
-    leading = closes(ticks.where(is_leader)).toDF("window_end", "leader", "leader_close")
+    leader_name = F.lit(leader).cast("string")
+    is_leader = F.col("symbol") == leader_name
+    leading = closes(ticks.where(is_leader)).selectExpr("event_time", "close AS leader_close")
+    # A series of spreads is scored as if it were one of prices.
     spreads = (
         closes(ticks.where(~is_leader))
-        .join(leading, "window_end")
-        .selectExpr("symbol", "window_end", "leader", "ln(close / leader_close) AS spread")
+        .join(leading, "event_time")
+        .selectExpr("symbol", "event_time", "ln(close / leader_close) AS price")
     )
-    past = (
-        Window.partitionBy("symbol", "block")
-        .orderBy(F.unix_micros("window_end"))
-        .rangeBetween(-horizon, -1)
-    )
-    history = {
-        "earlier": F.count("spread").over(past),
-        "mean": F.avg("spread").over(past),
-        "deviation": F.stddev_samp("spread").over(past),
-    }
-    reliable = (F.col("earlier") >= min_spreads) & (F.col("deviation") >= _FLAT_SPREAD)
-    score = F.when(reliable, zscore("spread", "mean", "deviation"))
-    return (
-        overlapping_blocks(spreads, "window_end", block=32 * horizon, before=horizon)
-        .withColumns(history)
-        .where("at_home")
-        .select(*spreads.columns, score.alias("zscore"))
+    scored = look_around(spreads, trailing_windows(past, ["count", "std", "z"]), may_crowd=False)
+    reliable = (F.col("count_past") >= min_spreads) & (F.col("std_past") >= _FLAT_SPREAD)
+    return scored.select(
+        "symbol",
+        F.col("event_time").alias("window_end"),
+        leader_name.alias("leader"),
+        F.col("price").alias("spread"),
+        F.when(reliable, F.col("z_past")).alias("zscore"),
     )
 
 

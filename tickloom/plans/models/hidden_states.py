@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import DAY, period_index
-from tickloom.operators.groups import apply_sorted, column
+from tickloom.operators.arrays import apply_sorted, column, nan_as_null
+from tickloom.operators.groups import task_count
 from tickloom.operators.resampling import minute_returns
 from tickloom.sources.tables import archived_ticks
 
@@ -33,8 +34,11 @@ def label_regimes(returns: DataFrame, period: int = 28 * DAY) -> DataFrame:
     A minute without a return is labelled from its neighbours. A symbol with too few returns, or
     whose returns one variance explains as well as two, is calm throughout.
     """
+    keys = ["symbol", "period"]
     periods = returns.withColumn("period", period_index("minute_start", period))
-    return apply_sorted(periods, ["symbol", "period"], ["minute_start"], _label_period, _LABELLED)
+    # The fits are costly for their few bytes, by which Spark would merge them into one task.
+    spread = periods.repartition(task_count(returns.sparkSession), *keys)
+    return apply_sorted(spread, keys, ["minute_start"], _label_period, _LABELLED)
 
 
 def _label_period(minutes: pa.Table) -> pa.Table:
@@ -45,7 +49,7 @@ def _label_period(minutes: pa.Table) -> pa.Table:
         minutes.select(["symbol", "minute_start", "log_return"])
         .append_column("regime", pa.array(np.where(turbulent, "turbulent", "calm")))
         .append_column("turbulent_probability", pa.array(turbulence))
-        .append_column("regime_volatility", pa.array(volatility, from_pandas=True))
+        .append_column("regime_volatility", nan_as_null(volatility))
     )
 
 

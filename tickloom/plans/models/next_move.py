@@ -7,7 +7,7 @@ before the split, so nothing after the split leaks into a model.
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +15,8 @@ from tickloom.functions.scores import clamp
 from tickloom.functions.times import SECOND, instant, shift_time
 from tickloom.horizons import STANDARD, Horizons
 from tickloom.operators.lookahead import DIRECTIONS, LOOK_AHEAD, first_moves, window_seconds
-from tickloom.operators.trailing import trailing_statistics
+from tickloom.operators.lookups import look_around
+from tickloom.operators.trailing import previous_tick, trailing_windows
 from tickloom.plans.models.split import TRAIN_BEFORE
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import archived_ticks
@@ -30,33 +31,37 @@ _DOUBT = 1e-3
 def _direction_features(horizons: Horizons) -> dict[str, str]:
     """Features that change sign when prices are mirrored: the scores, and the latest change."""
     features = {"last_change": "nvl(sign(price - previous_price), 0)"}
-    for h in horizons.labels:
-        score = f"nvl(try_divide(price - avg_{h}, std_{h}), 0)"
-        features[f"z_{h}"] = f"greatest(least({score}, {_SCORE_LIMIT}), -{_SCORE_LIMIT})"
+    for score in (f"z_{label}" for label in horizons.labels):
+        features[score] = f"greatest(least(nvl({score}, 0), {_SCORE_LIMIT}), -{_SCORE_LIMIT})"
     return features
 
 
 def _pace_features(horizons: Horizons, reach: int) -> dict[str, str]:
     """Features of how often the symbol ticks and how often its price moves."""
-    pause = f"least(nvl(previous_age_us, {reach}), {reach}) / {reach}"
+    pause = f"least(unix_micros(event_time) - unix_micros(previous_time), {reach}) / {reach}"
     features = {"pause": pause, "unchanged": "nvl(int(price = previous_price), 0)"}
     for h in horizons.members[::2]:
         spacing = f"least({h.duration} / {reach} / (count_{h.label} + 1), 1)"
         features[f"spacing_{h.label}"] = spacing
         features[f"root_spacing_{h.label}"] = f"sqrt({spacing})"
-        features[f"frozen_{h.label}"] = f"nvl(int(std_{h.label} = 0), 0)"
+        features[f"frozen_{h.label}"] = f"int(count_{h.label} > 1 AND z_{h.label} IS NULL)"
     return features
 
 
 def labelled_ticks(
     ticks: DataFrame, features: dict[str, str], horizons: Horizons, reach: int
 ) -> DataFrame:
-    """Each valid tick with its first moves and the vector ``features``, ready for several passes."""
-    moves = materialize(first_moves(ticks, reach))
+    """Each valid tick with its first moves and the vector ``features``, stored for many passes."""
+    seen = look_around(
+        ticks,
+        trailing_windows(horizons, ["count", "z"]),
+        previous_tick(horizons.longest.duration),
+        first_moves(reach),
+    )
+    moves = [f"{direction}_{field}" for direction in DIRECTIONS for field in ("tick_id", "wait_us")]
     columns = [f"float({value}) AS {name}" for name, value in features.items()]
-    examples = trailing_statistics(moves, horizons).selectExpr(*moves.columns, *columns)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(materialize(examples.drop("price")))
+    examples = materialize(seen.selectExpr("tick_id", "symbol", "event_time", *moves, *columns))
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
 
 
 def _split(examples: DataFrame, train_before: str, reach: int) -> tuple[DataFrame, DataFrame]:
@@ -117,8 +122,8 @@ def predict_waits(
         if nothing_to_learn:
             held_out = held_out.withColumn(name, F.lit(reach / SECOND / 2))
         else:
-            learner = LinearRegression(
-                labelCol=f"{direction}_window", predictionCol=name, regParam=_RIDGE, solver="normal"
+            learner = GeneralizedLinearRegression(
+                labelCol=f"{direction}_window", predictionCol=name, regParam=_RIDGE
             )
             held_out = learner.fit(training).transform(held_out)
         predictions.append(clamp(name, 0.0, reach / SECOND).alias(name))

@@ -20,7 +20,7 @@ def find_crossovers(ticks: DataFrame, fast: str = "1m", slow: str = "15m") -> Da
     means = [f"avg_{fast}", f"avg_{slow}"]
     lead = F.col(means[0]) - F.col(means[1])
     sides = materialize(
-        moving_statistics(ticks, horizons, linger=STANDARD.shortest.duration)
+        moving_statistics(ticks, horizons, ["avg"], linger=STANDARD.shortest.duration)
         .where(F.abs(lead) > _TOUCHING * F.col(means[1]))
         .withColumn("direction", F.when(lead > 0, "up").otherwise("down"))
         .select("symbol", "window_end", "direction", *means)

@@ -15,7 +15,7 @@ from tickloom.sources.messages import (
 )
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.store import write_new_table
-from tickloom.sources.tables import keyed, read_table, valid_ticks
+from tickloom.sources.tables import keyed, read_payloads, valid_ticks
 
 _KEY = ["symbol", "window_end"]
 
@@ -38,7 +38,7 @@ def moving_messages_flatten(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the statistics topic as a flat table of current values."""
-    flat = flatten_statistics(read_table(spark, data_dir, "moving_messages"))
+    flat = flatten_statistics(read_payloads(spark, data_dir, "moving_messages"))
     return write_new_table(flat, f"{output_folder(spark, output)}/statistics")
 
 
@@ -47,7 +47,8 @@ def reconcile_means(
 ) -> DataFrame:
     """Per symbol and label: the ends that either side lacks, and the largest difference in means."""
     labels = horizons.labels
-    recomputed = moving_statistics(valid_ticks(decode_ticks(tick_messages)), horizons).selectExpr(
+    ticks = valid_ticks(decode_ticks(tick_messages))
+    recomputed = moving_statistics(ticks, horizons, ["avg"]).selectExpr(
         *_KEY, *(f"avg_{label} AS recomputed_{label}" for label in labels)
     )
     published = (
@@ -74,7 +75,7 @@ def moving_stats_reconciliation(
 ) -> DataFrame:
     """Compare another deployment's published means with means recomputed from the tick topic."""
     return reconcile_means(
-        read_table(spark, data_dir, "tick_messages"),
-        read_table(spark, data_dir, "moving_messages"),
+        read_payloads(spark, data_dir, "tick_messages"),
+        read_payloads(spark, data_dir, "moving_messages"),
         horizons,
     )

@@ -1,53 +1,65 @@
 """Moving price bands with a guaranteed rank error."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, MINUTE, period_index, period_start
+from tickloom.functions.times import HOUR, MINUTE, floor_time
+from tickloom.operators.arrays import apply_sorted, column
+from tickloom.operators.groups import overlapping_blocks
 from tickloom.sources.tables import archived_ticks
 
-_PERCENTILES = (5, 50, 95)
+_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+_BANDS = "symbol string, window_end timestamp, tick_count bigint, p05 double, p50 double, p95 double"
+_HORIZONS_PER_BLOCK = 48
 
 
 def price_bands(
-    ticks: DataFrame, horizon: int = HOUR, slide: int = 5 * MINUTE, resolution: int = 128
+    ticks: DataFrame,
+    horizon: int = HOUR,
+    slide: int = 5 * MINUTE,
+    points: int = 64,
+    accuracy: int = 1_000,
 ) -> DataFrame:
-    """Per symbol and end the 5th, 50th and 95th percentile, within ``1 / resolution`` in rank.
+    """Per symbol and end the 5th, 50th and 95th percentile of the window's prices.
 
-    Each slot's prices are thinned to at most ``resolution`` weighted points before they are copied
-    to the slot's windows, so the cost of a window does not depend on how many ticks it holds. A
-    point stands for the prices from just above the previous point up to its own.
+    Each slot is sketched once, as ``points`` evenly spaced quantiles, and a window is the weighted
+    union of its slots' points. So its cost does not depend on how many ticks it holds, and a rank
+    is off by at most ``1 / (2 * points) + 1 / accuracy``.
     """
-    in_slot = Window.partitionBy("symbol", "slot")
-    up_to = F.sum("ticks").over(in_slot.orderBy("price"))
-    stratum = F.floor((up_to - F.col("ticks")) * resolution / F.sum("ticks").over(in_slot))
-    points = (
-        ticks.groupBy("symbol", period_index("event_time", slide).alias("slot"), "price")
-        .agg(F.count("*").alias("ticks"))
-        .withColumn("stratum", stratum)
-        .groupBy("symbol", "slot", "stratum")
-        .agg(F.max("price").alias("price"), F.sum("ticks").alias("ticks"))
-    )
+    block = _HORIZONS_PER_BLOCK * horizon
 
-    ends = F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + horizon // slide))
-    in_window = Window.partitionBy("symbol", "end")
-    ranked = (
-        points.withColumn("end", ends)
-        .groupBy("symbol", "end", "price")
-        .agg(F.sum("ticks").alias("ticks"))
-        .withColumn("up_to", F.sum("ticks").over(in_window.orderBy("price")))
-        .withColumn("tick_count", F.sum("ticks").over(in_window))
-    )
-    bands = [
-        F.expr(f"min(IF(100 * up_to >= {percent} * tick_count, price, NULL)) AS p{percent:02}")
-        for percent in _PERCENTILES
-    ]
-    return (
-        ranked.groupBy("symbol", "end", "tick_count")
-        .agg(*bands)
-        .withColumn("end", period_start(F.col("end"), slide))
-        .withColumnRenamed("end", "window_end")
+    def bands(slots: pa.Table) -> pa.Table:
+        times, counts = column(slots, "slot_start"), column(slots, "ticks")
+        sketches = pc.list_flatten(slots["sketch"]).to_numpy().reshape(-1, points)
+        ends = np.unique(times[:, None] + np.arange(slide, horizon + 1, slide))
+        ends = ends[(ends - 1) // block == slots["block"][0].as_py()]
+        windows = list(map(slice, times.searchsorted(ends - horizon), times.searchsorted(ends)))
+        estimates = [_weighted_quantiles(sketches[window], counts[window]) for window in windows]
+        return pa.table(
+            {
+                "symbol": pa.repeat(slots["symbol"][0], len(ends)),
+                "window_end": pa.array(ends, pa.timestamp("us", "UTC")),
+                "tick_count": [counts[window].sum() for window in windows],
+                **dict(zip(_QUANTILES, np.transpose(estimates))),
+            }
+        )
+
+    levels = [(point + 0.5) / points for point in range(points)]
+    slots = ticks.groupBy(floor_time("event_time", slide).alias("slot_start"), "symbol").agg(
+        F.count("*").alias("ticks"), F.percentile_approx("price", levels, accuracy).alias("sketch")
     )
+    copies = overlapping_blocks(slots, "slot_start", block=block, before=horizon - 1)
+    return apply_sorted(copies, ["symbol", "block"], ["slot_start"], bands, _BANDS)
+
+
+def _weighted_quantiles(sketches: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    order = sketches.argsort(axis=None, kind="stable")
+    ranks = counts[order // sketches.shape[1]].cumsum()
+    wanted = [quantile * ranks[-1] for quantile in _QUANTILES.values()]
+    return sketches.ravel()[order[ranks.searchsorted(wanted)]]
 
 
 def approx_moving_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,61 +1,84 @@
 """Correcting stored moving statistics with the ticks that came too late for them.
 
-Beside its current statistics, each stored window keeps those of its punctual ticks. A correction
-merges these with the statistics of the late ticks, so it reads no punctual tick again, and applying
+A corrected window keeps the statistics of its punctual ticks beside its current ones. A correction
+merges those with the statistics of the late ticks, so it reads no punctual tick again, and applying
 it twice gives the same table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickloom.functions.moments import Moments, merge
-from tickloom.functions.times import date_of, micros_between
+from tickloom.functions.times import date_of, micros_between, shift_time
 from tickloom.horizons import STANDARD, TICK_LATENESS, Horizons
 from tickloom.operators.sliding import moving_statistics, per_horizon
-from tickloom.sources.scratch import materialize, output_folder
+from tickloom.operators.summaries import MOMENTS, labelled_schema
+from tickloom.sources.scratch import output_folder
 from tickloom.sources.store import PartitionedTable
 from tickloom.sources.tables import archived_ticks
 
-KEY = ["symbol", "window_end"]
-_STATISTICS = ("count", "avg", "std")
-
-
-def _names(horizons: Horizons, prefix: str = "") -> list[str]:
-    return [f"{prefix}{name}_{label}" for label in horizons.labels for name in _STATISTICS]
-
-
-def _windows(ticks: DataFrame, horizons: Horizons) -> DataFrame:
-    windows = moving_statistics(ticks, horizons, linger=horizons.longest.duration)
-    return windows.select(*KEY, date_of("window_end").alias("end_date"), *_names(horizons))
-
-
-def punctual_windows(punctual_ticks: DataFrame, horizons: Horizons = STANDARD) -> DataFrame:
-    """The rows of the stored table before any correction."""
-    copies = {f"punctual_{name}": F.col(name) for name in _names(horizons)}
-    return _windows(punctual_ticks, horizons).withColumns(copies)
-
-
-def restated_windows(
-    stored: DataFrame, late_ticks: DataFrame, horizons: Horizons = STANDARD
-) -> DataFrame:
-    """New rows for the ends at which some window holds one of all the late ticks."""
-
-    def moments(prefix: str, label: str) -> Moments:
-        count, mean, deviation = (f"{prefix}_{name}_{label}" for name in _STATISTICS)
-        return Moments(count, mean, f"nvl(pow({deviation}, 2) * ({count} - 1), 0)")
-
-    statistics = []
-    for label in horizons.labels:
-        merged = merge([moments("punctual", label), moments("late", label)])
-        statistics += [
-            F.expr(f"{merged.n} AS count_{label}"),
-            F.expr(f"{merged.mean} AS avg_{label}"),
-            merged.deviation().alias(f"std_{label}"),
-        ]
-    punctual = _names(horizons, "punctual_")
-    late = _windows(late_ticks, horizons).toDF(*KEY, "end_date", *_names(horizons, "late_"))
-    joined = late.join(stored.select(*KEY, *punctual), KEY, "left")
-    return joined.select(*KEY, "end_date", *statistics, *punctual)
+_KEY = ["window_end", "symbol", "end_date"]
+
+
+class WindowTable:
+    """Every window that holds a tick, stored by day. ``punctual`` is null until it is corrected."""
+
+    def __init__(self, path: str, horizons: Horizons = STANDARD):
+        statistics = labelled_schema(MOMENTS, horizons.labels)
+        self._horizons = horizons
+        self._statistics = StructType.fromDDL(statistics).names
+        self._table = PartitionedTable.by_day(path, "end_date")
+        self._schema = StructType.fromDDL(
+            f"symbol string, window_end timestamp, end_date date, {statistics},"
+            f" punctual struct<{statistics}>"
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The stored windows."""
+        return self._table.read(spark, self._schema)
+
+    def rebuild(self, punctual_ticks: DataFrame) -> None:
+        """Store the windows of the ticks that came in time, replacing their days."""
+        self._table.replace_partitions(self._windows(punctual_ticks))
+
+    def correct(self, late_ticks: DataFrame) -> None:
+        """Upsert the windows that hold a late tick. ``late_ticks`` are all that have come so far."""
+        statistics = F.struct(*self._statistics)
+        late = self._windows(late_ticks).select(*_KEY, statistics.alias("late"))
+
+        def corrected(stored: DataFrame) -> DataFrame:
+            punctual = F.coalesce("punctual", statistics).alias("old")
+            joined = stored.select("*", punctual).join(late, _KEY, "full")
+            merged = {
+                name: F.expr(f"nvl2(late, {value}, {name})")
+                for label in self._horizons.labels
+                for name, value in _merged(label).items()
+            }
+            kept = F.expr("nvl2(late, struct(old.*), punctual)")
+            return joined.withColumns({**merged, "punctual": kept}).drop("old", "late")
+
+        last_end = shift_time("event_time", self._horizons.longest.duration)
+        days = F.explode(F.sequence(date_of("event_time"), date_of(last_end))).alias("end_date")
+        self._table.rewrite(late_ticks.select(days), corrected, self._schema)
+
+    def _windows(self, ticks: DataFrame) -> DataFrame:
+        windows = moving_statistics(ticks, self._horizons, linger=self._horizons.longest.duration)
+        return windows.withColumn("end_date", date_of("window_end"))
+
+
+def _merged(label: str) -> dict[str, str]:
+    """One horizon's statistics over the ticks of both ``old`` and ``late``; either may be empty."""
+    sides = ("old", "late")
+    old_n, late_n = (f"nvl({side}.count_{label}, 0)" for side in sides)
+    n, step = f"({old_n} + {late_n})", f"(late.avg_{label} - old.avg_{label})"
+    within = [f"nvl(pow({side}.std_{label}, 2) * ({side}.count_{label} - 1), 0)" for side in sides]
+    between = f"nvl(pow({step}, 2) * {old_n} * {late_n} / {n}, 0)"
+    mean = f"old.avg_{label} + {step} * try_divide({late_n}, {n})"
+    return {
+        f"count_{label}": n,
+        f"avg_{label}": f"coalesce({mean}, old.avg_{label}, late.avg_{label})",
+        f"std_{label}": f"IF({n} > 1, sqrt(({' + '.join(within)} + {between}) / ({n} - 1)), NULL)",
+    }
 
 
 def late_tick_restatement(
@@ -68,20 +91,22 @@ def late_tick_restatement(
     """Store the punctual ticks' statistics, correct them with the late ticks and list the changes."""
     ticks = archived_ticks(spark, data_dir, "received_at")
     is_late = micros_between("event_time", "received_at") > lateness
-    table = PartitionedTable.by_day(output_folder(spark, output), "end_date")
-    punctual = punctual_windows(ticks.where(~is_late), horizons)
-    table.replace_partitions(punctual)
-
-    stored = table.read(spark, punctual.schema)
-    restated = materialize(restated_windows(stored, ticks.where(is_late), horizons))
-    table.upsert(restated, KEY)
+    table = WindowTable(output_folder(spark, output), horizons)
+    table.rebuild(ticks.where(~is_late))
+    table.correct(ticks.where(is_late))
 
     changes = per_horizon(
         horizons,
-        old_count="punctual_count",
-        old_avg="punctual_avg",
+        old_count="punctual.count",
+        old_avg="punctual.avg",
         new_count="count",
         new_avg="avg",
         new_std="std",
     )
-    return restated.select(*KEY, changes).fillna({"old_count": 0}).where("new_count > old_count")
+    return (
+        table.read(spark)
+        .where("punctual IS NOT NULL")
+        .select("symbol", "window_end", changes)
+        .fillna({"old_count": 0})
+        .where("new_count > old_count")
+    )

@@ -32,7 +32,7 @@ def wide_statistics(
         for label in horizons.labels
         for name in ("avg", "std")
     ]
-    wide = moving_statistics(ticks, horizons).select(
+    wide = moving_statistics(ticks, horizons, ["avg", "std"]).select(
         "symbol", "window_end", date_of("window_end").alias("end_date"), *statistics
     )
     return wide if day is None else wide.where(F.col("end_date") == day.isoformat())
@@ -90,5 +90,6 @@ def moving_stats_long_horizons(
         min_price="min",
         max_price="max",
     )
-    windows = moving_statistics(archived_ticks(spark, data_dir), horizons)
+    ticks = archived_ticks(spark, data_dir)
+    windows = moving_statistics(ticks, horizons, ["count", "avg", "std", "min", "max"])
     return windows.select("symbol", "window_end", entries)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import SECOND, floor_div
+from tickloom.functions.times import SECOND, floor_div, period_start
 from tickloom.horizons import MAX_SILENCE, STANDARD_SLIDE, Horizons
 from tickloom.operators.resampling import standing_prices
 from tickloom.operators.sliding import slide_windows
@@ -22,11 +22,11 @@ def time_weighted_means(
         standing_prices(ticks, max_age)
         .withColumn("slot", F.explode(slots))
         .withColumn("stood", overlap)
-        .groupBy("symbol", "slot")
+        .groupBy("symbol", period_start(F.col("slot"), step).alias("slot_start"))
         .agg(F.sum("stood").alias("n"), F.expr("sum(stood * price) / sum(stood) AS mean"))
-        .withColumns(dict.fromkeys(["m2", "low", "high"], F.lit(None).cast("double")))
+        .withColumn("m2", F.lit(0.0))
     )
-    return slide_windows(summaries, horizons).selectExpr(
+    return slide_windows(summaries, horizons, ["count", "avg"]).selectExpr(
         "symbol",
         "window_end",
         f"count_{horizon} / {SECOND} AS covered_s",

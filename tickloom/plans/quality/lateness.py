@@ -21,16 +21,15 @@ from tickloom.functions.times import (
 )
 from tickloom.horizons import STANDARD, STANDARD_SLIDE, TICK_LATENESS, Horizons
 from tickloom.operators.ordering import range_parts, with_earlier_max
-from tickloom.sources.messages import decode_ticks, decode_time
+from tickloom.sources.messages import decode_header, decode_ticks
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import archived_ticks, read_table, valid_ticks
+from tickloom.sources.tables import archived_ticks, read_payloads, valid_ticks
 
 AUDITED_HORIZONS = Horizons.parse(["30s", "5m", "1h"], STANDARD_SLIDE)
 CANDIDATE_DELAYS_S = (0, 1, 2, 5, 10, 30, 60, 120, 600)
 
 _DELAY_QUANTILES = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}
-# The payload field that holds the event time in each stage's topic.
-_TIME_FIELDS = {"tick": "event_time", "moving": "timestamp", "zscore": "timestamp"}
+_STAGE_DECODERS = {"tick": decode_ticks, "moving": decode_header, "zscore": decode_header}
 
 
 def with_front(ticks: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
@@ -67,7 +66,7 @@ def late_tick_audit(
     lateness: int = TICK_LATENESS,
 ) -> DataFrame:
     """List the tick messages that came too late, and how many windows had closed on them."""
-    return late_ticks(read_table(spark, data_dir, "tick_messages"), horizons, lateness)
+    return late_ticks(read_payloads(spark, data_dir, "tick_messages"), horizons, lateness)
 
 
 def sweep_delays(
@@ -103,7 +102,7 @@ def stage_latencies(
 ) -> DataFrame:
     """Per stage and bucket of arrival: quantiles of the delay, within ``1 / accuracy`` in rank."""
     delays = [
-        decode_time(messages, _TIME_FIELDS[stage]).select(
+        _STAGE_DECODERS[stage](messages).select(
             F.lit(stage).alias("stage"),
             floor_time("logged_at", bucket).alias("bucket_start"),
             seconds_between("event_time", "logged_at").alias("delay_s"),
@@ -126,5 +125,5 @@ def stage_latencies(
 def approx_stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the delay from event time to publication for each topic over time."""
     return stage_latencies(
-        {stage: read_table(spark, data_dir, f"{stage}_messages") for stage in _TIME_FIELDS}
+        {stage: read_payloads(spark, data_dir, f"{stage}_messages") for stage in _STAGE_DECODERS}
     )

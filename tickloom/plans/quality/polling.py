@@ -15,7 +15,7 @@ from tickloom.horizons import MAX_SILENCE
 from tickloom.operators.ordering import with_earlier_max
 from tickloom.sources.messages import decode_responses, decode_ticks, tick_message
 from tickloom.sources.scratch import materialize, output_folder
-from tickloom.sources.tables import read_table, valid_ticks
+from tickloom.sources.tables import read_payloads, valid_ticks
 from tickloom.sources.topics import FolderTopic
 
 _OUTCOME_COUNTS = {
@@ -47,7 +47,7 @@ def summarise_polls(responses: DataFrame) -> DataFrame:
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many polls gave a tick, why the others failed and how slow the service was."""
-    return summarise_polls(read_table(spark, data_dir, "poll_responses"))
+    return summarise_polls(read_payloads(spark, data_dir, "poll_responses"))
 
 
 def _with_latest_before(rows: DataFrame, **values: str) -> DataFrame:
@@ -105,8 +105,8 @@ def fill_gaps(gaps: DataFrame, responses: DataFrame) -> DataFrame:
 
 def feed_gap_fill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the outages in the tick topic and publish the standby collector's ticks for them."""
-    gaps = find_gaps(valid_ticks(decode_ticks(read_table(spark, data_dir, "tick_messages"))))
-    steps = materialize(fill_gaps(gaps, read_table(spark, data_dir, "poll_responses")))
+    gaps = find_gaps(valid_ticks(decode_ticks(read_payloads(spark, data_dir, "tick_messages"))))
+    steps = materialize(fill_gaps(gaps, read_payloads(spark, data_dir, "poll_responses")))
     filling = steps.where("price IS NOT NULL").select(*tick_message())
     FolderTopic(output_folder(spark, output)).publish(filling, "gap-fill")
     return steps.groupBy(*_GAP).agg(

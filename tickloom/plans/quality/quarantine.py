@@ -7,7 +7,7 @@ from tickloom.functions.scores import is_finite, is_good_price
 from tickloom.sources.messages import decode_ticks
 from tickloom.sources.scratch import materialize, output_folder
 from tickloom.sources.store import write_new_table
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_payloads
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def tick_message_quarantine(
     """Split the tick topic into a table of ticks and a quarantine that explains each rejection."""
     tick = ["msg_offset", "symbol", "price", "event_time"]
     judged = materialize(
-        judge_messages(read_table(spark, data_dir, "tick_messages")).selectExpr(
+        judge_messages(read_payloads(spark, data_dir, "tick_messages")).selectExpr(
             *tick, "reason", "nvl2(reason, msg_value, NULL) AS msg_value"
         )
     )

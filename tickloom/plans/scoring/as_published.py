@@ -15,7 +15,7 @@ from tickloom.operators.ordering import with_earlier_max
 from tickloom.operators.sliding import horizon_scores
 from tickloom.sources.messages import decode_moving, decode_ticks, published_statistics
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import keyed, read_table, valid_ticks
+from tickloom.sources.tables import keyed, read_payloads, valid_ticks
 
 _WINDOW = ["symbol", "window_end"]
 _ARRIVAL = [*_WINDOW, "logged_at"]
@@ -116,5 +116,5 @@ def _with_version_then(ticks: DataFrame, versions: DataFrame) -> DataFrame:
 def zscore_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each tick against the newest statistics that had been published when it arrived."""
     return score_as_published(
-        read_table(spark, data_dir, "tick_messages"), read_table(spark, data_dir, "moving_messages")
+        read_payloads(spark, data_dir, "tick_messages"), read_payloads(spark, data_dir, "moving_messages")
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.scores import finite_or_null
 from tickloom.functions.times import is_on_grid
 from tickloom.horizons import STANDARD, Horizons
-from tickloom.operators.sliding import horizon_scores, moving_statistics, per_horizon, score_against
-from tickloom.operators.trailing import trailing_statistics
+from tickloom.operators.lookups import look_around
+from tickloom.operators.sliding import per_horizon, score_against
+from tickloom.operators.trailing import trailing_windows
 from tickloom.sources.documents import from_documents, to_documents
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.store import PartitionedTable
@@ -25,8 +26,8 @@ def grid_scores(raw_ticks: DataFrame, horizons: Horizons = STANDARD) -> DataFram
     As in the live stages, an unusable price counts in no window but its tick is still reported.
     """
     on_grid = keyed(raw_ticks).where(is_on_grid("event_time", horizons.slide))
-    statistics = moving_statistics(valid_ticks(raw_ticks), horizons)
-    scored = score_against(on_grid.withColumn("price", finite_or_null("price")), statistics, horizons)
+    priced = on_grid.withColumn("price", finite_or_null("price"))
+    scored = score_against(priced, valid_ticks(raw_ticks), horizons)
     return scored.select(*_TICK, per_horizon(horizons, zscore_price="z"))
 
 
@@ -37,7 +38,8 @@ def zscore_history_backfill(
     documents = to_documents(grid_scores(read_table(spark, data_dir, "price_ticks"), horizons))
     collections = PartitionedTable(output_folder(spark, output), ("collection",))
     collections.replace_partitions(documents)
-    return from_documents(collections.read(spark, documents.schema)).drop("collection")
+    stored = from_documents(collections.read(spark, documents.schema))
+    return stored.where(F.col("window_label").isin(*horizons.labels)).drop("collection")
 
 
 def zscore_every_tick(
@@ -45,7 +47,7 @@ def zscore_every_tick(
 ) -> DataFrame:
     """Score every archived tick, not only those on the grid, against the latest closed windows."""
     ticks = archived_ticks(spark, data_dir)
-    scored = score_against(ticks, moving_statistics(ticks, horizons), horizons)
+    scored = score_against(ticks, ticks, horizons)
     return scored.select(*_TICK, "window_end", *(f"z_{label}" for label in horizons.labels))
 
 
@@ -53,8 +55,7 @@ def zscore_trailing_per_tick(
     spark: SparkSession, data_dir: str, horizons: Horizons = STANDARD
 ) -> DataFrame:
     """Score every archived tick against windows that end at the tick itself."""
-    windows = trailing_statistics(archived_ticks(spark, data_dir), horizons)
-    return windows.select(*_TICK, *horizon_scores(horizons.labels))
+    return look_around(archived_ticks(spark, data_dir), trailing_windows(horizons)).drop("price")
 
 
 def score_metric(
@@ -63,7 +64,7 @@ def score_metric(
     """Score any positive metric as if it were a price: one row per input row and horizon."""
     roles = {"symbol": F.col(series), "event_time": F.col(time), "price": F.col(value)}
     ticks = valid_ticks(rows.withColumns(roles))
-    scored = score_against(ticks, moving_statistics(ticks, horizons), horizons)
+    scored = score_against(ticks, ticks, horizons)
     entries = per_horizon(horizons, avg_value="avg", std_value="std", zscore="z")
     return scored.select(*rows.columns, "window_end", entries)
 

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.scores import change_bp, score_band
 from tickloom.functions.times import SECOND
 from tickloom.horizons import STANDARD, STANDARD_SLIDE, Horizons
 from tickloom.operators.lookahead import LOOK_AHEAD, first_moves, later_prices, window_seconds
-from tickloom.operators.sliding import moving_statistics, per_horizon, score_against
+from tickloom.operators.lookups import look_around
+from tickloom.operators.sliding import per_horizon
+from tickloom.operators.trailing import trailing_windows
 from tickloom.sources.tables import archived_ticks
 
 
@@ -18,13 +20,12 @@ def next_move_by_band(
 ) -> DataFrame:
     """Per horizon and score band: which way the price moved first, and the mean waits."""
 
-    def moved_first(direction: str, other: str):
+    def moved_first(direction: str, other: str) -> Column:
         wait = f"{direction}_wait_us"
         return F.expr(f"count_if({wait} < nvl({other}_wait_us, {wait} + 1)) AS {direction}_first")
 
-    statistics = moving_statistics(ticks, horizons, linger=horizons.longest.duration)
     return (
-        score_against(first_moves(ticks, reach), statistics, horizons)
+        look_around(ticks, trailing_windows(horizons, on_grid=True), first_moves(reach))
         .select("higher_wait_us", "lower_wait_us", per_horizon(horizons, score="z"))
         .where("score IS NOT NULL")
         .groupBy("window_label", score_band("score").alias("band"))
@@ -50,12 +51,12 @@ def returns_by_band(
 ) -> DataFrame:
     """Per score band and lead: how often the price rose or fell, and the mean return."""
     horizons = Horizons.parse([horizon], STANDARD_SLIDE)
-    followed = later_prices(ticks, [lead * SECOND for lead in leads_s])
-    leads = ", ".join(f"{lead}, later_{lead * SECOND}" for lead in leads_s)
+    later = later_prices([lead * SECOND for lead in leads_s])
+    leads = [F.expr(f"struct({s} AS lead_s, later_{s * SECOND} AS later)") for s in leads_s]
     return (
-        score_against(followed, moving_statistics(ticks, horizons), horizons)
+        look_around(ticks, trailing_windows(horizons, on_grid=True), later)
         .withColumn("band", score_band(f"z_{horizon}"))
-        .selectExpr("band", "price", f"stack({len(leads_s)}, {leads}) AS (lead_s, later)")
+        .select("band", "price", F.inline(F.array(*leads)))
         .where("band IS NOT NULL AND later IS NOT NULL")
         .groupBy("band", "lead_s")
         .agg(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.scores import SCORE_DECIMALS, rounded, zscore
 from tickloom.functions.times import HOUR, MINUTE, floor_time, period_index
-from tickloom.operators.groups import apply_sorted, column, crowded_groups
+from tickloom.operators.arrays import apply_sorted, column
+from tickloom.operators.groups import crowded_groups
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import archived_ticks
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.scores import change_bp, rounded
 from tickloom.horizons import STANDARD_SLIDE, Horizons
-from tickloom.operators.groups import column
+from tickloom.operators.arrays import column
 from tickloom.operators.scan import State, StateMachine, scan_in_order
-from tickloom.operators.sliding import moving_statistics, score_against
+from tickloom.operators.sliding import score_against
 from tickloom.sources.tables import archived_ticks
 
 _FLAT, _LONG, _SHORT = 0.0, 1.0, -1.0
@@ -53,7 +53,7 @@ def round_trips(ticks: DataFrame, horizon: str = "5m", threshold: float = 2.0) -
     """
     horizons = Horizons.parse([horizon], STANDARD_SLIDE)
     scored = (
-        score_against(ticks, moving_statistics(ticks, horizons), horizons)
+        score_against(ticks, ticks, horizons)
         .where(f"std_{horizon} > 0")
         .select("symbol", "tick_id", "event_time", "price", rounded(f"z_{horizon}").alias("score"))
     )

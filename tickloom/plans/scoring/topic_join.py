@@ -6,29 +6,25 @@ from pyspark.sql import functions as F
 from tickloom.functions.scores import finite_or_null
 from tickloom.functions.times import HOUR, floor_time, is_on_grid
 from tickloom.horizons import STANDARD
-from tickloom.sources.messages import MISSING, decode_moving, decode_ticks
-from tickloom.sources.tables import keyed, read_table
+from tickloom.sources.messages import MISSING, decode_header, decode_moving, decode_ticks
+from tickloom.sources.tables import keyed, read_payloads
 
-_KEY = ["symbol", "event_time"]
-
-
-def _decoded_topics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    ticks = decode_ticks(read_table(spark, data_dir, "tick_messages"))
-    statistics = decode_moving(read_table(spark, data_dir, "moving_messages"))
-    return keyed(ticks), keyed(statistics.withColumnRenamed("window_end", "event_time"))
+_KEY = ["event_time", "symbol"]
 
 
 def marker_blind_scores(ticks: DataFrame, statistics: DataFrame) -> DataFrame:
     """Scores that take the missing-value marker for a number; ``from_marker`` flags those."""
-    entries = statistics.selectExpr(
-        *_KEY, "msg_offset AS moving_offset", "posexplode(windows) AS (index, entry)"
+    versions = statistics.selectExpr(
+        "symbol", "window_end AS event_time", "msg_offset AS moving_offset", "windows"
     )
     price, mean, deviation = map(finite_or_null, ["price", "entry.avg_price", "entry.std_price"])
-    return ticks.join(entries, _KEY).select(
+    pairs = ticks.join(versions, _KEY).selectExpr("*", "posexplode(windows) AS (index, entry)")
+    return pairs.select(
         F.col("msg_offset").alias("tick_offset"),
         "moving_offset",
         (F.col("index") + 1).alias("position"),
-        *_KEY,
+        "symbol",
+        "event_time",
         F.col("entry.window").alias("window_label"),
         F.try_divide(price - mean, deviation).alias("zscore_price"),
         (mean.eqNullSafe(MISSING) | deviation.eqNullSafe(MISSING)).alias("from_marker"),
@@ -37,7 +33,10 @@ def marker_blind_scores(ticks: DataFrame, statistics: DataFrame) -> DataFrame:
 
 def zscore_sentinel_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce legacy scores, which divide by the -1 marker, and flag the ones this spoils."""
-    return marker_blind_scores(*_decoded_topics(spark, data_dir))
+    return marker_blind_scores(
+        decode_ticks(read_payloads(spark, data_dir, "tick_messages")),
+        decode_moving(read_payloads(spark, data_dir, "moving_messages")),
+    )
 
 
 def join_coverage(ticks: DataFrame, statistics: DataFrame, slide: int = STANDARD.slide) -> DataFrame:
@@ -64,4 +63,7 @@ def join_coverage(ticks: DataFrame, statistics: DataFrame, slide: int = STANDARD
 
 def zscore_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain missing z-scores: count ticks without statistics and statistics without a tick."""
-    return join_coverage(*_decoded_topics(spark, data_dir))
+    return join_coverage(
+        keyed(decode_ticks(read_payloads(spark, data_dir, "tick_messages"))),
+        keyed(decode_header(read_payloads(spark, data_dir, "moving_messages"))),
+    )

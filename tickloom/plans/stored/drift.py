@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.scores import SCORE_DECIMALS
 from tickloom.functions.times import DAY, SECOND
 from tickloom.horizons import STANDARD
-from tickloom.operators.groups import column, overlapping_blocks
+from tickloom.operators.arrays import column
+from tickloom.operators.groups import overlapping_blocks
 from tickloom.operators.scan import State, StateMachine, scan_in_order
 from tickloom.sources.documents import current_scores
 from tickloom.sources.tables import keyed, read_table

@@ -20,8 +20,9 @@ def _stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _side(threshold: float) -> Column:
+    """``high`` or ``low``; null for a score that is neither."""
     score = F.col("zscore_price")
-    return F.when(score >= threshold, "high").when(score <= -threshold, "low").otherwise("calm")
+    return F.when(score >= threshold, "high").when(score <= -threshold, "low")
 
 
 def _by_extremity() -> Column:
@@ -40,7 +41,8 @@ def find_episodes(
         value="side",
         max_step=max_step,
         aggregates={"peak": F.min},
-        keep=F.col("side") != "calm",
+        keep=F.col("side").isNotNull(),
+        may_crowd=False,
     )
     return episodes.selectExpr(
         "symbol",
@@ -127,7 +129,7 @@ def find_shocks(
     )
     ranking = Window.partitionBy(*key).orderBy(F.abs("zscore_price").desc(), "symbol")
     leaders = (
-        sided.where(F.col("side") != "calm")
+        sided.where("side IS NOT NULL")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= min_symbols)
         .groupBy(*key)

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, floor_time
+from tickloom.functions.times import HOUR, date_of, floor_time
 from tickloom.horizons import STANDARD_LABELS
 from tickloom.sources.documents import SCORE_KEY, current_documents, from_documents, to_documents
 from tickloom.sources.messages import decode_zscores, score_entries
 from tickloom.sources.scratch import materialize, output_folder
 from tickloom.sources.store import PartitionedTable
-from tickloom.sources.tables import keyed, read_table
+from tickloom.sources.tables import keyed, read_payloads, read_table
 
 
 def _in_collections(documents: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -22,41 +22,48 @@ def _published(messages: DataFrame, labels: Sequence[str]) -> DataFrame:
     return score_entries(keyed(decode_zscores(messages)), labels)
 
 
+def collection_store(path: str) -> PartitionedTable:
+    """A folder per horizon and within it per day, so a merge rewrites only the days it touches."""
+    return PartitionedTable.by_day(path, "collection", "day")
+
+
+def _filed(scores: DataFrame, action: str) -> DataFrame:
+    return to_documents(scores.withColumns({"action": F.lit(action), "day": date_of("event_time")}))
+
+
 def upsert_scores(
     store: PartitionedTable, messages: DataFrame, labels: Sequence[str] = STANDARD_LABELS
 ) -> None:
     """Let each key's last published entry replace its stored document, even if it has no score.
 
-    Each document's ``action`` records what the latest merge into its collection did to it.
+    Each document's ``action`` records what the latest merge into its day did to it.
     """
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        key = ["timestamp", "symbol", "window", "collection"]
+        key = ["timestamp", "symbol", "window", "collection", "day"]
         return (
-            stored.alias("stored")
-            .join(incoming.alias("incoming"), key, "full")
+            stored.alias("old")
+            .join(incoming.alias("new"), key, "full")
             .selectExpr(
                 *key,
-                "nvl2(incoming.action, incoming.zscore_price, stored.zscore_price) AS zscore_price",
-                "nvl2(incoming.action, nvl2(stored.action, 'updated', 'inserted'), 'kept') AS action",
+                "nvl2(new.action, new.zscore_price, old.zscore_price) AS zscore_price",
+                "nvl2(new.action, nvl2(old.action, 'updated', 'inserted'), 'kept') AS action",
             )
         )
 
     newest = F.max_by("zscore_price", F.struct("msg_offset", "position")).alias("zscore_price")
     incoming = _published(messages, labels).groupBy(*SCORE_KEY).agg(newest)
-    changes = to_documents(incoming.withColumn("action", F.lit("inserted")))
-    store.merge(materialize(changes), combine)
+    store.merge(materialize(_filed(incoming, "inserted")), combine)
 
 
 def collections_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the z-score topic into the stored collections, leaving one document per key."""
     documents = _in_collections(read_table(spark, data_dir, "zscore_documents"), STANDARD_LABELS)
-    current = current_documents(documents).selectExpr(*SCORE_KEY, "zscore_price", "'kept' AS action")
-    stored = to_documents(current)
-    store = PartitionedTable(output_folder(spark, output), ("collection",))
+    stored = _filed(current_documents(documents).drop("copies"), "kept")
+    store = collection_store(output_folder(spark, output))
     store.replace_partitions(stored)
-    upsert_scores(store, read_table(spark, data_dir, "zscore_messages"))
-    return from_documents(store.read(spark, stored.schema)).drop("collection")
+    upsert_scores(store, read_payloads(spark, data_dir, "zscore_messages"))
+    return from_documents(store.read(spark, stored.schema)).drop("collection", "day")
 
 
 def audit_load(
@@ -85,6 +92,6 @@ def audit_load(
 def collection_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the z-score topic with the collections."""
     return audit_load(
-        read_table(spark, data_dir, "zscore_messages"),
+        read_payloads(spark, data_dir, "zscore_messages"),
         read_table(spark, data_dir, "zscore_documents"),
     )

@@ -15,7 +15,8 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master is not None:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC"}
+    # Recording the Python call site of every column makes building a plan ten times slower.
+    defaults = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 

@@ -21,6 +21,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is a plain one of the operating system."""
+        return self._files.getUri().getScheme() == "file"
+
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tickloom.functions.scores import finite_or_null
 from tickloom.functions.times import (
@@ -38,11 +39,14 @@ HTTP_OK = 200
 POLL_OUTCOMES = ("no_answer", "http_error", "bad_body", "tick")
 TICK_PRECISION = 100 * MILLISECOND
 
-_DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+# JSON values that can be cut out of their text as they stand.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that later filters do not evaluate them again."""
+    """Add costly columns through a generator, so later filters do not evaluate them again."""
     return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
@@ -55,6 +59,11 @@ def with_payload(rows: DataFrame, fields: str, text: str = "msg_value") -> DataF
     framed = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
     schema = f"body struct<{fields}>, complete boolean"
     frame = F.from_json(framed, schema, {"allowSingleQuotes": "false"})
+    members = StructType.fromDDL(fields)
+    if not any(isinstance(member.dataType, ArrayType) for member in members):
+        is_plain, body = _plain_layout(text, members)
+        plain_frame = F.struct(body.alias("body"), F.lit(True).alias("complete"))
+        frame = F.when(is_plain, plain_frame).otherwise(frame)
     return (
         _computed_once(rows, frame.alias("frame"))
         .withColumn("payload", F.expr("IF(frame.complete, frame.body, NULL)"))
@@ -62,15 +71,41 @@ def with_payload(rows: DataFrame, fields: str, text: str = "msg_value") -> DataF
     )
 
 
-def _decode(messages: DataFrame, fields: str, time_field: str, time: str, *lifted: str) -> DataFrame:
+def _plain_layout(text: str, members: StructType) -> tuple[Column, Column]:
+    """Whether the text holds just these members in order and without escapes, and if so their values.
+
+    Nearly all messages look like that, and cutting them at their quotes takes less than half the
+    time of the JSON parser.
+    """
+
+    def before_quote(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', number), '"', -1)
+
+    patterns, values, quotes = [], [], 0
+    for member in members:
+        if isinstance(member.dataType, StringType):
+            quotes += 4
+            pattern, value = _PLAIN_STRING, before_quote(quotes)
+        else:
+            quotes += 2
+            pattern = _PLAIN_NUMBER
+            value = F.btrim(before_quote(quotes + 1), F.lit(":, }")).try_cast(member.dataType)
+        patterns.append(f'"{member.name}": ?{pattern}')
+        values.append(value.alias(member.name))
+    return F.col(text).rlike(r"\A\{" + ", ?".join(patterns) + r"\}\z"), F.struct(*values)
+
+
+def _decode(
+    messages: DataFrame, fields: str, time_field: str, time: str, *lifted: str
+) -> DataFrame:
     parsed_time = parse_zoned_time(F.col(f"payload.{time_field}")).alias(time)
     decoded = _computed_once(with_payload(messages, fields), parsed_time)
     return decoded.select("*", *(f"payload.{name}" for name in lifted))
 
 
-def decode_time(messages: DataFrame, time_field: str) -> DataFrame:
-    """Add only ``event_time``, read from the given field of any kind of message."""
-    return _decode(messages, f"{time_field} string", time_field, "event_time")
+def decode_header(messages: DataFrame) -> DataFrame:
+    """Add only the ``symbol`` and ``event_time`` of statistics or z-score messages."""
+    return _decode(messages, "timestamp string, symbol string", "timestamp", "event_time", "symbol")
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from tickloom.sources.files import Location, OwnFolder
 
+# Readers skip folders whose names begin with an underscore.
+_PENDING = "_rewrites"
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that needs no Python worker."""
@@ -32,9 +35,9 @@ class PartitionedTable:
     rebalance: bool = False
 
     @classmethod
-    def by_day(cls, path: str, column: str) -> "PartitionedTable":
+    def by_day(cls, path: str, *columns: str) -> "PartitionedTable":
         """A table of many days. Rows are regrouped first, or each task would write to every day."""
-        return cls(path, (column,), rebalance=True)
+        return cls(path, columns, rebalance=True)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The stored rows; none if nothing has been written yet."""
@@ -44,29 +47,39 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for and leave all others as they are."""
+        self._finish_interrupted_rewrites(rows.sparkSession)
         self._swap_in(self._regrouped(rows))
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    def rewrite(
+        self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], schema: StructType
     ) -> None:
-        """Rewrite the partitions that ``changes`` touches as ``combine(stored, changes)``.
+        """Replace the partitions that occur in ``touched`` by ``change`` of their stored rows.
 
-        Swapping a partition is not atomic, and unlike a rebuild a merge cannot recompute what it
-        lost. So the new content is first saved beside the table, and a later merge finishes a swap
-        that was interrupted. ``changes`` is read twice and should be cheap or materialized.
+        Swapping a partition is not atomic, and unlike a rebuild a rewrite cannot recompute what it
+        lost. So the new content is first saved beside the table, and the next change to the table
+        finishes a swap that was interrupted.
         """
-        spark = changes.sparkSession
-        self._finish_interrupted_merges(spark, changes.schema)
-        stored = self.read(spark, changes.schema)
-        touched = changes.agg(*map(F.collect_set, self.partition_by)).first()
-        for column, values in zip(self.partition_by, touched):
+        spark = touched.sparkSession
+        self._finish_interrupted_rewrites(spark)
+        stored = self.read(spark, schema)
+        partitions = touched.agg(*map(F.collect_set, self.partition_by)).first()
+        for column, values in zip(self.partition_by, partitions):
             stored = stored.where(F.col(column).isin(values))
 
-        pending = OwnFolder(spark, f"{self.path}/_merges/{uuid.uuid4().hex}")
-        self._regrouped(combine(stored, changes)).write.mode("append").parquet(pending.path)
-        self._swap_in(spark.read.schema(changes.schema).parquet(pending.path))
+        pending = OwnFolder(spark, f"{self.path}/{_PENDING}/{uuid.uuid4().hex}")
+        self._regrouped(change(stored)).write.mode("append").parquet(pending.path)
+        self._swap_in(spark.read.schema(schema).parquet(pending.path))
         pending.remove()
 
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite the partitions that ``changes`` touches as ``combine(stored, changes)``.
+
+        ``changes`` has the table's columns. It is read twice and should be cheap or materialized.
+        """
+        self.rewrite(changes, lambda stored: combine(stored, changes), changes.schema)
+
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert ``changes``, replacing stored rows that have the same non-null key."""
         self.merge(changes, lambda old, new: old.join(new, list(key), "anti").unionByName(new))
@@ -78,10 +91,11 @@ class PartitionedTable:
         writer = rows.write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _finish_interrupted_merges(self, spark: SparkSession, schema: StructType) -> None:
-        merges = Location(spark, f"{self.path}/_merges")
-        for name in merges.names():
-            pending = merges / name
+    def _finish_interrupted_rewrites(self, spark: SparkSession) -> None:
+        """Their folders were made by another run, so they are marked rather than removed."""
+        rewrites = Location(spark, f"{self.path}/{_PENDING}")
+        for name in rewrites.names():
+            pending = rewrites / name
             if pending.is_complete() and not (pending / "_APPLIED").exists():
-                self._swap_in(spark.read.schema(schema).parquet(pending.path))
+                self._swap_in(spark.read.parquet(pending.path))
                 (pending / "_APPLIED").write_text("")

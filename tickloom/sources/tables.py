@@ -37,6 +37,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON texts, in enough partitions for all cores to decode it."""
+    rows = read_table(spark, data_dir, name)
+    return spread(rows) if leaves_cores_idle(rows) else rows
+
+
+def leaves_cores_idle(files: DataFrame) -> bool:
+    """Whether a scan has fewer splits than there are cores.
+
+    Splits go by stored bytes, and JSON compresses so well that a few megabytes hide minutes of work.
+    """
+    return files.rdd.getNumPartitions() < files.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows in one partition per core. Hashing them saves the sort that a round robin needs."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+
+
 def keyed(rows: DataFrame, time: str = "event_time") -> DataFrame:
     """The rows that have a symbol and a time."""
     return rows.where(F.col("symbol").isNotNull() & F.col(time).isNotNull())

@@ -16,13 +16,13 @@ from tickloom.functions.times import MILLISECOND
 from tickloom.sources.files import Location
 from tickloom.sources.messages import message
 from tickloom.sources.store import PartitionedTable, no_rows
-from tickloom.sources.tables import ENVELOPE, SCHEMAS, table_path
+from tickloom.sources.tables import ENVELOPE, SCHEMAS, leaves_cores_idle, spread, table_path
 
 
 class Topic(Protocol):
     """An append-only log of messages.
 
-    Rows to publish either have ``msg_key`` and ``msg_value``, or are plain records with a ``symbol``.
+    Rows to publish have ``msg_key`` and ``msg_value``, or are plain records with a ``symbol``.
     """
 
     def read_stream(self, spark: SparkSession, limit_batches: bool = True) -> DataFrame:
@@ -54,10 +54,12 @@ class FolderTopic:
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if self.batch_bytes and limit_batches:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        if not Location(spark, self.path).is_file():
-            return reader.parquet(self.path)
-        # A file stream takes a folder or a pattern, so a single file is named as a pattern.
-        return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
+        path = self.path
+        if Location(spark, path).is_file():
+            # A file stream takes a folder or a pattern, so a single file is named as a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        stream = reader.parquet(path)
+        return spread(stream) if leaves_cores_idle(self.read(spark)) else stream
 
     def read(self, spark: SparkSession, logged_after: int | None = None) -> DataFrame:
         if not Location(spark, self.path).exists():
@@ -113,6 +115,8 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession, limit_batches: bool = True) -> DataFrame:
         options = self.source_options(limit_batches)
+        # Messages are keyed by symbol, so without this one task would read all of a busy symbol.
+        options["minPartitions"] = str(spark.sparkContext.defaultParallelism)
         return self.from_records(spark.readStream.load(format="kafka", **options))
 
     def read(self, spark: SparkSession, logged_after: int | None = None) -> DataFrame:
@@ -153,15 +157,18 @@ def _logged_after(messages: DataFrame, micros: int | None) -> DataFrame:
     return messages.where(F.col("logged_at") > F.timestamp_micros(F.lit(micros)))
 
 
-def parse_topic(address: str) -> Topic:
+def parse_topic(address: str, of_responses: bool = False) -> Topic:
     """``kafka://host:port[,host:port]/name`` or the path of a folder.
 
     ``?batch=N`` at the end limits a micro-batch to N messages of Kafka or N bytes of a folder.
+    Poll responses are not messages but rows of the collectors' logs, so they come from a folder.
     """
     address, _, limit = address.partition("?batch=")
     batch = int(limit) if limit else None
     if not address.startswith("kafka://"):
-        return FolderTopic(address, batch_bytes=batch)
+        return FolderTopic(address, SCHEMAS["poll_responses"] if of_responses else ENVELOPE, batch)
+    if of_responses:
+        raise ValueError("poll responses are read from a folder")
     match = re.fullmatch(r"kafka://([^/]+)/([^/]+)", address)
     if match is None:
         raise ValueError(f"expected kafka://servers/topic, got {address!r}")

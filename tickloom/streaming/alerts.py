@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.scores import is_finite
 from tickloom.functions.times import MINUTE
 from tickloom.horizons import STANDARD_LABELS, TICK_LATENESS
-from tickloom.operators.groups import sort_table
+from tickloom.operators.arrays import sort_table
 from tickloom.sources.documents import SCORE_KEY
 from tickloom.sources.messages import decode_zscores, score_entries
 from tickloom.sources.scratch import output_folder

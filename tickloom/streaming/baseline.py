@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.moments import Moments, summarise
+from tickloom.functions.moments import sample_deviation, summarise
 from tickloom.functions.scores import zscore
 from tickloom.operators.groups import broadcast_if_small
 from tickloom.sources.messages import decode_ticks
 from tickloom.sources.scratch import materialize, output_folder
-from tickloom.sources.tables import read_table, valid_ticks
+from tickloom.sources.tables import SCHEMAS, table_path, valid_ticks
 from tickloom.sources.topics import FolderTopic, Topic, captured_topic
 from tickloom.streaming.runtime import Run
 
@@ -20,13 +20,15 @@ _SCORED = (
 
 
 def start_baseline_scores(
-    spark: SparkSession, ticks: Topic, archive: DataFrame, scores: Topic, run: Run
+    spark: SparkSession, ticks: Topic, archive: str, scores: Topic, run: Run
 ) -> StreamingQuery:
     """Publish each valid tick's z-score against all archived prices of its symbol.
 
     The archive is summarised once, at the start, rather than in every micro-batch.
     """
-    baselines = materialize(valid_ticks(archive).groupBy("symbol").agg(*summarise("price").aliased()))
+    history = valid_ticks(spark.read.schema(SCHEMAS["price_ticks"]).parquet(archive))
+    baselines = materialize(history.groupBy("symbol").agg(*summarise("price")))
+    deviation = sample_deviation(F.col("n"), F.col("m2"))
     scored = (
         valid_ticks(decode_ticks(run.read(spark, ticks)))
         .join(broadcast_if_small(baselines), "symbol", "left")
@@ -35,7 +37,7 @@ def start_baseline_scores(
             "symbol",
             "event_time",
             F.expr("nvl(n, 0) AS baseline_ticks"),
-            zscore("price", "mean", Moments().deviation()).alias("zscore_price"),
+            zscore("price", "mean", deviation).alias("zscore_price"),
         )
     )
     return run.publish(scored, scores)
@@ -47,6 +49,7 @@ def baseline_zscore_stream(
     """Score the captured ticks against the archive, and return the published rows."""
     folder = output_folder(spark, output)
     scores = FolderTopic(f"{folder}/scored_ticks", _SCORED)
-    ticks, archive = captured_topic(data_dir, "tick_messages"), read_table(spark, data_dir, "price_ticks")
+    ticks = captured_topic(data_dir, "tick_messages")
+    archive = table_path(data_dir, "price_ticks")
     start_baseline_scores(spark, ticks, archive, scores, Run.backlog(folder))
     return scores.read(spark)

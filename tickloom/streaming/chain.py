@@ -1,20 +1,19 @@
 """All four stages together: from raw poll responses to the collections."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.horizons import STANDARD, Horizons
 from tickloom.sources.documents import Collections, FolderCollections
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.topics import FolderTopic, Topic, captured_topic
-from tickloom.streaming.extract import start_extract
+from tickloom.streaming.extract import FailureReport, start_extract
 from tickloom.streaming.load import start_load
 from tickloom.streaming.moving import start_moving_stats
-from tickloom.streaming.runtime import Run
+from tickloom.streaming.runtime import Run, await_all, stop_all
 from tickloom.streaming.zscore import start_zscore
 
 
-def start_chain(
+def run_chain(
     spark: SparkSession,
     responses: Topic,
     ticks: Topic,
@@ -23,11 +22,11 @@ def start_chain(
     store: Collections,
     run: Run,
     horizons: Horizons = STANDARD,
-) -> list[StreamingQuery]:
+) -> None:
     """Run extract, moving statistics, z-score and load, each with a checkpoint of its own.
 
-    Live stages run side by side; wait for them with ``await_all``, which fails if any does. Stages
-    that end with their input run one after another, so each finds its predecessor's whole output.
+    Live stages run side by side. Stages that end with their input run one after another, so each
+    finds its predecessor's whole output. If any stage fails, all stop and its error is raised.
     """
     queries = []
     try:
@@ -35,11 +34,9 @@ def start_chain(
         queries.append(start_moving_stats(spark, ticks, statistics, run.stage("moving"), horizons))
         queries.append(start_zscore(spark, ticks, statistics, scores, run.stage("zscore")))
         queries.append(start_load(spark, scores, store, run.stage("load"), horizons.labels))
-    except BaseException:
-        for query in queries:
-            query.stop()
-        raise
-    return queries
+        await_all(queries, FailureReport(queries[0]).update)
+    finally:
+        stop_all(queries)
 
 
 def polls_to_collections_stream(
@@ -50,5 +47,5 @@ def polls_to_collections_stream(
     topics = (FolderTopic(f"{folder}/{name}") for name in ("ticks", "moving", "zscores"))
     store = FolderCollections(f"{folder}/collections")
     responses = captured_topic(data_dir, "poll_responses")
-    start_chain(spark, responses, *topics, store, Run.backlog(folder, drain=True))
+    run_chain(spark, responses, *topics, store, Run.backlog(folder, drain=True))
     return store.read(spark).select("symbol", "event_time", "window_label", "zscore_price")

@@ -5,6 +5,7 @@ does to the published results before it happens in production.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tickloom.sources.scratch import output_folder
 from tickloom.sources.tables import ENVELOPE, read_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.moving import closed_windows, start_moving_stats
-from tickloom.streaming.runtime import Run, catch_up
+from tickloom.streaming.runtime import DEFAULT_TRIGGER, Run, await_input
 from tickloom.streaming.zscore import published_scores, zscore_messages
 
 RESTART_AT = "2024-09-04T12:00:00Z"
@@ -33,7 +34,7 @@ class Redelivery:
         self.topic = FolderTopic(path)
 
     def deliver(self, piece: int) -> None:
-        """Publish the messages that were logged between cut ``piece - 1`` and cut ``piece``."""
+        """Publish, once, the messages logged between cut ``piece - 1`` and cut ``piece``."""
         messages = self._messages
         if piece > 0:
             messages = messages.where(F.col("logged_at") >= self._cuts[piece - 1])
@@ -43,11 +44,10 @@ class Redelivery:
 
 
 def even_cuts(messages: DataFrame, pieces: int) -> list[Column]:
-    """Arrival times that divide the span of the messages into equal pieces."""
-    logged = F.unix_micros("logged_at")
-    first, last = (value or 0 for value in messages.agg(F.min(logged), F.max(logged)).first())
-    cuts = (first + (last - first) * piece // pieces for piece in range(1, pieces))
-    return [F.timestamp_micros(F.lit(cut)) for cut in cuts]
+    """Arrival times that divide the messages into pieces of about the same size."""
+    logged = messages.select(F.unix_seconds("logged_at").alias("second"))
+    cuts = logged.approxQuantile("second", [piece / pieces for piece in range(1, pieces)], 0.001)
+    return [F.timestamp_seconds(F.lit(cut)) for cut in cuts or [0] * (pieces - 1)]
 
 
 def _two_runs(
@@ -112,23 +112,30 @@ def zscore_restart(
 
 
 def moving_stats_live_lateness(
-    spark: SparkSession, data_dir: str, output: str | None = None, pieces: int = 4, trigger: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pieces: int = 3,
+    trigger: int = DEFAULT_TRIGGER,
 ) -> DataFrame:
-    """Feed the captured ticks to a running moving-statistics stage, and return what it published.
+    """Feed the captured ticks to the live moving statistics, and return what they published.
 
-    A tick that falls into a later piece than its time suggests misses only the windows closed by
-    then. In service this stage triggers every 10 seconds; the drill by default triggers as soon as
-    a piece is there, which publishes the same rows without the waiting.
+    The stage triggers every 10 seconds and finds the next piece each time. A tick that falls into a
+    later piece than its time suggests misses only the windows that the earlier pieces have closed.
     """
     folder = output_folder(spark, output)
     messages = read_table(spark, data_dir, "tick_messages")
     ticks = Redelivery(messages, f"{folder}/ticks", even_cuts(messages, pieces))
     statistics = FolderTopic(f"{folder}/moving")
-    query = start_moving_stats(spark, ticks.topic, statistics, Run(f"{folder}/checkpoint", trigger))
+    live = Run(f"{folder}/checkpoint", trigger)
+    ticks.deliver(0)
+    query = start_moving_stats(spark, ticks.topic, statistics, live)
     try:
         for piece in range(pieces):
             ticks.deliver(piece)
-            catch_up(query)
+            await_input(query, ticks.topic.read(spark).count())
     finally:
         query.stop()
+    # Publish what the last piece has closed without waiting for another trigger.
+    start_moving_stats(spark, ticks.topic, statistics, replace(live, trigger=None))
     return window_entries(decode_moving(statistics.read(spark)))

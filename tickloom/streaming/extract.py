@@ -9,14 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.sources.messages import (
     POLL_OUTCOMES,
+    TICK_PAYLOAD,
     TICK_PRECISION,
     decode_responses,
-    decode_ticks,
     tick_message,
+    with_payload,
 )
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.topics import FolderTopic, Topic, captured_topic
-from tickloom.streaming.runtime import Run
+from tickloom.streaming.runtime import Run, await_all, finished_batches
 
 _METRICS = "poll_outcomes"
 _log = logging.getLogger(__name__)
@@ -35,13 +36,32 @@ def start_extract(
     return run.publish(counted.where("outcome = 'tick'").select(*tick_message()), ticks)
 
 
-def poll_outcomes(extract: StreamingQuery) -> Counter:
-    """How many responses ended in each way, over the micro-batches that the query remembers."""
-    totals = Counter()
-    for progress in extract.recentProgress:
-        if _METRICS in progress.observedMetrics:
-            totals.update(progress.observedMetrics[_METRICS].asDict())
-    return totals
+class FailureReport:
+    """Logs the responses that a running extract stage had to skip, and totals all outcomes."""
+
+    def __init__(self, extract: StreamingQuery):
+        self._extract, self._last_batch = extract, -1
+        self.outcomes = Counter()
+
+    def update(self) -> None:
+        """Report the micro-batches that have finished since the previous call."""
+        for progress in finished_batches(self._extract, after=self._last_batch):
+            self._last_batch = progress.batchId
+            outcomes = progress.observedMetrics[_METRICS].asDict()
+            self.outcomes.update(outcomes)
+            ticks = outcomes.pop("tick")
+            if any(outcomes.values()):
+                _log.warning("batch %d: %d ticks, skipped %s", progress.batchId, ticks, outcomes)
+
+
+def run_extract(
+    spark: SparkSession, responses: Topic, ticks: Topic, run: Run, precision: int = TICK_PRECISION
+) -> Counter:
+    """Turn poll responses into tick messages until the run ends, reporting those that failed."""
+    extract = start_extract(spark, responses, ticks, run, precision)
+    failures = FailureReport(extract)
+    await_all([extract], failures.update)
+    return failures.outcomes
 
 
 def extract_ticks_stream(
@@ -50,6 +70,5 @@ def extract_ticks_stream(
     """Turn the captured poll responses into tick messages, and return their payloads."""
     folder = output_folder(spark, output)
     ticks = FolderTopic(f"{folder}/ticks")
-    query = start_extract(spark, captured_topic(data_dir, "poll_responses"), ticks, Run.backlog(folder))
-    _log.info("poll outcomes: %s", dict(poll_outcomes(query)))
-    return decode_ticks(ticks.read(spark)).select("payload.*")
+    run_extract(spark, captured_topic(data_dir, "poll_responses"), ticks, Run.backlog(folder))
+    return with_payload(ticks.read(spark), TICK_PAYLOAD).select("payload.*")

@@ -104,13 +104,12 @@ def start_top_movers(
             ranked = finished.withColumn("place", F.row_number().over(ranking))
             rankings.publish(ranked.where(F.col("place") <= places), str(delivery))
 
-    order = ("event_time", "msg_offset")
     moves = (
         run.watermarked(_valid_stream(spark, ticks, run), "event_time", lateness)
         .groupBy("symbol", F.window("event_time", interval(MINUTE)))
         .agg(
-            first_price(*order).alias("open_price"),
-            last_price(*order).alias("close_price"),
+            first_price("msg_offset").alias("open_price"),
+            last_price("msg_offset").alias("close_price"),
             F.count("*").alias("ticks"),
         )
         .where("ticks >= 2")

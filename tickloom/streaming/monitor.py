@@ -20,9 +20,18 @@ from tickloom.sources.topics import FolderTopic, Topic
 from tickloom.streaming.drills import Redelivery, even_cuts
 from tickloom.streaming.load import start_load
 from tickloom.streaming.moving import start_moving_stats
-from tickloom.streaming.runtime import LATEST_EVENT, Run, catch_up
+from tickloom.streaming.runtime import (
+    LATEST_EVENT,
+    Run,
+    await_all,
+    catch_up,
+    finished_batches,
+    stop_all,
+)
 from tickloom.streaming.zscore import start_zscore
 
+STALL_AFTER = 2 * MINUTE
+
 _OBSERVATION = (
     "stage string, observed_at timestamp, is_active boolean, batches bigint, input_messages bigint,"
     " backlog_messages bigint, messages_per_second double, latest_event_time timestamp,"
@@ -63,7 +72,7 @@ class ProgressMonitor:
     nothing is noticed too.
     """
 
-    def __init__(self, spark: SparkSession, table: str, stall_after: int = 2 * MINUTE):
+    def __init__(self, spark: SparkSession, table: str, stall_after: int = STALL_AFTER):
         self._spark, self._table, self._stall_after = spark, table, stall_after
         self._stages: list[_Stage] = []
 
@@ -91,11 +100,7 @@ class ProgressMonitor:
         return self._spark.read.schema(_OBSERVATION).parquet(self._table)
 
     def _observe(self, stage: _Stage) -> dict:
-        batches = [
-            progress
-            for progress in stage.query.recentProgress
-            if progress.batchId > stage.last_batch and "addBatch" in progress.durationMs
-        ]
+        batches = finished_batches(stage.query, after=stage.last_batch)
         messages = sum(_advance(stage, progress) for progress in batches)
         backlog = sum(i.topic.read(self._spark, i.read_until).count() for i in stage.inputs)
         busy_ms = sum(progress.durationMs["triggerExecution"] for progress in batches)
@@ -160,6 +165,26 @@ def start_monitored_stages(
         monitor.watch(name, start(spark, *metered, output, run.stage(name)), metered)
 
 
+def run_monitored(
+    spark: SparkSession,
+    ticks: Topic,
+    statistics: Topic,
+    scores: Topic,
+    store: Collections,
+    table: str,
+    run: Run,
+    stall_after: int = STALL_AFTER,
+) -> None:
+    """Run moving statistics, z-score and load, and keep recording their progress in a table."""
+    monitor = ProgressMonitor(spark, table, stall_after)
+    try:
+        inputs, outputs = (ticks, statistics, scores), (statistics, scores, store)
+        start_monitored_stages(spark, monitor, inputs, outputs, run)
+        await_all(monitor.queries, monitor.record)
+    finally:
+        stop_all(monitor.queries)
+
+
 def stream_progress_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None, pieces: int = 2
 ) -> DataFrame:
@@ -175,7 +200,7 @@ def stream_progress_monitor(
     )
     monitor = ProgressMonitor(spark, f"{folder}/progress")
     try:
-        run = Run(f"{folder}/checkpoint", trigger=0)
+        run = Run(f"{folder}/checkpoint", trigger=SECOND // 10)
         start_monitored_stages(spark, monitor, tuple(feed.topic for feed in feeds), outputs, run)
         for piece in range(pieces):
             for feed in feeds:
@@ -185,6 +210,5 @@ def stream_progress_monitor(
                 catch_up(query)
             monitor.record()
     finally:
-        for query in monitor.queries:
-            query.stop()
+        stop_all(monitor.queries)
     return monitor.history()

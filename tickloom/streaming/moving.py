@@ -3,7 +3,7 @@
 One windowed aggregation per horizon would keep 669 open windows per symbol and touch each for every
 tick. This stage keeps one summary per slot instead, in a single stateful operator, and assembles
 all horizons when the watermark closes an end. A late tick is still merged into its slot, so it
-misses only the windows that have been published.
+misses only the windows that have closed.
 """
 
 from functools import partial
@@ -17,7 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import floor_div, period_index
 from tickloom.horizons import STANDARD, TICK_LATENESS, Horizons
-from tickloom.operators.trailing import range_moments, sample_deviation
+from tickloom.operators.summaries import (
+    MOMENTS,
+    Summaries,
+    labelled,
+    labelled_schema,
+    merge_equal_keys,
+    merge_ranges,
+    window_ranges,
+)
 from tickloom.sources.messages import decode_moving, decode_ticks, moving_message, window_entries
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.tables import valid_ticks
@@ -50,13 +58,12 @@ def closed_windows(
     # it marks the ticks that are too late for every window.
     timely = run.watermarked(slots, "event_time", lateness + horizons.longest.duration)
     blocks = (floor_div(F.col("slot") + by, reach * _HORIZONS_PER_BLOCK) for by in (0, reach - 1))
-    statistics = (f"count_{h} bigint, avg_{h} double, std_{h} double" for h in horizons.labels)
     closed = hold_until_due(
         timely.withColumn("block", F.explode(F.sequence(*blocks))),
         keys=["symbol", "block"],
         fields={"slot": np.int64, "n": np.int64, "mean": np.float64, "m2": np.float64},
         release=partial(_close_windows, horizons),
-        schema=", ".join(["symbol string, window_end bigint", *statistics]),
+        schema=f"symbol string, window_end bigint, {labelled_schema(MOMENTS, horizons.labels)}",
     )
     return closed.withColumn("window_end", F.timestamp_micros("window_end"))
 
@@ -67,13 +74,14 @@ def _summarise_slots(ticks: pa.Table) -> pa.Table:
         [*of_price, ("event_time", "max")]
     )
     constant = pc.equal(slots["price_min"], slots["price_max"])
+    squares = pc.multiply(slots["price_variance"], slots["price_count"])
     return pa.table(
         {
             "symbol": slots["symbol"],
             "slot": slots["slot"],
             "n": slots["price_count"],
             "mean": pc.if_else(constant, slots["price_min"], slots["price_mean"]),
-            "m2": pc.if_else(constant, 0.0, pc.multiply(slots["price_variance"], slots["price_count"])),
+            "m2": pc.if_else(constant, 0.0, squares),
             "event_time": slots["event_time_max"],
         }
     )
@@ -91,10 +99,11 @@ def _close_windows(horizons: Horizons, turn: Turn) -> Release:
         last_slots = np.unique(slots["slot"][:, None] + np.arange(horizons.shortest.slots))
         return last_slots[(last_slots >= start) & (last_slots < min(stop, block_end))]
 
-    slots = _one_per_slot(np.concatenate([turn.held, turn.arrived]))
+    # The watermark stems from earlier micro-batches, so what it closes is closed to this one.
     due = windows_with_tick(turn.held, first_unpublished, first_open)
-    output = {"symbol": symbol, **_statistics(slots, due, horizons)} if len(due) else {}
+    output = {"symbol": symbol, **_statistics(turn.held, due, horizons)} if len(due) else {}
 
+    slots = _one_per_slot(np.concatenate([turn.held, turn.arrived]))
     needed = slots[slots["slot"] > first_open - reach]
     if first_open >= block_end or not len(needed):
         return Release(output, slots[:0], wake_at=None)
@@ -103,24 +112,25 @@ def _close_windows(horizons: Horizons, turn: Turn) -> Release:
     return Release(output, needed, (next_turn + 1 - reach) * horizons.slide, [int(first_open)])
 
 
+def _summaries(slots: np.ndarray) -> Summaries:
+    return Summaries(*(slots[name] for name in Summaries._fields))
+
+
 def _one_per_slot(slots: np.ndarray) -> np.ndarray:
     slots = slots[slots["slot"].argsort(kind="stable")]
-    starts = np.unique(slots["slot"], return_index=True)[1]
-    merged, stops = slots[starts], np.append(starts[1:], len(slots))
-    moments = range_moments(slots["n"], slots["mean"], slots["m2"], starts, stops)
-    merged["n"], merged["mean"], merged["m2"] = moments
+    numbers, summaries = merge_equal_keys(slots["slot"], _summaries(slots))
+    merged = np.empty(len(numbers), slots.dtype)
+    merged["slot"], merged["n"], merged["mean"], merged["m2"] = numbers, *summaries
     return merged
 
 
 def _statistics(slots: np.ndarray, last_slots: np.ndarray, horizons: Horizons) -> dict:
-    lengths = np.array([horizon.slots for horizon in horizons])[:, None]
-    starts = slots["slot"].searchsorted(last_slots - lengths, "right")
-    stops = np.broadcast_to(slots["slot"].searchsorted(last_slots, "right"), starts.shape)
-    windows = range_moments(slots["n"], slots["mean"], slots["m2"], starts, stops)
-    columns = {"window_end": (last_slots + 1) * horizons.slide}
-    for label, n, mean, m2 in zip(horizons.labels, *windows):
-        columns[f"count_{label}"], columns[f"avg_{label}"] = n, mean
-        columns[f"std_{label}"] = sample_deviation(n, m2)
+    ends = (last_slots + 1) * horizons.slide
+    ranges = window_ranges(slots["slot"] * horizons.slide, ends, horizons)
+    windows = merge_ranges(_summaries(slots), *ranges)
+    columns = {"window_end": ends}
+    for name in MOMENTS:
+        columns |= labelled(name, windows.statistic(name), horizons.labels)
     return columns
 
 

@@ -3,10 +3,12 @@
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.functions.times import SECOND, interval
 from tickloom.session import runs_locally, session_settings
@@ -18,10 +20,30 @@ DEFAULT_TRIGGER = 10 * SECOND
 # The observed metric in which a stream reports a micro-batch's latest event, in epoch microseconds.
 LATEST_EVENT = "latest_event_us"
 
+_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
+# On a cluster state is kept off the heap, so a long backlog cannot exhaust an executor's memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Epoch seconds beyond any time that a message can state.
 _END_OF_TIME = 300_000_000_000
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """One micro-batch of one stream. Both parts stay the same when it is run again after a stop."""
+
+    stream: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.stream}-{self.number}"
+
+
 @dataclass(frozen=True)
 class Run:
     """Where a stream keeps its progress, and how it is run.
@@ -80,7 +102,7 @@ class Run:
         return self._start(rows.sparkSession, topic.stream_writer(rows).outputMode("append"))
 
     def for_each_batch(
-        self, rows: DataFrame, deliver: Callable[[DataFrame, "Delivery"], None], mode: str = "append"
+        self, rows: DataFrame, deliver: Callable[[DataFrame, Delivery], None], mode: str = "append"
     ) -> StreamingQuery:
         """Start handing each micro-batch to ``deliver``, which must tolerate a repeated delivery."""
 
@@ -99,42 +121,66 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self.trigger))
-        with session_settings(spark, _stream_settings(spark)):
+        with session_settings(spark, _stream_settings(spark, self.checkpoint)):
             query = writer.start()
         if self.trigger is None:
             await_all([query])
         return query
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """One micro-batch of one stream. Both parts stay the same when it is run again after a stop."""
-
-    stream: str
-    number: int
-
-    def __str__(self) -> str:
-        return f"{self.stream}-{self.number}"
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Defaults for the settings that the session leaves open."""
     defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     if runs_locally(spark):
         # Each shuffle partition of a stream has state files of its own; 200 swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        defaults |= STATE_ON_DISK
+    if Location(spark, checkpoint).is_mounted():
+        # The default manager starts several shell commands for every file that it renames there.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
+            f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for the queries to end. The first failure stops the others and is raised."""
-    running = list(queries)
+def await_all(
+    queries: Iterable[StreamingQuery],
+    report: Callable[[], None] = lambda: None,
+    report_every: int = 30 * SECOND,
+) -> None:
+    """Wait for the queries to end. The first failure stops the others and is raised.
+
+    ``report`` is called regularly meanwhile, and once more however they end.
+    """
+    running, reported_at = list(queries), monotonic()
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while running := [query for query in running if not query.awaitTermination(1)]:
+            if monotonic() - reported_at >= report_every / SECOND:
+                report()
+                reported_at = monotonic()
     finally:
-        for query in running:
-            query.stop()
+        stop_all(running)
+        report()
+
+
+def stop_all(queries: Iterable[StreamingQuery]) -> None:
+    """Stop the queries. Each can be resumed from its checkpoint."""
+    for query in queries:
+        query.stop()
+
+
+def finished_batches(query: StreamingQuery, after: int = -1) -> list[StreamingQueryProgress]:
+    """The reports of the query's recent micro-batches with a number above ``after``."""
+    recent = query.recentProgress
+    return [batch for batch in recent if batch.batchId > after and "addBatch" in batch.durationMs]
+
+
+def await_input(query: StreamingQuery, rows: int) -> None:
+    """Wait until the recent micro-batches of a live query have read this many rows."""
+    while sum(batch.numInputRows for batch in finished_batches(query)) < rows:
+        if query.awaitTermination(0.2):
+            raise RuntimeError("the stream was stopped before it had read its input")
 
 
 def catch_up(query: StreamingQuery) -> None:

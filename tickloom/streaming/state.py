@@ -92,7 +92,8 @@ def hold_until_due(
         packed, memory = state.get if state.exists else (b"", None)
         held = np.frombuffer(packed, record)
         arrived = held[:0] if state.hasTimedOut else np.concatenate(list(map(as_records, frames)))
-        result = release(Turn(key, held, arrived, memory, state.getCurrentWatermarkMs() * MILLISECOND))
+        watermark = state.getCurrentWatermarkMs() * MILLISECOND
+        result = release(Turn(key, held, arrived, memory, watermark))
 
         if len(result.held) or result.memory is not None:
             state.update((result.held.tobytes(), result.memory))
@@ -102,9 +103,8 @@ def hold_until_due(
             # A timeout fires once the watermark is strictly beyond it.
             timeout = (int(result.wake_at) - 1) // MILLISECOND
             state.setTimeoutTimestamp(max(timeout, state.getCurrentWatermarkMs(), 1))
-        output = pd.DataFrame(result.output)
-        if len(output):
-            yield output
+        if result.output:
+            yield pd.DataFrame(result.output, copy=False)
 
     ship_code_with_tasks()
     return rows.groupBy(*keys).applyInPandasWithState(
