@@ -4,9 +4,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickloom.definitions import with_shared_relations
 from tickloom.sources.tables import SCHEMAS, table_path
 
 # Scores divide by small deviations, so they may also be off by a little in absolute terms.
@@ -28,6 +32,17 @@ def run_sql(data_dir: str, statement: str, **more_tables: pa.Table) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def relation(data_dir: str, name: str, columns: str = "*") -> pd.DataFrame:
+    """A table or one of the relations that the statements share, as DuckDB reads it."""
+    return run_sql(data_dir, with_shared_relations(f"SELECT {columns} FROM {name}")).to_pandas()
+
+
+def as_pandas(result: DataFrame) -> pd.DataFrame:
+    """A result with its times as epoch microseconds, like those of the shared relations."""
+    times = {name: F.unix_micros(name) for name, kind in result.dtypes if kind == "timestamp"}
+    return result.withColumns(times).toArrow().to_pandas()
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     """The table with zone-free times and flat lists, sorted by its exact columns first."""
     columns = {}

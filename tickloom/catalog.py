@@ -18,6 +18,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
             module = importlib.import_module(entry.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                first_two = list(inspect.signature(function).parameters)[:2]
+                if is_own and first_two == ["spark", "data_dir"]:
                     found[name] = function
     return dict(sorted(found.items()))

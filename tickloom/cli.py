@@ -68,6 +68,7 @@ OPTIONS = {
     "max_silence": (parse_duration, "the longest step that continues a session, such as 30s"),
     "pause": (parse_duration, "the shortest time between two alerts, such as 5m"),
     "stall_after": (parse_duration, "how long a stage may sit on a backlog, such as 2m"),
+    "trigger": (parse_duration, "time between micro-batches, such as 10s"),
     "threshold": (float, "the absolute score that raises an alert"),
     "weight": (float, "the share of the newest tick in the weighted mean"),
     "places": (int, "how many symbols to rank"),
@@ -128,7 +129,8 @@ def build_parser() -> argparse.ArgumentParser:
         pace.add_argument("--once", action="store_true", help="work off what has arrived, then end")
         pace.add_argument("--drain", action="store_true", help="also publish all that still waits")
 
-    commands = modes.add_parser("run", help="run a job").add_subparsers(required=True, metavar="JOB")
+    batch = modes.add_parser("run", help="run a job on a data folder")
+    commands = batch.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         command = _add_command(commands, name, job)
         command.set_defaults(execute=_run)

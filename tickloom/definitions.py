@@ -18,8 +18,13 @@ def defined_jobs() -> list[str]:
 
 
 def definition(job: str) -> str:
-    """A job's statement with the shared relations it needs. It reads the tables by their names."""
+    """A job's complete statement. It reads the tables by their names."""
     (path,) = _PACKAGE.rglob(f"{job}.sql")
+    return with_shared_relations(path.read_text())
+
+
+def with_shared_relations(statement: str) -> str:
+    """A statement preceded by the shared relations that it needs."""
     shared = {path.stem: path.read_text() for path in _SHARED.glob("*.sql")}
     needed: dict[str, str] = {}
 
@@ -29,7 +34,6 @@ def definition(job: str) -> str:
                 include(shared[name])
                 needed[name] = shared[name]
 
-    statement = path.read_text()
     include(statement)
     relations = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
     return f"WITH {relations}\nSELECT * FROM (\n{statement})" if needed else statement

@@ -11,7 +11,7 @@ from tickloom.sources.scratch import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links ``low < high``: each ``node`` that is not its component's smallest, and that ``root``.
+    """For links ``low < high``: each ``node`` but its component's smallest, and that ``root``.
 
     ``links`` is read more than once and should be materialized.
     """

@@ -54,7 +54,8 @@ def correlated_pairs(
         copies.groupBy("tile_x", "tile_y", "week")
         .applyInArrow(
             _weekly_sums,
-            "tile_x bigint, tile_y bigint, names_x array<string>, names_y array<string>, sums binary",
+            "tile_x bigint, tile_y bigint, names_x array<string>, names_y array<string>,"
+            " sums binary",
         )
         .groupBy("tile_x", "tile_y")
         .applyInArrow(
@@ -65,7 +66,7 @@ def correlated_pairs(
 
 
 def _weekly_sums(series: pa.Table) -> pa.Table:
-    """For every symbol of one tile and every symbol of the other, sums over their shared minutes."""
+    """For every symbol of one tile and every symbol of the other, sums over shared minutes."""
     points = series["points"].combine_chunks()
     rows = pc.list_parent_indices(points).to_numpy()
     minute, log_return = (field.to_numpy() for field in points.flatten().flatten())

@@ -28,8 +28,10 @@ def split_crowded(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: DataFrame
 ) -> DataFrame:
     """The rows of the crowded groups, with a ``part`` that cuts each into task-sized ranges."""
-    parts = crowded.agg(F.sum("shards")).first()[0]
-    return range_parts(rows.join(crowded, list(keys), "semi"), [*keys, *order], parts).drop("row_id")
+    needed = crowded.agg(F.sum("shards")).first()[0]
+    parts = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    members = rows.join(crowded, list(keys), "semi")
+    return range_parts(members, [*keys, *order], parts).drop("row_id")
 
 
 def with_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -76,7 +78,7 @@ def with_earlier_max(
         *group, *(F.max(n).over(earlier(keys, chunk)).alias(f"carried_{n}") for n in values)
     )
     return (
-        rows.withColumns({n: F.max(value).over(earlier(group, order)) for n, value in values.items()})
+        rows.withColumns({n: F.max(v).over(earlier(group, order)) for n, v in values.items()})
         .join(carried, group)
         .select(*rows.columns, *(F.greatest(n, f"carried_{n}").alias(n) for n in values))
     )

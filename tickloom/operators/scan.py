@@ -85,7 +85,8 @@ def _true_entry_states(
     chain_schema = guesses.withColumn("tried", F.lit(True)).schema
     trials = None
     while True:
-        grouped = parts.join(guesses, group, "semi").groupBy(*group).cogroup(guesses.groupBy(*group))
+        unsettled = parts.join(guesses, group, "semi")
+        grouped = unsettled.groupBy(*group).cogroup(guesses.groupBy(*group))
         tried = grouped.applyInArrow(try_guesses, trial_schema)
         trials = materialize(tried if trials is None else trials.unionByName(tried))
         chain = materialize(

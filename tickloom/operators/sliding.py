@@ -87,7 +87,7 @@ def slide_windows(
 def _ends_after(
     clock: np.ndarray, slide: int, linger: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ends within ``linger`` of a slot, a bundle at a time: the latest slot and the distance."""
+    """The ends within ``linger`` of a slot, in bundles: the latest slot and the distance to it."""
     counts = np.diff(clock, append=clock[-1] + linger).clip(max=linger) // slide
     earlier = np.append(0, counts.cumsum())
     for first in range(0, earlier[-1], BUNDLE_ROWS):

@@ -1,6 +1,6 @@
 """Exponentially weighted means and variances, and the z-scores they give."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate
 
@@ -43,11 +43,18 @@ def _smooth_range(weight: float, rows: pa.Table, state: State) -> tuple[pa.Table
         return (1 - weight) * (variance + weight * distance * distance)
 
     prices = column(rows, "price")
-    if state == _NOT_STARTED:
+    # The first row of a series sets the state and does not update it.
+    setting_rows = int(state == _NOT_STARTED)
+    if setting_rows:
         state = float(prices[0]), rows["start_variance"][0].as_py() or 0.0
-    means = np.fromiter(accumulate(prices.tolist(), next_mean, initial=state[0]), float)
+
+    def running(update: Callable, start: float, inputs: np.ndarray) -> np.ndarray:
+        updated = accumulate(inputs[setting_rows:].tolist(), update, initial=start)
+        return np.append([start] * setting_rows, np.fromiter(updated, float))
+
+    means = running(next_mean, state[0], prices)
     distances = prices - means[:-1]
-    variances = np.fromiter(accumulate(distances.tolist(), next_variance, initial=state[1]), float)
+    variances = running(next_variance, state[1], distances)
 
     deviations = np.sqrt(variances[:-1])
     scores = distances / np.where(deviations > _FROZEN * prices, deviations, np.nan)

@@ -14,7 +14,7 @@ _SOURCES = ("archive", "topic")
 
 
 def one_per_instant(ticks: DataFrame, source: str, first_by: str) -> DataFrame:
-    """The first tick of each symbol and instant, with the number of copies that ``source`` holds."""
+    """The first tick of each symbol and instant, with the number of its copies in ``source``."""
     copies = [
         (F.count("*") if name == source else F.lit(0).cast("long")).alias(f"{name}_copies")
         for name in _SOURCES
@@ -33,13 +33,14 @@ def merge_topic(archive: PartitionedTable, messages: DataFrame) -> None:
     """
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        copies = [f"{source}_copies" for source in _SOURCES]
         return (
             stored.alias("stored")
             .join(incoming.alias("incoming"), _KEY, "full")
             .selectExpr(
                 *_KEY,
                 "coalesce(stored.price, incoming.price) AS price",
-                *(f"greatest(stored.{s}_copies, incoming.{s}_copies) AS {s}_copies" for s in _SOURCES),
+                *(f"greatest(stored.{name}, incoming.{name}) AS {name}" for name in copies),
             )
         )
 

@@ -3,7 +3,8 @@ WITH ticks AS (SELECT *, t // 60000000 AS minute FROM archived_ticks),
 ranges AS (SELECT symbol, minute, min(price) AS low, max(price) AS high FROM ticks GROUP BY ALL),
 searches AS (
     SELECT a.tick_id, a.symbol, a.t, a.price,
-           [a.minute, min(r.minute) FILTER (high > price), min(r.minute) FILTER (low < price)] AS minutes
+           [a.minute, min(r.minute) FILTER (high > price), min(r.minute) FILTER (low < price)]
+               AS minutes
     FROM ticks a LEFT JOIN ranges r ON r.symbol = a.symbol AND r.minute > a.minute
     GROUP BY a.tick_id, a.symbol, a.t, a.price, a.minute),
 moves AS (

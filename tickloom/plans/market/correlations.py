@@ -46,5 +46,5 @@ def group_symbols(ticks: DataFrame, min_shared: int = 20, min_strength: float =
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group symbols that are linked by correlated returns, so their alerts can be treated as one."""
+    """Group symbols linked by correlated returns, so that their alerts can be treated as one."""
     return group_symbols(archived_ticks(spark, data_dir))

@@ -65,7 +65,7 @@ def _fit_states(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(observed) < _MIN_RETURNS:
         return calm, np.full(2, pooled)
 
-    # Prices move in steps, so many returns are zero; the floor keeps a state from shrinking to them.
+    # Prices move in steps, so many returns are zero; no state may shrink to fit only those.
     floor = min(typical, pooled) / 16
     variances = pooled * np.array([0.5, 2.0])
     counts, fit = _PRIOR_TRANSITIONS, -np.inf

@@ -4,26 +4,25 @@ Features use only a tick's own price and strictly earlier ticks. Training labels
 before the split, so nothing after the split leaks into a model.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.scores import clamp
 from tickloom.functions.times import SECOND, instant, shift_time
-from tickloom.horizons import STANDARD, Horizons
+from tickloom.horizons import STANDARD, STANDARD_SLIDE, Horizons
 from tickloom.operators.lookahead import DIRECTIONS, LOOK_AHEAD, first_moves, window_seconds
 from tickloom.operators.lookups import look_around
+from tickloom.operators.regression import fit_linear, fit_logistic
 from tickloom.operators.trailing import previous_tick, trailing_windows
 from tickloom.plans.models.split import TRAIN_BEFORE
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import archived_ticks
 
+# How soon a price moves depends on its pace right now and on its usual pace.
+PACE_HORIZONS = Horizons.parse(["30s", "5m"], STANDARD_SLIDE)
+
 # Scores are clamped to this size so that misprints do not dominate a fit.
 _SCORE_LIMIT = 4.0
-_RIDGE = 1e-3
 # No outcome is ever called less likely than this.
 _DOUBT = 1e-3
 
@@ -38,36 +37,40 @@ def _direction_features(horizons: Horizons) -> dict[str, str]:
 
 def _pace_features(horizons: Horizons, reach: int) -> dict[str, str]:
     """Features of how often the symbol ticks and how often its price moves."""
-    pause = f"least(unix_micros(event_time) - unix_micros(previous_time), {reach}) / {reach}"
-    features = {"pause": pause, "unchanged": "nvl(int(price = previous_price), 0)"}
-    for h in horizons.members[::2]:
-        spacing = f"least({h.duration} / {reach} / (count_{h.label} + 1), 1)"
-        features[f"spacing_{h.label}"] = spacing
-        features[f"root_spacing_{h.label}"] = f"sqrt({spacing})"
-        features[f"frozen_{h.label}"] = f"int(count_{h.label} > 1 AND z_{h.label} IS NULL)"
+    recent = horizons.shortest.label
+    features = {
+        "pause": f"least(unix_micros(event_time) - unix_micros(previous_time), {reach}) / {reach}",
+        "unchanged": "nvl(int(price = previous_price), 0)",
+        "frozen": f"int(count_{recent} > 1 AND z_{recent} IS NULL)",
+    }
+    for horizon in horizons:
+        spacing = f"least({horizon.duration} / {reach} / (count_{horizon.label} + 1), 1)"
+        features[f"spacing_{horizon.label}"] = spacing
+        features[f"root_spacing_{horizon.label}"] = f"sqrt({spacing})"
     return features
 
 
-def labelled_ticks(
-    ticks: DataFrame, features: dict[str, str], horizons: Horizons, reach: int
-) -> DataFrame:
-    """Each valid tick with its first moves and the vector ``features``, stored for many passes."""
+def _examples(
+    ticks: DataFrame,
+    features: dict[str, str],
+    labels: dict[str, Column],
+    train_before: str,
+    horizons: Horizons,
+    reach: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The ticks whose labels were known at the split, and the ticks from the split on."""
     seen = look_around(
         ticks,
         trailing_windows(horizons, ["count", "z"]),
         previous_tick(horizons.longest.duration),
         first_moves(reach),
     )
-    moves = [f"{direction}_{field}" for direction in DIRECTIONS for field in ("tick_id", "wait_us")]
-    columns = [f"float({value}) AS {name}" for name, value in features.items()]
-    examples = materialize(seen.selectExpr("tick_id", "symbol", "event_time", *moves, *columns))
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-
-
-def _split(examples: DataFrame, train_before: str, reach: int) -> tuple[DataFrame, DataFrame]:
-    split = instant(train_before)
-    known_by_then = shift_time("event_time", reach) < split
-    return examples.where(known_by_then), examples.where(F.col("event_time") >= split)
+    columns = [*labels, *(f"float({value}) AS {name}" for name, value in features.items())]
+    examples = materialize(
+        seen.withColumns(labels).selectExpr("tick_id", "symbol", "event_time", *columns)
+    )
+    time, split = F.col("event_time"), instant(train_before)
+    return examples.where(time < shift_time(split, -reach)), examples.where(time >= split)
 
 
 def classify_next_moves(
@@ -78,55 +81,41 @@ def classify_next_moves(
 ) -> DataFrame:
     """For each tick after the split whose price moves within ``reach``: the chance it is upward."""
     went_higher = F.expr(
-        "lower_tick_id IS NULL OR higher_tick_id IS NOT NULL"
-        " AND array(higher_wait_us, higher_tick_id) < array(lower_wait_us, lower_tick_id)"
+        "CASE WHEN higher_tick_id IS NULL THEN nvl2(lower_tick_id, false, NULL)"
+        " WHEN lower_tick_id IS NULL THEN true"
+        " ELSE array(higher_wait_us, higher_tick_id) < array(lower_wait_us, lower_tick_id) END"
     )
-    examples = (
-        labelled_ticks(ticks, _direction_features(horizons), horizons, reach)
-        .where("higher_tick_id IS NOT NULL OR lower_tick_id IS NOT NULL")
-        .withColumns({"went_higher": went_higher, "label": went_higher.cast("double")})
+    features, labels = _direction_features(horizons), {"went_higher": went_higher}
+    training, held_out = (
+        examples.where("went_higher IS NOT NULL")
+        for examples in _examples(ticks, features, labels, train_before, horizons, reach)
     )
-    training, held_out = _split(examples, train_before, reach)
-    if training.isEmpty():
-        chance = F.lit(0.5)
-    else:
-        learner = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=30, tol=1e-5)
-        held_out = learner.fit(training).transform(held_out)
-        chance = clamp(vector_to_array(F.col("probability"))[1], _DOUBT, 1 - _DOUBT)
+    chance = clamp(fit_logistic(training, list(features), "went_higher"), _DOUBT, 1 - _DOUBT)
     return held_out.select("tick_id", "symbol", "went_higher", chance.alias("probability"))
 
 
 def next_move_classifier(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:
-    """Learn from z-scores whether a tick's next price change is upward, and score held-out ticks."""
+    """Learn from z-scores whether a tick's next price change is upward; score held-out ticks."""
     return classify_next_moves(archived_ticks(spark, data_dir), train_before)
 
 
 def predict_waits(
     ticks: DataFrame,
     train_before: str = TRAIN_BEFORE,
-    horizons: Horizons = STANDARD,
+    horizons: Horizons = PACE_HORIZONS,
     reach: int = LOOK_AHEAD,
 ) -> DataFrame:
     """For each tick after the split: its higher and lower window, and a ridge estimate of each."""
     features = _direction_features(horizons) | _pace_features(horizons, reach)
     windows = {f"{direction}_window": window_seconds(direction, reach) for direction in DIRECTIONS}
-    examples = labelled_ticks(ticks, features, horizons, reach).withColumns(windows)
-    training, held_out = _split(examples, train_before, reach)
-    nothing_to_learn = training.isEmpty()
-
-    predictions = []
-    for direction in DIRECTIONS:
-        name = f"predicted_{direction}"
-        if nothing_to_learn:
-            held_out = held_out.withColumn(name, F.lit(reach / SECOND / 2))
-        else:
-            learner = GeneralizedLinearRegression(
-                labelCol=f"{direction}_window", predictionCol=name, regParam=_RIDGE
-            )
-            held_out = learner.fit(training).transform(held_out)
-        predictions.append(clamp(name, 0.0, reach / SECOND).alias(name))
+    training, held_out = _examples(ticks, features, windows, train_before, horizons, reach)
+    estimates = fit_linear(training, list(features), list(windows))
+    predictions = [
+        clamp(estimate, 0.0, reach / SECOND).alias(f"predicted_{direction}")
+        for direction, estimate in zip(DIRECTIONS, estimates)
+    ]
     return held_out.select("tick_id", "symbol", *windows, *predictions)
 
 

@@ -5,8 +5,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.scores import clamp
@@ -47,13 +47,13 @@ def cluster_regimes(
 ) -> DataFrame:
     """Each vector's k-means ``regime``, numbered by falling size, and its distance to that mean."""
     scores = _score_columns(vectors)
-    clamped = materialize(vectors.withColumns({name: clamp(name, -limit, limit) for name in scores}))
+    clamped = materialize(vectors.withColumns({z: clamp(z, -limit, limit) for z in scores}))
     if clamped.isEmpty():
         return clamped.selectExpr("symbol", "event_time", "0 AS regime", "0D AS distance")
 
-    points = VectorAssembler(inputCols=scores, outputCol="features").transform(clamped)
-    learner = KMeans(k=regimes, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster")
-    assigned = learner.fit(points).transform(points)
+    learner = KMeans(k=regimes, seed=seed, maxIter=100, tol=5e-3)
+    model = learner.fit(clamped.select(array_to_vector(F.array(*scores)).alias("features")))
+    assigned = clamped.withColumn("cluster", _nearest_centre(scores, model.clusterCenters()))
     centres = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"), *(F.avg(name).alias(f"mean_{name}") for name in scores)
     )
@@ -66,6 +66,15 @@ def cluster_regimes(
     )
 
 
+def _nearest_centre(columns: Sequence[str], centres: Sequence[np.ndarray]) -> Column:
+    """The number of the nearest centre, in generated code rather than the model's own UDF."""
+    choices = []
+    for number, centre in enumerate(centres):
+        squares = (f"pow({name} - {mean!r}D, 2)" for name, mean in zip(columns, centre.tolist()))
+        choices.append(f"struct({' + '.join(squares)} AS distance, {number} AS number)")
+    return F.expr(f"array_min(array({', '.join(choices)})).number")
+
+
 def zscore_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the score vectors into five market regimes, such as a short dip in a long rise."""
     return cluster_regimes(_stored_vectors(spark, data_dir))

@@ -16,7 +16,7 @@ FORECAST_HORIZONS = Horizons.parse(["1m", "5m", "1h"], slide="1m")
 
 
 def _examples(ticks: DataFrame, horizons: Horizons, target: Horizon) -> DataFrame:
-    """Per symbol and end: ``log_vol_<label>`` of the past, and ``actual_log_vol`` of what follows."""
+    """Per symbol and end: ``log_vol_<label>`` of the past, ``actual_log_vol`` of what follows."""
     log_vols = [f"ln(nullif(std_{h}, 0) / avg_{h}) AS log_vol_{h}" for h in horizons.labels]
     windows = moving_statistics(ticks, horizons, ["avg", "std"], linger=target.duration)
     past = materialize(windows.selectExpr("symbol", "window_end", *log_vols))

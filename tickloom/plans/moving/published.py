@@ -30,7 +30,7 @@ def flatten_statistics(messages: DataFrame) -> DataFrame:
     """The current statistics of a topic, with markers and non-finite numbers turned into nulls."""
     current = _newest_versions(decode_moving(messages).where("size(windows) > 0"))
     return window_entries(current).withColumns(
-        {name: F.nullif(finite_or_null(name), F.lit(MISSING)) for name in ("avg_price", "std_price")}
+        {s: F.nullif(finite_or_null(s), F.lit(MISSING)) for s in ("avg_price", "std_price")}
     )
 
 
@@ -45,7 +45,7 @@ def moving_messages_flatten(
 def reconcile_means(
     tick_messages: DataFrame, moving_messages: DataFrame, horizons: Horizons = STANDARD
 ) -> DataFrame:
-    """Per symbol and label: the ends that either side lacks, and the largest difference in means."""
+    """Per symbol and label: the ends that either side lacks, and the largest gap between means."""
     labels = horizons.labels
     ticks = valid_ticks(decode_ticks(tick_messages))
     recomputed = moving_statistics(ticks, horizons, ["avg"]).selectExpr(

@@ -12,7 +12,9 @@ from tickloom.operators.groups import overlapping_blocks
 from tickloom.sources.tables import archived_ticks
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-_BANDS = "symbol string, window_end timestamp, tick_count bigint, p05 double, p50 double, p95 double"
+_BANDS = (
+    "symbol string, window_end timestamp, tick_count bigint, p05 double, p50 double, p95 double"
+)
 _HORIZONS_PER_BLOCK = 48
 
 

@@ -13,6 +13,7 @@ from tickloom.functions.times import date_of, micros_between, shift_time
 from tickloom.horizons import STANDARD, TICK_LATENESS, Horizons
 from tickloom.operators.sliding import moving_statistics, per_horizon
 from tickloom.operators.summaries import MOMENTS, labelled_schema
+from tickloom.session import session_settings
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.store import PartitionedTable
 from tickloom.sources.tables import archived_ticks
@@ -42,7 +43,7 @@ class WindowTable:
         self._table.replace_partitions(self._windows(punctual_ticks))
 
     def correct(self, late_ticks: DataFrame) -> None:
-        """Upsert the windows that hold a late tick. ``late_ticks`` are all that have come so far."""
+        """Upsert the windows that hold a late tick. ``late_ticks`` are all that came so far."""
         statistics = F.struct(*self._statistics)
         late = self._windows(late_ticks).select(*_KEY, statistics.alias("late"))
 
@@ -59,7 +60,9 @@ class WindowTable:
 
         last_end = shift_time("event_time", self._horizons.longest.duration)
         days = F.explode(F.sequence(date_of("event_time"), date_of(last_end))).alias("end_date")
-        self._table.rewrite(late_ticks.select(days), corrected, self._schema)
+        # The JVM only interprets longer methods, and these wide rows would generate one.
+        with session_settings(late.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
+            self._table.rewrite(late_ticks.select(days), corrected, self._schema)
 
     def _windows(self, ticks: DataFrame) -> DataFrame:
         windows = moving_statistics(ticks, self._horizons, linger=self._horizons.longest.duration)
@@ -88,7 +91,7 @@ def late_tick_restatement(
     horizons: Horizons = STANDARD,
     lateness: int = TICK_LATENESS,
 ) -> DataFrame:
-    """Store the punctual ticks' statistics, correct them with the late ticks and list the changes."""
+    """Store the punctual ticks' statistics, correct them with the late ticks, list the changes."""
     ticks = archived_ticks(spark, data_dir, "received_at")
     is_late = micros_between("event_time", "received_at") > lateness
     table = WindowTable(output_folder(spark, output), horizons)

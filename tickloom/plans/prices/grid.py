@@ -12,10 +12,11 @@ from tickloom.sources.tables import archived_ticks
 def resample(ticks: DataFrame, step: int = SECOND, max_age: int = MAX_SILENCE) -> DataFrame:
     """For each multiple of ``step`` the symbol's latest tick, if it is younger than ``max_age``."""
     first_point = floor_div(F.col("from_us") + (step - 1), step) * step
+    points = F.sequence(first_point, F.col("until_us") - 1, F.lit(step))
     return (
         standing_prices(ticks, max_age)
         .where(first_point < F.col("until_us"))
-        .withColumn("grid_us", F.explode(F.sequence(first_point, F.col("until_us") - 1, F.lit(step))))
+        .withColumn("grid_us", F.explode(points))
         .selectExpr(
             "symbol",
             "timestamp_micros(grid_us) AS grid_time",

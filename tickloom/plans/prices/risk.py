@@ -48,7 +48,7 @@ def summarise_days(ticks: DataFrame, utc_offset: int = TRADING_DAY_OFFSET) -> Da
 
 
 def _minute_pieces(ticks: DataFrame) -> DataFrame:
-    """A summary of each symbol's minute, or of each part of a minute that is too busy for a task."""
+    """A summary of each symbol's minute, or of each part of a minute too busy for one task."""
     keys, order = ["minute", "symbol"], ["event_time", "tick_id"]
     parts = with_parts(ticks.withColumn("minute", period_index("event_time", MINUTE)), keys, order)
     in_order = Window.partitionBy(*keys, "part").orderBy(*order)

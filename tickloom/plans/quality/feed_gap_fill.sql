@@ -5,7 +5,8 @@ standby AS (
     SELECT symbol, t, arg_min(price, poll_id) AS price
     FROM polls WHERE is_tick AND price > 0 GROUP BY ALL),
 filled AS (
-    SELECT g.*, t, price, t - lag(t, 1, since) OVER (PARTITION BY g.symbol, since ORDER BY t) AS step
+    SELECT g.*, t, price,
+           t - lag(t, 1, since) OVER (PARTITION BY g.symbol, since ORDER BY t) AS step
     FROM gaps g LEFT JOIN standby s ON s.symbol = g.symbol AND t > since AND t < until)
 SELECT symbol, make_timestamp(since) AS gap_start, make_timestamp(until) AS gap_end,
        count(t) AS filled_ticks, avg(price) AS filled_avg_price,

@@ -72,7 +72,7 @@ def late_tick_audit(
 def sweep_delays(
     ticks: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_S, horizons: Horizons = STANDARD
 ) -> DataFrame:
-    """Per delay: the ticks behind the watermark, and those that miss one or all shortest windows."""
+    """Per delay: the ticks behind the watermark, and those missing one or all shortest windows."""
 
     def outcome(delay_s: int) -> Column:
         delay = delay_s * SECOND

@@ -1,4 +1,5 @@
-SELECT requested_symbol, make_timestamp(t // 60000000 * 60000000) AS minute_start, count(*) AS polls,
+SELECT requested_symbol, make_timestamp(t // 60000000 * 60000000) AS minute_start,
+       count(*) AS polls,
        count(*) FILTER (http_status IS NULL) AS no_answer,
        count(*) FILTER (http_status <> 200) AS http_errors,
        count(*) FILTER (http_status = 200 AND NOT is_tick) AS bad_bodies,

@@ -82,7 +82,8 @@ def fill_gaps(gaps: DataFrame, responses: DataFrame) -> DataFrame:
     """
     standby = valid_ticks(decode_responses(responses).where("outcome = 'tick'"))
     borders = gaps.selectExpr(
-        "symbol", "stack(2, gap_start, struct(gap_start, gap_end), gap_end, NULL) AS (event_time, opens)"
+        "symbol",
+        "stack(2, gap_start, struct(gap_start, gap_end), gap_end, NULL) AS (event_time, opens)",
     )
     timeline = materialize(
         standby.select("symbol", "event_time", "price", "poll_id")

@@ -12,9 +12,8 @@ from tickloom.sources.tables import read_payloads
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Decode tick messages and add the first ``reason`` to reject each; null for a valid tick."""
-    # The decoder reads a quoted "NaN" like a bare one. Only the quoted form is strict JSON.
-    strict = F.from_json("msg_value", "price string", {"allowNonNumericNumbers": "false"})
-    quoted_word = F.when(~is_finite("price"), strict["price"].rlike("(?i)nan|inf"))
+    # The decoder reads a quoted "NaN" or "Infinity" like a bare one.
+    quoted_word = ~is_finite("price") & F.col("msg_value").rlike(r'"price"\s*:\s*"[+-]?[NI]')
     reason = (
         F.when(F.col("msg_value").isNull() | (F.col("msg_value") == ""), "empty")
         .when(F.col("payload").isNull(), "malformed")

@@ -17,7 +17,9 @@ def shared_stamps(ticks: DataFrame, slide: int = STANDARD.slide) -> DataFrame:
     arrival = F.struct("received_at", "tick_id")
     return (
         ticks.groupBy(*key, "price")
-        .agg(F.count("*").alias("ticks"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        .agg(
+            F.count("*").alias("ticks"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
+        )
         .groupBy(*key)
         .agg(
             F.sum("ticks").alias("tick_count"),

@@ -6,7 +6,8 @@ numbered AS (
                   OVER (PARTITION BY symbol ORDER BY t, tick_id) AS run
     FROM marked)
 SELECT first(tick_id ORDER BY t, tick_id) AS first_tick_id, symbol, price,
-       make_timestamp(min(t)) AS run_start, make_timestamp(max(t)) AS run_end, count(*) AS tick_count
+       make_timestamp(min(t)) AS run_start, make_timestamp(max(t)) AS run_end,
+       count(*) AS tick_count
 FROM numbered
 GROUP BY symbol, run, price
 HAVING max(t) - min(t) >= 30000000

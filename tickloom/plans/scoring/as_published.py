@@ -31,7 +31,8 @@ def score_as_published(
     versions = materialize(
         keyed(decode_moving(moving_messages), "window_end")
         .where("size(windows) > 0")
-        .select(*_ARRIVAL, F.col("msg_offset").alias("moving_offset"), *published_statistics(labels))
+        .select(*_ARRIVAL, "msg_offset", *published_statistics(labels))
+        .withColumnRenamed("msg_offset", "moving_offset")
     )
     ticks = valid_ticks(decode_ticks(tick_messages)).select(
         "msg_offset", "symbol", "event_time", "price", "logged_at"
@@ -65,7 +66,8 @@ def _with_latest_end(ticks: DataFrame, versions: DataFrame, max_age: int) -> Dat
     minutes = F.sequence(
         period_index("window_end", MINUTE), period_index(shift_time("window_end", max_age), MINUTE)
     )
-    end = F.struct("window_end", "first_logged", "final_logged", "moving_offset")
+    usable_until = shift_time("window_end", max_age).alias("usable_until")
+    entry = F.struct("window_end", usable_until, "first_logged", "final_logged", "moving_offset")
     # One short list per symbol and minute: its length is bounded by the clock, not by the traffic.
     ends_in_reach = (
         versions.groupBy(*_WINDOW)
@@ -76,12 +78,13 @@ def _with_latest_end(ticks: DataFrame, versions: DataFrame, max_age: int) -> Dat
         )
         .withColumn("minute", F.explode(minutes))
         .groupBy("minute", "symbol")
-        .agg(F.collect_list(end).alias("ends"))
+        .agg(F.collect_list(entry).alias("ends"))
     )
     known_ends = F.filter(
         "ends",
-        lambda e: e.window_end.between(shift_time("event_time", -max_age), F.col("event_time"))
-        & (e.first_logged <= F.col("logged_at")),
+        lambda end: (end.first_logged <= F.col("logged_at"))
+        & (end.window_end <= F.col("event_time"))
+        & (end.usable_until >= F.col("event_time")),
     )
     return (
         ticks.withColumn("minute", period_index("event_time", MINUTE))
@@ -97,7 +100,7 @@ def _with_latest_end(ticks: DataFrame, versions: DataFrame, max_age: int) -> Dat
 
 
 def _with_version_then(ticks: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the highest ``moving_offset`` of each tick's end that was logged no later than the tick."""
+    """Add the highest ``moving_offset`` of each tick's end that was logged by the tick's time."""
     asked = ticks.select(*_ARRIVAL)
     arrivals = (
         versions.join(asked, _WINDOW, "semi")
@@ -116,5 +119,6 @@ def _with_version_then(ticks: DataFrame, versions: DataFrame) -> DataFrame:
 def zscore_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each tick against the newest statistics that had been published when it arrived."""
     return score_as_published(
-        read_payloads(spark, data_dir, "tick_messages"), read_payloads(spark, data_dir, "moving_messages")
+        read_payloads(spark, data_dir, "tick_messages"),
+        read_payloads(spark, data_dir, "moving_messages"),
     )

@@ -43,7 +43,8 @@ def median_outliers(
         return ranked.withColumn(name, (lower + upper) / 2)
 
     bucketed = ticks.withColumn("bucket", period_index("event_time", bucket))
-    prices = bucketed.groupBy(*keys, "price").count().withColumn("total", F.sum("count").over(group))
+    counted = bucketed.groupBy(*keys, "price").count()
+    prices = counted.withColumn("total", F.sum("count").over(group))
     centred = with_median(prices, "price", "median_price").selectExpr(
         "*", "abs(price - median_price) AS distance"
     )
@@ -104,7 +105,7 @@ def _clip_group(group: pa.Table, threshold: float) -> pa.Table:
 
 
 def _clip_by_passes(prices: DataFrame, threshold: float) -> DataFrame:
-    """The same clipping for hours with too many distinct prices for one task: one job per removal."""
+    """The same clipping for hours with too many distinct prices for a task: a job per removal."""
     prices = prices.withColumn("removed_in", F.lit(0))
     kept = "FILTER (WHERE removed_in = 0)"
     removal = 0

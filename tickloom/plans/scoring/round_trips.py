@@ -47,7 +47,7 @@ def _trade(rows: pa.Table, state: State, threshold: float) -> tuple[pa.Table, St
 
 
 def round_trips(ticks: DataFrame, horizon: str = "5m", threshold: float = 2.0) -> DataFrame:
-    """One row per trip: long from a score of ``-threshold`` or less, short from ``threshold`` or more.
+    """One row per trip: long from a score of ``-threshold`` down, short from ``threshold`` up.
 
     A trip closes at the next score that is back at or beyond zero, and that tick opens nothing.
     """

@@ -18,8 +18,9 @@ def marker_blind_scores(ticks: DataFrame, statistics: DataFrame) -> DataFrame:
         "symbol", "window_end AS event_time", "msg_offset AS moving_offset", "windows"
     )
     price, mean, deviation = map(finite_or_null, ["price", "entry.avg_price", "entry.std_price"])
-    pairs = ticks.join(versions, _KEY).selectExpr("*", "posexplode(windows) AS (index, entry)")
-    return pairs.select(
+    # Topics compress so well that Spark would take millions of ticks for small enough to broadcast.
+    pairs = ticks.join(versions.hint("merge"), _KEY)
+    return pairs.selectExpr("*", "posexplode(windows) AS (index, entry)").select(
         F.col("msg_offset").alias("tick_offset"),
         "moving_offset",
         (F.col("index") + 1).alias("position"),
@@ -39,7 +40,9 @@ def zscore_sentinel_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def join_coverage(ticks: DataFrame, statistics: DataFrame, slide: int = STANDARD.slide) -> DataFrame:
+def join_coverage(
+    ticks: DataFrame, statistics: DataFrame, slide: int = STANDARD.slide
+) -> DataFrame:
     """Per symbol and hour, how many messages of each topic meet a partner.
 
     Both topics are counted per key in one aggregation, so repeated messages never multiply.

@@ -12,6 +12,7 @@ SELECT msg_offset, symbol, make_timestamp(t) AS event_time, make_timestamp(e) AS
        max(z) FILTER (window_label = '15m') AS z_15m,
        max(z) FILTER (window_label = '30m') AS z_30m,
        max(z) FILTER (window_label = '1h') AS z_1h
-FROM (SELECT c.*, window_label, CASE WHEN std_price > 0 THEN (price - avg_price) / std_price END AS z
+FROM (SELECT c.*, window_label,
+             CASE WHEN std_price > 0 THEN (price - avg_price) / std_price END AS z
       FROM chosen c LEFT JOIN first_entries f ON f.msg_offset = c.moving_offset)
 GROUP BY ALL

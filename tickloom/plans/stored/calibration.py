@@ -11,7 +11,7 @@ _ALERT_QUANTILES = {"p95": 0.95, "p99": 0.99, "p999": 0.999}
 
 
 def calibrate(documents: DataFrame) -> DataFrame:
-    """Counts, moments and tail shares per label and symbol; a null symbol stands for all symbols."""
+    """Counts, moments and tail shares per label and symbol; a null symbol stands for all."""
     current = current_documents(documents).withColumn("score", finite_or_null("zscore_price"))
     tails = [F.expr(f"avg(int(abs(score) >= {limit})) AS share_{limit}") for limit in (1, 2, 3)]
     levels = [["window_label", "symbol"], ["window_label"]]
@@ -26,7 +26,7 @@ def calibrate(documents: DataFrame) -> DataFrame:
 
 
 def zscore_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check how far the stored scores are from standard normal, and how many are missing or doubled."""
+    """Check how far stored scores are from standard normal, and how many are missing or doubled."""
     return calibrate(read_table(spark, data_dir, "zscore_documents"))
 
 

@@ -59,7 +59,7 @@ def cusum_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def half_lives(scores: DataFrame, step: int = STANDARD.slide, min_pairs: int = 10) -> DataFrame:
-    """Per symbol and label the least-squares fit of each score on the one exactly ``step`` before."""
+    """Per symbol and label the least-squares fit of each score on the one ``step`` before it."""
     series = ["symbol", "window_label"]
     one_step_back = (
         Window.partitionBy(*series, "block")

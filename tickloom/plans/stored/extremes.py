@@ -82,19 +82,21 @@ def horizon_verdicts(
     return (
         scores_side_by_side(documents, labels)
         .dropna("all", subset=scores)
-        .withColumns({"high_count": count(f">= {threshold}"), "low_count": count(f"<= {-threshold}")})
+        .withColumn("high_count", count(f">= {threshold}"))
+        .withColumn("low_count", count(f"<= {-threshold}"))
         .withColumn("verdict", verdict)
     )
 
 
 def zscore_horizon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the collections side by side and say whether the horizons agree that a price is unusual."""
+    """Put the collections side by side and say whether they agree that a price is unusual."""
     return horizon_verdicts(read_table(spark, data_dir, "zscore_documents"))
 
 
 def rank_extremes(scores: DataFrame, places: int = 10) -> DataFrame:
     """Per UTC day and label the symbols with the most extreme score, each symbol once."""
-    ranking = Window.partitionBy("event_date", "window_label").orderBy("rank", "event_time", "symbol")
+    contest = Window.partitionBy("event_date", "window_label")
+    ranking = contest.orderBy("rank", "event_time", "symbol")
     return (
         scores.groupBy(date_of("event_time").alias("event_date"), "window_label", "symbol")
         .agg(F.min(_by_extremity()).alias("extreme"))

@@ -7,7 +7,8 @@ numbered AS (
     SELECT *, count(*) FILTER (continues IS NOT TRUE)
                   OVER (PARTITION BY symbol, window_label ORDER BY t) AS episode
     FROM marked)
-SELECT symbol, window_label, make_timestamp(min(t)) AS start_time, make_timestamp(max(t)) AS end_time,
+SELECT symbol, window_label,
+       make_timestamp(min(t)) AS start_time, make_timestamp(max(t)) AS end_time,
        side, count(*) AS score_count, first(z ORDER BY abs(z) DESC, t) AS peak_zscore,
        make_timestamp(first(t ORDER BY abs(z) DESC, t)) AS peak_time
 FROM numbered

@@ -1,6 +1,7 @@
 SELECT event_date, window_label,
        (row_number() OVER (
-            PARTITION BY event_date, window_label ORDER BY abs(z) DESC, t, symbol))::INTEGER AS place,
+            PARTITION BY event_date, window_label
+            ORDER BY abs(z) DESC, t, symbol))::INTEGER AS place,
        symbol, make_timestamp(t) AS event_time, z AS zscore_price
 FROM (SELECT *, make_timestamp(t)::DATE AS event_date
       FROM current_scores

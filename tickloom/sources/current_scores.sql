@@ -1,2 +1,4 @@
 -- The current documents' finite scores.
-SELECT symbol, t, window_label, zscore_price AS z FROM current_documents WHERE isfinite(zscore_price)
+SELECT symbol, t, window_label, zscore_price AS z
+FROM current_documents
+WHERE isfinite(zscore_price)

@@ -72,7 +72,7 @@ def with_payload(rows: DataFrame, fields: str, text: str = "msg_value") -> DataF
 
 
 def _plain_layout(text: str, members: StructType) -> tuple[Column, Column]:
-    """Whether the text holds just these members in order and without escapes, and if so their values.
+    """Whether the text holds just these members, in order and unescaped, and if so their values.
 
     Nearly all messages look like that, and cutting them at their quotes takes less than half the
     time of the JSON parser.

@@ -1,5 +1,6 @@
 """Result tables: plain partitioned Parquet folders that any reader understands."""
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from tickloom.sources.files import Location, OwnFolder
 
 # Readers skip folders whose names begin with an underscore.
 _PENDING = "_rewrites"
+# Up to this many partitions, letting each task write to all is cheaper than regrouping the rows.
+_FILES_PER_TASK = 8
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -65,9 +68,12 @@ class PartitionedTable:
         partitions = touched.agg(*map(F.collect_set, self.partition_by)).first()
         for column, values in zip(self.partition_by, partitions):
             stored = stored.where(F.col(column).isin(values))
+        changed = change(stored)
+        if math.prod(map(len, partitions)) > _FILES_PER_TASK:
+            changed = self._regrouped(changed)
 
         pending = OwnFolder(spark, f"{self.path}/{_PENDING}/{uuid.uuid4().hex}")
-        self._regrouped(change(stored)).write.mode("append").parquet(pending.path)
+        changed.write.mode("append").parquet(pending.path)
         self._swap_in(spark.read.schema(schema).parquet(pending.path))
         pending.remove()
 

@@ -46,7 +46,7 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def leaves_cores_idle(files: DataFrame) -> bool:
     """Whether a scan has fewer splits than there are cores.
 
-    Splits go by stored bytes, and JSON compresses so well that a few megabytes hide minutes of work.
+    Splits go by stored bytes, and JSON compresses so well that one may hold a million messages.
     """
     return files.rdd.getNumPartitions() < files.sparkSession.sparkContext.defaultParallelism
 

@@ -75,7 +75,10 @@ class FolderTopic:
         folder = Location(rows.sparkSession, self.path)
         if (folder / "_spark_metadata").exists():
             raise ValueError(f"{self.path} belongs to a stream; readers would not see this batch")
-        if not (folder / f"delivery={delivery}").exists():
+        if (folder / f"delivery={delivery}").exists():
+            # A stream saves its state only as its output is computed, so a repeat is computed too.
+            rows.write.save(format="noop", mode="append")
+        else:
             named = self._stamped(rows).withColumn("delivery", F.lit(delivery))
             PartitionedTable(self.path, ("delivery",)).replace_partitions(named)
 

@@ -21,10 +21,8 @@ from tickloom.sources.topics import FolderTopic, Topic, captured_topic
 from tickloom.streaming.runtime import Run
 from tickloom.streaming.state import Release, Turn, combine_locally, hold_until_due
 
-_ALERT = (
-    "symbol string, window_label string, event_time {time}, msg_offset bigint, zscore_price double,"
-    " suppressed_before bigint"
-)
+_BREACH = "msg_offset bigint, zscore_price double, suppressed_before bigint"
+ALERT = f"symbol string, window_label string, event_time timestamp, {_BREACH}"
 
 
 def start_alerts(
@@ -55,10 +53,11 @@ def start_alerts(
     whole_numbers = dict.fromkeys(["event_us", "msg_offset", "position", "breaches"], np.int64)
     raised = hold_until_due(
         per_instant.withColumn("event_us", F.unix_micros("event_time")),
-        keys=["symbol", "window_label"],
+        series=["symbol", "window_label"],
+        lanes=run.lanes(spark),
         fields={**whole_numbers, "zscore_price": np.float64},
         release=partial(_raise_alerts, pause),
-        schema=_ALERT.format(time="bigint"),
+        output=f"event_time bigint, {_BREACH}",
     )
     return run.publish(raised.withColumn("event_time", F.timestamp_micros("event_time")), alerts)
 
@@ -66,12 +65,13 @@ def start_alerts(
 def _first_per_instant(breaches: pa.Table) -> pa.Table:
     """Only the first breach of an instant can alert; the others are merely counted."""
     firsts = [(name, "first") for name in ("msg_offset", "position", "zscore_price")]
-    grouped = sort_table(breaches, ["msg_offset", "position"]).group_by(SCORE_KEY, use_threads=False)
+    in_order = sort_table(breaches, ["msg_offset", "position"])
+    grouped = in_order.group_by(SCORE_KEY, use_threads=False)
     return grouped.aggregate([*firsts, ("breaches", "sum")]).rename_columns(breaches.column_names)
 
 
 def _raise_alerts(pause: int, turn: Turn) -> Release:
-    """The memory is the end of the running pause and the breaches suppressed since the last alert."""
+    """The memory is the end of the running pause and the breaches suppressed since it began."""
     breaches = np.concatenate([turn.held, turn.arrived])
     breaches = breaches[np.lexsort([breaches[n] for n in ("position", "msg_offset", "event_us")])]
     due, waiting = np.split(breaches, [breaches["event_us"].searchsorted(turn.watermark, "right")])
@@ -86,14 +86,12 @@ def _raise_alerts(pause: int, turn: Turn) -> Release:
         else:
             suppressed += count
     output = {
-        "symbol": turn.key[0],
-        "window_label": turn.key[1],
         "event_time": due["event_us"][raised],
         "msg_offset": due["msg_offset"][raised],
         "zscore_price": due["zscore_price"][raised],
-        "suppressed_before": suppressed_before,
+        "suppressed_before": np.array(suppressed_before),
     }
-    wake_at = waiting["event_us"][0] if len(waiting) else None
+    wake_at = int(waiting["event_us"][0]) if len(waiting) else None
     return Release(output if raised else {}, waiting, wake_at, [quiet_until, suppressed])
 
 
@@ -102,7 +100,7 @@ def zscore_alerts_stream(
 ) -> DataFrame:
     """Raise the alerts of the captured z-score topic, and return them."""
     folder = output_folder(spark, output)
-    alerts = FolderTopic(f"{folder}/alerts", _ALERT.format(time="timestamp"))
+    alerts = FolderTopic(f"{folder}/alerts", ALERT)
     scores = captured_topic(data_dir, "zscore_messages")
     start_alerts(spark, scores, alerts, Run.backlog(folder, drain=True))
     return alerts.read(spark)

@@ -34,7 +34,7 @@ class Redelivery:
         self.topic = FolderTopic(path)
 
     def deliver(self, piece: int) -> None:
-        """Publish, once, the messages logged between cut ``piece - 1`` and cut ``piece``."""
+        """Publish the messages that were logged between cut ``piece - 1`` and cut ``piece``."""
         messages = self._messages
         if piece > 0:
             messages = messages.where(F.col("logged_at") >= self._cuts[piece - 1])
@@ -42,6 +42,10 @@ class Redelivery:
             messages = messages.where(F.col("logged_at") < self._cuts[piece])
         self.topic.publish(messages, f"piece-{piece}")
 
+    def delivered(self) -> int:
+        """How many messages the topic holds by now."""
+        return self.topic.read(self._messages.sparkSession).count()
+
 
 def even_cuts(messages: DataFrame, pieces: int) -> list[Column]:
     """Arrival times that divide the messages into pieces of about the same size."""
@@ -67,7 +71,7 @@ def _two_runs(
 def moving_stats_restart(
     spark: SparkSession, data_dir: str, output: str | None = None, restart_at: str = RESTART_AT
 ) -> DataFrame:
-    """Stop the moving statistics and resume them, and return each window with the run that closed it.
+    """Stop and resume the moving statistics, and return each window with the run that closed it.
 
     Open windows keep their ticks across the stop; published ones take no more and never come twice.
     """
@@ -131,9 +135,10 @@ def moving_stats_live_lateness(
     ticks.deliver(0)
     query = start_moving_stats(spark, ticks.topic, statistics, live)
     try:
-        for piece in range(pieces):
+        await_input(query, ticks.delivered())
+        for piece in range(1, pieces):
             ticks.deliver(piece)
-            await_input(query, ticks.topic.read(spark).count())
+            await_input(query, ticks.delivered())
     finally:
         query.stop()
     # Publish what the last piece has closed without waiting for another trigger.

@@ -22,7 +22,9 @@ from tickloom.streaming.runtime import Delivery, Run
 from tickloom.streaming.state import CarriedTable
 
 _ORDER = ["event_time", "msg_offset"]
-_STATE = "symbol string, event_time timestamp, msg_offset bigint, price double, start_variance double"
+_STATE = (
+    "symbol string, event_time timestamp, msg_offset bigint, price double, start_variance double"
+)
 _SCORED = (
     "msg_offset bigint, symbol string, event_time timestamp, ewma_price double, zscore_price double"
 )
@@ -48,7 +50,7 @@ def start_ewma_scores(
     weight: float = DEFAULT_WEIGHT,
     lateness: int = TICK_LATENESS,
 ) -> StreamingQuery:
-    """Publish each tick's z-score against its symbol's earlier ticks, the recent ones counting most."""
+    """Publish each tick's z-score against its symbol's earlier ticks, recent ones counting most."""
     states = CarriedTable(f"{run.checkpoint}/symbols", _STATE)
 
     def deliver(batch: DataFrame, delivery: Delivery) -> None:

@@ -32,7 +32,11 @@ def _valid_stream(spark: SparkSession, ticks: Topic, run: Run) -> DataFrame:
 
 
 def start_dedup(
-    spark: SparkSession, ticks: Topic, distinct_ticks: Topic, run: Run, lateness: int = TICK_LATENESS
+    spark: SparkSession,
+    ticks: Topic,
+    distinct_ticks: Topic,
+    run: Run,
+    lateness: int = TICK_LATENESS,
 ) -> StreamingQuery:
     """Publish each distinct tick once, as a tick message, remembering ticks for ``lateness``."""
 
@@ -48,7 +52,8 @@ def tick_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = N
     """Remove re-sent ticks from the captured topic, and return the ticks that remain."""
     folder = output_folder(spark, output)
     distinct_ticks = FolderTopic(f"{folder}/ticks")
-    start_dedup(spark, captured_topic(data_dir, "tick_messages"), distinct_ticks, Run.backlog(folder))
+    ticks = captured_topic(data_dir, "tick_messages")
+    start_dedup(spark, ticks, distinct_ticks, Run.backlog(folder))
     return decode_ticks(distinct_ticks.read(spark)).select(*_TICK)
 
 
@@ -123,5 +128,6 @@ def top_movers_stream(spark: SparkSession, data_dir: str, output: str | None = N
     """Rank the captured ticks' five biggest movers of each minute, and return the rankings."""
     folder = output_folder(spark, output)
     rankings = FolderTopic(f"{folder}/rankings", _MOVER)
-    start_top_movers(spark, captured_topic(data_dir, "tick_messages"), rankings, Run.backlog(folder))
+    ticks = captured_topic(data_dir, "tick_messages")
+    start_top_movers(spark, ticks, rankings, Run.backlog(folder))
     return rankings.read(spark)

@@ -20,6 +20,7 @@ from tickloom.streaming.state import Release, Turn, hold_until_due
 
 # State is kept per symbol and block of time, which spreads a busy symbol's backlog.
 _BLOCK = 15 * MINUTE
+_TICK = ["msg_offset", "symbol", "event_time"]
 
 
 def finished_waits(
@@ -29,20 +30,19 @@ def finished_waits(
 
     A tick is finished, and leaves the state, once the watermark has passed its whole look-ahead.
     """
-    ticks = valid_ticks(decode_ticks(messages)).select("msg_offset", "symbol", "event_time", "price")
+    ticks = valid_ticks(decode_ticks(messages)).select(*_TICK, "price")
     timely = run.watermarked(ticks, "event_time", lateness)
     copies = overlapping_blocks(
         timely, "event_time", block=max(_BLOCK, 4 * look_ahead), after=look_ahead
     )
     finished = hold_until_due(
         copies.withColumn("event_us", F.unix_micros("event_time")),
-        keys=["symbol", "block"],
+        series=["symbol"],
+        lanes=run.lanes(messages.sparkSession),
+        split_by=["block"],
         fields={"msg_offset": np.int64, "event_us": np.int64, "price": np.float64, "at_home": bool},
         release=partial(_finish_ticks, look_ahead),
-        schema=(
-            "msg_offset bigint, symbol string, event_time bigint, higher_window double,"
-            " lower_window double"
-        ),
+        output="msg_offset bigint, event_time bigint, higher_window double, lower_window double",
     )
     return finished.withColumn("event_time", F.timestamp_micros("event_time"))
 
@@ -52,12 +52,12 @@ def _finish_ticks(look_ahead: int, turn: Turn) -> Release:
     ticks = ticks[ticks["event_us"].argsort(kind="stable")]
     times = ticks["event_us"]
     finished, waiting = np.split(ticks, [times.searchsorted(turn.watermark - look_ahead)])
-    wake_at = waiting["event_us"][0] + look_ahead + 1 if len(waiting) else None
+    wake_at = int(waiting["event_us"][0]) + look_ahead + 1 if len(waiting) else None
     due = finished[finished["at_home"]]
     if not len(due):
         return Release({}, waiting, wake_at)
 
-    output = {"msg_offset": due["msg_offset"], "symbol": turn.key[0], "event_time": due["event_us"]}
+    output = {"msg_offset": due["msg_offset"], "event_time": due["event_us"]}
     starts, stops = (times.searchsorted(due["event_us"] + by, "right") for by in (0, look_ahead))
     for direction, sign in DIRECTIONS.items():
         found = first_above(sign * ticks["price"], sign * due["price"], starts, stops)
@@ -75,14 +75,15 @@ def start_higher_lower(
     look_ahead: int = LOOK_AHEAD,
     lateness: int = TICK_LATENESS,
 ) -> StreamingQuery:
-    """Publish each tick's wait for a higher and for a lower price; the look-ahead if there is none."""
+    """Publish each tick's wait for a higher and a lower price; the look-ahead if there is none."""
 
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
         with persisted(batch) as waits:
             for direction, topic in zip(DIRECTIONS, (higher, lower)):
                 topic.publish(waits.select("msg_offset", *wait_message(direction)), str(delivery))
 
-    return run.for_each_batch(finished_waits(run.read(spark, ticks), run, look_ahead, lateness), deliver)
+    finished = finished_waits(run.read(spark, ticks), run, look_ahead, lateness)
+    return run.for_each_batch(finished, deliver)
 
 
 def higher_lower_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,6 +95,6 @@ def higher_lower_stream(spark: SparkSession, data_dir: str, output: str | None =
     lower_waits = decode_waits(lower.read(spark), "lower").select("msg_offset", "lower_window")
     return (
         decode_waits(higher.read(spark), "higher")
-        .select("msg_offset", "symbol", "event_time", "higher_window")
-        .join(lower_waits, "msg_offset")
+        .select(*_TICK, "higher_window")
+        .join(lower_waits.hint("merge"), "msg_offset")
     )

@@ -59,7 +59,11 @@ def _serving_table(path: str) -> PartitionedTable:
 
 
 def start_latest_scores(
-    spark: SparkSession, scores: Topic, table: str, run: Run, labels: Sequence[str] = STANDARD_LABELS
+    spark: SparkSession,
+    scores: Topic,
+    table: str,
+    run: Run,
+    labels: Sequence[str] = STANDARD_LABELS,
 ) -> StreamingQuery:
     """Keep a table of each symbol's newest finite score per horizon up to date.
 
@@ -78,7 +82,8 @@ def start_latest_scores(
         .where(is_finite("zscore_price"))
         .groupBy(*key)
         .agg(newest.alias("newest"), F.count("*").alias("scores_seen"))
-        .select(*key, "newest.event_time", "newest.msg_offset", "newest.zscore_price", "scores_seen")
+        .select(*key, "newest.*", "scores_seen")
+        .drop("position")
     )
     return run.for_each_batch(latest, deliver, mode="update")
 
@@ -89,5 +94,6 @@ def latest_scores_stream(
     """Stream the captured z-score topic into the table of latest scores, and return that table."""
     folder = output_folder(spark, output)
     table = f"{folder}/latest_scores"
-    start_latest_scores(spark, captured_topic(data_dir, "zscore_messages"), table, Run.backlog(folder))
+    scores = captured_topic(data_dir, "zscore_messages")
+    start_latest_scores(spark, scores, table, Run.backlog(folder))
     return _serving_table(table).read(spark, StructType.fromDDL(_LATEST))

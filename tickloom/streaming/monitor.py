@@ -35,7 +35,8 @@ STALL_AFTER = 2 * MINUTE
 _OBSERVATION = (
     "stage string, observed_at timestamp, is_active boolean, batches bigint, input_messages bigint,"
     " backlog_messages bigint, messages_per_second double, latest_event_time timestamp,"
-    " event_delay_s double, state_rows bigint, state_bytes bigint, late_drops bigint, stalled boolean"
+    " event_delay_s double, state_rows bigint, state_bytes bigint, late_drops bigint,"
+    " stalled boolean"
 )
 
 
@@ -93,7 +94,8 @@ class ProgressMonitor:
         """Store what each stage has done since the previous call and what still waits for it."""
         schema = StructType.fromDDL(_OBSERVATION)
         rows = pa.Table.from_pylist(list(map(self._observe, self._stages)), to_arrow_schema(schema))
-        self._spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(self._table)
+        observations = self._spark.createDataFrame(rows, schema)
+        observations.coalesce(1).write.mode("append").parquet(self._table)
 
     def history(self) -> DataFrame:
         """All recorded rows."""
@@ -188,9 +190,10 @@ def run_monitored(
 def stream_progress_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None, pieces: int = 2
 ) -> DataFrame:
-    """Run three stages on the captured topics, piece by piece, and return their recorded progress."""
+    """Run three stages on the captured topics, piece by piece, and return their progress."""
     folder = output_folder(spark, output)
-    captured = {n: read_table(spark, data_dir, f"{n}_messages") for n in ("tick", "moving", "zscore")}
+    stages = ("tick", "moving", "zscore")
+    captured = {stage: read_table(spark, data_dir, f"{stage}_messages") for stage in stages}
     cuts = even_cuts(captured["tick"], pieces)
     feeds = [Redelivery(rows, f"{folder}/{name}_messages", cuts) for name, rows in captured.items()]
     outputs = (

@@ -60,10 +60,12 @@ def closed_windows(
     blocks = (floor_div(F.col("slot") + by, reach * _HORIZONS_PER_BLOCK) for by in (0, reach - 1))
     closed = hold_until_due(
         timely.withColumn("block", F.explode(F.sequence(*blocks))),
-        keys=["symbol", "block"],
+        series=["symbol"],
+        lanes=run.lanes(messages.sparkSession),
+        split_by=["block"],
         fields={"slot": np.int64, "n": np.int64, "mean": np.float64, "m2": np.float64},
         release=partial(_close_windows, horizons),
-        schema=f"symbol string, window_end bigint, {labelled_schema(MOMENTS, horizons.labels)}",
+        output=f"window_end bigint, {labelled_schema(MOMENTS, horizons.labels)}",
     )
     return closed.withColumn("window_end", F.timestamp_micros("window_end"))
 
@@ -89,7 +91,7 @@ def _summarise_slots(ticks: pa.Table) -> pa.Table:
 
 def _close_windows(horizons: Horizons, turn: Turn) -> Release:
     """Publish one block's newly closed windows. A window is named here by its last slot."""
-    symbol, block = turn.key
+    _, block = turn.key
     reach = horizons.longest.slots
     block_start, block_end = (reach * _HORIZONS_PER_BLOCK * index for index in (block, block + 1))
     first_open = max(turn.watermark // horizons.slide + reach, block_start)
@@ -101,7 +103,7 @@ def _close_windows(horizons: Horizons, turn: Turn) -> Release:
 
     # The watermark stems from earlier micro-batches, so what it closes is closed to this one.
     due = windows_with_tick(turn.held, first_unpublished, first_open)
-    output = {"symbol": symbol, **_statistics(turn.held, due, horizons)} if len(due) else {}
+    output = _statistics(turn.held, due, horizons) if len(due) else {}
 
     slots = _one_per_slot(np.concatenate([turn.held, turn.arrived]))
     needed = slots[slots["slot"] > first_open - reach]
@@ -109,7 +111,7 @@ def _close_windows(horizons: Horizons, turn: Turn) -> Release:
         return Release(output, slots[:0], wake_at=None)
     last_use = min(needed["slot"][-1] + reach, block_end) - 1
     next_turn = windows_with_tick(needed, first_open, block_end).min(initial=last_use)
-    return Release(output, needed, (next_turn + 1 - reach) * horizons.slide, [int(first_open)])
+    return Release(output, needed, int(next_turn + 1 - reach) * horizons.slide, [int(first_open)])
 
 
 def _summaries(slots: np.ndarray) -> Summaries:

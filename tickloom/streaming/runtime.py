@@ -29,6 +29,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_TASKS = "spark.sql.shuffle.partitions"
+_LANES_PER_TASK = 8
+
 # Epoch seconds beyond any time that a message can state.
 _END_OF_TIME = 300_000_000_000
 
@@ -71,9 +74,17 @@ class Run:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def read(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        """A topic as a stream. A drain takes all that is left at once, or the rest would be late."""
+        """A topic as a stream. A drain takes all that is left at once, or some would be late."""
         return topic.read_stream(spark, limit_batches=not self.drain)
 
+    def lanes(self, spark: SparkSession) -> int:
+        """Over how many keys to hash state: a few per task, and never changed by a restart."""
+        chosen = Location(spark, f"{self.checkpoint}/lanes")
+        if not chosen.names():
+            tasks = _stream_settings(spark, self.checkpoint).get(_TASKS) or spark.conf.get(_TASKS)
+            (chosen / str(_LANES_PER_TASK * int(tasks))).make_folder()
+        return int(chosen.names()[0])
+
     def watermarked(self, rows: DataFrame, time: str, lateness: int) -> DataFrame:
         """``rows`` with a watermark that a drain moves to the end of time.
 
@@ -88,12 +99,15 @@ class Run:
             raise ValueError(f"{self.checkpoint} has been drained; start from a new checkpoint")
         if self.drain and not drained:
             (signals / "drain").write_text("drain\n")
+        elif self.trigger is None and Location(spark, f"{self.checkpoint}/commits").exists():
+            # Without any new file, what a stopped run had closed last would not be published.
+            (signals / f"resume-{uuid.uuid4().hex}").write_text("")
 
         end = F.timestamp_seconds(F.lit(_END_OF_TIME))
         signal = spark.readStream.text(signals.path).select(end.alias(time))
         with_signal = rows.unionByName(signal, allowMissingColumns=True)
         timely = with_signal.withWatermark(time, interval(lateness)).where(F.col(time) < end)
-        # No later filter is pushed below an observation, where it would hide rows from the watermark.
+        # An observation also keeps later filters from moving down and starving the watermark.
         latest = F.max(F.unix_micros(time)).alias(LATEST_EVENT)
         return timely.observe(f"watermark-{uuid.uuid4().hex}", latest)
 
@@ -104,7 +118,7 @@ class Run:
     def for_each_batch(
         self, rows: DataFrame, deliver: Callable[[DataFrame, Delivery], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Start handing each micro-batch to ``deliver``, which must tolerate a repeated delivery."""
+        """Start handing each micro-batch to ``deliver``, which must tolerate getting one twice."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
             stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -133,7 +147,7 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     if runs_locally(spark):
         # Each shuffle partition of a stream has state files of its own; 200 swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults[_TASKS] = str(spark.sparkContext.defaultParallelism)
     else:
         defaults |= STATE_ON_DISK
     if Location(spark, checkpoint).is_mounted():

@@ -1,4 +1,4 @@
-"""Building blocks for stateful streams: combining rows early and holding them until they are due."""
+"""Building blocks for stateful streams: combining rows early, holding them until they are due."""
 
 import uuid
 import warnings
@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,10 @@ from tickloom.session import ship_code_with_tasks
 from tickloom.sources.files import Location, OwnFolder
 from tickloom.sources.store import no_rows
 
+_LANE_STATE = (
+    "series array<struct<name array<string>, held binary, wake_at bigint, memory array<bigint>>>"
+)
+
 
 def combine_locally(
     rows: DataFrame, combine: Callable[[pa.Table], pa.Table], schema: StructType | str
@@ -45,7 +50,7 @@ def combine_locally(
 
 
 class Turn(NamedTuple):
-    """What a key sees in one micro-batch. Rows are numpy records; times are epoch microseconds."""
+    """What a series sees in one micro-batch. Rows are numpy records, times epoch microseconds."""
 
     key: tuple
     held: np.ndarray
@@ -55,9 +60,9 @@ class Turn(NamedTuple):
 
 
 class Release(NamedTuple):
-    """What a key publishes and keeps, and the watermark at which it wants its next turn."""
+    """The columns that a series publishes, what it keeps, and the watermark of its next turn."""
 
-    output: Mapping[str, object]
+    output: Mapping[str, np.ndarray]
     held: np.ndarray
     wake_at: int | None
     memory: list[int] | None = None
@@ -66,56 +71,97 @@ class Release(NamedTuple):
 def hold_until_due(
     rows: DataFrame,
     *,
-    keys: Sequence[str],
+    series: Sequence[str],
+    lanes: int,
+    split_by: Sequence[str] = (),
     fields: Mapping[str, type],
     release: Callable[[Turn], Release],
-    schema: str,
+    output: str,
 ) -> DataFrame:
-    """Keep the numeric ``fields`` of a watermarked stream per key and let ``release`` publish them.
+    """Keep numeric ``fields`` of a watermarked stream per series and let ``release`` publish them.
+
+    The text columns ``series`` name a series and precede the ``output`` columns. ``split_by`` cuts
+    a series into independent parts; the key of a turn consists of both. A series is forgotten as
+    soon as it holds and remembers nothing.
 
-    A key's rows are one packed value in the state store, which is freed as soon as the key holds
-    and remembers nothing.
+    Spark spends milliseconds on every state key that it hands to Python, far more than a turn
+    takes. So the series are hashed into ``lanes``, and those of a lane share one key.
     """
     record = np.dtype(list(fields.items()))
+    nothing = np.empty(0, record)
 
-    def as_records(frame: pd.DataFrame) -> np.ndarray:
+    def arrivals(frames: Iterator[pd.DataFrame]) -> dict[tuple, np.ndarray]:
+        frame = pd.concat(frames)
         records = np.empty(len(frame), record)
         for name in record.names:
             records[name] = frame[name].to_numpy()
-        return records
+        places = frame.groupby(list(series), sort=False).indices
+        return {(name if len(series) > 1 else (name,)): records[at] for name, at in places.items()}
 
-    def take_turn(
+    def take_turns(
         key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         # Spark's own serializer triggers this notice for every batch, which would flood the logs.
         warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
-        packed, memory = state.get if state.exists else (b"", None)
-        held = np.frombuffer(packed, record)
-        arrived = held[:0] if state.hasTimedOut else np.concatenate(list(map(as_records, frames)))
         watermark = state.getCurrentWatermarkMs() * MILLISECOND
-        result = release(Turn(key, held, arrived, memory, watermark))
-
-        if len(result.held) or result.memory is not None:
-            state.update((result.held.tobytes(), result.memory))
-        else:
-            state.remove()
-        if result.wake_at is not None:
-            # A timeout fires once the watermark is strictly beyond it.
-            timeout = (int(result.wake_at) - 1) // MILLISECOND
-            state.setTimeoutTimestamp(max(timeout, state.getCurrentWatermarkMs(), 1))
-        if result.output:
-            yield pd.DataFrame(result.output, copy=False)
+        kept = _restore(state, record)
+        turns = {name: nothing for name, last in kept.items() if _is_due(last, watermark)}
+        turns |= {} if state.hasTimedOut else arrivals(frames)
+
+        published = {}
+        for name, arrived in turns.items():
+            last = kept.pop(name, Release({}, nothing, None))
+            result = release(Turn((*name, *key[1:]), last.held, arrived, last.memory, watermark))
+            if len(result.held) or result.memory is not None:
+                kept[name] = result
+            if result.output:
+                published[name] = result.output
+        _store(state, kept)
+        if published:
+            yield _as_frame(series, published)
 
     ship_code_with_tasks()
-    return rows.groupBy(*keys).applyInPandasWithState(
-        take_turn,
-        schema,
-        "held binary, memory array<bigint>",
+    laned = rows.withColumn("lane", F.pmod(F.xxhash64(*series), F.lit(lanes)))
+    return laned.groupBy("lane", *split_by).applyInPandasWithState(
+        take_turns,
+        ", ".join([*(f"{name} string" for name in series), output]),
+        _LANE_STATE,
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
 
 
+def _is_due(last: Release, watermark: int) -> bool:
+    return last.wake_at is not None and last.wake_at <= watermark
+
+
+def _restore(state: GroupState, record: np.dtype) -> dict[tuple, Release]:
+    (entries,) = state.get if state.exists else ([],)
+    return {
+        tuple(name): Release({}, np.frombuffer(held, record), wake_at, memory)
+        for name, held, wake_at, memory in entries
+    }
+
+
+def _store(state: GroupState, kept: Mapping[tuple, Release]) -> None:
+    if not kept:
+        state.remove()
+        return
+    state.update(([(name, k.held.tobytes(), k.wake_at, k.memory) for name, k in kept.items()],))
+    if alarms := [last.wake_at for last in kept.values() if last.wake_at is not None]:
+        # A timeout fires once the watermark is strictly beyond it.
+        timeout = (min(alarms) - 1) // MILLISECOND
+        state.setTimeoutTimestamp(max(timeout, state.getCurrentWatermarkMs(), 1))
+
+
+def _as_frame(series: Sequence[str], outputs: Mapping[tuple, Mapping]) -> pd.DataFrame:
+    columns = list(next(iter(outputs.values())))
+    lengths = [len(output[columns[0]]) for output in outputs.values()]
+    names = np.array(list(outputs), dtype=object).repeat(lengths, axis=0)
+    values = {name: np.concatenate([each[name] for each in outputs.values()]) for name in columns}
+    return pd.DataFrame({**dict(zip(series, names.T)), **values}, copy=False)
+
+
 class CarriedTable:
     """A table that each micro-batch hands to the next, kept beside the stream's checkpoint.
 

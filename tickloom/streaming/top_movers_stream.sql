@@ -1,6 +1,6 @@
 SELECT make_timestamp(minute) AS minute_start,
-       (row_number() OVER (PARTITION BY minute ORDER BY round(abs(change_bp), 6) DESC, symbol))::INTEGER
-           AS place,
+       (row_number() OVER (
+           PARTITION BY minute ORDER BY round(abs(change_bp), 6) DESC, symbol))::INTEGER AS place,
        symbol, open_price, close_price, change_bp
 FROM (SELECT symbol, t // 60000000 * 60000000 AS minute,
              first(price ORDER BY t, msg_offset) AS open_price,

@@ -2,7 +2,8 @@ WITH RECURSIVE breaches AS MATERIALIZED (
     SELECT *, row_number() OVER (
         PARTITION BY symbol, window_label ORDER BY t, msg_offset, position) AS number
     FROM score_entries
-    WHERE symbol IS NOT NULL AND t IS NOT NULL AND isfinite(zscore_price) AND abs(zscore_price) >= 3),
+    WHERE symbol IS NOT NULL AND t IS NOT NULL
+      AND isfinite(zscore_price) AND abs(zscore_price) >= 3),
 alerts AS (
     SELECT symbol, window_label, t, number FROM breaches WHERE number = 1
     UNION ALL
