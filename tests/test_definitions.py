@@ -19,6 +19,7 @@ SPLITTING_JOBS = [
     "higher_lower_backfill",
     "higher_lower_unbounded",
     "rising_chains",
+    "robust_zscore_outliers",
     "sigma_clipped_stats",
     "stale_price_runs",
     "zscore_forward_returns",

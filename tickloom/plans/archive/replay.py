@@ -1,14 +1,33 @@
-"""Refilling a tick topic from the archive."""
+"""Refilling recreated topics from the archive, without streaming it through the stages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.horizons import STANDARD, Horizons
 from tickloom.operators.ordering import with_position
-from tickloom.sources.messages import tick_message
+from tickloom.operators.sliding import moving_statistics
+from tickloom.plans.scoring.history import grid_scores
+from tickloom.sources.messages import (
+    decode_moving,
+    moving_message,
+    published_scores,
+    tick_message,
+    window_entries,
+    zscore_message,
+)
 from tickloom.sources.scratch import output_folder
-from tickloom.sources.tables import archived_ticks
+from tickloom.sources.tables import archived_ticks, read_table
 from tickloom.sources.topics import FolderTopic
 
 
+def _refill(messages: DataFrame, output: str | None) -> DataFrame:
+    """Publish the messages to a folder topic that has not had them yet, and read them back."""
+    spark = messages.sparkSession
+    topic = FolderTopic(output_folder(spark, output), messages.schema)
+    topic.publish(messages, "archive")
+    return topic.read(spark)
+
+
 def replay_messages(ticks: DataFrame) -> DataFrame:
     """Valid ticks as messages whose ``msg_offset`` counts from 0 by time, then ``tick_id``."""
     numbered = with_position(ticks, ["event_time", "tick_id"], "msg_offset")
@@ -17,7 +36,27 @@ def replay_messages(ticks: DataFrame) -> DataFrame:
 
 def tick_archive_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the archived ticks, in time order, to a folder that the streaming jobs can read."""
-    messages = replay_messages(archived_ticks(spark, data_dir))
-    topic = FolderTopic(output_folder(spark, output), messages.schema)
-    topic.publish(messages, "archive")
-    return topic.read(spark).selectExpr("tick_id", "msg_offset AS replay_offset", "msg_value")
+    published = _refill(replay_messages(archived_ticks(spark, data_dir)), output)
+    return published.selectExpr("tick_id", "msg_offset AS replay_offset", "msg_value")
+
+
+def moving_topic_refill(
+    spark: SparkSession, data_dir: str, output: str | None = None, horizons: Horizons = STANDARD
+) -> DataFrame:
+    """Publish the archive's moving statistics as messages, and return their entries."""
+    windows = moving_statistics(archived_ticks(spark, data_dir), horizons, ["avg", "std"])
+    published = _refill(windows.select(*moving_message(horizons.labels)), output)
+    return window_entries(decode_moving(published))
+
+
+def zscore_topic_refill(
+    spark: SparkSession, data_dir: str, output: str | None = None, horizons: Horizons = STANDARD
+) -> DataFrame:
+    """Publish the archive's z-scores as messages for the load stage, and return their entries.
+
+    Ticks that share an instant get a message each, so no message grows with a symbol's traffic.
+    """
+    scored = grid_scores(read_table(spark, data_dir, "price_ticks"), horizons)
+    entries = (F.expr(f"struct('{h}' AS window, z_{h} AS zscore_price)") for h in horizons.labels)
+    messages = scored.withColumn("zscores", F.array(*entries)).select(*zscore_message())
+    return published_scores(_refill(messages, output))

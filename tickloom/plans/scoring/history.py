@@ -21,21 +21,21 @@ _TICK = ["tick_id", "symbol", "event_time"]
 
 
 def grid_scores(raw_ticks: DataFrame, horizons: Horizons = STANDARD) -> DataFrame:
-    """The scores that the live stages give: one row per horizon for each tick on a window end.
+    """The scores that the live stages give: ``z_<label>`` for each tick on a window end.
 
     As in the live stages, an unusable price counts in no window but its tick is still reported.
     """
     on_grid = keyed(raw_ticks).where(is_on_grid("event_time", horizons.slide))
     priced = on_grid.withColumn("price", finite_or_null("price"))
-    scored = score_against(priced, valid_ticks(raw_ticks), horizons)
-    return scored.select(*_TICK, per_horizon(horizons, zscore_price="z"))
+    return score_against(priced, valid_ticks(raw_ticks), horizons)
 
 
 def zscore_history_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, horizons: Horizons = STANDARD
 ) -> DataFrame:
     """Rebuild the z-score collections from the archive, replacing what they held."""
-    documents = to_documents(grid_scores(read_table(spark, data_dir, "price_ticks"), horizons))
+    scored = grid_scores(read_table(spark, data_dir, "price_ticks"), horizons)
+    documents = to_documents(scored.select(*_TICK, per_horizon(horizons, zscore_price="z")))
     collections = PartitionedTable(output_folder(spark, output), ("collection",))
     collections.replace_partitions(documents)
     stored = from_documents(collections.read(spark, documents.schema))

@@ -6,13 +6,14 @@ stays small however often a price repeats.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.scores import SCORE_DECIMALS, rounded, zscore
 from tickloom.functions.times import HOUR, MINUTE, floor_time, period_index
 from tickloom.operators.arrays import apply_sorted, column
 from tickloom.operators.groups import crowded_groups
+from tickloom.operators.medians import with_median
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import archived_ticks
 
@@ -31,26 +32,19 @@ def median_outliers(
 ) -> DataFrame:
     """The ticks whose median-based score within their symbol and bucket exceeds the threshold."""
     keys = ["bucket", "symbol"]
-    group = Window.partitionBy(*keys)
-
-    def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-        so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        lower, upper = (
-            F.expr(f"min(IF(2 * up_to {reaches} total, {value}, NULL))").over(group)
-            for reaches in (">=", ">")
-        )
-        ranked = rows.withColumn("up_to", F.sum("count").over(so_far))
-        return ranked.withColumn(name, (lower + upper) / 2)
-
     bucketed = ticks.withColumn("bucket", period_index("event_time", bucket))
-    counted = bucketed.groupBy(*keys, "price").count()
-    prices = counted.withColumn("total", F.sum("count").over(group))
-    centred = with_median(prices, "price", "median_price").selectExpr(
-        "*", "abs(price - median_price) AS distance"
-    )
+    prices = bucketed.groupBy(*keys, "price").count()
+    # Counting ticks is cheaper than counting prices, and nearly always settles the question.
+    crowded = crowded_groups(bucketed, keys)
+    if crowded is not None:
+        prices = materialize(prices)
+        crowded = crowded_groups(prices, keys)
+
+    centred = with_median(prices, keys, "price", "median_price", crowded)
+    distances = centred.withColumn("distance", F.expr("abs(price - median_price)"))
     score = F.try_divide(_NORMAL_MAD * (F.col("price") - F.col("median_price")), "mad")
     outlying = (
-        with_median(centred, "distance", "mad")
+        with_median(distances, keys, "distance", "mad", crowded)
         .withColumn("robust_z", score)
         .where((F.col("total") >= min_ticks) & (F.abs("robust_z") > threshold))
     )

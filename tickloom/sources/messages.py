@@ -45,41 +45,47 @@ _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_NUMBER = r"(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
-def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so later filters do not evaluate them again."""
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+def with_payload(
+    rows: DataFrame, fields: str, *derived: Column, text: str = "msg_value"
+) -> DataFrame:
+    """Add the struct ``payload``, null unless the text is exactly one complete JSON object.
 
+    It and the columns ``derived`` from it come out of a generator, below which Spark pushes no
+    filter on them. Otherwise each such filter would parse the text once more.
+    """
+    return (
+        rows.withColumn("frame", _framed(text, fields))
+        .withColumn("payload", F.expr("IF(frame.complete, frame.body, NULL)"))
+        .select(*rows.columns, F.inline(F.array(F.struct("payload", *derived))))
+    )
 
-def with_payload(rows: DataFrame, fields: str, text: str = "msg_value") -> DataFrame:
-    """Add the struct ``payload``, null unless the text is exactly one complete JSON object.
+
+def _framed(text: str, fields: str) -> Column:
+    """A struct of the decoded ``body`` and whether the text was ``complete``.
 
     ``from_json`` alone ignores trailing text and answers broken text like an empty object. Parsing
     the text as a member of an outer object that must reach its last field tells them apart.
     """
-    framed = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    schema = f"body struct<{fields}>, complete boolean"
-    frame = F.from_json(framed, schema, {"allowSingleQuotes": "false"})
-    members = StructType.fromDDL(fields)
-    if not any(isinstance(member.dataType, ArrayType) for member in members):
-        is_plain, body = _plain_layout(text, members)
-        plain_frame = F.struct(body.alias("body"), F.lit(True).alias("complete"))
-        frame = F.when(is_plain, plain_frame).otherwise(frame)
-    return (
-        _computed_once(rows, frame.alias("frame"))
-        .withColumn("payload", F.expr("IF(frame.complete, frame.body, NULL)"))
-        .drop("frame")
+    parsed = F.from_json(
+        F.expr(f"""concat('{{"body":', {text}, ',"complete":true}}')"""),
+        f"body struct<{fields}>, complete boolean",
+        {"allowSingleQuotes": "false"},
     )
+    members = StructType.fromDDL(fields)
+    if any(isinstance(member.dataType, ArrayType) for member in members):
+        return parsed
+    return _cut_if_plain(text, members).otherwise(parsed)
 
 
-def _plain_layout(text: str, members: StructType) -> tuple[Column, Column]:
-    """Whether the text holds just these members, in order and unescaped, and if so their values.
+def _cut_if_plain(text: str, members: StructType) -> Column:
+    """The frame of a text that holds just these members, in order and without escapes.
 
-    Nearly all messages look like that, and cutting them at their quotes takes less than half the
-    time of the JSON parser.
+    Nearly all messages look like that, and cutting them at their quotes is much cheaper than
+    starting a JSON parser for each.
     """
 
-    def before_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index(text, '"', number), '"', -1)
+    def before_quote(number: int) -> str:
+        return f"""substring_index(substring_index({text}, '"', {number}), '"', -1)"""
 
     patterns, values, quotes = [], [], 0
     for member in members:
@@ -88,18 +94,20 @@ def _plain_layout(text: str, members: StructType) -> tuple[Column, Column]:
             pattern, value = _PLAIN_STRING, before_quote(quotes)
         else:
             quotes += 2
-            pattern = _PLAIN_NUMBER
-            value = F.btrim(before_quote(quotes + 1), F.lit(":, }")).try_cast(member.dataType)
+            digits = f"btrim({before_quote(quotes + 1)}, ':, }}')"
+            pattern, value = _PLAIN_NUMBER, f"try_cast({digits} AS double)"
         patterns.append(f'"{member.name}": ?{pattern}')
-        values.append(value.alias(member.name))
-    return F.col(text).rlike(r"\A\{" + ", ?".join(patterns) + r"\}\z"), F.struct(*values)
+        values.append(f"{value} AS {member.name}")
+    is_plain = F.col(text).rlike(r"\A\{" + ", ?".join(patterns) + r"\}\z")
+    frame = F.expr(f"struct(struct({', '.join(values)}) AS body, true AS complete)")
+    return F.when(is_plain, frame)
 
 
 def _decode(
     messages: DataFrame, fields: str, time_field: str, time: str, *lifted: str
 ) -> DataFrame:
     parsed_time = parse_zoned_time(F.col(f"payload.{time_field}")).alias(time)
-    decoded = _computed_once(with_payload(messages, fields), parsed_time)
+    decoded = with_payload(messages, fields, parsed_time)
     return decoded.select("*", *(f"payload.{name}" for name in lifted))
 
 
@@ -144,12 +152,13 @@ def decode_responses(responses: DataFrame, precision: int = TICK_PRECISION) -> D
         .when(F.col("symbol").isNull() | F.col("price").isNull(), "bad_body")
         .otherwise("tick")
     )
-    return _computed_once(
-        with_payload(responses, QUOTE_PAYLOAD, "response_body"),
-        F.col("payload.symbol").alias("symbol"),
-        finite_or_null(price).alias("price"),
-        floor_time("requested_at", precision).alias("event_time"),
-    ).withColumn("outcome", outcome)
+    tick = {
+        "symbol": F.col("payload.symbol"),
+        "price": finite_or_null("price"),
+        "event_time": floor_time("requested_at", precision),
+    }
+    decoded = with_payload(responses, QUOTE_PAYLOAD, price.alias("price"), text="response_body")
+    return decoded.withColumns(tick).withColumn("outcome", outcome)
 
 
 def window_entries(statistics: DataFrame) -> DataFrame:
@@ -172,6 +181,16 @@ def score_entries(scores: DataFrame, labels: Sequence[str] = STANDARD_LABELS) ->
     )
 
 
+def published_scores(messages: DataFrame, *more_columns: str) -> DataFrame:
+    """One row per entry of z-score messages, whatever its label."""
+    return (
+        decode_zscores(messages)
+        .withColumn("entry_count", F.size("zscores"))
+        .select("symbol", "event_time", F.inline("zscores"), *more_columns)
+        .withColumnRenamed("window", "window_label")
+    )
+
+
 def published_statistics(labels: Sequence[str] = STANDARD_LABELS) -> list[Column]:
     """``avg_<label>`` and ``std_<label>`` from the first entry of ``windows`` with each label.
 
@@ -205,12 +224,11 @@ def moving_message(labels: Sequence[str] = STANDARD_LABELS) -> list[Column]:
     """The message for a row with ``symbol``, ``window_end`` and statistics for each label."""
 
     def entry(label: str) -> Column:
-        mean, deviation = F.col(f"avg_{label}"), F.col(f"std_{label}")
-        return F.struct(
-            F.lit(label).alias("window"),
-            F.coalesce(mean, F.lit(MISSING)).alias("avg_price"),
-            F.coalesce(deviation, F.lit(MISSING)).alias("std_price"),
-            F.when(deviation.isNull(), MISSING_WARNING.format(label=label)).alias("warning"),
+        warning = MISSING_WARNING.format(label=label)
+        return F.expr(
+            f"struct('{label}' AS window, nvl(avg_{label}, {MISSING}D) AS avg_price,"
+            f" nvl(std_{label}, {MISSING}D) AS std_price,"
+            f" IF(std_{label} IS NULL, '{warning}', NULL) AS warning)"
         )
 
     return message(

@@ -66,7 +66,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_scratch(spark, "step").path
-    rows.write.mode("append").parquet(path)
+    # Enough dictionary for the symbols; building larger ones for prices only costs time.
+    rows.write.option("parquet.dictionary.page.size", 128 * 1024).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,6 @@
 """The Parquet tables of a feed, found by name in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.functions.scores import is_good_price
 
@@ -58,7 +57,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def keyed(rows: DataFrame, time: str = "event_time") -> DataFrame:
     """The rows that have a symbol and a time."""
-    return rows.where(F.col("symbol").isNotNull() & F.col(time).isNotNull())
+    return rows.where(f"symbol IS NOT NULL AND {time} IS NOT NULL")
 
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:

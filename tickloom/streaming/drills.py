@@ -14,13 +14,13 @@ from tickloom.functions.times import instant
 from tickloom.horizons import STANDARD
 from tickloom.operators.sliding import per_horizon
 from tickloom.sources.files import Location
-from tickloom.sources.messages import MISSING, decode_moving, window_entries
+from tickloom.sources.messages import MISSING, decode_moving, published_scores, window_entries
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.tables import ENVELOPE, read_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.moving import closed_windows, start_moving_stats
 from tickloom.streaming.runtime import DEFAULT_TRIGGER, Run, await_input
-from tickloom.streaming.zscore import published_scores, zscore_messages
+from tickloom.streaming.zscore import zscore_messages
 
 RESTART_AT = "2024-09-04T12:00:00Z"
 
