@@ -3,6 +3,7 @@
 import datetime
 import json
 import math
+import os
 import random
 from pathlib import Path
 
@@ -62,6 +63,8 @@ def append_file(folder: Path, table: str, rows: list[tuple]) -> None:
     number = len(list(folder.iterdir()))
     draft = folder / f"_{number}"
     pq.write_table(arrow_table(SCHEMAS[table], rows), draft)
+    # Streams take files in the order of these times, which must not tie.
+    os.utime(draft, (NOON.timestamp() + number,) * 2)
     draft.rename(folder / f"{number}.parquet")
 
 

@@ -1,6 +1,8 @@
 """What the streaming stages publish across stops, crashes and late input."""
 
 import json
+import random
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -32,9 +34,9 @@ from tickloom.streaming.drills import moving_stats_live_lateness
 from tickloom.streaming.ewma import start_ewma_scores
 from tickloom.streaming.extract import run_extract, start_extract
 from tickloom.streaming.feed import start_dedup, start_sessions, start_top_movers
-from tickloom.streaming.higher_lower import start_higher_lower
+from tickloom.streaming.higher_lower import finished_waits, start_higher_lower
 from tickloom.streaming.load import start_latest_scores, start_load
-from tickloom.streaming.moving import start_moving_stats
+from tickloom.streaming.moving import closed_windows, start_moving_stats
 from tickloom.streaming.runtime import STATE_ON_DISK, Run, finished_batches
 from tickloom.streaming.zscore import start_every_tick_scores, start_zscore
 
@@ -199,6 +201,51 @@ def test_a_late_tick_misses_only_closed_windows(spark, tmp_path):
     assert means == {10: 100, 20: 100, 30: 250, 40: 200, 50: 200, 60: 200}
 
 
+def stream_in_disorder(spark, folder: Path, transform):
+    """Six micro-batches of ticks that may be minutes late, with the watermark each of them met."""
+    chance, sent, watermark = random.Random(8), [], -1e9
+    for start in range(0, 900, 150):
+        ticks = [(start + chance.randrange(-90, 150), chance.randint(1, 5)) for _ in range(40)]
+        send(folder, TICKS, [tick_json(*tick) for tick in ticks], first_offset=len(sent))
+        sent += [(*tick, watermark) for tick in ticks]
+        watermark = max(time for time, *_ in sent) - 10
+
+    run = Run.backlog(str(folder))
+    one_file_at_a_time = FolderTopic(str(folder / TICKS), batch_bytes=1)
+    rows = transform(run.read(spark, one_file_at_a_time), run)
+    output = FolderTopic(str(folder / "output"), rows.schema)
+    run.publish(rows, output)
+    return sent, watermark, output.read(spark)
+
+
+def test_windows_count_exactly_the_ticks_that_came_before_they_closed(spark, tmp_path):
+    horizons = Horizons.parse(["10s", "20s"], "5s")
+    transform = partial(closed_windows, horizons=horizons)
+    sent, last_watermark, windows = stream_in_disorder(spark, tmp_path, transform)
+    short, long = (
+        Counter(
+            end
+            for time, _, watermark in sent
+            for end in range(time // 5 * 5 + 5, time + length + 1, 5)
+            if watermark < end <= last_watermark
+        )
+        for length in (10, 20)
+    )
+    expected = [(end, short[end], long[end]) for end in sorted(short)]
+    assert rows_of(windows, "window_end", "count_10s", "count_20s") == expected
+
+
+def test_waits_are_those_among_the_ticks_that_came_in_time(spark, tmp_path):
+    sent, last_watermark, waits = stream_in_disorder(spark, tmp_path, finished_waits)
+    timely = [(time, price) for time, price, watermark in sent if time > watermark]
+    expected = [
+        (time, min([20, *(t - time for t, p in timely if t > time and p > price)]))
+        for time, price in timely
+        if time + 20 < last_watermark
+    ]
+    assert rows_of(waits, "event_time", "higher_window") == sorted(expected)
+
+
 def test_a_drained_checkpoint_refuses_more_input(spark, tmp_path):
     ticks, output = send(tmp_path, TICKS, [tick_json(0, 1)]), FolderTopic(str(tmp_path / "output"))
     start_dedup(spark, ticks, output, Run.backlog(str(tmp_path), drain=True))

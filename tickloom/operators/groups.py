@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_div
+from tickloom.session import runs_locally
 from tickloom.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.tickloom.maxGroupRows"
 MAX_BROADCAST_ROWS_SETTING = "spark.tickloom.maxBroadcastRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -28,9 +30,15 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage needs to keep the cluster busy."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """How many tasks a stage needs to keep the cluster busy.
+
+    That is at least the number of shuffle partitions, unless those are merely Spark's default of
+    200, which would swamp a single machine.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if runs_locally(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ class FolderTopic:
 
     @staticmethod
     def _stamped(rows: DataFrame) -> DataFrame:
-        """Give messages that lack them an arrival time and an offset that rises with it."""
+        """Give messages that lack them an arrival time, and an offset that rises per batch."""
         if "msg_value" not in rows.columns:
             return rows
         now = F.current_timestamp()

@@ -19,7 +19,7 @@ from tickloom.sources.scratch import output_folder
 from tickloom.sources.tables import keyed
 from tickloom.sources.topics import FolderTopic, Topic, captured_topic
 from tickloom.streaming.runtime import Run
-from tickloom.streaming.state import Release, Turn, combine_locally, hold_until_due
+from tickloom.streaming.state import Release, Turn, hold_until_due
 
 _BREACH = "msg_offset bigint, zscore_price double, suppressed_before bigint"
 ALERT = f"symbol string, window_label string, event_time timestamp, {_BREACH}"
@@ -49,12 +49,12 @@ def start_alerts(
         .where(is_finite("zscore_price") & (F.abs("zscore_price") >= threshold))
         .selectExpr(*SCORE_KEY, "msg_offset", "position", "zscore_price", "1L AS breaches")
     )
-    per_instant = combine_locally(breaches, _first_per_instant, breaches.schema)
-    whole_numbers = dict.fromkeys(["event_us", "msg_offset", "position", "breaches"], np.int64)
+    whole_numbers = dict.fromkeys(["event_time", "msg_offset", "position", "breaches"], np.int64)
     raised = hold_until_due(
-        per_instant.withColumn("event_us", F.unix_micros("event_time")),
+        breaches,
         series=["symbol", "window_label"],
         lanes=run.lanes(spark),
+        combine=_first_per_instant,
         fields={**whole_numbers, "zscore_price": np.float64},
         release=partial(_raise_alerts, pause),
         output=f"event_time bigint, {_BREACH}",
@@ -72,13 +72,14 @@ def _first_per_instant(breaches: pa.Table) -> pa.Table:
 
 def _raise_alerts(pause: int, turn: Turn) -> Release:
     """The memory is the end of the running pause and the breaches suppressed since it began."""
-    breaches = np.concatenate([turn.held, turn.arrived])
-    breaches = breaches[np.lexsort([breaches[n] for n in ("position", "msg_offset", "event_us")])]
-    due, waiting = np.split(breaches, [breaches["event_us"].searchsorted(turn.watermark, "right")])
+    breaches = turn.timely_rows()
+    breaches = breaches[np.lexsort([breaches[n] for n in ("position", "msg_offset", "event_time")])]
+    settled = breaches["event_time"].searchsorted(turn.watermark, "right")
+    due, waiting = breaches[:settled], breaches[settled:]
 
     quiet_until, suppressed = turn.memory or (0, 0)
     raised, suppressed_before = [], []
-    for index, (time, count) in enumerate(due[["event_us", "breaches"]].tolist()):
+    for index, (time, count) in enumerate(due[["event_time", "breaches"]].tolist()):
         if time >= quiet_until:
             raised.append(index)
             suppressed_before.append(suppressed)
@@ -86,12 +87,12 @@ def _raise_alerts(pause: int, turn: Turn) -> Release:
         else:
             suppressed += count
     output = {
-        "event_time": due["event_us"][raised],
+        "event_time": due["event_time"][raised],
         "msg_offset": due["msg_offset"][raised],
         "zscore_price": due["zscore_price"][raised],
         "suppressed_before": np.array(suppressed_before),
     }
-    wake_at = int(waiting["event_us"][0]) if len(waiting) else None
+    wake_at = int(waiting["event_time"][0]) if len(waiting) else None
     return Release(output if raised else {}, waiting, wake_at, [quiet_until, suppressed])
 
 

@@ -36,32 +36,33 @@ def finished_waits(
         timely, "event_time", block=max(_BLOCK, 4 * look_ahead), after=look_ahead
     )
     finished = hold_until_due(
-        copies.withColumn("event_us", F.unix_micros("event_time")),
+        copies,
         series=["symbol"],
         lanes=run.lanes(messages.sparkSession),
         split_by=["block"],
-        fields={"msg_offset": np.int64, "event_us": np.int64, "price": np.float64, "at_home": bool},
+        fields={"msg_offset": np.int64, "event_time": np.int64, "price": float, "at_home": bool},
         release=partial(_finish_ticks, look_ahead),
         output="msg_offset bigint, event_time bigint, higher_window double, lower_window double",
     )
-    return finished.withColumn("event_time", F.timestamp_micros("event_time"))
+    # Encoding a busy symbol's messages costs more than finding its waits, so that work is shared.
+    return finished.withColumn("event_time", F.timestamp_micros("event_time")).repartition(*_TICK)
 
 
 def _finish_ticks(look_ahead: int, turn: Turn) -> Release:
-    ticks = np.concatenate([turn.held, turn.arrived])
-    ticks = ticks[ticks["event_us"].argsort(kind="stable")]
-    times = ticks["event_us"]
+    ticks = turn.timely_rows()
+    ticks = ticks[ticks["event_time"].argsort(kind="stable")]
+    times = ticks["event_time"]
     finished, waiting = np.split(ticks, [times.searchsorted(turn.watermark - look_ahead)])
-    wake_at = int(waiting["event_us"][0]) + look_ahead + 1 if len(waiting) else None
+    wake_at = int(waiting["event_time"][0]) + look_ahead + 1 if len(waiting) else None
     due = finished[finished["at_home"]]
     if not len(due):
         return Release({}, waiting, wake_at)
 
-    output = {"msg_offset": due["msg_offset"], "event_time": due["event_us"]}
-    starts, stops = (times.searchsorted(due["event_us"] + by, "right") for by in (0, look_ahead))
+    output = {"msg_offset": due["msg_offset"], "event_time": due["event_time"]}
+    starts, stops = (times.searchsorted(due["event_time"] + by, "right") for by in (0, look_ahead))
     for direction, sign in DIRECTIONS.items():
         found = first_above(sign * ticks["price"], sign * due["price"], starts, stops)
-        wait = np.where(found < 0, look_ahead, times[found] - due["event_us"])
+        wait = np.where(found < 0, look_ahead, times[found] - due["event_time"])
         output[f"{direction}_window"] = wait / SECOND
     return Release(output, waiting, wake_at)
 

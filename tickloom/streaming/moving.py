@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import floor_div, period_index
+from tickloom.functions.times import floor_time
 from tickloom.horizons import STANDARD, TICK_LATENESS, Horizons
+from tickloom.operators.groups import overlapping_blocks
 from tickloom.operators.summaries import (
     MOMENTS,
     Summaries,
@@ -31,7 +32,7 @@ from tickloom.sources.scratch import output_folder
 from tickloom.sources.tables import valid_ticks
 from tickloom.sources.topics import FolderTopic, Topic, captured_topic
 from tickloom.streaming.runtime import Run
-from tickloom.streaming.state import Release, Turn, combine_locally, hold_until_due
+from tickloom.streaming.state import Release, Turn, hold_until_due
 
 # State is kept per symbol and block of this many longest horizons, which spreads a long backlog.
 _HORIZONS_PER_BLOCK = 24
@@ -45,42 +46,35 @@ def closed_windows(
     An end closes once some tick is ``lateness`` beyond it, and gives a row if its shortest window
     holds a tick.
     """
-    reach = horizons.longest.slots
-    ticks = valid_ticks(decode_ticks(messages)).select(
-        "symbol", period_index("event_time", horizons.slide).alias("slot"), "price", "event_time"
-    )
-    slots = combine_locally(
-        ticks,
-        _summarise_slots,
-        "symbol string, slot bigint, n bigint, mean double, m2 double, event_time timestamp",
-    )
+    reach = horizons.longest.duration
+    block = reach * _HORIZONS_PER_BLOCK
+    slot_start = floor_time("event_time", horizons.slide).alias("slot_start")
+    ticks = valid_ticks(decode_ticks(messages)).select("symbol", "event_time", slot_start, "price")
     # Spark drops what is behind the watermark, so the watermark trails by a whole longest horizon:
     # it marks the ticks that are too late for every window.
-    timely = run.watermarked(slots, "event_time", lateness + horizons.longest.duration)
-    blocks = (floor_div(F.col("slot") + by, reach * _HORIZONS_PER_BLOCK) for by in (0, reach - 1))
+    timely = run.watermarked(ticks, "event_time", lateness + reach)
     closed = hold_until_due(
-        timely.withColumn("block", F.explode(F.sequence(*blocks))),
+        overlapping_blocks(timely, "slot_start", block=block, before=reach - 1).drop("at_home"),
         series=["symbol"],
         lanes=run.lanes(messages.sparkSession),
         split_by=["block"],
-        fields={"slot": np.int64, "n": np.int64, "mean": np.float64, "m2": np.float64},
-        release=partial(_close_windows, horizons),
+        combine=_summarise_slots,
+        fields={"slot_start": np.int64, "n": np.int64, "mean": float, "m2": float},
+        release=partial(_close_windows, horizons, block),
         output=f"window_end bigint, {labelled_schema(MOMENTS, horizons.labels)}",
     )
     return closed.withColumn("window_end", F.timestamp_micros("window_end"))
 
 
 def _summarise_slots(ticks: pa.Table) -> pa.Table:
+    keys = ["symbol", "block", "slot_start"]
     of_price = [("price", name) for name in ("count", "mean", "variance", "min", "max")]
-    slots = ticks.group_by(["symbol", "slot"], use_threads=False).aggregate(
-        [*of_price, ("event_time", "max")]
-    )
+    slots = ticks.group_by(keys, use_threads=False).aggregate([*of_price, ("event_time", "max")])
     constant = pc.equal(slots["price_min"], slots["price_max"])
     squares = pc.multiply(slots["price_variance"], slots["price_count"])
     return pa.table(
         {
-            "symbol": slots["symbol"],
-            "slot": slots["slot"],
+            **{key: slots[key] for key in keys},
             "n": slots["price_count"],
             "mean": pc.if_else(constant, slots["price_min"], slots["price_mean"]),
             "m2": pc.if_else(constant, 0.0, squares),
@@ -89,29 +83,33 @@ def _summarise_slots(ticks: pa.Table) -> pa.Table:
     )
 
 
-def _close_windows(horizons: Horizons, turn: Turn) -> Release:
-    """Publish one block's newly closed windows. A window is named here by its last slot."""
-    _, block = turn.key
-    reach = horizons.longest.slots
-    block_start, block_end = (reach * _HORIZONS_PER_BLOCK * index for index in (block, block + 1))
-    first_open = max(turn.watermark // horizons.slide + reach, block_start)
-    first_unpublished = turn.memory[0] if turn.memory else first_open
+def _close_windows(horizons: Horizons, block: int, turn: Turn) -> Release:
+    """Publish a block's newly closed ends, and keep the slots that its open ends reach back to.
+
+    The memory is the time up to which ends were closed at the previous turn.
+    """
+    _, block_number = turn.key
+    block_start, block_end = block_number * block, (block_number + 1) * block
+    reach = horizons.longest.duration
+    closed_until = max(turn.watermark + reach, block_start)
+    (closed_earlier,) = turn.memory or [closed_until]
 
-    def windows_with_tick(slots: np.ndarray, start: int, stop: int) -> np.ndarray:
-        last_slots = np.unique(slots["slot"][:, None] + np.arange(horizons.shortest.slots))
-        return last_slots[(last_slots >= start) & (last_slots < min(stop, block_end))]
+    def ends_with_tick(slots: np.ndarray, after: int, until: int) -> np.ndarray:
+        steps = np.arange(1, horizons.shortest.slots + 1) * horizons.slide
+        ends = np.unique(slots["slot_start"][:, None] + steps)
+        return ends[(ends > after) & (ends <= min(until, block_end))]
 
     # The watermark stems from earlier micro-batches, so what it closes is closed to this one.
-    due = windows_with_tick(turn.held, first_unpublished, first_open)
+    due = ends_with_tick(turn.held, closed_earlier, closed_until)
     output = _statistics(turn.held, due, horizons) if len(due) else {}
 
     slots = _one_per_slot(np.concatenate([turn.held, turn.arrived]))
-    needed = slots[slots["slot"] > first_open - reach]
-    if first_open >= block_end or not len(needed):
-        return Release(output, slots[:0], wake_at=None)
-    last_use = min(needed["slot"][-1] + reach, block_end) - 1
-    next_turn = windows_with_tick(needed, first_open, block_end).min(initial=last_use)
-    return Release(output, needed, int(next_turn + 1 - reach) * horizons.slide, [int(first_open)])
+    last_uses = np.minimum(slots["slot_start"] + reach, block_end)
+    needed = slots[last_uses > closed_until]
+    if not len(needed):
+        return Release(output, needed, wake_at=None)
+    next_end = ends_with_tick(needed, closed_until, block_end).min(initial=last_uses[-1])
+    return Release(output, needed, wake_at=int(next_end) - reach, memory=[int(closed_until)])
 
 
 def _summaries(slots: np.ndarray) -> Summaries:
@@ -119,17 +117,15 @@ def _summaries(slots: np.ndarray) -> Summaries:
 
 
 def _one_per_slot(slots: np.ndarray) -> np.ndarray:
-    slots = slots[slots["slot"].argsort(kind="stable")]
-    numbers, summaries = merge_equal_keys(slots["slot"], _summaries(slots))
-    merged = np.empty(len(numbers), slots.dtype)
-    merged["slot"], merged["n"], merged["mean"], merged["m2"] = numbers, *summaries
+    slots = slots[slots["slot_start"].argsort(kind="stable")]
+    starts, summaries = merge_equal_keys(slots["slot_start"], _summaries(slots))
+    merged = np.empty(len(starts), slots.dtype)
+    merged["slot_start"], merged["n"], merged["mean"], merged["m2"] = starts, *summaries
     return merged
 
 
-def _statistics(slots: np.ndarray, last_slots: np.ndarray, horizons: Horizons) -> dict:
-    ends = (last_slots + 1) * horizons.slide
-    ranges = window_ranges(slots["slot"] * horizons.slide, ends, horizons)
-    windows = merge_ranges(_summaries(slots), *ranges)
+def _statistics(slots: np.ndarray, ends: np.ndarray, horizons: Horizons) -> dict[str, np.ndarray]:
+    windows = merge_ranges(_summaries(slots), *window_ranges(slots["slot_start"], ends, horizons))
     columns = {"window_end": ends}
     for name in MOMENTS:
         columns |= labelled(name, windows.statistic(name), horizons.labels)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.functions.times import SECOND, interval
+from tickloom.operators.groups import SHUFFLE_PARTITIONS, task_count
 from tickloom.session import runs_locally, session_settings
 from tickloom.sources.files import Location
 from tickloom.sources.scratch import scratch_scope
@@ -29,7 +30,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_TASKS = "spark.sql.shuffle.partitions"
 _LANES_PER_TASK = 8
 
 # Epoch seconds beyond any time that a message can state.
@@ -81,30 +81,16 @@ class Run:
         """Over how many keys to hash state: a few per task, and never changed by a restart."""
         chosen = Location(spark, f"{self.checkpoint}/lanes")
         if not chosen.names():
-            tasks = _stream_settings(spark, self.checkpoint).get(_TASKS) or spark.conf.get(_TASKS)
-            (chosen / str(_LANES_PER_TASK * int(tasks))).make_folder()
+            (chosen / str(_LANES_PER_TASK * task_count(spark))).make_folder()
         return int(chosen.names()[0])
 
     def watermarked(self, rows: DataFrame, time: str, lateness: int) -> DataFrame:
         """``rows`` with a watermark that a drain moves to the end of time.
 
-        The signal is a file in the checkpoint, read as a second stream and removed again after it
-        has passed the watermark. A drained checkpoint would treat all further input as late.
+        For that a row with that time joins the stream, and is filtered out behind the watermark.
         """
-        spark = rows.sparkSession
-        signals = Location(spark, f"{self.checkpoint}/signals")
-        signals.make_folder()
-        drained = (signals / "drain").exists()
-        if drained and not self.drain:
-            raise ValueError(f"{self.checkpoint} has been drained; start from a new checkpoint")
-        if self.drain and not drained:
-            (signals / "drain").write_text("drain\n")
-        elif self.trigger is None and Location(spark, f"{self.checkpoint}/commits").exists():
-            # Without any new file, what a stopped run had closed last would not be published.
-            (signals / f"resume-{uuid.uuid4().hex}").write_text("")
-
         end = F.timestamp_seconds(F.lit(_END_OF_TIME))
-        signal = spark.readStream.text(signals.path).select(end.alias(time))
+        signal = self._drain_signal(rows.sparkSession).select(end.alias(time))
         with_signal = rows.unionByName(signal, allowMissingColumns=True)
         timely = with_signal.withWatermark(time, interval(lateness)).where(F.col(time) < end)
         # An observation also keeps later filters from moving down and starving the watermark.
@@ -128,6 +114,20 @@ class Run:
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
         return self._start(rows.sparkSession, writer)
 
+    def _drain_signal(self, spark: SparkSession) -> DataFrame:
+        """A stream from the checkpoint that has one row once a run drains, and none before."""
+        signals = Location(spark, f"{self.checkpoint}/signals")
+        signals.make_folder()
+        drained = (signals / "drain").exists()
+        if drained and not self.drain:
+            raise ValueError(f"{self.checkpoint} has been drained, so all new input would be late")
+        if self.drain and not drained:
+            (signals / "drain").write_text("drain\n")
+        elif self.trigger is None and Location(spark, f"{self.checkpoint}/commits").exists():
+            # Without any new file, what a stopped run had closed last would not be published.
+            (signals / f"resume-{uuid.uuid4().hex}").write_text("")
+        return spark.readStream.text(signals.path)
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query. A run without a trigger returns only when it has ended."""
         writer = writer.option("checkpointLocation", self.checkpoint)
@@ -144,11 +144,11 @@ class Run:
 
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Defaults for the settings that the session leaves open."""
-    defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if runs_locally(spark):
-        # Each shuffle partition of a stream has state files of its own; 200 swamp one machine.
-        defaults[_TASKS] = str(spark.sparkContext.defaultParallelism)
-    else:
+    defaults = {
+        SHUFFLE_PARTITIONS: str(task_count(spark)),
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+    if not runs_locally(spark):
         defaults |= STATE_ON_DISK
     if Location(spark, checkpoint).is_mounted():
         # The default manager starts several shell commands for every file that it renames there.

@@ -2,6 +2,7 @@
 
 import uuid
 import warnings
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import MILLISECOND
+from tickloom.operators.arrays import column
 from tickloom.operators.groups import max_group_rows
 from tickloom.session import ship_code_with_tasks
 from tickloom.sources.files import Location, OwnFolder
@@ -58,6 +60,11 @@ class Turn(NamedTuple):
     memory: list[int] | None
     watermark: int
 
+    def timely_rows(self) -> np.ndarray:
+        """The held rows and the arrived ones whose ``event_time`` is ahead of the watermark."""
+        in_time = self.arrived[self.arrived["event_time"] > self.watermark]
+        return np.concatenate([self.held, in_time])
+
 
 class Release(NamedTuple):
     """The columns that a series publishes, what it keeps, and the watermark of its next turn."""
@@ -74,6 +81,7 @@ def hold_until_due(
     series: Sequence[str],
     lanes: int,
     split_by: Sequence[str] = (),
+    combine: Callable[[pa.Table], pa.Table] = lambda rows: rows,
     fields: Mapping[str, type],
     release: Callable[[Turn], Release],
     output: str,
@@ -84,20 +92,13 @@ def hold_until_due(
     a series into independent parts; the key of a turn consists of both. A series is forgotten as
     soon as it holds and remembers nothing.
 
-    Spark spends milliseconds on every state key that it hands to Python, far more than a turn
-    takes. So the series are hashed into ``lanes``, and those of a lane share one key.
+    Handing a row or a state key to Python costs Spark far more than a turn spends on it. So each
+    input partition reduces its rows with ``combine`` and packs them into one per series before the
+    shuffle, and the series are hashed into ``lanes`` that each share one state key.
     """
-    record = np.dtype(list(fields.items()))
+    keys, record = [*series, *split_by], np.dtype(list(fields.items()))
     nothing = np.empty(0, record)
 
-    def arrivals(frames: Iterator[pd.DataFrame]) -> dict[tuple, np.ndarray]:
-        frame = pd.concat(frames)
-        records = np.empty(len(frame), record)
-        for name in record.names:
-            records[name] = frame[name].to_numpy()
-        places = frame.groupby(list(series), sort=False).indices
-        return {(name if len(series) > 1 else (name,)): records[at] for name, at in places.items()}
-
     def take_turns(
         key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
@@ -106,7 +107,7 @@ def hold_until_due(
         watermark = state.getCurrentWatermarkMs() * MILLISECOND
         kept = _restore(state, record)
         turns = {name: nothing for name, last in kept.items() if _is_due(last, watermark)}
-        turns |= {} if state.hasTimedOut else arrivals(frames)
+        turns |= {} if state.hasTimedOut else _unpack(frames, series, record)
 
         published = {}
         for name, arrived in turns.items():
@@ -120,8 +121,10 @@ def hold_until_due(
         if published:
             yield _as_frame(series, published)
 
-    ship_code_with_tasks()
-    laned = rows.withColumn("lane", F.pmod(F.xxhash64(*series), F.lit(lanes)))
+    # The schema carries the mark by which Spark knows the watermarked column.
+    pack = StructType(list(rows.select(*keys, "event_time").schema)).add("records", "binary")
+    packs = combine_locally(rows, lambda table: _pack(combine(table), keys, record), pack)
+    laned = packs.withColumn("lane", F.pmod(F.xxhash64(*series), F.lit(lanes)))
     return laned.groupBy("lane", *split_by).applyInPandasWithState(
         take_turns,
         ", ".join([*(f"{name} string" for name in series), output]),
@@ -131,6 +134,28 @@ def hold_until_due(
     )
 
 
+def _pack(rows: pa.Table, keys: Sequence[str], record: np.dtype) -> pa.Table:
+    records = np.empty(rows.num_rows, record)
+    for name in record.names:
+        records[name] = column(rows, name)
+    numbered = rows.append_column("row", pa.array(np.arange(rows.num_rows)))
+    packs = numbered.group_by(keys, use_threads=False).aggregate(
+        [("event_time", "max"), ("row", "list")]
+    )
+    packed = [records[members].tobytes() for members in packs["row_list"].to_numpy()]
+    return packs.drop_columns("row_list").append_column("records", pa.array(packed, pa.binary()))
+
+
+def _unpack(
+    frames: Iterator[pd.DataFrame], series: Sequence[str], record: np.dtype
+) -> dict[tuple, np.ndarray]:
+    packs = defaultdict(list)
+    for frame in frames:
+        for name, packed in zip(zip(*(frame[part] for part in series)), frame["records"]):
+            packs[name].append(packed)
+    return {name: np.frombuffer(b"".join(parts), record) for name, parts in packs.items()}
+
+
 def _is_due(last: Release, watermark: int) -> bool:
     return last.wake_at is not None and last.wake_at <= watermark
 
