@@ -1,7 +1,7 @@
 """Ridge-penalised linear and logistic regression on a few numeric columns.
 
 Each pass is one aggregation of products that stays in generated code, and a fitted model is a plain
-column expression. With a dozen features that is several times faster than turning every row into a
+column expression. With a dozen features that is much faster than turning every row into a
 vector for MLlib. The penalty keeps a fit defined even for collinear features or without any rows.
 """
 
