@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_COMPLETE = "_COMPLETE"
+
 
 class Location:
     """A path on a Hadoop-compatible file system: local, HDFS or an object store."""
@@ -26,8 +28,8 @@ class Location:
         return self._files.getUri().getScheme() == "file"
 
     def is_complete(self) -> bool:
-        """Whether a Spark write to this folder ran to its end."""
-        return (self / "_SUCCESS").exists()
+        """Whether the process that made this folder has declared its content whole."""
+        return (self / _COMPLETE).exists()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
@@ -63,7 +65,12 @@ class OwnFolder(Location):
             raise FileExistsError(path)
         self.make_folder()
 
+    def mark_complete(self) -> None:
+        (self / _COMPLETE).write_text("")
+
     def remove(self) -> None:
+        """The mark goes first, so that a half-removed folder never passes for a complete one."""
+        self._files.delete((self / _COMPLETE)._path, False)
         self._files.delete(self._path, True)
 
     def remove_on_exit(self) -> None:

@@ -74,6 +74,7 @@ class PartitionedTable:
 
         pending = OwnFolder(spark, f"{self.path}/{_PENDING}/{uuid.uuid4().hex}")
         changed.write.mode("append").parquet(pending.path)
+        pending.mark_complete()
         self._swap_in(spark.read.schema(schema).parquet(pending.path))
         pending.remove()
 

@@ -211,6 +211,7 @@ class CarriedTable:
         """Save this micro-batch's table, and drop this run's tables that no restart can need."""
         folder = OwnFolder(rows.sparkSession, f"{self._path}/{batch}-{uuid.uuid4().hex}")
         rows.write.mode("append").parquet(folder.path)
+        folder.mark_complete()
         self._saved.append(folder)
         while len(self._saved) > 2:
             self._saved.pop(0).remove()
