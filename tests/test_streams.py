@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows
-from tests.conftest import with_settings
+from tests.conftest import TINY_TASKS, with_settings
 from tests.feeds import (
     append_file,
     as_messages,
@@ -25,7 +25,7 @@ from tickloom.functions.times import SECOND
 from tickloom.horizons import Horizons
 from tickloom.sources.documents import FolderCollections
 from tickloom.sources.messages import decode_moving, window_entries
-from tickloom.sources.tables import SCHEMAS, table_path
+from tickloom.sources.tables import SCHEMAS, read_table, table_path
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.alerts import start_alerts
 from tickloom.streaming.baseline import start_baseline_scores
@@ -34,7 +34,7 @@ from tickloom.streaming.drills import moving_stats_live_lateness
 from tickloom.streaming.ewma import start_ewma_scores
 from tickloom.streaming.extract import run_extract, start_extract
 from tickloom.streaming.feed import start_dedup, start_sessions, start_top_movers
-from tickloom.streaming.higher_lower import finished_waits, start_higher_lower
+from tickloom.streaming.higher_lower import dominant_symbols, finished_waits, start_higher_lower
 from tickloom.streaming.load import start_latest_scores, start_load
 from tickloom.streaming.moving import closed_windows, start_moving_stats
 from tickloom.streaming.runtime import STATE_ON_DISK, Run, finished_batches
@@ -235,8 +235,10 @@ def test_windows_count_exactly_the_ticks_that_came_before_they_closed(spark, tmp
     assert rows_of(windows, "window_end", "count_10s", "count_20s") == expected
 
 
-def test_waits_are_those_among_the_ticks_that_came_in_time(spark, tmp_path):
-    sent, last_watermark, waits = stream_in_disorder(spark, tmp_path, finished_waits)
+@pytest.mark.parametrize("busy_symbols", [[], ["A"]])
+def test_waits_are_those_among_the_ticks_that_came_in_time(spark, tmp_path, busy_symbols):
+    transform = partial(finished_waits, busy_symbols=busy_symbols)
+    sent, last_watermark, waits = stream_in_disorder(spark, tmp_path, transform)
     timely = [(time, price) for time, price, watermark in sent if time > watermark]
     expected = [
         (time, min([20, *(t - time for t, p in timely if t > time and p > price)]))
@@ -246,6 +248,12 @@ def test_waits_are_those_among_the_ticks_that_came_in_time(spark, tmp_path):
     assert rows_of(waits, "event_time", "higher_window") == sorted(expected)
 
 
+def test_only_symbols_too_large_for_a_task_count_as_dominant(spark, awkward_feed):
+    assert dominant_symbols(read_table(spark, awkward_feed, TICKS)) == []
+    messages = read_table(with_settings(spark, TINY_TASKS), awkward_feed, TICKS)
+    assert sorted(dominant_symbols(messages)) == ["HOT", "TWIN"]
+
+
 def test_a_drained_checkpoint_refuses_more_input(spark, tmp_path):
     ticks, output = send(tmp_path, TICKS, [tick_json(0, 1)]), FolderTopic(str(tmp_path / "output"))
     start_dedup(spark, ticks, output, Run.backlog(str(tmp_path), drain=True))

@@ -56,12 +56,17 @@ STAGES = {
     "top-movers": Stage(start_top_movers, ["ticks"], ["rankings"]),
 }
 
+
+def _comma_separated(text: str) -> list[str]:
+    return text.split(",")
+
+
 # A command offers each of these options that its function has a parameter for.
 OPTIONS = {
     "output": (str, "folder for what the job stores; without it a scratch folder is used"),
     "table": (str, "folder of the table to keep up to date"),
     "archive": (str, "Parquet table of archived ticks"),
-    "labels": (lambda text: text.split(","), "horizon labels, such as 30s,1m,5m"),
+    "labels": (_comma_separated, "horizon labels, such as 30s,1m,5m"),
     "precision": (parse_duration, "tick times are rounded down to this, such as 100ms"),
     "lateness": (parse_duration, "how long to wait for late messages, such as 10s"),
     "look_ahead": (parse_duration, "how far to look for a higher or lower price, such as 20s"),
@@ -72,7 +77,8 @@ OPTIONS = {
     "threshold": (float, "the absolute score that raises an alert"),
     "weight": (float, "the share of the newest tick in the weighted mean"),
     "places": (int, "how many symbols to rank"),
-    "salts": (int, "how many tasks may share the ticks of one symbol and window end"),
+    "busy_symbols": (_comma_separated, "symbols whose ticks are shared among several tasks"),
+    "salts": (int, "how many tasks share the simultaneous ticks of one symbol"),
     "pieces": (int, "in how many pieces the captured messages are delivered"),
     "day": (datetime.date.fromisoformat, "the one UTC day to rebuild, such as 2024-01-31"),
     "train_before": (str, "models learn from what lies before this zoned ISO time"),

@@ -1,15 +1,18 @@
 """For each streamed tick, how soon the price next goes higher and how soon lower."""
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MINUTE, SECOND
 from tickloom.horizons import TICK_LATENESS
-from tickloom.operators.groups import overlapping_blocks
+from tickloom.operators.groups import max_group_rows, overlapping_blocks
 from tickloom.operators.lookahead import DIRECTIONS, LOOK_AHEAD, first_above
 from tickloom.sources.messages import decode_ticks, decode_waits, wait_message
 from tickloom.sources.scratch import output_folder, persisted
@@ -18,34 +21,60 @@ from tickloom.sources.topics import FolderTopic, Topic, captured_topic
 from tickloom.streaming.runtime import Delivery, Run
 from tickloom.streaming.state import Release, Turn, hold_until_due
 
-# State is kept per symbol and block of time, which spreads a busy symbol's backlog.
+# State is kept per symbol and block of time, which spreads a long backlog.
 _BLOCK = 15 * MINUTE
+_SALTS = 8
 _TICK = ["msg_offset", "symbol", "event_time"]
 
 
 def finished_waits(
-    messages: DataFrame, run: Run, look_ahead: int = LOOK_AHEAD, lateness: int = TICK_LATENESS
+    messages: DataFrame,
+    run: Run,
+    look_ahead: int = LOOK_AHEAD,
+    lateness: int = TICK_LATENESS,
+    busy_symbols: Sequence[str] = (),
+    salts: int = _SALTS,
 ) -> DataFrame:
     """A stream of valid ticks with ``higher_window`` and ``lower_window`` in seconds.
 
     A tick is finished, and leaves the state, once the watermark has passed its whole look-ahead.
+    The ticks of ``busy_symbols`` are dealt out over ``salts`` shards, each of which also learns the
+    low and high of every instant. Neither setting may change while a checkpoint is in use.
     """
     ticks = valid_ticks(decode_ticks(messages)).select(*_TICK, "price")
     timely = run.watermarked(ticks, "event_time", lateness)
-    copies = overlapping_blocks(
-        timely, "event_time", block=max(_BLOCK, 4 * look_ahead), after=look_ahead
+    block = max(_BLOCK, 4 * look_ahead)
+    shards = F.when(F.col("symbol").isin(list(busy_symbols)), salts).otherwise(1)
+    own_shard = F.pmod(F.xxhash64(*ticks.columns), shards)
+    copies = (
+        overlapping_blocks(timely, "event_time", block=block, after=look_ahead)
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .withColumn("at_home", F.col("at_home") & (F.col("shard") == own_shard))
     )
     finished = hold_until_due(
         copies,
         series=["symbol"],
         lanes=run.lanes(messages.sparkSession),
-        split_by=["block"],
+        split_by=["block", "shard"],
+        combine=_thin_copies,
         fields={"msg_offset": np.int64, "event_time": np.int64, "price": float, "at_home": bool},
         release=partial(_finish_ticks, look_ahead),
         output="msg_offset bigint, event_time bigint, higher_window double, lower_window double",
     )
-    # Encoding a busy symbol's messages costs more than finding its waits, so that work is shared.
-    return finished.withColumn("event_time", F.timestamp_micros("event_time")).repartition(*_TICK)
+    return finished.withColumn("event_time", F.timestamp_micros("event_time"))
+
+
+def _thin_copies(ticks: pa.Table) -> pa.Table:
+    """A copy only serves as a match for others, and for that an instant's low and high suffice."""
+    instant = ["symbol", "block", "shard", "event_time", "at_home"]
+    copies = ticks.filter(pc.invert(ticks["at_home"])).group_by(instant, use_threads=False)
+    names = [*instant, "msg_offset", "price"]
+    extremes = [
+        copies.aggregate([("msg_offset", "min"), ("price", extreme)]).rename_columns(names)
+        for extreme in ("min", "max")
+    ]
+    originals = ticks.filter(ticks["at_home"])
+    return pa.concat_tables([originals, *extremes], promote_options="default")
 
 
 def _finish_ticks(look_ahead: int, turn: Turn) -> Release:
@@ -75,6 +104,8 @@ def start_higher_lower(
     run: Run,
     look_ahead: int = LOOK_AHEAD,
     lateness: int = TICK_LATENESS,
+    busy_symbols: Sequence[str] = (),
+    salts: int = _SALTS,
 ) -> StreamingQuery:
     """Publish each tick's wait for a higher and a lower price; the look-ahead if there is none."""
 
@@ -83,16 +114,32 @@ def start_higher_lower(
             for direction, topic in zip(DIRECTIONS, (higher, lower)):
                 topic.publish(waits.select("msg_offset", *wait_message(direction)), str(delivery))
 
-    finished = finished_waits(run.read(spark, ticks), run, look_ahead, lateness)
+    messages = run.read(spark, ticks)
+    finished = finished_waits(messages, run, look_ahead, lateness, busy_symbols, salts)
     return run.for_each_batch(finished, deliver)
 
 
+def dominant_symbols(messages: DataFrame, share: float = 0.2) -> list[str]:
+    """The few symbols that hold this share of a topic, and more messages than suit one task.
+
+    A wrong guess costs only time, so the symbol is picked out of the text without decoding it.
+    """
+    total = messages.count()
+    threshold = max(share * total, max_group_rows(messages.sparkSession))
+    if total <= threshold:
+        return []
+    symbol = F.regexp_extract("msg_value", r'"symbol"\s*:\s*"([^"]*)"', 1).alias("symbol")
+    dominant = messages.groupBy(symbol).count().where(F.col("count") > threshold)
+    return [row.symbol for row in dominant.collect()]
+
+
 def higher_lower_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the captured ticks into the higher and lower topics, and return both side by side."""
     folder = output_folder(spark, output)
     higher, lower = (FolderTopic(f"{folder}/{direction}") for direction in DIRECTIONS)
     ticks = captured_topic(data_dir, "tick_messages")
-    start_higher_lower(spark, ticks, higher, lower, Run.backlog(folder))
+    busy = dominant_symbols(ticks.read(spark))
+    start_higher_lower(spark, ticks, higher, lower, Run.backlog(folder), busy_symbols=busy)
     lower_waits = decode_waits(lower.read(spark), "lower").select("msg_offset", "lower_window")
     return (
         decode_waits(higher.read(spark), "higher")
