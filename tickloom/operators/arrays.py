@@ -75,7 +75,7 @@ def apply_on_one_clock(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle in _bundles(batches):
+        for bundle in bundles(batches):
             for result in function(_on_one_clock(bundle, keys, order, reach)):
                 yield from result.to_batches(BUNDLE_ROWS)
 
@@ -85,13 +85,13 @@ def apply_on_one_clock(
     return hashed.sortWithinPartitions("key_hash").mapInArrow(run, schema)
 
 
-def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches into tables of about ``BUNDLE_ROWS`` that never split a ``key_hash``."""
+def bundles(batches: Iterator[pa.RecordBatch], rows: int = BUNDLE_ROWS) -> Iterator[pa.Table]:
+    """Regroup sorted batches into tables of about ``rows`` that never split a ``key_hash``."""
     waiting, size = [], 0
     for batch in batches:
         hashes = batch["key_hash"].to_numpy()
         cut = hashes.searchsorted(hashes[-1])
-        if cut and size + cut >= BUNDLE_ROWS:
+        if cut and size + cut >= rows:
             yield pa.Table.from_batches([*waiting, batch[:cut]])
             waiting, size, batch = [], 0, batch[cut:]
         waiting.append(batch)

@@ -7,7 +7,7 @@ split those that exceed ``spark.tickloom.maxGroupRows``. Splitting never changes
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_div
@@ -41,9 +41,13 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table for broadcast if it is small; otherwise joins shuffle it."""
-    return F.broadcast(table) if table.count() <= max_broadcast_rows(table.sparkSession) else table
+def broadcast_if_small(table: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Mark a materialized table for broadcast if it is small; otherwise joins shuffle it.
+
+    ``weight`` says for how many narrow rows a row counts, such as the size of an array in it.
+    """
+    rows = table.count() if weight is None else table.agg(F.sum(weight)).first()[0] or 0
+    return F.broadcast(table) if rows <= max_broadcast_rows(table.sparkSession) else table
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
