@@ -97,13 +97,14 @@ def map_slices(
     compute: Callable[[pa.RecordBatch], Columns],
     schema: str,
     texts: Sequence[str] = ("text",),
+    row_bytes: int = 0,
 ) -> DataFrame:
-    """Turn slices of rows, bounded by the size of their ``texts``, into any number of new rows."""
+    """Turn slices of rows into any number of new rows. A row weighs its texts and ``row_bytes``."""
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = sum(byte_lengths(batch[name]) for name in texts)
+            sizes = np.full(len(batch), row_bytes) + sum(byte_lengths(batch[t]) for t in texts)
             for part in bounded_slices(sizes, SLICE_BYTES):
                 yield pa.record_batch(list(compute(batch[part])), schema=fields)
 

@@ -6,14 +6,26 @@ from pyspark.sql import functions as F
 from tickloom.llm.bpe import encode_documents
 from tickloom.llm.decontamination import find_contamination
 from tickloom.llm.language import identify_languages, train_language_model
+from tickloom.llm.licenses import scan_licenses
+from tickloom.llm.main_text import extract_main_text
+from tickloom.llm.minhash import Resemblance
+from tickloom.llm.near_duplicates import find_near_duplicates
 from tickloom.llm.secrets import BASE_RULES, scan_secrets
+from tickloom.llm.substrings import remove_repeated_passages
 from tickloom.llm.tables import read_corpus_table
 from tickloom.llm.token_counts import count_tokens
+from tickloom.llm.top_k import quantized, top_inner_products
 from tickloom.sources.tables import leaves_cores_idle, spread
 
 CONTEXT_TOKENS = 2048
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its group of texts that share 85 % of their three-word shingles."""
+    documents = _for_all_cores(spark, data_dir, "documents")
+    return find_near_duplicates(documents, Resemblance(shingle_words=3, similarity=0.85))
+
+
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Per document its secrets as ``kind:start:end``, and counts and a digest of the base kinds."""
 
@@ -52,6 +64,18 @@ def token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its licenses, and its notices as ``license:start:end`` counted in words."""
+    spans = F.transform("notices", lambda n: F.concat_ws(":", n["license"], n["start"], n["end"]))
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("notices").cast("bigint").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("licenses"),
+        F.array_max("notices.containment").alias("containment"),
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the words that lie in ten-word windows of benchmark items, and those items."""
     documents = _for_all_cores(spark, data_dir, "documents")
@@ -65,6 +89,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page its main text and that text's length in code points."""
+    pages = extract_main_text(_for_all_cores(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its language, by a model that has not seen the fifth that is ``held_out``.
 
@@ -82,6 +112,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding, quantized in steps of 1/64."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", 64).alias("vector"))
+    queries = vectors.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    return top_inner_products(queries, vectors, k=20)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the words in repeated runs of 35 words, and a digest of the text without them."""
+    documents = _for_all_cores(spark, data_dir, "documents")
+    return remove_repeated_passages(documents, window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
 def _for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, dealt out if it is so small that its scan would leave cores idle."""
     rows = read_corpus_table(spark, data_dir, name)

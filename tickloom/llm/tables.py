@@ -1,10 +1,12 @@
 """The tables of a corpus, and the keys and intermediate tables that the operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.session import session_settings
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, new_scratch, scratch_scope
 from tickloom.sources.tables import table_path
 
 SCHEMAS = {
@@ -13,6 +15,9 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
+DOCUMENT_KEY = "struct<id_hash: bigint, text_hash: bigint>"
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,6 +50,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder and free the shuffle files that led to them."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(rows.sparkSession, cleanup):
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows)
+
+
+def checkpoint_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Checkpoint the result of a step, and remove the intermediate tables that the step made."""
+    path = new_scratch(spark, "stage").path
+    with scratch_scope():
+        rows = step()
+        with session_settings(spark, _FREE_SHUFFLES):
+            rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
