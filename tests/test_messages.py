@@ -50,6 +50,10 @@ def test_reasons_to_reject_a_tick(spark):
         good[:-1]: "malformed",
         f"{good} and more": "malformed",
         f"{good}{good}": "malformed",
+        f'{good},"x":1': "malformed",
+        f'{good},"body":{good}': "malformed",
+        f'{good},"complete":true}}': "malformed",
+        f"{good}}}": "malformed",
         f"[{good}]": "malformed",
         good.replace('"', "'"): "malformed",
         "{}": "no_symbol",
@@ -57,6 +61,9 @@ def test_reasons_to_reject_a_tick(spark):
         TICK % ('"A"', '"5.5"'): "no_price",
         TICK % ('"A"', '"NaN"'): "no_price",
         TICK % ('"A"', "NaN"): "bad_price",
+        TICK % ('"A"', 'NaN,"meta":{"price":"N/A"}'): "bad_price",
+        TICK % ('"A"', 'NaN,"meta":{"price":"NaN"}'): "bad_price",
+        TICK % ('"A"', '"-Infinity","meta":{"price":NaN}'): "no_price",
         TICK % ('"A"', "-Infinity"): "bad_price",
         TICK % ('"A"', "1e999"): "bad_price",
         TICK % ('"A"', 0): "bad_price",

@@ -1,6 +1,6 @@
 """Separating usable tick messages from those that need a look."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.scores import is_finite, is_good_price
@@ -12,8 +12,7 @@ from tickloom.sources.tables import read_payloads
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Decode tick messages and add the first ``reason`` to reject each; null for a valid tick."""
-    # The decoder reads a quoted "NaN" or "Infinity" like a bare one.
-    quoted_word = ~is_finite("price") & F.col("msg_value").rlike(r'"price"\s*:\s*"[+-]?[NI]')
+    quoted_word = ~is_finite("price") & _price_is_quoted()
     reason = (
         F.when(F.col("msg_value").isNull() | (F.col("msg_value") == ""), "empty")
         .when(F.col("payload").isNull(), "malformed")
@@ -26,6 +25,12 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     return decode_ticks(messages).withColumn("reason", reason)
 
 
+def _price_is_quoted() -> Column:
+    """The decoder reads a quoted "NaN" or "Infinity" like a bare one, but refuses a quoted "0"."""
+    with_digits = F.regexp_replace("msg_value", "[+-]?(NaN|Infinity|INF)", "0")
+    return F.from_json(with_digits, "price double")["price"].isNull()
+
+
 def tick_message_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -63,14 +63,22 @@ def with_payload(
 def _framed(text: str, fields: str) -> Column:
     """A struct of the decoded ``body`` and whether the text was ``complete``.
 
-    ``from_json`` alone ignores trailing text and answers broken text like an empty object. Parsing
-    the text as a member of an outer object that must reach its last field tells them apart.
+    ``from_json`` alone ignores trailing text and answers broken text like an empty object. So the
+    text is parsed as the first of exactly two members of an outer object. The second is named by a
+    hash of the text, which therefore cannot bring along a convincing end of its own.
     """
-    parsed = F.from_json(
-        F.expr(f"""concat('{{"body":', {text}, ',"complete":true}}')"""),
-        f"body struct<{fields}>, complete boolean",
+    seal = F.xxhash64(text).cast("string")
+    outer = F.from_json(
+        F.concat(F.lit('{"body":'), text, F.lit(',"'), seal, F.lit('":null}')),
+        f"map<string, struct<{fields}>>",
         {"allowSingleQuotes": "false"},
     )
+
+    def frame(members: Column) -> Column:
+        complete = F.map_keys(members) == F.array(F.lit("body"), seal)
+        return F.struct(members["body"].alias("body"), complete.alias("complete"))
+
+    parsed = F.transform(F.array(outer), frame)[0]
     members = StructType.fromDDL(fields)
     if any(isinstance(member.dataType, ArrayType) for member in members):
         return parsed
