@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tickloom.operators.arrays import follow
 from tickloom.operators.lookahead import first_above
 from tickloom.operators.summaries import Summaries, merge_equal_keys, merge_ranges, range_maxima
 
@@ -66,3 +67,13 @@ def test_first_above(values, limit):
     ]
     found = first_above(np.array(values), np.full(len(starts), limit), starts, stops)
     assert found.tolist() == expected
+
+
+@generated
+@given(st.lists(st.integers(1, 9), max_size=40))
+def test_follow(steps):
+    way, index = [], 0
+    while index < len(steps):
+        way.append(index)
+        index += steps[index]
+    assert follow(np.arange(len(steps)) + np.array(steps, int)).tolist() == way

@@ -1,6 +1,7 @@
 """The distributed operators, against hand-computed cases and Spark's own slower equivalents."""
 
 from functools import reduce
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from tests.conftest import TINY_TASKS, with_settings
 from tests.feeds import at, frame, rows_of, ticks_of
 from tickloom.functions.times import interval
 from tickloom.horizons import Horizons
+from tickloom.operators import scan
 from tickloom.operators.arrays import BUNDLE_ROWS, apply_on_one_clock, column
 from tickloom.operators.components import component_roots
 from tickloom.operators.correlation import correlated_pairs
@@ -21,7 +23,8 @@ from tickloom.operators.lookups import Lookup, look_around
 from tickloom.operators.scan import StateMachine, scan_in_order
 from tickloom.operators.sliding import moving_statistics, score_against
 from tickloom.operators.trailing import trailing_windows
-from tickloom.sources.tables import archived_ticks
+from tickloom.plans.stored.drift import level_shifts
+from tickloom.sources.tables import SCHEMAS, archived_ticks
 
 TWO_HORIZONS = Horizons.parse(["30s", "1m"], "10s")
 FIVE_TICKS = [(0, 100.0), (5, 102.0), (10, 104.0), (20, 98.0), (30, 101.0)]
@@ -118,6 +121,17 @@ def test_a_scan_that_never_forgets_is_exact_when_split(any_spark):
     assert totals == [(number, number * (number + 1) / 2) for number in range(350)]
 
 
+def test_a_calm_series_in_ten_parts_settles_within_three_passes(spark):
+    scores = [*np.random.default_rng(8).normal(0, 0.6, 999), 9.0]
+    rows = [(n, "A", at(10 * n), "5m", score) for n, score in enumerate(scores)]
+    documents = frame(with_settings(spark, TINY_TASKS), SCHEMAS["zscore_documents"], rows)
+    with mock.patch.object(scan, "apply_sorted", side_effect=scan.apply_sorted) as scans:
+        alarms = rows_of(level_shifts(documents), "event_time", "direction", "score_count")
+    assert alarms == [(9_990, "up", 1_000)]
+    # One scan serves the symbols that are not split, and one links the parts after each pass.
+    assert 2 <= scans.call_count <= 4
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = np.random.default_rng(6).permutation(40).tolist()
     links = [tuple(sorted(pair)) for pair in zip(nodes, nodes[1:])] + [(50, 51)]

@@ -45,6 +45,28 @@ def sort_table(table: pa.Table, order: Sequence[str]) -> pa.Table:
     return table.take(np.lexsort([column(table, name) for name in reversed(order)]))
 
 
+def group_numbers(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Each row's group by non-null keys, numbered from 0 without holes."""
+    groups = np.zeros(table.num_rows, np.int64)
+    for key in keys:
+        codes = table[key].combine_chunks().dictionary_encode()
+        pairs = groups * len(codes.dictionary) + codes.indices.to_numpy()
+        groups = pa.array(pairs).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return groups
+
+
+def follow(successors: np.ndarray, start: int = 0) -> np.ndarray:
+    """The indices on the way from ``start``, where each leads to a later one or beyond the last.
+
+    Every pass doubles the length of the jumps, so there is no step per index.
+    """
+    size = len(successors)
+    jumps, way = np.append(np.minimum(successors, size), size), np.array([min(start, size)])
+    while way[-1] < size:
+        jumps, way = jumps[jumps], np.append(way, jumps[way])
+    return way[way < size]
+
+
 def apply_sorted(
     rows: DataFrame,
     keys: Sequence[str],
@@ -68,7 +90,7 @@ def apply_on_one_clock(
 ) -> DataFrame:
     """Apply a function for one time series to many groups at once. ``order`` begins with the time.
 
-    Whole groups are sorted and laid end to end. Each row gets its rising ``group`` number and a
+    Whole groups are sorted and laid end to end. Each row gets its ``group``, counted from 0, and a
     ``clock`` that keeps distances of up to ``reach`` microseconds and puts other groups further
     away than that. So code that looks no further cannot mix groups up, and thousands of quiet
     symbols cost one Python call rather than one each.
@@ -103,10 +125,7 @@ def bundles(batches: Iterator[pa.RecordBatch], rows: int = BUNDLE_ROWS) -> Itera
 def _on_one_clock(
     bundle: pa.Table, keys: Sequence[str], order: Sequence[str], reach: int
 ) -> pa.Table:
-    groups = np.zeros(bundle.num_rows, np.int64)
-    for key in keys:
-        codes = bundle[key].combine_chunks().dictionary_encode()
-        groups = groups * len(codes.dictionary) + codes.indices.to_numpy()
+    groups = group_numbers(bundle, keys)
     table = sort_table(bundle.append_column("group", pa.array(groups)), ["group", *order])
 
     steps = np.diff(column(table, order[0])).clip(max=reach + 1)

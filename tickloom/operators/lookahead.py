@@ -38,6 +38,13 @@ def first_above(
     return np.where(found < stops, found, -1)
 
 
+def next_above(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """From each index on, the first with a value above that index's limit; else their number."""
+    size = len(values)
+    found = first_above(values, limits, np.arange(size), np.full(size, size))
+    return np.where(found < 0, size, found)
+
+
 def later_rows(
     asking: pa.Table, answering: pa.Table, reach: int | None
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,16 +1,20 @@
 """Thinning the archive while keeping every price recoverable."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import HOUR, period_index
-from tickloom.operators.arrays import column
+from tickloom.operators.arrays import column, follow
+from tickloom.operators.lookahead import next_above
 from tickloom.operators.scan import State, StateMachine, scan_in_order
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.store import write_new_table
 from tickloom.sources.tables import archived_ticks
 
 _KEPT = "tick_id bigint, symbol string, event_time timestamp, price double"
+# The band is a hair narrower than allowed, so that rounding never lets a price slip out of it.
+_INSIDE = 1 - 1e-9
 
 
 def thin_prices(ticks: DataFrame, tolerance: float = 0.002) -> DataFrame:
@@ -20,14 +24,13 @@ def thin_prices(ticks: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """
 
     def step(rows: pa.Table, state: State) -> tuple[pa.Table, State]:
-        (anchor,) = state
-        kept = []
-        for index, price in enumerate(column(rows, "price").tolist()):
-            if abs(price - anchor) > tolerance * anchor:
-                anchor = price
-                kept.append(index)
+        """The state is the last kept price, which goes in front as if it were a kept tick."""
+        prices = np.append(state, column(rows, "price"))
+        band = tolerance * _INSIDE * prices
+        breaks = np.minimum(next_above(prices, prices + band), next_above(-prices, band - prices))
+        kept = follow(breaks)
         columns = rows.select(["tick_id", "symbol", "event_time", "price"])
-        return columns.take(pa.array(kept, pa.int64())), (anchor,)
+        return columns.take(kept[1:] - 1), (float(prices[kept[-1]]),)
 
     return scan_in_order(
         ticks.withColumn("hour", period_index("event_time", HOUR)),

@@ -1,12 +1,13 @@
 """A mean-reversion rule replayed over the archive: enter when stretched, leave at the mean."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.scores import change_bp, rounded
 from tickloom.horizons import STANDARD_SLIDE, Horizons
-from tickloom.operators.arrays import column
+from tickloom.operators.arrays import column, follow, pick
 from tickloom.operators.scan import State, StateMachine, scan_in_order
 from tickloom.operators.sliding import score_against
 from tickloom.sources.tables import archived_ticks
@@ -20,30 +21,25 @@ _TRIP = (
 
 def _trade(rows: pa.Table, state: State, threshold: float) -> tuple[pa.Table, State]:
     """The trips in a range of ticks. One that began before it or outlasts it lacks that end."""
-    (position,) = state
-    positions, entries, exits = ([position], [None], []) if position else ([], [], [])
-    for index, score in enumerate(column(rows, "score").tolist()):
-        if position:
-            if score * position >= 0:
-                position = _FLAT
-                exits.append(index)
-        elif abs(score) >= threshold:
-            position = _LONG if score < 0 else _SHORT
-            positions.append(position)
-            entries.append(index)
-    if position:
-        exits.append(None)
-
-    trips = {
-        "symbol": pa.repeat(rows["symbol"][0], len(positions)),
-        "position": pa.array(positions, pa.float64()),
-    }
-    for end, indices in (("entry", entries), ("exit", exits)):
-        ticks = rows.take(pa.array(indices, pa.int64()))
-        trips[f"{end}_tick_id"] = ticks["tick_id"]
-        trips[f"{end}_time"] = ticks["event_time"]
-        trips[f"{end}_price"] = ticks["price"]
-    return pa.table(trips), (position,)
+    # A position from an earlier range goes in front, as the score that would have opened it.
+    scores = np.append(-state[0] * threshold, column(rows, "score"))
+    signals = np.flatnonzero(np.abs(scores) >= threshold)
+
+    def first_after_signals(closes: np.ndarray) -> np.ndarray:
+        closing = np.append(np.flatnonzero(closes), len(scores))
+        return closing[closing.searchsorted(signals, "right")]
+
+    is_long = scores[signals] < 0
+    exits = np.where(is_long, first_after_signals(scores >= 0), first_after_signals(scores <= 0))
+    taken = follow(signals.searchsorted(exits, "right"))
+    positions, is_open = np.where(is_long[taken], _LONG, _SHORT), exits[taken] == len(scores)
+
+    trips = {"symbol": pa.repeat(rows["symbol"][0], len(taken)), "position": positions}
+    for end, places in (("entry", signals[taken]), ("exit", np.where(is_open, 0, exits[taken]))):
+        trips[f"{end}_tick_id"] = pick(rows, "tick_id", places - 1)
+        trips[f"{end}_time"] = pick(rows, "event_time", places - 1)
+        trips[f"{end}_price"] = pick(rows, "price", places - 1)
+    return pa.table(trips), (float(positions[-1]) if is_open.any() else _FLAT,)
 
 
 def round_trips(ticks: DataFrame, horizon: str = "5m", threshold: float = 2.0) -> DataFrame:

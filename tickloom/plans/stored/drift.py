@@ -1,7 +1,9 @@
 """How the stored scores behave over time: slow drifts, and how fast they fall back."""
 
 import math
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,13 +11,17 @@ from pyspark.sql import functions as F
 from tickloom.functions.scores import SCORE_DECIMALS
 from tickloom.functions.times import DAY, SECOND
 from tickloom.horizons import STANDARD
-from tickloom.operators.arrays import column
+from tickloom.operators.arrays import column, follow
 from tickloom.operators.groups import overlapping_blocks
+from tickloom.operators.lookahead import next_above
 from tickloom.operators.scan import State, StateMachine, scan_in_order
 from tickloom.sources.documents import current_scores
 from tickloom.sources.tables import keyed, read_table
 
-_ALARM = "symbol string, event_time timestamp, direction string, cusum double, score_count bigint"
+_STRETCH = (
+    "symbol string, event_time timestamp, direction string, cusum double, score_count bigint,"
+    " at_edge boolean"
+)
 
 
 def level_shifts(
@@ -25,32 +31,62 @@ def level_shifts(
 
     Each sum gathers what scores exceed ``allowance`` by on its side. An alarm resets both.
     """
-
-    def step(rows: pa.Table, state: State) -> tuple[pa.Table, State]:
-        up, down, seen = state
-        indices, directions, sums, counts = [], [], [], []
-        for index, score in enumerate(column(rows, "zscore_price").tolist()):
-            up, down = max(0.0, up + score - allowance), max(0.0, down - score - allowance)
-            seen += 1
-            if (up > limit or down > limit) and round(max(up, down), SCORE_DECIMALS) > limit:
-                indices.append(index)
-                directions.append("up" if up > down else "down")
-                sums.append(max(up, down))
-                counts.append(int(seen))
-                up = down = seen = 0.0
-        alarms = rows.select(["symbol", "event_time"]).take(pa.array(indices, pa.int64()))
-        alarms = alarms.append_column("direction", pa.array(directions, pa.string()))
-        alarms = alarms.append_column("cusum", pa.array(sums, pa.float64()))
-        return alarms.append_column("score_count", pa.array(counts, pa.int64())), (up, down, seen)
-
     collection = keyed(documents).where(F.col("window_label") == label)
-    return scan_in_order(
+    stretches = scan_in_order(
         current_scores(collection).drop("window_label"),
-        StateMachine(step, ((0.0, 0.0, 0.0),), _ALARM),
+        StateMachine(partial(_stretches, allowance, limit), ((0.0, 0.0),), _STRETCH),
         keys=["symbol"],
         order=["event_time"],
         sized_like=collection,
     )
+    return _with_whole_counts(stretches).where("direction IS NOT NULL").drop("at_edge")
+
+
+def _stretches(
+    allowance: float, limit: float, rows: pa.Table, state: State
+) -> tuple[pa.Table, State]:
+    """The stretches of a range that each end in an alarm, and a rest that has no direction.
+
+    A sum is the rise of a random walk above its lowest point since the last alarm. So from any
+    start, the next alarm is the earliest at which some later point has been exceeded by the limit.
+    """
+    scores = column(rows, "zscore_price")
+    steps = np.stack([scores, -scores]) - allowance
+    # Any step beyond the limit has the same effect, and a huge one would cost the walk its digits.
+    walks = np.pad(steps.clip(-limit - 1, limit + 1).cumsum(axis=1), ((0, 0), (1, 0)))
+    bases = np.column_stack([np.negative(state), walks[:, 1:-1]])
+    rise = limit + 0.5 * 10.0**-SCORE_DECIMALS
+    crossings = np.minimum(*map(next_above, walks[:, 1:], bases + rise))
+    alarms = np.minimum.accumulate(crossings[::-1])[::-1]
+
+    starts = follow(alarms + 1)
+    ends, is_rest = np.minimum(alarms[starts], len(scores) - 1), alarms[starts] == len(scores)
+    sums = (walks[:, ends] - np.minimum.reduceat(bases, starts, axis=1) + steps[:, ends]).clip(0)
+    directions = np.where(sums[0] > sums[1], "up", "down")
+    stretches = (
+        rows.select(["symbol", "event_time"])
+        .take(ends)
+        .append_column("direction", pa.array(directions, mask=is_rest))
+        .append_column("cusum", pa.array(sums.max(axis=0)))
+        .append_column("score_count", pa.array(ends - starts + 1))
+        .append_column("at_edge", pa.array((starts == 0) | is_rest))
+    )
+    return stretches, tuple(sums[:, -1].tolist()) if is_rest[-1] else (0.0, 0.0)
+
+
+def _with_whole_counts(stretches: DataFrame) -> DataFrame:
+    """Add to the first alarm of each range the rests that precede it.
+
+    A count in the state would never be forgotten, and a calm symbol would need a pass per range.
+    Other alarms stay in groups of their own, so a symbol's group holds two rows per range at most.
+    """
+    inner_alarm = F.when(~F.col("at_edge"), F.col("event_time"))
+    in_order = Window.partitionBy(inner_alarm, "symbol").orderBy("event_time")
+    totalled = stretches.withColumn("total", F.sum("score_count").over(in_order))
+    at_alarm = F.when(F.isnotnull("direction"), F.col("total"))
+    earlier = F.max(at_alarm).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    count = F.col("total") - F.coalesce(earlier, F.lit(0))
+    return totalled.withColumn("score_count", count).drop("total")
 
 
 def cusum_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
