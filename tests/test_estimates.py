@@ -116,10 +116,11 @@ def test_similar_shapes(spark, any_feed):
     other = shapes.index.get_indexer(list(zip(matches.match_symbol, matches.match_start)))
     assert len(set(zip(own, other))) == len(matches) == 3 * len(shapes)
     np.testing.assert_allclose(matches.distance, distances[own, other], atol=1e-6)
-    assert (matches.distance <= np.sort(distances)[own, 2] + 1e-6).mean() >= 0.9
+    nearest = np.sort(distances)[own, matches.place - 1]
+    np.testing.assert_allclose(matches.distance, nearest, atol=1e-6)
 
 
-def test_thorough_search_is_exact_among_masses_of_copies(spark):
+def test_search_is_exact_among_masses_of_copies(spark):
     vectors = np.random.default_rng(1).normal(size=(600, 4))
     vectors[:250] = vectors[0]
     session = with_settings(spark, TINY_TASKS)

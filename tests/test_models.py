@@ -6,7 +6,9 @@ import pytest
 from tests.compare import as_pandas, relation
 from tests.feeds import LABELS, MIDNIGHT, NOON, at, frame, rows_of, ticks_of
 from tickloom.functions.times import MINUTE, SECOND
+from tickloom.operators import regression
 from tickloom.operators.regression import fit_linear, fit_logistic
+from tickloom.plans.models import score_vectors as vector_models
 from tickloom.plans.models.hidden_states import hidden_volatility_regimes, label_regimes
 from tickloom.plans.models.next_move import (
     classify_next_moves,
@@ -180,6 +182,35 @@ def test_hidden_states_find_planted_turbulence(spark):
     assert (regimes["STEADY"] == "calm").all()
 
 
+def test_short_series_lean_on_all_symbols_and_crashes_count_in_full(spark):
+    noise = np.random.default_rng(5).normal(size=600) * 1e-4
+    series = {
+        "CRASH": noise * np.where(np.arange(600) >= 540, 100, 1),
+        "MISPRINT": np.where(np.arange(600) == 300, 2.3, noise),
+        "SHORT CALM": noise[:6] / 2,
+        "SHORT JUMPY": np.append(noise[:3] / 2, [0.01, -0.02, 0.01]),
+    }
+    rows = [(name, at(60 * n), r) for name, values in series.items() for n, r in enumerate(values)]
+    returns = frame(spark, "symbol string, minute_start timestamp, log_return double", rows)
+    labelled = by_moment(label_regimes(returns))
+    chances, volatility = labelled.turbulent_probability, labelled.regime_volatility
+    assert chances["SHORT CALM"].between(0, 0.2, inclusive="neither").all()
+    assert list(chances["SHORT JUMPY"] > 0.5) == [False] * 3 + [True] * 3
+    assert volatility["CRASH"].iloc[[0, -1]].tolist() == pytest.approx([1e-4, 1e-2], rel=0.35)
+    assert volatility["MISPRINT"].median() == pytest.approx(1e-4, rel=0.35)
+
+
+def test_fits_that_do_not_settle_say_so(spark, monkeypatch):
+    rows = [("A", at(n), np.sin(n), np.cos(3 * n)) for n in range(200)]
+    vectors = frame(spark, TWO_SCORES, rows)
+    for module in (regression, vector_models):
+        monkeypatch.setattr(module, "_MOST_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        fit_logistic(vectors.selectExpr("z_a", "z_a > z_b AS above"), ["z_a"], "above")
+    with pytest.raises(ArithmeticError, match="not settled"):
+        cluster_regimes(vectors)
+
+
 def test_hidden_states_label_every_minute(spark, any_feed):
     closes = relation(any_feed, "minute_closes")
     labelled = by_moment(hidden_volatility_regimes(spark, any_feed))

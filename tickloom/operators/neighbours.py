@@ -1,9 +1,13 @@
-"""Nearest neighbours among short vectors, without comparing all pairs.
+"""Exact nearest neighbours among short vectors, without comparing all pairs.
 
-Sampled pivots cut the space into Voronoi cells (as in Lu et al., 2012). A search in a point's own
-cell bounds the distance to its k-th neighbour, and the point then visits only the cells whose
-border lies within that bound. Overfull cells are split into shards, and a point that has k copies
-at home visits nothing else, so masses of equal vectors cost no more than distinct ones.
+Two levels of sampled pivots cut the space into Voronoi cells (as in Lu et al., 2012). The first
+level has the cube root of the number of points, and its regions decide what is shuffled where. A
+search in a point's own region bounds the distance to its k-th neighbour, and the point then visits
+only the regions whose border lies within that bound. Each task cuts its part of a region into cells
+of a second level, and skips those by the same rule.
+
+Overfull regions are split into shards and their visitors into parties. A point that has k copies at
+home visits nothing else, so masses of equal vectors cost no more than distinct ones.
 """
 
 import math
@@ -20,62 +24,61 @@ from tickloom.operators.groups import max_group_rows, task_count
 from tickloom.session import ship_code_with_tasks
 from tickloom.sources.scratch import materialize
 
-_MOST_PIVOTS = 16_384
 # Distances are computed for about this many pairs at a time.
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 22
 # Distances that differ by less than this are ties.
 _TIE = 2e-7
 
-_POINT = "id bigint, vector array<double>, cell bigint"
+_POINT = "id bigint, vector array<double>, region bigint"
 _VISIT = f"{_POINT}, shard bigint, radius double"
 _MATCH = "id bigint, match_id bigint, distance double"
 
 
-def nearest_neighbours(points: DataFrame, k: int, thoroughness: float = 1.0) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     """For each ``id`` and ``vector`` the k nearest others: ``place``, ``match_id``, ``distance``.
 
-    A cell is visited if its border lies within ``thoroughness`` times the bound. 1 is exact. A
-    neighbour seldom lies straight across a border, so 0.7 finds over 99% with half of the work.
-
     ``points`` is read more than once and should be materialized.
     """
     spark = points.sparkSession
     ship_code_with_tasks()
-    total = points.count()
-    cells = min(_MOST_PIVOTS, math.isqrt(total) // 2 + 1)
-    sample = points.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cells)
+    regions = math.ceil(math.cbrt(points.count()))
+    sample = points.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(regions)
     pivots = _matrix(sample.toArrow()["vector"])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = _squared_distances(_matrix(batch["vector"]), pivots)
-            nearest = np.concatenate([squares.argmin(axis=1) for _, squares in blocks])
-            yield batch.append_column("cell", pa.array(nearest))
+            nearest = _nearest(_matrix(batch["vector"]), pivots)
+            yield batch.append_column("region", pa.array(nearest))
 
-    placed = materialize(points.select("id", "vector").mapInArrow(assign, _POINT))
-    shard_size = min(max_group_rows(spark), 4 * (total // cells + k))
-    # At most one row per pivot.
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    sizes = F.broadcast(sizes)
-    members = placed.join(sizes, "cell").selectExpr(
-        "id", "vector", "cell", "pmod(xxhash64(id), shards) AS shard"
-    )
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        """Into how many parts each region's rows must be split. That is one row per pivot."""
+        needed = F.ceil(F.count("*") / max_group_rows(spark)).alias(name)
+        return F.broadcast(rows.groupBy("region").agg(needed))
 
-    def by_shard(rows: DataFrame, *keys: str) -> GroupedData:
+    def grouped(rows: DataFrame, *keys: str) -> GroupedData:
         # The searches are costly for their few bytes, by which Spark would merge their tasks.
         return rows.repartition(task_count(spark), *keys).groupBy(*keys)
 
+    placed = materialize(points.select("id", "vector").mapInArrow(assign, _POINT))
+    shards = parts(placed, "shards")
+    members = placed.join(shards, "region").selectExpr("*", "pmod(xxhash64(id), shards) AS shard")
+    homes = grouped(members, "region", "shard")
+    visits = materialize(homes.applyInArrow(lambda home: _plan_visits(home, pivots, k), _VISIT))
+
+    parties = parts(visits, "parties")
     visitors = (
-        by_shard(members, "cell", "shard")
-        .applyInArrow(lambda home: _plan_visits(home, pivots, k, thoroughness), _VISIT)
-        .join(sizes, "cell")
+        visits.join(shards, "region")
+        .join(parties, "region")
         .withColumn("shard", F.expr("explode(sequence(nvl(shard, 0), nvl(shard, shards - 1)))"))
-        .drop("shards")
+        .selectExpr(*visits.columns, "pmod(xxhash64(id), parties) AS party")
+    )
+    hosts = members.join(parties, "region").selectExpr(
+        *(f"{name} AS host_{name}" for name in ("id", "vector", "region", "shard")),
+        "explode(sequence(0, parties - 1)) AS host_party",
     )
-    hosts = members.toDF("host_id", "host_vector", "host_cell", "host_shard")
     candidates = (
-        by_shard(visitors, "cell", "shard")
-        .cogroup(by_shard(hosts, "host_cell", "host_shard"))
+        grouped(visitors, "region", "shard", "party")
+        .cogroup(grouped(hosts, "host_region", "host_shard", "host_party"))
         .applyInArrow(lambda left, right: _visit(left, right, k), _MATCH)
     )
     place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "match_id"))
@@ -91,41 +94,85 @@ def _squared_distances(
     points: np.ndarray, others: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray]]:
     """The squared distances from all points to all others, for a few rows at a time."""
-    step = max(1, _PAIRS_AT_ONCE // len(others))
+    step = max(1, _PAIRS_AT_ONCE // max(len(others), 1))
     lengths = (others**2).sum(axis=1)
     for start in range(0, len(points), step):
         rows = slice(start, start + step)
         squares = -2 * points[rows] @ others.T
         squares += lengths
         squares += (points[rows] ** 2).sum(axis=1, keepdims=True)
-        yield rows, squares
-
-
-def _plan_visits(home: pa.Table, pivots: np.ndarray, k: int, thoroughness: float) -> pa.Table:
-    """The cells in which each point of a shard may have neighbours; a null shard means all."""
-    vectors, cell = _matrix(home["vector"]), home["cell"][0].as_py()
-    radius = np.full(len(vectors), np.inf)
-    if len(vectors) > k:
-        for rows, squares in _squared_distances(vectors, vectors):
-            radius[rows] = np.sqrt(np.partition(squares, k, axis=1)[:, k].clip(0))
-    stays_home, reach = radius < _TIE, thoroughness * radius + _TIE
-
-    # The border with another cell is the plane halfway between the two pivots.
-    separation = 2 * np.linalg.norm(pivots - pivots[cell], axis=1)
-    separation[cell] = 1
-    points, cells = [], []
-    for rows, squares in _squared_distances(vectors, pivots):
-        in_reach = squares - squares[:, [cell]] <= reach[rows, None] * separation
-        in_reach[stays_home[rows]] = np.arange(len(pivots)) == cell
-        point, visited = np.nonzero(in_reach)
-        points.append(point + rows.start)
-        cells.append(visited)
-    point = np.concatenate(points)
+        yield rows, squares.clip(0, out=squares)
+
+
+def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    blocks = _squared_distances(points, pivots)
+    return np.concatenate([squares.argmin(axis=1) for _, squares in blocks])
+
+
+def _borders(points: np.ndarray, pivots: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """How far each point is at least from each pivot's cell, and 0 for its own.
+
+    The border between two cells lies on the plane halfway between their pivots.
+    """
+    for rows, squares in _squared_distances(points, pivots):
+        homes, own = np.unique(squares.argmin(axis=1), return_inverse=True)
+        apart = np.concatenate([part for _, part in _squared_distances(pivots[homes], pivots)])
+        excess = squares - squares.min(axis=1, keepdims=True) - _TIE**2
+        yield rows, excess.clip(0) / (2 * (np.sqrt(apart) + _TIE))[own]
+
+
+def _search(
+    points: np.ndarray, hosts: np.ndarray, wanted: int, radius: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each point's nearest hosts and their distances, in no order.
+
+    Places that no host within the point's radius fills have row -1 and about that radius.
+    """
+    distinct, kinds = np.unique(hosts, axis=0, return_inverse=True)
+    order = kinds.argsort(kind="stable")
+    few_copies = order[np.arange(len(order)) - kinds[order].searchsorted(kinds[order]) < wanted]
+    pivots = np.random.default_rng(0).choice(distinct, math.isqrt(len(distinct)) // 4 + 1, False)
+    homes = _nearest(hosts[few_copies], pivots)
+    cells = [few_copies[homes == cell] for cell in range(len(pivots))]
+
+    found = np.full((len(points), wanted), -1)
+    squares = np.repeat((radius[:, None] + _TIE) ** 2, wanted, axis=1)
+    reach = radius + _TIE
+
+    def compare(asking: np.ndarray, members: np.ndarray) -> None:
+        for part, new in _squared_distances(points[asking], hosts[members]):
+            rows = asking[part]
+            both = np.hstack([squares[rows], new])
+            best = both.argpartition(wanted - 1, axis=1)[:, :wanted]
+            names = np.hstack([found[rows], np.broadcast_to(members, new.shape)])
+            found[rows], squares[rows] = (np.take_along_axis(a, best, 1) for a in (names, both))
+            reach[rows] = np.sqrt(squares[rows].max(axis=1)) + _TIE
+
+    for rows, borders in _borders(points, pivots):
+        # A point's own cell goes first, since it shortens the reach most.
+        for border, members in zip(borders.T, cells):
+            compare(rows.start + np.flatnonzero(border == 0), members)
+        for border, members in zip(borders.T, cells):
+            compare(rows.start + np.flatnonzero((border > 0) & (border <= reach[rows])), members)
+    return found, np.sqrt(squares)
+
+
+def _plan_visits(home: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
+    """The regions in which each point of a shard may have neighbours; a null shard means all."""
+    vectors, region = _matrix(home["vector"]), home["region"][0].as_py()
+    radius = _search(vectors, vectors, k + 1, np.full(len(vectors), np.inf))[1].max(axis=1)
+    stays_home = radius < _TIE
+    visits = []
+    for rows, borders in _borders(vectors, pivots):
+        in_reach = borders <= radius[rows, None] + _TIE
+        in_reach[stays_home[rows]] = np.arange(len(pivots)) == region
+        visits.append(np.argwhere(in_reach) + [rows.start, 0])
+    point, visited = np.concatenate(visits).T
     return pa.table(
         {
             "id": home["id"].take(point),
             "vector": home["vector"].take(point),
-            "cell": np.concatenate(cells),
+            "region": visited,
             "shard": pa.array(column(home, "shard")[point], mask=~stays_home[point]),
             "radius": radius[point],
         }
@@ -135,17 +182,11 @@ def _plan_visits(home: pa.Table, pivots: np.ndarray, k: int, thoroughness: float
 def _visit(visitors: pa.Table, hosts: pa.Table, k: int) -> pa.Table:
     """Each visitor's k nearest other points in one shard, as far as they lie within its radius."""
     ids, host_ids = column(visitors, "id"), column(hosts, "host_id")
+    if not (len(ids) and len(host_ids)):
+        return pa.table({"id": ids[:0], "match_id": ids[:0], "distance": np.zeros(0)})
     vectors, host_vectors = _matrix(visitors["vector"]), _matrix(hosts["host_vector"])
-    limits = (column(visitors, "radius") + _TIE) ** 2
-    matches = [pa.table({"id": ids[:0], "match_id": ids[:0], "distance": limits[:0]})]
-    for rows, squares in _squared_distances(vectors, host_vectors) if hosts.num_rows else ():
-        if len(host_ids) > k + 1:
-            nearest = np.argpartition(squares, k, axis=1)[:, : k + 1]
-        else:
-            nearest = np.broadcast_to(np.arange(len(host_ids)), squares.shape)
-        close = np.take_along_axis(squares, nearest, axis=1) <= limits[rows, None]
-        visitor, rank = np.nonzero(close & (host_ids[nearest] != ids[rows, None]))
-        host, visitor = nearest[visitor, rank], visitor + rows.start
-        distance = np.linalg.norm(vectors[visitor] - host_vectors[host], axis=1)
-        matches.append(pa.table([ids[visitor], host_ids[host], distance], matches[0].column_names))
-    return pa.concat_tables(matches)
+    nearest, _ = _search(vectors, host_vectors, k + 1, column(visitors, "radius"))
+    visitor, rank = np.nonzero((nearest >= 0) & (host_ids[nearest] != ids[:, None]))
+    host = nearest[visitor, rank]
+    distance = np.linalg.norm(vectors[visitor] - host_vectors[host], axis=1)
+    return pa.table({"id": ids[visitor], "match_id": host_ids[host], "distance": distance})

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RIDGE = 1.0
-_MOST_PASSES = 25
+_MOST_PASSES = 100
 # A logistic fit ends with the first pass that changes no coefficient by more than this.
 _SETTLED = 1e-2
 
@@ -40,8 +40,8 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> Column
         step = np.linalg.solve(products, pull - _RIDGE * fitted)
         fitted += step
         if np.abs(step).max() <= _SETTLED:
-            break
-    return probability(fitted)
+            return probability(fitted)
+    raise ArithmeticError(f"the fit of {label} has not settled after {_MOST_PASSES} passes")
 
 
 def _normal_equations(

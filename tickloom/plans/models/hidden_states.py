@@ -1,121 +1,189 @@
 """Calm and turbulent phases of each symbol, as the states of a hidden Markov model.
 
-Minute returns are taken as normal around zero with one variance per state. A model is fitted by
+Minute returns follow Student's t around zero, with one scale per state. Its heavy tails keep a
+misprint from distorting a state, while a real crash counts in full. A model is fitted by
 expectation maximisation (Baum-Welch) for each symbol and period of some weeks, which follows slow
-changes of the market and bounds every fit by the number of minutes in a period.
+changes of the market and bounds every fit by the number of minutes in a period. Each fit also
+counts a few imagined returns at the scales of all symbols together, and these carry a short series.
+
+Arrays have the states on their first axes and the minutes or the series on their last. Returns and
+scales are squared throughout.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.scores import is_finite
 from tickloom.functions.times import DAY, period_index
-from tickloom.operators.arrays import apply_sorted, column, nan_as_null
-from tickloom.operators.groups import task_count
+from tickloom.operators.arrays import apply_on_one_clock, column
 from tickloom.operators.resampling import minute_returns
+from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import archived_ticks
 
 _LABELLED = (
     "symbol string, minute_start timestamp, log_return double, regime string,"
     " turbulent_probability double, regime_volatility double"
 )
-_MIN_RETURNS = 20
-# In the fit no return counts as more than this many typical ones, or a misprint would be a state.
-_MISPRINT = 10.0
-# Imagined transitions that are added to the observed ones: states tend to last.
-_PRIOR_TRANSITIONS = np.array([[9.0, 1.0], [1.0, 9.0]])
-_MAX_ITERATIONS = 50
-_CONVERGED = 1e-3
+_FREEDOM = 4.0
+# Imagined returns per state, and imagined transitions: states tend to last.
+_PRIOR_RETURNS = 2.0
+_PRIOR_TRANSITIONS = np.array([[9.0, 1.0], [1.0, 9.0]])[..., None]
+# The scale of a market in which no price has ever moved.
+_MOTIONLESS = 1e-24
+_FIRST_GUESS = np.array([[0.5], [8.0]])
+# A fit ends once a pass gains less than this. Every pass gains, and the likelihood is bounded.
+_SETTLED = 1e-3
+
+
+class _Fit(NamedTuple):
+    """Each minute's state probabilities, and each series' scales and log likelihood."""
+
+    states: np.ndarray
+    scales: np.ndarray
+    likelihoods: np.ndarray
 
 
 def label_regimes(returns: DataFrame, period: int = 28 * DAY) -> DataFrame:
     """Add to each minute its ``regime``, how likely turbulence is, and the regime's volatility.
 
-    A minute without a return is labelled from its neighbours. A symbol with too few returns, or
-    whose returns one variance explains as well as two, is calm throughout.
+    A minute without a return is labelled from its neighbours. The probability allows for the
+    chance that a series has only a calm state. ``returns`` is read twice.
     """
-    keys = ["symbol", "period"]
-    periods = returns.withColumn("period", period_index("minute_start", period))
-    # The fits are costly for their few bytes, by which Spark would merge them into one task.
-    spread = periods.repartition(task_count(returns.sparkSession), *keys)
-    return apply_sorted(spread, keys, ["minute_start"], _label_period, _LABELLED)
+    return apply_on_one_clock(
+        returns.withColumn("period", period_index("minute_start", period)),
+        partial(_label_series, _pooled_scales(returns)),
+        _LABELLED,
+        keys=["symbol", "period"],
+        order=["minute_start"],
+        reach=0,
+    )
+
+
+def _log_density(squares: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    return -(np.log(scales) + (_FREEDOM + 1) * np.log1p(squares / (_FREEDOM * scales))) / 2
+
+
+def _pull(squares: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """What a return adds to the next estimate of a scale."""
+    return (_FREEDOM + 1) * squares / (_FREEDOM + squares / scales)
 
 
-def _label_period(minutes: pa.Table) -> pa.Table:
-    turbulence, variances = _fit_states(column(minutes, "log_return") ** 2)
+def _pooled_scales(returns: DataFrame) -> np.ndarray:
+    """The two scales of an even mixture over the moves of all symbols.
+
+    It is fitted to a logarithmic histogram, whose size the range of a double bounds.
+    """
+    moves = returns.where(is_finite("log_return") & (F.col("log_return") != 0))
+    bins = moves.groupBy(F.round(F.log(F.abs("log_return")), 1).alias("size")).count().toArrow()
+    if not bins.num_rows:
+        return _MOTIONLESS * _FIRST_GUESS
+    sizes, counts = (values.to_numpy() for values in bins.sort_by("size").columns)
+    squares, shares = np.exp(2 * sizes), counts / counts.sum()
+    scales, fit = np.exp(2 * sizes @ shares) * _FIRST_GUESS, -np.inf
+    while True:
+        densities = _log_density(squares, scales)
+        mixed = np.logaddexp(*densities)
+        if mixed @ shares - fit < _SETTLED**2:
+            return scales
+        weights, fit = np.exp(densities - mixed) * shares, mixed @ shares
+        scales = np.average(_pull(squares, scales), axis=1, weights=weights, keepdims=True)
+
+
+def _label_series(pooled: np.ndarray, minutes: pa.Table) -> Iterator[pa.Table]:
+    squares, series = column(minutes, "log_return") ** 2, column(minutes, "group")
+    seen = np.isfinite(squares)
+    moved = seen & (squares > 0)
+    returns, moves = np.bincount(series, seen), np.bincount(series, moved) + _PRIOR_RETURNS
+    sizes = np.bincount(series, np.log(np.where(moved, squares, 1)))
+    typical = np.exp((sizes + _PRIOR_RETURNS * np.log(pooled[0])) / moves)
+    # Prices move in steps, so many returns are zero; no state may shrink to fit only those.
+    floors = typical * moves / (returns + _PRIOR_RETURNS) / 16
+
+    two = _baum_welch(squares, series, typical * _FIRST_GUESS, floors, pooled)
+    one = _baum_welch(squares, series, np.stack([typical] * 2), floors, pooled[[0, 0]])
+    # By the Bayesian information criterion, the second state must pay for its three parameters.
+    evidence = two.likelihoods - one.likelihoods - 1.5 * np.log(np.maximum(returns, 1))
+    has_two = np.exp(-np.logaddexp(0, -evidence))[series]
+    wilder = two.scales.argmax(axis=0)[series]
+    turbulence = (has_two * np.choose(wilder, two.states)).clip(0, 1)
+
     turbulent = turbulence > 0.5
-    volatility = np.sqrt(variances)[turbulent.astype(int)]
-    return (
+    calm_scale, wild_scale = np.sort(two.scales, axis=0)[:, series]
+    scales = np.select([turbulent, has_two > 0.5], [wild_scale, calm_scale], one.scales[0, series])
+    yield (
         minutes.select(["symbol", "minute_start", "log_return"])
         .append_column("regime", pa.array(np.where(turbulent, "turbulent", "calm")))
         .append_column("turbulent_probability", pa.array(turbulence))
-        .append_column("regime_volatility", nan_as_null(volatility))
+        .append_column("regime_volatility", pa.array(np.sqrt(scales * _FREEDOM / (_FREEDOM - 2))))
     )
 
 
-def _fit_states(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From squared returns, NaN where missing: the chance of turbulence, and the two variances."""
-    seen = ~np.isnan(squares)
-    calm = np.zeros(len(squares))
-    if not (squares > 0).any():
-        return calm, np.full(2, 0.0 if seen.any() else np.nan)
-    typical = np.median(squares[squares > 0])
-    observed = squares[seen].clip(max=_MISPRINT**2 * typical)
-    pooled = observed.mean()
-    if len(observed) < _MIN_RETURNS:
-        return calm, np.full(2, pooled)
-
-    # Prices move in steps, so many returns are zero; no state may shrink to fit only those.
-    floor = min(typical, pooled) / 16
-    variances = pooled * np.array([0.5, 2.0])
-    counts, fit = _PRIOR_TRANSITIONS, -np.inf
-    for _ in range(_MAX_ITERATIONS):
-        log_density = np.zeros((len(squares), 2))
-        log_density[seen] = -0.5 * (observed[:, None] / variances + np.log(variances))
-        earlier_fit = fit
-        states, moves, fit = _forward_backward(log_density, counts / counts.sum(1, keepdims=True))
-        counts = _PRIOR_TRANSITIONS + moves
-        weights = states[seen] + 1e-12
-        variances = np.maximum(observed @ weights / weights.sum(axis=0), floor)
-        if abs(fit - earlier_fit) < _CONVERGED:
-            break
-
-    # The Bayesian information criterion: the second state must pay for its three parameters.
-    single_fit = -0.5 * len(observed) * (1 + np.log(pooled))
-    if fit - single_fit < 1.5 * np.log(len(observed)):
-        return calm, np.full(2, pooled)
-    return states[:, variances.argmax()].clip(0, 1), np.sort(variances)
+def _baum_welch(
+    squares: np.ndarray,
+    series: np.ndarray,
+    scales: np.ndarray,
+    floors: np.ndarray,
+    prior: np.ndarray,
+) -> _Fit:
+    """Fit all series at once, starting from ``scales``. Each drops out when it has settled."""
+    fit = _Fit(np.empty((2, len(squares))), np.maximum(scales, floors), np.empty(len(floors)))
+    counts = _PRIOR_TRANSITIONS.repeat(len(floors), axis=2)
+    rows, reached = np.arange(len(squares)), np.full(len(floors), -np.inf)
+    while len(rows):
+        own, seen = series[rows], np.isfinite(squares[rows])
+        values, opens = np.where(seen, squares[rows], 0), np.diff(own, prepend=-1) != 0
+        active, total = own[opens], partial(np.add.reduceat, indices=opens.nonzero()[0], axis=-1)
+
+        transitions = counts / counts.sum(axis=1, keepdims=True)
+        log_density = seen * _log_density(values, fit.scales[:, own])
+        pairs, likelihoods = _forward_backward(log_density, transitions[..., own], opens)
+        fit.states[:, rows], fit.likelihoods[active] = pairs.sum(axis=0), total(likelihoods)
+        imagined = _PRIOR_RETURNS * _log_density(prior, fit.scales).sum(axis=0)
+        score = fit.likelihoods + imagined + (_PRIOR_TRANSITIONS * np.log(transitions)).sum((0, 1))
+
+        weights = seen * fit.states[:, rows]
+        pulls = total(weights * _pull(values, fit.scales[:, own]))
+        pulls += _PRIOR_RETURNS * _pull(prior, fit.scales[:, active])
+        fit.scales[:, active] = (pulls / (total(weights) + _PRIOR_RETURNS)).clip(floors[active])
+        counts[..., active] = _PRIOR_TRANSITIONS + total(pairs * ~opens)
+        rows, reached = rows[(score - reached > _SETTLED)[own]], score
+    return fit
 
 
 def _forward_backward(
-    log_density: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each minute's state probabilities, the expected transition counts, and the log likelihood."""
-    peak = log_density.max(axis=1, keepdims=True)
+    log_density: np.ndarray, transitions: np.ndarray, opens: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per minute the joint probabilities of the state before and its own, and its log likelihood.
+
+    At the first minute of a series both states are equally likely, whatever came before.
+    """
+    peak = log_density.max(axis=0)
     density = np.exp(log_density - peak)
-    past, scales = _filter(density, transitions)
-    future = _filter(density[::-1], transitions.T)[0][::-1]
+    forwards = np.where(opens, 0.5, transitions)
+    backwards = np.where(np.roll(opens, -1), 0.5, transitions.swapaxes(0, 1))
+    past = np.roll(_running_products(forwards * density).sum(axis=0), 1, axis=1)
+    future = _running_products((backwards * density)[..., ::-1])[0, :, ::-1]
 
-    pairs = past[:-1, :, None] * transitions * future[1:, None, :]
-    pairs /= pairs.sum(axis=(1, 2), keepdims=True)
-    states = np.vstack([pairs.sum(axis=2), past[-1:]])
-    return states, pairs.sum(axis=0), np.log(scales).sum() + peak.sum()
+    expected = past[:, None] * forwards
+    pairs = expected * future
+    return pairs / pairs.sum(axis=(0, 1)), np.log((expected * density).sum(axis=(0, 1))) + peak
 
 
-def _filter(density: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The state probabilities given the minutes so far, and how likely each minute was."""
-    (stay_0, leave_0), (leave_1, stay_1) = transitions.tolist()
-    prior_0 = prior_1 = 0.5
-    steps = []
-    for density_0, density_1 in density.tolist():
-        scale = prior_0 * density_0 + prior_1 * density_1
-        in_0, in_1 = prior_0 * density_0 / scale, prior_1 * density_1 / scale
-        steps.append((in_0, in_1, scale))
-        prior_0, prior_1 = in_0 * stay_0 + in_1 * leave_1, in_0 * leave_0 + in_1 * stay_1
-    filtered = np.array(steps)
-    return filtered[:, :2], filtered[:, 2]
+def _running_products(matrices: np.ndarray) -> np.ndarray:
+    """The product of all matrices up to each, scaled to sum to 1, by multiplying neighbours."""
+    multiply, products = partial(np.einsum, "ijt,jkt->ikt"), matrices / matrices.sum(axis=(0, 1))
+    if products.shape[2] > 1:
+        products[..., 1::2] = _running_products(multiply(products[..., :-1:2], products[..., 1::2]))
+        products[..., 2::2] = multiply(products[..., 1:-1:2], products[..., 2::2])
+    return products / products.sum(axis=(0, 1))
 
 
 def hidden_volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every minute of each symbol as calm or turbulent, so alert thresholds can follow."""
-    return label_regimes(minute_returns(archived_ticks(spark, data_dir)))
+    return label_regimes(materialize(minute_returns(archived_ticks(spark, data_dir))))

@@ -28,6 +28,8 @@ from tickloom.sources.tables import read_table
 # One in a thousand six-dimensional normal vectors has a squared distance above this.
 ANOMALY_DISTANCE_SQ = 22.46
 
+_MOST_PASSES = 1_000
+
 
 def complete_vectors(documents: DataFrame, labels: Sequence[str] = STANDARD_LABELS) -> DataFrame:
     """``symbol``, ``event_time`` and ``z_<label>``, where every label has a current score."""
@@ -51,8 +53,10 @@ def cluster_regimes(
     if clamped.isEmpty():
         return clamped.selectExpr("symbol", "event_time", "0 AS regime", "0D AS distance")
 
-    learner = KMeans(k=regimes, seed=seed, maxIter=100, tol=5e-3)
+    learner = KMeans(k=regimes, seed=seed, maxIter=_MOST_PASSES + 1, tol=5e-3)
     model = learner.fit(clamped.select(array_to_vector(F.array(*scores)).alias("features")))
+    if model.summary.numIter > _MOST_PASSES:
+        raise ArithmeticError(f"the regimes have not settled after {_MOST_PASSES} passes")
     assigned = clamped.withColumn("cluster", _nearest_centre(scores, model.clusterCenters()))
     centres = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"), *(F.avg(name).alias(f"mean_{name}") for name in scores)
