@@ -15,30 +15,27 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` is read more than once and should be materialized.
     """
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    # Totals are materialized before they are joined back, as only then can Spark split the join.
+    while not (nodes := materialize(_neighbourhoods(links))).where("tangled").isEmpty():
+        links = materialize(_small_star(_large_star(links, nodes)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each node with a lower neighbour: the ``lowest``, and if it is ``tangled`` in more links."""
+    ends = links.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")
+    totals = F.min("lower").alias("lowest"), (F.count("*") > 1).alias("tangled")
+    return ends.groupBy("node").agg(*totals).where("lowest IS NOT NULL")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest neighbour."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
+    lowest = nodes.where("tangled").selectExpr("node AS low", "lowest")
     moved = links.join(lowest, "low", "left").selectExpr("coalesce(lowest, low) AS low", "high")
     return moved.distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to its lowest neighbour."""
-    joined = links.join(_lowest_neighbours(links), "high")
+    joined = links.join(links.groupBy("high").agg(F.min("low").alias("lowest")), "high")
     return joined.selectExpr("lowest AS low", "IF(low = lowest, high, low) AS high").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, has_lower)")
-    tangled = F.bool_or("has_lower") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
