@@ -3,8 +3,10 @@
 import datetime
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows
 from tests.feeds import as_messages, frame, rows_of, tick_json, ticks_of, zscore_json
@@ -27,6 +29,7 @@ from tickloom.sources.topics import FolderTopic
 
 ROW = "part string, id int, value string"
 DAY_S = 86_400
+WRITE = DataFrameWriter.parquet
 
 
 def files_in(folder: Path) -> set[Path]:
@@ -98,6 +101,29 @@ def test_corrected_windows_equal_a_full_recomputation(spark, tmp_path):
     assert_same_rows(actual, expected)
 
 
+def test_a_late_tick_rewrites_only_the_hours_of_its_windows_and_only_once(spark, tmp_path):
+    table = WindowTable(str(tmp_path))
+    table.rebuild(ticks_of(spark, [(600 * n, 100.0 + n) for n in range(30)]))
+    before = files_in(tmp_path)
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=WRITE) as writes:
+        table.correct(ticks_of(spark, [(4_000, 90.0)]))
+    assert len({path.parent for path in before}) == 6
+    assert len({path.parent for path in before ^ files_in(tmp_path)}) == 2
+    assert writes.call_count == 1
+
+
+def test_an_interrupted_correction_demands_a_rebuild(spark, tmp_path):
+    table, ticks = WindowTable(str(tmp_path)), ticks_of(spark, [(0, 100.0)])
+    crash = mock.patch.object(PartitionedTable, "_swap_in", side_effect=OSError)
+    with crash, pytest.raises(OSError):
+        table.correct(ticks)
+    with pytest.raises(RuntimeError, match="rebuild"):
+        table.correct(ticks)
+    table.rebuild(ticks)
+    table.correct(ticks)
+    assert max(rows_of(table.read(spark), "count_1h")) == (2,)
+
+
 def test_one_day_of_statistics_can_be_rebuilt(spark, awkward_feed, tmp_path):
     whole = moving_stats_backfill(spark, awkward_feed, str(tmp_path)).toArrow()
     before = files_in(tmp_path)

@@ -26,33 +26,41 @@ def one_per_instant(ticks: DataFrame, source: str, first_by: str) -> DataFrame:
     )
 
 
-def merge_topic(archive: PartitionedTable, messages: DataFrame) -> None:
-    """Add the topic's new ticks to the days they fall on. Stored prices are never changed.
+def merge_ticks(archive: PartitionedTable, ticks: DataFrame) -> None:
+    """Merge ticks from :func:`one_per_instant` into the days that they fall on.
 
-    ``messages`` is the topic from its start, so merging it again changes nothing, counts included.
+    No stored tick is ever removed, and only a price from the archive's own source replaces another.
+    Counts are the highest that any merge has seen, so merging the same input again changes nothing.
     """
+    copies = [f"{source}_copies" for source in _SOURCES]
+    price = "IF(incoming.archive_copies > 0, incoming.price, nvl(stored.price, incoming.price))"
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        copies = [f"{source}_copies" for source in _SOURCES]
-        return (
-            stored.alias("stored")
-            .join(incoming.alias("incoming"), _KEY, "full")
-            .selectExpr(
-                *_KEY,
-                "coalesce(stored.price, incoming.price) AS price",
-                *(f"greatest(stored.{name}, incoming.{name}) AS {name}" for name in copies),
-            )
-        )
+        joined = stored.alias("stored").join(incoming.alias("incoming"), _KEY, "full")
+        counts = (f"greatest(stored.{name}, incoming.{name}) AS {name}" for name in copies)
+        return joined.selectExpr(*_KEY, f"{price} AS price", *counts)
+
+    if archive.is_new(ticks.sparkSession):
+        archive.replace_partitions(ticks)
+    else:
+        archive.merge(materialize(ticks), combine)
+
 
-    incoming = one_per_instant(valid_ticks(decode_ticks(messages)), "topic", "msg_offset")
-    archive.merge(materialize(incoming), combine)
+def merge_topic(archive: PartitionedTable, messages: DataFrame) -> None:
+    """Add the topic's new ticks to the days they fall on. Stored prices are never changed."""
+    ticks = valid_ticks(decode_ticks(messages))
+    merge_ticks(archive, one_per_instant(ticks, "topic", "msg_offset"))
 
 
 def tick_archive_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the tick archive, store it by day and merge the tick topic into it."""
+    """Clean the tick archive, store it by day and merge the tick topic into it.
+
+    What earlier runs have merged stays, also if the topic has dropped those messages since.
+    """
     archive = PartitionedTable.by_day(output_folder(spark, output), "event_date")
     cleaned = one_per_instant(archived_ticks(spark, data_dir), "archive", "tick_id")
-    archive.replace_partitions(cleaned)
+    stored = archive.current(spark, cleaned.schema)
+    merge_ticks(archive, cleaned.join(stored, [*_KEY, "price", "archive_copies"], "anti"))
     merge_topic(archive, read_payloads(spark, data_dir, "tick_messages"))
     return archive.read(spark, cleaned.schema).selectExpr(
         "symbol",

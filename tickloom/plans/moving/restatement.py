@@ -5,32 +5,40 @@ merges those with the statistics of the late ticks, so it reads no punctual tick
 it twice gives the same table.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import date_of, micros_between, shift_time
+from tickloom.functions.times import HOUR, floor_time, micros_between, period_index, shift_time
 from tickloom.horizons import STANDARD, TICK_LATENESS, Horizons
 from tickloom.operators.sliding import moving_statistics, per_horizon
 from tickloom.operators.summaries import MOMENTS, labelled_schema
 from tickloom.session import session_settings
+from tickloom.sources.files import Location, OwnFolder
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.store import PartitionedTable
 from tickloom.sources.tables import archived_ticks
 
-_KEY = ["window_end", "symbol", "end_date"]
+_KEY = ["window_end", "symbol", "end_hour"]
 
 
 class WindowTable:
-    """Every window that holds a tick, stored by day. ``punctual`` is null until it is corrected."""
+    """Every window that holds a tick, stored by hour. ``punctual`` is null until it is corrected.
+
+    A correction writes the hours that it touches once and swaps them in. It keeps no spare copy,
+    since the table can be rebuilt, and after a crash in mid-swap the table insists on that.
+    """
 
     def __init__(self, path: str, horizons: Horizons = STANDARD):
         statistics = labelled_schema(MOMENTS, horizons.labels)
         self._horizons = horizons
         self._statistics = StructType.fromDDL(statistics).names
-        self._table = PartitionedTable.by_day(path, "end_date")
+        self._table = PartitionedTable(path, ("end_hour",), rebalance=True)
+        self._unfinished = f"{path}/_corrections"
         self._schema = StructType.fromDDL(
-            f"symbol string, window_end timestamp, end_date date, {statistics},"
+            f"symbol string, window_end timestamp, end_hour bigint, {statistics},"
             f" punctual struct<{statistics}>"
         )
 
@@ -39,34 +47,49 @@ class WindowTable:
         return self._table.read(spark, self._schema)
 
     def rebuild(self, punctual_ticks: DataFrame) -> None:
-        """Store the windows of the ticks that came in time, replacing their days."""
-        self._table.replace_partitions(self._windows(punctual_ticks))
+        """Store the windows of the ticks that came in time, in place of all that was stored."""
+        self._table.replace(self._windows(punctual_ticks))
+        for correction in self._interrupted(punctual_ticks.sparkSession):
+            correction.mark_complete()
 
     def correct(self, late_ticks: DataFrame) -> None:
         """Upsert the windows that hold a late tick. ``late_ticks`` are all that came so far."""
+        spark = late_ticks.sparkSession
+        if self._interrupted(spark):
+            raise RuntimeError(f"a correction of {self._table.path} was interrupted; rebuild it")
+        reaches = self._horizons.slide, self._horizons.longest.duration
+        slot_start = floor_time("event_time", self._horizons.slide)
+        ends = (period_index(shift_time(slot_start, reach), HOUR) for reach in reaches)
+        hours = late_ticks.select(F.explode(F.sequence(*ends)).alias("end_hour"))
+        stored, _ = self._table.partitions_of(hours, self._schema)
+
+        under_way = OwnFolder(spark, f"{self._unfinished}/{uuid.uuid4().hex}")
+        # The JVM only interprets longer methods, and these wide rows would generate one.
+        with session_settings(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
+            self._table.replace_partitions(self._corrected(stored, late_ticks))
+        under_way.remove()
+
+    def _corrected(self, stored: DataFrame, late_ticks: DataFrame) -> DataFrame:
         statistics = F.struct(*self._statistics)
         late = self._windows(late_ticks).select(*_KEY, statistics.alias("late"))
-
-        def corrected(stored: DataFrame) -> DataFrame:
-            punctual = F.coalesce("punctual", statistics).alias("old")
-            joined = stored.select("*", punctual).join(late, _KEY, "full")
-            merged = {
-                name: F.expr(f"nvl2(late, {value}, {name})")
-                for label in self._horizons.labels
-                for name, value in _merged(label).items()
-            }
-            kept = F.expr("nvl2(late, struct(old.*), punctual)")
-            return joined.withColumns({**merged, "punctual": kept}).drop("old", "late")
-
-        last_end = shift_time("event_time", self._horizons.longest.duration)
-        days = F.explode(F.sequence(date_of("event_time"), date_of(last_end))).alias("end_date")
-        # The JVM only interprets longer methods, and these wide rows would generate one.
-        with session_settings(late.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
-            self._table.rewrite(late_ticks.select(days), corrected, self._schema)
+        punctual = F.coalesce("punctual", statistics).alias("old")
+        joined = stored.select("*", punctual).join(late, _KEY, "full")
+        merged = {
+            name: F.expr(f"nvl2(late, {value}, {name})")
+            for label in self._horizons.labels
+            for name, value in _merged(label).items()
+        }
+        kept = F.expr("nvl2(late, struct(old.*), punctual)")
+        return joined.withColumns({**merged, "punctual": kept}).drop("old", "late")
 
     def _windows(self, ticks: DataFrame) -> DataFrame:
         windows = moving_statistics(ticks, self._horizons, linger=self._horizons.longest.duration)
-        return windows.withColumn("end_date", date_of("window_end"))
+        return windows.withColumn("end_hour", period_index("window_end", HOUR))
+
+    def _interrupted(self, spark: SparkSession) -> list[Location]:
+        """The corrections that never ended, and that no rebuild has made good."""
+        folder = Location(spark, self._unfinished)
+        return [folder / name for name in folder.names() if not (folder / name).is_complete()]
 
 
 def _merged(label: str) -> dict[str, str]:

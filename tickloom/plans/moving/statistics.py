@@ -48,7 +48,7 @@ def moving_stats_backfill(
     """Store the aligned moving statistics as one wide table by day; ``day`` rebuilds one day."""
     wide = wide_statistics(archived_ticks(spark, data_dir), horizons, day)
     table = PartitionedTable.by_day(output_folder(spark, output), "end_date")
-    table.replace_partitions(wide)
+    table.replace(wide, end_date=day or "*")
     return table.read(spark, wide.schema)
 
 

@@ -9,7 +9,7 @@ from tickloom.horizons import STANDARD, Horizons
 from tickloom.operators.lookups import look_around
 from tickloom.operators.sliding import per_horizon, score_against
 from tickloom.operators.trailing import trailing_windows
-from tickloom.sources.documents import from_documents, to_documents
+from tickloom.sources.documents import COLLECTION_PREFIX, from_documents, to_documents
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.store import PartitionedTable
 from tickloom.sources.tables import archived_ticks, keyed, read_table, valid_ticks
@@ -31,15 +31,23 @@ def grid_scores(raw_ticks: DataFrame, horizons: Horizons = STANDARD) -> DataFram
 
 
 def zscore_history_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, horizons: Horizons = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    horizons: Horizons = STANDARD,
+    prefix: str = COLLECTION_PREFIX,
 ) -> DataFrame:
-    """Rebuild the z-score collections from the archive, replacing what they held."""
+    """Rebuild the z-score collections from the archive, replacing what they held.
+
+    Collections with this prefix that get no scores, such as those of former horizons, are emptied.
+    """
     scored = grid_scores(read_table(spark, data_dir, "price_ticks"), horizons)
-    documents = to_documents(scored.select(*_TICK, per_horizon(horizons, zscore_price="z")))
+    scores = scored.select(*_TICK, per_horizon(horizons, zscore_price="z"))
+    documents = to_documents(scores, prefix)
     collections = PartitionedTable(output_folder(spark, output), ("collection",))
-    collections.replace_partitions(documents)
-    stored = from_documents(collections.read(spark, documents.schema))
-    return stored.where(F.col("window_label").isin(*horizons.labels)).drop("collection")
+    collections.replace(documents, collection=f"{prefix}*")
+    stored = collections.read(spark, documents.schema).where(F.col("collection").startswith(prefix))
+    return from_documents(stored).drop("collection")
 
 
 def zscore_every_tick(

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, date_of, floor_time
 from tickloom.horizons import STANDARD_LABELS
-from tickloom.sources.documents import SCORE_KEY, current_documents, from_documents, to_documents
+from tickloom.sources.documents import (
+    COLLECTION_PREFIX,
+    SCORE_KEY,
+    current_documents,
+    from_documents,
+    to_documents,
+)
 from tickloom.sources.messages import decode_zscores, score_entries
 from tickloom.sources.scratch import materialize, output_folder
 from tickloom.sources.store import PartitionedTable
 from tickloom.sources.tables import keyed, read_payloads, read_table
 
+_FILED_KEY = ["timestamp", "symbol", "window", "collection", "day"]
+
 
 def _in_collections(documents: DataFrame, labels: Sequence[str]) -> DataFrame:
     return keyed(documents).where(F.col("window_label").isin(*labels))
@@ -27,12 +35,30 @@ def collection_store(path: str) -> PartitionedTable:
     return PartitionedTable.by_day(path, "collection", "day")
 
 
-def _filed(scores: DataFrame, action: str) -> DataFrame:
-    return to_documents(scores.withColumns({"action": F.lit(action), "day": date_of("event_time")}))
+def _filed(scores: DataFrame, prefix: str, from_topic: bool) -> DataFrame:
+    action = F.lit("inserted" if from_topic else "kept")
+    more = {"action": action, "from_topic": F.lit(from_topic), "day": date_of("event_time")}
+    return to_documents(scores.withColumns(more), prefix)
+
+
+def _seed(store: PartitionedTable, documents: DataFrame) -> None:
+    """Store the documents that are new or have changed, but never over a score from the topic."""
+    spark = documents.sparkSession
+    if store.is_new(spark):
+        store.replace_partitions(documents)
+        return
+    stored = store.current(spark, documents.schema).alias("old")
+    is_settled = F.expr("old.from_topic OR old.zscore_price <=> new.zscore_price")
+    same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in _FILED_KEY]
+    news = documents.alias("new").join(stored, [*same_key, is_settled], "anti")
+    store.upsert(materialize(news), _FILED_KEY)
 
 
 def upsert_scores(
-    store: PartitionedTable, messages: DataFrame, labels: Sequence[str] = STANDARD_LABELS
+    store: PartitionedTable,
+    messages: DataFrame,
+    labels: Sequence[str] = STANDARD_LABELS,
+    prefix: str = COLLECTION_PREFIX,
 ) -> None:
     """Let each key's last published entry replace its stored document, even if it has no score.
 
@@ -40,30 +66,35 @@ def upsert_scores(
     """
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        key = ["timestamp", "symbol", "window", "collection", "day"]
         return (
             stored.alias("old")
-            .join(incoming.alias("new"), key, "full")
+            .join(incoming.alias("new"), _FILED_KEY, "full")
             .selectExpr(
-                *key,
+                *_FILED_KEY,
                 "nvl2(new.action, new.zscore_price, old.zscore_price) AS zscore_price",
                 "nvl2(new.action, nvl2(old.action, 'updated', 'inserted'), 'kept') AS action",
+                "coalesce(new.from_topic, old.from_topic) AS from_topic",
             )
         )
 
     newest = F.max_by("zscore_price", F.struct("msg_offset", "position")).alias("zscore_price")
     incoming = _published(messages, labels).groupBy(*SCORE_KEY).agg(newest)
-    store.merge(materialize(_filed(incoming, "inserted")), combine)
+    store.merge(materialize(_filed(incoming, prefix, from_topic=True)), combine)
 
 
-def collections_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the z-score topic into the stored collections, leaving one document per key."""
+def collections_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, prefix: str = COLLECTION_PREFIX
+) -> DataFrame:
+    """Merge the z-score topic into the stored collections, leaving one document per key.
+
+    What earlier runs have merged stays, also if the topic has dropped those messages since.
+    """
     documents = _in_collections(read_table(spark, data_dir, "zscore_documents"), STANDARD_LABELS)
-    stored = _filed(current_documents(documents).drop("copies"), "kept")
+    filed = _filed(current_documents(documents).drop("copies"), prefix, from_topic=False)
     store = collection_store(output_folder(spark, output))
-    store.replace_partitions(stored)
-    upsert_scores(store, read_payloads(spark, data_dir, "zscore_messages"))
-    return from_documents(store.read(spark, stored.schema)).drop("collection", "day")
+    _seed(store, filed)
+    upsert_scores(store, read_payloads(spark, data_dir, "zscore_messages"), prefix=prefix)
+    return from_documents(store.read(spark, filed.schema)).drop("collection", "day", "from_topic")
 
 
 def audit_load(

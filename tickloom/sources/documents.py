@@ -21,13 +21,14 @@ SCORE_KEY = ("symbol", "event_time", "window_label")
 
 STORE_VARIABLE = "TICKLOOM_STORE"
 DATABASE_VARIABLE = "TICKLOOM_DATABASE"
+PREFIX_VARIABLE = "TICKLOOM_COLLECTION_PREFIX"
 
 _STORED_NAMES = {"event_time": "timestamp", "window_label": "window"}
 
 
-def to_documents(scores: DataFrame) -> DataFrame:
+def to_documents(scores: DataFrame, prefix: str = COLLECTION_PREFIX) -> DataFrame:
     """Scores under the field names that documents have, with the ``collection`` of each."""
-    collection = F.concat(F.lit(COLLECTION_PREFIX), "window_label")
+    collection = F.concat(F.lit(prefix), "window_label")
     return scores.withColumn("collection", collection).withColumnsRenamed(_STORED_NAMES)
 
 
@@ -69,13 +70,15 @@ class FolderCollections:
     """Collections as Parquet folders ``collection=<name>``, each readable on its own."""
 
     path: str
+    prefix: str = COLLECTION_PREFIX
 
     @property
     def _table(self) -> PartitionedTable:
         return PartitionedTable(self.path, ("collection", "delivery"))
 
     def append(self, scores: DataFrame, labels: Sequence[str], delivery: str) -> None:
-        self._table.replace_partitions(to_documents(scores).withColumn("delivery", F.lit(delivery)))
+        documents = to_documents(scores, self.prefix)
+        self._table.replace_partitions(documents.withColumn("delivery", F.lit(delivery)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The documents of all collections."""
@@ -89,12 +92,13 @@ class MongoCollections:
 
     uri: str = field(repr=False)
     database: str
+    prefix: str = COLLECTION_PREFIX
 
     def write_options(self, label: str) -> dict[str, str]:
         return {
             "connection.uri": self.uri,
             "database": self.database,
-            "collection": COLLECTION_PREFIX + label,
+            "collection": self.prefix + label,
             "operationType": "replace",
             "upsertDocument": "true",
         }
@@ -119,10 +123,12 @@ def collections_from_environment(environment: Mapping[str, str] = os.environ) ->
     """The store that ``TICKLOOM_STORE`` names: a MongoDB connection string or a folder.
 
     It comes from the environment so that credentials stay out of command lines.
+    ``TICKLOOM_COLLECTION_PREFIX`` is what precedes the horizon in the collections' names.
     """
     location = environment.get(STORE_VARIABLE)
     if not location:
         raise ValueError(f"set {STORE_VARIABLE} to a folder or a MongoDB connection string")
+    prefix = environment.get(PREFIX_VARIABLE, COLLECTION_PREFIX)
     if location.startswith(("mongodb://", "mongodb+srv://")):
-        return MongoCollections(location, environment.get(DATABASE_VARIABLE, "prices"))
-    return FolderCollections(location)
+        return MongoCollections(location, environment.get(DATABASE_VARIABLE, "prices"), prefix)
+    return FolderCollections(location, prefix)

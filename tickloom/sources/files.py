@@ -1,5 +1,8 @@
 """Small file operations on whatever file system the cluster uses."""
 
+import time
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
@@ -31,12 +34,24 @@ class Location:
         """Whether the process that made this folder has declared its content whole."""
         return (self / _COMPLETE).exists()
 
+    def mark_complete(self) -> None:
+        (self / _COMPLETE).write_text("")
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def matches(self) -> Iterator[str]:
+        """The paths that this one matches as a pattern with ``*``."""
+        return (entry.getPath().toString() for entry in self._files.globStatus(self._path) or [])
+
+    def touch(self) -> None:
+        """Give the file a modification time that lies after those of all earlier calls."""
+        time.sleep(0.001)
+        self._files.setTimes(self._path, time.time_ns() // 1_000_000, -1)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -65,9 +80,6 @@ class OwnFolder(Location):
             raise FileExistsError(path)
         self.make_folder()
 
-    def mark_complete(self) -> None:
-        (self / _COMPLETE).write_text("")
-
     def remove(self) -> None:
         """The mark goes first, so that a half-removed folder never passes for a complete one."""
         self._files.delete((self / _COMPLETE)._path, False)

@@ -44,7 +44,7 @@ class PartitionedTable:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The stored rows; none if nothing has been written yet."""
-        if not Location(spark, self.path).exists():
+        if not any(Location(spark, f"{self.path}/{self.partition_by[0]}=*").matches()):
             return no_rows(spark, schema)
         return spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
@@ -53,30 +53,38 @@ class PartitionedTable:
         self._finish_interrupted_rewrites(rows.sparkSession)
         self._swap_in(self._regrouped(rows))
 
-    def rewrite(
-        self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], schema: StructType
-    ) -> None:
-        """Replace the partitions that occur in ``touched`` by ``change`` of their stored rows.
+    def replace(self, rows: DataFrame, **scope: object) -> None:
+        """Make ``rows`` all that the table holds, or all in the partitions that match ``scope``.
 
-        Swapping a partition is not atomic, and unlike a rebuild a rewrite cannot recompute what it
-        lost. So the new content is first saved beside the table, and the next change to the table
-        finishes a swap that was interrupted.
+        ``scope`` gives values of partition columns, in which ``*`` stands for any text. Partitions
+        that get no rows are emptied. Anything else in the table's folder is left alone.
         """
-        spark = touched.sparkSession
+        spark = rows.sparkSession
         self._finish_interrupted_rewrites(spark)
-        stored = self.read(spark, schema)
+        earlier = self._files(spark, **scope)
+        self._swap_in(self._regrouped(rows))
+        nothing = no_rows(spark, rows.drop(*self.partition_by).schema)
+        stale = earlier and earlier & self._files(spark, **scope)
+        for partition in {file.rpartition("/")[0] for file in stale}:
+            nothing.write.mode("overwrite").parquet(partition)
+
+    def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The stored rows for a job that is about to change them, whatever crashed before it."""
+        self._finish_interrupted_rewrites(spark)
+        return self.read(spark, schema)
+
+    def is_new(self, spark: SparkSession) -> bool:
+        """Whether nothing has ever been stored, so that nothing can be lost."""
+        self._finish_interrupted_rewrites(spark)
+        return not self._files(spark)
+
+    def partitions_of(self, touched: DataFrame, schema: StructType) -> tuple[DataFrame, int]:
+        """The stored rows of the partitions that occur in ``touched``, and how many those are."""
+        stored = self.current(touched.sparkSession, schema)
         partitions = touched.agg(*map(F.collect_set, self.partition_by)).first()
         for column, values in zip(self.partition_by, partitions):
             stored = stored.where(F.col(column).isin(values))
-        changed = change(stored)
-        if math.prod(map(len, partitions)) > _FILES_PER_TASK:
-            changed = self._regrouped(changed)
-
-        pending = OwnFolder(spark, f"{self.path}/{_PENDING}/{uuid.uuid4().hex}")
-        changed.write.mode("append").parquet(pending.path)
-        pending.mark_complete()
-        self._swap_in(spark.read.schema(schema).parquet(pending.path))
-        pending.remove()
+        return stored, math.prod(map(len, partitions))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -84,13 +92,33 @@ class PartitionedTable:
         """Rewrite the partitions that ``changes`` touches as ``combine(stored, changes)``.
 
         ``changes`` has the table's columns. It is read twice and should be cheap or materialized.
+
+        Swapping a partition is not atomic, and unlike a rebuild a merge cannot recompute what it
+        lost. So the new content is first saved beside the table, and the next change to the table
+        finishes a swap that was interrupted.
         """
-        self.rewrite(changes, lambda stored: combine(stored, changes), changes.schema)
+        spark = changes.sparkSession
+        stored, partitions = self.partitions_of(changes, changes.schema)
+        if partitions == 0:
+            return
+        changed = combine(stored, changes)
+        if partitions > _FILES_PER_TASK:
+            changed = self._regrouped(changed)
+
+        pending = OwnFolder(spark, f"{self.path}/{_PENDING}/{uuid.uuid4().hex}")
+        changed.write.mode("append").parquet(pending.path)
+        pending.mark_complete()
+        self._swap_in(spark.read.schema(changes.schema).parquet(pending.path))
+        pending.remove()
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert ``changes``, replacing stored rows that have the same non-null key."""
         self.merge(changes, lambda old, new: old.join(new, list(key), "anti").unionByName(new))
 
+    def _files(self, spark: SparkSession, **scope: object) -> set[str]:
+        folders = (f"{column}={scope.get(column, '*')}" for column in self.partition_by)
+        return set(Location(spark, "/".join([self.path, *folders, "part-*"])).matches())
+
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
 
