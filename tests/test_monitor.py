@@ -3,11 +3,13 @@
 import threading
 
 from tests.compare import as_pandas, relation
-from tests.feeds import append_file, as_messages, zscore_json
+from tests.conftest import with_settings
+from tests.feeds import append_file, as_messages, rows_of, tick_json, zscore_json
 from tickloom.functions.times import SECOND
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.load import start_load
 from tickloom.streaming.monitor import ProgressMonitor, stream_progress_monitor
+from tickloom.streaming.moving import start_moving_stats
 from tickloom.streaming.runtime import Run, catch_up
 
 
@@ -24,6 +26,27 @@ def test_progress_adds_up_to_the_topics(spark, awkward_feed):
     assert not progress.stalled.any()
 
 
+def test_the_moving_stage_reports_its_late_ticks_and_its_slots(spark, tmp_path):
+    session = with_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    ticks = FolderTopic(str(tmp_path / "ticks"), batch_bytes=1)
+
+    def run(*batches):
+        for times in batches:
+            messages = as_messages([tick_json(time, 100) for time in times])
+            append_file(tmp_path / "ticks", "tick_messages", messages)
+        with ProgressMonitor(session, str(tmp_path / "progress")) as monitor:
+            inputs, output = monitor.meter([ticks]), FolderTopic(str(tmp_path / "moving"))
+            query = start_moving_stats(session, *inputs, output, Run.backlog(str(tmp_path)))
+            monitor.watch("moving", query, inputs)
+            monitor.record()
+        return rows_of(monitor.history(), "observed_at", "late_drops", "state_rows")[-1][1:]
+
+    # After the first micro-batch, the windows that end by second 90 are closed.
+    late = [5, 5, 5, 89, -7_000, -200_000]
+    assert run([1, 105], [*late, 91], [106], [107]) == (len(late), 4)
+    assert run([130]) == (0, 5)
+
+
 def test_hanging_and_stopped_stages_are_flagged(spark, tmp_path):
     released = threading.Event()
 

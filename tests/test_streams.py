@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows
-from tests.conftest import TINY_TASKS, with_settings
+from tests.conftest import with_settings
 from tests.feeds import (
     append_file,
     as_messages,
@@ -23,9 +23,10 @@ from tests.feeds import (
 )
 from tickloom.functions.times import SECOND
 from tickloom.horizons import Horizons
+from tickloom.operators.groups import MAX_GROUP_ROWS_SETTING
 from tickloom.sources.documents import FolderCollections
-from tickloom.sources.messages import decode_moving, window_entries
-from tickloom.sources.tables import SCHEMAS, read_table, table_path
+from tickloom.sources.messages import decode_moving, decode_waits, window_entries
+from tickloom.sources.tables import SCHEMAS, table_path
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.alerts import start_alerts
 from tickloom.streaming.baseline import start_baseline_scores
@@ -34,10 +35,11 @@ from tickloom.streaming.drills import moving_stats_live_lateness
 from tickloom.streaming.ewma import start_ewma_scores
 from tickloom.streaming.extract import run_extract, start_extract
 from tickloom.streaming.feed import start_dedup, start_sessions, start_top_movers
-from tickloom.streaming.higher_lower import dominant_symbols, finished_waits, start_higher_lower
+from tickloom.streaming.higher_lower import start_higher_lower
 from tickloom.streaming.load import start_latest_scores, start_load
 from tickloom.streaming.moving import closed_windows, start_moving_stats
-from tickloom.streaming.runtime import STATE_ON_DISK, Run, finished_batches
+from tickloom.streaming.progress import finished_batches
+from tickloom.streaming.runtime import STATE_ON_DISK, Run
 from tickloom.streaming.zscore import start_every_tick_scores, start_zscore
 
 TICKS, MOVING, SCORES = "tick_messages", "moving_messages", "zscore_messages"
@@ -155,6 +157,25 @@ def test_extract_reports_what_it_skips(spark, tmp_path, caplog):
     assert "'bad_body': 2" in caplog.text
 
 
+def test_extract_reports_more_micro_batches_than_a_query_remembers(spark, tmp_path):
+    for number in range(9):
+        append_file(tmp_path / POLLS, POLLS, [(number, "A", at(number), 429, 9, None)])
+    forgetful = with_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"})
+    responses = FolderTopic(str(tmp_path / POLLS), SCHEMAS[POLLS], batch_bytes=1)
+    outcomes = run_extract(forgetful, responses, topic(tmp_path, TICKS), Run.backlog(str(tmp_path)))
+    assert +outcomes == {"http_error": 9}
+
+
+@pytest.mark.parametrize(("grid", "rows"), [(None, 6), (10 * SECOND, 3)])
+def test_a_waiting_instant_costs_state_only_per_distinct_price(spark, tmp_path, grid, rows):
+    ticks = send(tmp_path, TICKS, [tick_json(n % 2, 100 + n % 3) for n in range(3_000)])
+    statistics = send(tmp_path, MOVING, [])
+    scores, run = topic(tmp_path, SCORES), Run.backlog(str(tmp_path))
+    query = start_zscore(spark, ticks, statistics, scores, run, grid)
+    assert state_rows(query) == rows
+    assert finished_batches(query)[-1].stateOperators[0].memoryUsedBytes < 10_000
+
+
 def test_statistics_and_score_messages(spark, tmp_path):
     ticks = send(tmp_path, TICKS, [tick_json(-35, 96), tick_json(5, 100), tick_json(10, 98)])
     statistics, scores = topic(tmp_path, MOVING), topic(tmp_path, SCORES)
@@ -201,7 +222,7 @@ def test_a_late_tick_misses_only_closed_windows(spark, tmp_path):
     assert means == {10: 100, 20: 100, 30: 250, 40: 200, 50: 200, 60: 200}
 
 
-def stream_in_disorder(spark, folder: Path, transform):
+def ticks_in_disorder(folder: Path):
     """Six micro-batches of ticks that may be minutes late, with the watermark each of them met."""
     chance, sent, watermark = random.Random(8), [], -1e9
     for start in range(0, 900, 150):
@@ -209,19 +230,17 @@ def stream_in_disorder(spark, folder: Path, transform):
         send(folder, TICKS, [tick_json(*tick) for tick in ticks], first_offset=len(sent))
         sent += [(*tick, watermark) for tick in ticks]
         watermark = max(time for time, *_ in sent) - 10
-
-    run = Run.backlog(str(folder))
-    one_file_at_a_time = FolderTopic(str(folder / TICKS), batch_bytes=1)
-    rows = transform(run.read(spark, one_file_at_a_time), run)
-    output = FolderTopic(str(folder / "output"), rows.schema)
-    run.publish(rows, output)
-    return sent, watermark, output.read(spark)
+    return sent, watermark, FolderTopic(str(folder / TICKS), batch_bytes=1)
 
 
 def test_windows_count_exactly_the_ticks_that_came_before_they_closed(spark, tmp_path):
     horizons = Horizons.parse(["10s", "20s"], "5s")
-    transform = partial(closed_windows, horizons=horizons)
-    sent, last_watermark, windows = stream_in_disorder(spark, tmp_path, transform)
+    sent, last_watermark, ticks = ticks_in_disorder(tmp_path)
+    run = Run.backlog(str(tmp_path))
+    closed = closed_windows(run.read(spark, ticks), run, horizons)
+    output = FolderTopic(str(tmp_path / "output"), closed.schema)
+    run.publish(closed, output)
+    windows = output.read(spark)
     short, long = (
         Counter(
             end
@@ -235,10 +254,14 @@ def test_windows_count_exactly_the_ticks_that_came_before_they_closed(spark, tmp
     assert rows_of(windows, "window_end", "count_10s", "count_20s") == expected
 
 
-@pytest.mark.parametrize("busy_symbols", [[], ["A"]])
-def test_waits_are_those_among_the_ticks_that_came_in_time(spark, tmp_path, busy_symbols):
-    transform = partial(finished_waits, busy_symbols=busy_symbols)
-    sent, last_watermark, waits = stream_in_disorder(spark, tmp_path, transform)
+@pytest.mark.parametrize("group_rows", ["1000000", "100", "640"])
+def test_waits_are_those_among_the_ticks_that_came_in_time(spark, tmp_path, group_rows):
+    """With no burst, with nothing but bursts, and with bursts in only some micro-batches."""
+    sent, last_watermark, ticks = ticks_in_disorder(tmp_path)
+    higher, lower = (FolderTopic(str(tmp_path / name)) for name in ("higher", "lower"))
+    session = with_settings(spark, {MAX_GROUP_ROWS_SETTING: group_rows})
+    start_higher_lower(session, ticks, higher, lower, Run.backlog(str(tmp_path)))
+    waits = decode_waits(higher.read(spark), "higher")
     timely = [(time, price) for time, price, watermark in sent if time > watermark]
     expected = [
         (time, min([20, *(t - time for t, p in timely if t > time and p > price)]))
@@ -248,10 +271,39 @@ def test_waits_are_those_among_the_ticks_that_came_in_time(spark, tmp_path, busy
     assert rows_of(waits, "event_time", "higher_window") == sorted(expected)
 
 
-def test_only_symbols_too_large_for_a_task_count_as_dominant(spark, awkward_feed):
-    assert dominant_symbols(read_table(spark, awkward_feed, TICKS)) == []
-    messages = read_table(with_settings(spark, TINY_TASKS), awkward_feed, TICKS)
-    assert sorted(dominant_symbols(messages)) == ["HOT", "TWIN"]
+def test_a_burst_of_a_tenth_of_the_ticks_is_split_without_being_named(spark, tmp_path):
+    symbols = ["HOT" if n % 10 == 0 else f"S{n % 300}" for n in range(3_000)]
+    ticks = send(tmp_path, TICKS, [tick_json(0, 100 + n, name) for n, name in enumerate(symbols)])
+
+    def state_keys(group_rows):
+        session = with_settings(spark, {MAX_GROUP_ROWS_SETTING: group_rows})
+        outputs = (FolderTopic(f"{tmp_path}/{group_rows}/{name}") for name in ("higher", "lower"))
+        run = Run.backlog(f"{tmp_path}/{group_rows}")
+        return state_rows(start_higher_lower(session, ticks, *outputs, run))
+
+    assert state_keys("1000") == state_keys("1000000") + spark.sparkContext.defaultParallelism
+
+
+def test_weighted_scores_run_on_through_a_burst(spark, tmp_path):
+    chance, weight = random.Random(9), 0.5
+    prices = [chance.uniform(1, 2) for _ in range(3_100)]
+    for batch in (range(50), range(50, 3_050), range(3_050, 3_100)):
+        send(tmp_path, TICKS, [tick_json(n // 3, prices[n]) for n in batch], batch.start)
+    mean, variance, expected = prices[0], 0, []
+    for price in prices:
+        distance = price - mean
+        mean += weight * distance
+        expected.append((mean, distance / variance**0.5 if variance else None))
+        variance = (1 - weight) * (variance + weight * distance**2)
+
+    session = with_settings(spark, {MAX_GROUP_ROWS_SETTING: "1000"})
+    ticks, output = FolderTopic(str(tmp_path / TICKS), batch_bytes=1), str(tmp_path / "output")
+    for drain in (False, True):
+        run = Run.backlog(str(tmp_path), drain)
+        query = start_ewma_scores(session, ticks, FolderTopic(output), run, weight)
+        assert drain or finished_batches(query)[1].stateOperators[0].numRowsTotal > 1
+    found = rows_of(spark.read.parquet(output), "msg_offset", "ewma_price", "zscore_price")
+    assert [row[1:] for row in found] == list(map(pytest.approx, expected))
 
 
 def test_a_drained_checkpoint_refuses_more_input(spark, tmp_path):

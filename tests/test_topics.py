@@ -13,6 +13,7 @@ from tickloom.sources.documents import (
     MongoCollections,
     collections_from_environment,
 )
+from tickloom.sources.files import Location
 from tickloom.sources.tables import ENVELOPE
 from tickloom.sources.topics import FolderTopic, KafkaTopic, parse_topic
 
@@ -34,6 +35,26 @@ def test_a_repeated_delivery_is_published_once(spark, tmp_path):
     assert rows_of(topic.read(spark), "msg_value") == [("a",), ("b",)]
 
 
+def test_a_half_moved_delivery_is_finished_and_not_doubled(spark, tmp_path, monkeypatch):
+    topic, move = FolderTopic(str(tmp_path)), Location.move_to
+    messages = spark.range(0, 6, 1, 3).selectExpr("string(id) AS msg_value")
+
+    def crash_at_second_file(source, target):
+        if "part-00001" in source.path:
+            raise OSError("crashed while moving a delivery into place")
+        move(source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Location, "move_to", crash_at_second_file)
+        topic.publish(messages, "first")
+    assert topic.read(spark).count() == 2
+    for delivery in ("first", "second"):
+        topic.publish(messages, delivery)
+    published = rows_of(topic.read(spark), "msg_offset", "msg_value")
+    assert len(dict(published)) == len(published) == 12
+    assert sorted(value for _, value in published[:6]) == list("012345")
+
+
 def test_kafka_is_read_from_the_start():
     topic = KafkaTopic("a:1", "ticks", 500)
     assert topic.source_options(limit_batches=True) == {
@@ -60,6 +81,8 @@ def test_the_store_comes_from_the_environment():
     store = collections_from_environment({"TICKLOOM_STORE": "mongodb://user:secret@db.invalid"})
     assert store.write_options("5m")["collection"] == "price-zscore-5m"
     assert "secret" not in repr(store)
+    prefixed = {"TICKLOOM_STORE": "/c", "TICKLOOM_COLLECTION_PREFIX": "z-"}
+    assert collections_from_environment(prefixed) == FolderCollections("/c", "z-")
     with pytest.raises(ValueError, match="TICKLOOM_STORE"):
         collections_from_environment({})
 

@@ -77,7 +77,8 @@ OPTIONS = {
     "threshold": (float, "the absolute score that raises an alert"),
     "weight": (float, "the share of the newest tick in the weighted mean"),
     "places": (int, "how many symbols to rank"),
-    "busy_symbols": (_comma_separated, "symbols whose ticks are shared among several tasks"),
+    "prefix": (str, "what precedes the horizon in the names of the collections"),
+    "grid": (parse_duration, "all window ends are known to be multiples of this, such as 10s"),
     "salts": (int, "how many tasks share the simultaneous ticks of one symbol"),
     "pieces": (int, "in how many pieces the captured messages are delivered"),
     "day": (datetime.date.fromisoformat, "the one UTC day to rebuild, such as 2024-01-31"),

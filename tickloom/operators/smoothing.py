@@ -1,76 +1,77 @@
 """Exponentially weighted means and variances, and the z-scores they give."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.operators.arrays import column, nan_as_null
 from tickloom.operators.scan import State, StateMachine, scan_in_order
 
 DEFAULT_WEIGHT = 0.05
+# No valid price is zero, so no running series has this mean.
+NOT_STARTED = (0.0, 0.0)
 
 # A deviation of at most this share of the price is what rounding leaves of a frozen price.
 _FROZEN = 1e-7
-# No valid price is zero, so no running series has this mean.
-_NOT_STARTED = (0.0, 0.0)
+# At this weight not even the square of the grossest misprint moves the last bit of a result.
+_FORGOTTEN = 1e-100
 
 
-def smooth(ticks: DataFrame, order: Sequence[str], weight: float = DEFAULT_WEIGHT) -> DataFrame:
-    """Add each valid tick's ``zscore_price``, and the ``ewma_price`` after it.
+def memory_length(weight: float) -> int:
+    """After how many ticks the mean and variance no longer depend on anything earlier."""
+    if not 0 < weight < 1:
+        raise ValueError("the weight must lie between 0 and 1")
+    return math.ceil(math.log(_FORGOTTEN) / math.log1p(-weight))
 
-    A symbol's first row sets the mean to its price and the variance to its ``start_variance``, or
-    to zero if that is null. So a series is resumed by putting :func:`last_states` in front.
-    """
-    added = "zscore_price double, ewma_price double, end_variance double"
-    machine = StateMachine(
-        partial(_smooth_range, weight), (_NOT_STARTED,), f"{ticks.schema.toDDL()}, {added}"
-    )
-    return scan_in_order(ticks, machine, keys=["symbol"], order=order)
 
+def smooth_prices(
+    prices: np.ndarray, state: State, weight: float
+) -> tuple[np.ndarray, np.ndarray, State]:
+    """Each price's score, NaN if it has none, the mean after it, and the last mean and variance.
 
-def _smooth_range(weight: float, rows: pa.Table, state: State) -> tuple[pa.Table, State]:
-    """``means`` and ``variances`` hold the values before each row and after the last."""
-
-    def next_mean(mean: float, price: float) -> float:
-        return mean + weight * (price - mean)
+    Both the distance to the mean and the variance shrink by a constant factor with each tick and
+    then gain a term, so they are decaying sums.
+    """
+    mean, variance = (prices[0], 0.0) if state == NOT_STARTED else state
+    distances = _decaying_sums(np.diff(prices, prepend=mean), weight)
+    means = prices - (1 - weight) * distances
+    variances = _decaying_sums(np.append(variance, (1 - weight) * weight * distances**2), weight)
+    deviations = np.sqrt(variances[:-1])
+    scores = distances / np.where(deviations > _FROZEN * prices, deviations, np.nan)
+    return scores, means, (float(means[-1]), float(variances[-1]))
 
-    def next_variance(variance: float, distance: float) -> float:
-        return (1 - weight) * (variance + weight * distance * distance)
 
-    prices = column(rows, "price")
-    # The first row of a series sets the state and does not update it.
-    setting_rows = int(state == _NOT_STARTED)
-    if setting_rows:
-        state = float(prices[0]), rows["start_variance"][0].as_py() or 0.0
+def _decaying_sums(terms: np.ndarray, weight: float) -> np.ndarray:
+    """``sums[i] = (1 - weight) * sums[i - 1] + terms[i]``. Each pass doubles the terms covered."""
+    sums, covered = terms.copy(), 1
+    while covered < min(len(sums), memory_length(weight)):
+        sums[covered:] += (1 - weight) ** covered * sums[:-covered]
+        covered *= 2
+    return sums
 
-    def running(update: Callable, start: float, inputs: np.ndarray) -> np.ndarray:
-        updated = accumulate(inputs[setting_rows:].tolist(), update, initial=start)
-        return np.append([start] * setting_rows, np.fromiter(updated, float))
 
-    means = running(next_mean, state[0], prices)
-    distances = prices - means[:-1]
-    variances = running(next_variance, state[1], distances)
+def smooth(ticks: DataFrame, order: Sequence[str], weight: float = DEFAULT_WEIGHT) -> DataFrame:
+    """Add each valid tick's ``zscore_price``, and the ``ewma_price`` after it.
 
-    deviations = np.sqrt(variances[:-1])
-    scores = distances / np.where(deviations > _FROZEN * prices, deviations, np.nan)
-    before_last = np.arange(len(prices)) < len(prices) - 1
-    smoothed = (
-        rows.append_column("zscore_price", nan_as_null(scores))
-        .append_column("ewma_price", pa.array(means[1:]))
-        .append_column("end_variance", pa.array(variances[1:], mask=before_last))
+    If a symbol's first row has a ``start_variance``, it is no tick but the state to resume from,
+    with the mean as its price.
+    """
+    added = "zscore_price double, ewma_price double"
+    machine = StateMachine(
+        partial(_smooth_range, weight), (NOT_STARTED,), f"{ticks.schema.toDDL()}, {added}"
     )
-    return smoothed, (float(means[-1]), float(variances[-1]))
+    return scan_in_order(ticks, machine, keys=["symbol"], order=order)
 
 
-def last_states(smoothed: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Per symbol the row to put in front of later ticks so that :func:`smooth` carries on."""
-    state = F.struct(
-        *order, F.col("ewma_price").alias("price"), F.col("end_variance").alias("start_variance")
-    )
-    ends = smoothed.where("end_variance IS NOT NULL")
-    return ends.groupBy("symbol").agg(F.max(state).alias("state")).select("symbol", "state.*")
+def _smooth_range(weight: float, rows: pa.Table, state: State) -> tuple[pa.Table, State]:
+    if rows["start_variance"][0].is_valid:
+        state, rows = (rows["price"][0].as_py(), rows["start_variance"][0].as_py()), rows[1:]
+    scores = means = np.zeros(0)
+    if rows.num_rows:
+        scores, means, state = smooth_prices(column(rows, "price"), state, weight)
+    scored = rows.append_column("zscore_price", nan_as_null(scores))
+    return scored.append_column("ewma_price", pa.array(means)), state

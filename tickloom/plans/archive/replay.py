@@ -1,9 +1,14 @@
-"""Refilling recreated topics from the archive, without streaming it through the stages."""
+"""Refilling recreated topics from the archive, without streaming it through the stages.
 
-from pyspark.sql import DataFrame, SparkSession
+Messages are published in time order, so a stream may read them in batches of any size and finds
+none late. Older messages cannot be put in front of others, so a topic that has any is refused.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.horizons import STANDARD, Horizons
+from tickloom.operators.groups import task_count
 from tickloom.operators.ordering import with_position
 from tickloom.operators.sliding import moving_statistics
 from tickloom.plans.scoring.history import grid_scores
@@ -15,23 +20,33 @@ from tickloom.sources.messages import (
     window_entries,
     zscore_message,
 )
-from tickloom.sources.scratch import output_folder
+from tickloom.sources.scratch import materialize, output_folder
 from tickloom.sources.tables import archived_ticks, read_table
 from tickloom.sources.topics import FolderTopic
 
 
 def _refill(messages: DataFrame, output: str | None) -> DataFrame:
-    """Publish the messages to a folder topic that has not had them yet, and read them back."""
+    """Publish the messages to a new folder topic, and read them back."""
     spark = messages.sparkSession
     topic = FolderTopic(output_folder(spark, output), messages.schema)
-    topic.publish(messages, "archive")
+    topic.fill(messages)
     return topic.read(spark)
 
 
+def _in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows sorted into one range per task. They are read twice, first to find the ranges."""
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return ranges.sortWithinPartitions(*order)
+
+
+def _rising_offset() -> Column:
+    return F.monotonically_increasing_id().alias("msg_offset")
+
+
 def replay_messages(ticks: DataFrame) -> DataFrame:
     """Valid ticks as messages whose ``msg_offset`` counts from 0 by time, then ``tick_id``."""
     numbered = with_position(ticks, ["event_time", "tick_id"], "msg_offset")
-    return numbered.select("tick_id", "msg_offset", *tick_message())
+    return _in_order(numbered, "msg_offset").select("tick_id", "msg_offset", *tick_message())
 
 
 def tick_archive_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,7 +60,8 @@ def moving_topic_refill(
 ) -> DataFrame:
     """Publish the archive's moving statistics as messages, and return their entries."""
     windows = moving_statistics(archived_ticks(spark, data_dir), horizons, ["avg", "std"])
-    published = _refill(windows.select(*moving_message(horizons.labels)), output)
+    ordered = _in_order(materialize(windows), "window_end", "symbol")
+    published = _refill(ordered.select(_rising_offset(), *moving_message(horizons.labels)), output)
     return window_entries(decode_moving(published))
 
 
@@ -58,5 +74,8 @@ def zscore_topic_refill(
     """
     scored = grid_scores(read_table(spark, data_dir, "price_ticks"), horizons)
     entries = (F.expr(f"struct('{h}' AS window, z_{h} AS zscore_price)") for h in horizons.labels)
-    messages = scored.withColumn("zscores", F.array(*entries)).select(*zscore_message())
+    needed = scored.select("tick_id", "symbol", "event_time", *(f"z_{h}" for h in horizons.labels))
+    ordered = _in_order(materialize(needed), "event_time", "tick_id")
+    bundled = ordered.withColumn("zscores", F.array(*entries))
+    messages = bundled.select(_rising_offset(), *zscore_message())
     return published_scores(_refill(messages, output))

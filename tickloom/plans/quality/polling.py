@@ -105,11 +105,15 @@ def fill_gaps(gaps: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def feed_gap_fill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find the outages in the tick topic and publish the standby collector's ticks for them."""
+    """Find the outages in the tick topic and publish the standby collector's ticks for them.
+
+    A later run into the same folder adds the ticks of the symbols and instants that it lacks.
+    """
     gaps = find_gaps(valid_ticks(decode_ticks(read_payloads(spark, data_dir, "tick_messages"))))
     steps = materialize(fill_gaps(gaps, read_payloads(spark, data_dir, "poll_responses")))
-    filling = steps.where("price IS NOT NULL").select(*tick_message())
-    FolderTopic(output_folder(spark, output)).publish(filling, "gap-fill")
+    filling = steps.where("price IS NOT NULL").select("event_time", *tick_message())
+    topic = FolderTopic(output_folder(spark, output), filling.schema)
+    topic.publish_missing(filling, ["msg_key", "event_time"])
     return steps.groupBy(*_GAP).agg(
         F.count("price").alias("filled_ticks"),
         F.avg("price").alias("filled_avg_price"),

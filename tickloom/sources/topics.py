@@ -4,18 +4,20 @@ Either is read as ``msg_offset``, ``msg_key``, ``msg_value`` and ``logged_at``.
 """
 
 import re
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import MILLISECOND
+from tickloom.sources.deliveries import Deliveries
 from tickloom.sources.files import Location
 from tickloom.sources.messages import message
-from tickloom.sources.store import PartitionedTable, no_rows
+from tickloom.sources.store import no_rows
 from tickloom.sources.tables import ENVELOPE, SCHEMAS, leaves_cores_idle, spread, table_path
 
 
@@ -31,8 +33,8 @@ class Topic(Protocol):
     def read(self, spark: SparkSession, logged_after: int | None = None) -> DataFrame:
         """The messages so far, optionally only those after an epoch time in microseconds."""
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream."""
+    def create(self, spark: SparkSession) -> None:
+        """Let streams start to read the topic before it has any message."""
 
     def publish(self, rows: DataFrame, delivery: str) -> None:
         """Append a batch under a name that stays the same if the batch is retried."""
@@ -42,8 +44,9 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files, with exactly-once delivery. Plain records stay typed.
 
-    A folder is written either by one stream or by any number of batches. ``batch_bytes`` limits
-    how much a reading stream takes at once.
+    One job at a time may write to it. Offsets are unique and rise from batch to batch, and streams
+    meet a batch's files in the order of its partitions. ``batch_bytes`` limits how much a reading
+    stream takes at once.
     """
 
     path: str
@@ -67,29 +70,35 @@ class FolderTopic:
         rows = spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
         return _logged_after(rows, logged_after)
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        return self._stamped(rows).writeStream.format("parquet").option("path", self.path)
+    def create(self, spark: SparkSession) -> None:
+        Location(spark, self.path).make_folder()
 
     def publish(self, rows: DataFrame, delivery: str) -> None:
-        """A delivery appears by one folder rename, and one that is already there is skipped."""
-        folder = Location(rows.sparkSession, self.path)
-        if (folder / "_spark_metadata").exists():
-            raise ValueError(f"{self.path} belongs to a stream; readers would not see this batch")
-        if (folder / f"delivery={delivery}").exists():
+        """Only a retry may use a name again, and it is skipped if the first try got through."""
+        deliveries = self._deliveries(rows.sparkSession)
+        if deliveries.has(delivery):
             # A stream saves its state only as its output is computed, so a repeat is computed too.
             rows.write.save(format="noop", mode="append")
         else:
-            named = self._stamped(rows).withColumn("delivery", F.lit(delivery))
-            PartitionedTable(self.path, ("delivery",)).replace_partitions(named)
+            deliveries.add(rows, delivery)
 
-    @staticmethod
-    def _stamped(rows: DataFrame) -> DataFrame:
-        """Give messages that lack them an arrival time, and an offset that rises per batch."""
-        if "msg_value" not in rows.columns:
-            return rows
-        now = F.current_timestamp()
-        stamps = {"logged_at": now, "msg_offset": F.unix_micros(now)}
-        return rows.select("*", *(c.alias(n) for n, c in stamps.items() if n not in rows.columns))
+    def publish_missing(self, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Append the rows whose non-null ``identity`` the topic lacks, so a job can run again."""
+        deliveries = self._deliveries(rows.sparkSession)
+        missing = rows.join(self.read(rows.sparkSession), list(identity), "anti")
+        deliveries.add(missing, uuid.uuid4().hex)
+
+    def fill(self, rows: DataFrame) -> None:
+        """Make these rows the beginning of the topic, which must not hold any yet."""
+        deliveries = self._deliveries(rows.sparkSession)
+        if not self.read(rows.sparkSession).isEmpty():
+            raise ValueError(f"{self.path} already holds messages; a refill needs a new topic")
+        deliveries.add(rows, uuid.uuid4().hex)
+
+    def _deliveries(self, spark: SparkSession) -> Deliveries:
+        deliveries = Deliveries(spark, self.path)
+        deliveries.finish_interrupted()
+        return deliveries
 
 
 @dataclass(frozen=True)
@@ -97,11 +106,13 @@ class KafkaTopic:
     """A Kafka topic, through Spark's Kafka connector, which delivers at least once.
 
     Plain records are sent as JSON. ``batch_messages`` limits how much a stream takes at once.
+    ``connector`` is the name under which Spark knows the connector.
     """
 
     servers: str
     name: str
     batch_messages: int | None = None
+    connector: str = "kafka"
 
     def source_options(self, limit_batches: bool = False) -> dict[str, str]:
         options = {
@@ -120,21 +131,22 @@ class KafkaTopic:
         options = self.source_options(limit_batches)
         # Messages are keyed by symbol, so without this one task would read all of a busy symbol.
         options["minPartitions"] = str(spark.sparkContext.defaultParallelism)
-        return self.from_records(spark.readStream.load(format="kafka", **options))
+        return self.from_records(spark.readStream.load(format=self.connector, **options))
 
     def read(self, spark: SparkSession, logged_after: int | None = None) -> DataFrame:
         options = self.source_options()
         if logged_after is not None:
             options["startingTimestamp"] = str(logged_after // MILLISECOND)
             options["startingOffsetsByTimestampStrategy"] = "latest"
-        rows = self.from_records(spark.read.load(format="kafka", **options))
+        rows = self.from_records(spark.read.load(format=self.connector, **options))
         return _logged_after(rows, logged_after)
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        return self.to_records(rows).writeStream.format("kafka").options(**self.sink_options())
+    def create(self, spark: SparkSession) -> None:
+        """Topics are made by the broker or by its administrators."""
 
     def publish(self, rows: DataFrame, delivery: str) -> None:
-        self.to_records(rows).write.save(format="kafka", **self.sink_options())
+        records = self.to_records(rows)
+        records.write.save(format=self.connector, mode="append", **self.sink_options())
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:

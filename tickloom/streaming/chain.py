@@ -6,7 +6,7 @@ from tickloom.horizons import STANDARD, Horizons
 from tickloom.sources.documents import Collections, FolderCollections
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.topics import FolderTopic, Topic, captured_topic
-from tickloom.streaming.extract import FailureReport, start_extract
+from tickloom.streaming.extract import extracting
 from tickloom.streaming.load import start_load
 from tickloom.streaming.moving import start_moving_stats
 from tickloom.streaming.runtime import Run, await_all, stop_all
@@ -28,15 +28,16 @@ def run_chain(
     Live stages run side by side. Stages that end with their input run one after another, so each
     finds its predecessor's whole output. If any stage fails, all stop and its error is raised.
     """
-    queries = []
-    try:
-        queries.append(start_extract(spark, responses, ticks, run.stage("extract")))
-        queries.append(start_moving_stats(spark, ticks, statistics, run.stage("moving"), horizons))
-        queries.append(start_zscore(spark, ticks, statistics, scores, run.stage("zscore")))
-        queries.append(start_load(spark, scores, store, run.stage("load"), horizons.labels))
-        await_all(queries, FailureReport(queries[0]).update)
-    finally:
-        stop_all(queries)
+    with extracting(spark, responses, ticks, run.stage("extract")) as (extract, _):
+        queries = [extract]
+        try:
+            moving, zscore, load = map(run.stage, ("moving", "zscore", "load"))
+            queries.append(start_moving_stats(spark, ticks, statistics, moving, horizons))
+            queries.append(start_zscore(spark, ticks, statistics, scores, zscore, horizons.slide))
+            queries.append(start_load(spark, scores, store, load, horizons.labels))
+            await_all(queries)
+        finally:
+            stop_all(queries)
 
 
 def polls_to_collections_stream(

@@ -6,6 +6,7 @@ does to the published results before it happens in production.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,38 +14,41 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import instant
 from tickloom.horizons import STANDARD
 from tickloom.operators.sliding import per_horizon
-from tickloom.sources.files import Location
+from tickloom.sources.files import OwnFolder
 from tickloom.sources.messages import MISSING, decode_moving, published_scores, window_entries
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.tables import ENVELOPE, read_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.moving import closed_windows, start_moving_stats
-from tickloom.streaming.runtime import DEFAULT_TRIGGER, Run, await_input
-from tickloom.streaming.zscore import zscore_messages
+from tickloom.streaming.progress import await_input
+from tickloom.streaming.runtime import DEFAULT_TRIGGER, Run
+from tickloom.streaming.zscore import settled_instants, zscore_messages
 
 RESTART_AT = "2024-09-04T12:00:00Z"
 
 
 class Redelivery:
-    """A new folder topic into which captured messages are delivered by their arrival time."""
+    """A new folder topic into which captured messages are delivered by their arrival time.
+
+    A drill starts from nothing, so a folder that exists already is refused.
+    """
 
     def __init__(self, messages: DataFrame, path: str, cuts: Sequence[Column]):
         self._messages, self._cuts = messages, cuts
-        Location(messages.sparkSession, path).make_folder()
-        self.topic = FolderTopic(path)
+        self.topic = FolderTopic(OwnFolder(messages.sparkSession, path).path)
 
-    def deliver(self, piece: int) -> None:
-        """Publish the messages that were logged between cut ``piece - 1`` and cut ``piece``."""
+    def piece(self, number: int) -> DataFrame:
+        """The messages that were logged between cut ``number - 1`` and cut ``number``."""
         messages = self._messages
-        if piece > 0:
-            messages = messages.where(F.col("logged_at") >= self._cuts[piece - 1])
-        if piece < len(self._cuts):
-            messages = messages.where(F.col("logged_at") < self._cuts[piece])
-        self.topic.publish(messages, f"piece-{piece}")
+        if number > 0:
+            messages = messages.where(F.col("logged_at") >= self._cuts[number - 1])
+        if number < len(self._cuts):
+            messages = messages.where(F.col("logged_at") < self._cuts[number])
+        return messages
 
-    def delivered(self) -> int:
-        """How many messages the topic holds by now."""
-        return self.topic.read(self._messages.sparkSession).count()
+    def deliver(self, number: int) -> None:
+        """Publish one piece."""
+        self.topic.publish(self.piece(number), f"piece-{number}")
 
 
 def even_cuts(messages: DataFrame, pieces: int) -> list[Column]:
@@ -109,9 +113,12 @@ def zscore_restart(
     run = Run.backlog(folder)
     scores = FolderTopic(f"{folder}/zscores", f"{ENVELOPE}, published_in_run int")
     tables = ["tick_messages", "moving_messages"]
+
+    def messages_of_run(number: int, instants: DataFrame) -> DataFrame:
+        return zscore_messages(instants).withColumn("published_in_run", F.lit(number))
+
     for number, inputs in _two_runs(spark, data_dir, folder, tables, restart_at):
-        messages = zscore_messages(*inputs, run)
-        run.publish(messages.withColumn("published_in_run", F.lit(number)), scores)
+        run.publish(settled_instants(*inputs, run), scores, partial(messages_of_run, number))
     return published_scores(scores.read(spark), "published_in_run")
 
 
@@ -135,10 +142,10 @@ def moving_stats_live_lateness(
     ticks.deliver(0)
     query = start_moving_stats(spark, ticks.topic, statistics, live)
     try:
-        await_input(query, ticks.delivered())
+        last_batch = await_input(query, ticks.piece(0).count())
         for piece in range(1, pieces):
             ticks.deliver(piece)
-            await_input(query, ticks.delivered())
+            last_batch = await_input(query, ticks.piece(piece).count(), after=last_batch)
     finally:
         query.stop()
     # Publish what the last piece has closed without waiting for another trigger.

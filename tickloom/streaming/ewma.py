@@ -1,45 +1,45 @@
 """Scoring streamed ticks against an exponentially weighted mean and variance.
 
-Per-symbol state would hand a busy symbol's whole micro-batch to one task. Instead the stream only
-holds ticks back until the watermark has passed them, which needs no particular key, and each
-micro-batch is then scanned in order by the batch operator, which splits busy symbols. The means and
-variances after each micro-batch are a small table in the checkpoint.
+A symbol's state holds its mean and variance and the ticks that wait for the watermark, so one
+shuffle and one stateful operator usually do everything.
+
+A burst too large for that operator's task is set aside by the partitions that read it. The symbol's
+state then gets only the burst's last few thousand ticks. They determine the new mean and variance,
+because everything earlier is forgotten. The burst itself is scored by the batch operator, which
+splits it over many tasks.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import SECOND, interval
+from tickloom.functions.times import MILLISECOND
 from tickloom.horizons import TICK_LATENESS
-from tickloom.operators.groups import task_count
-from tickloom.operators.smoothing import DEFAULT_WEIGHT, last_states, smooth
+from tickloom.operators.arrays import column, group_numbers, sort_table
+from tickloom.operators.smoothing import (
+    DEFAULT_WEIGHT,
+    NOT_STARTED,
+    memory_length,
+    smooth,
+    smooth_prices,
+)
 from tickloom.sources.messages import decode_ticks
 from tickloom.sources.scratch import output_folder, persisted
 from tickloom.sources.tables import valid_ticks
 from tickloom.sources.topics import FolderTopic, Topic, captured_topic
 from tickloom.streaming.runtime import Delivery, Run
-from tickloom.streaming.state import CarriedTable
+from tickloom.streaming.state import Release, Turn, burst_rows, hold_until_due, set_aside
 
 _ORDER = ["event_time", "msg_offset"]
-_STATE = (
-    "symbol string, event_time timestamp, msg_offset bigint, price double, start_variance double"
-)
 _SCORED = (
     "msg_offset bigint, symbol string, event_time timestamp, ewma_price double, zscore_price double"
 )
-
-
-def _settled_ticks(messages: DataFrame, run: Run, lateness: int) -> DataFrame:
-    """The valid ticks, each second's held back until no more can arrive for it."""
-    ticks = valid_ticks(decode_ticks(messages)).select("symbol", *_ORDER, "price")
-    lane = F.pmod(F.xxhash64(*ticks.columns), F.lit(task_count(messages.sparkSession)))
-    return (
-        run.watermarked(ticks, "event_time", lateness)
-        .groupBy(F.window("event_time", interval(SECOND)), lane.alias("lane"))
-        .agg(F.collect_list(F.struct(*ticks.columns)).alias("ticks"))
-        .select(F.inline("ticks"))
-    )
+# A tick is released either with its results or, if it is part of a burst, with its price.
+_RELEASED_VALUES = ["ewma_price", "zscore_price", "price", "start_variance"]
 
 
 def start_ewma_scores(
@@ -51,20 +51,75 @@ def start_ewma_scores(
     lateness: int = TICK_LATENESS,
 ) -> StreamingQuery:
     """Publish each tick's z-score against its symbol's earlier ticks, recent ones counting most."""
-    states = CarriedTable(f"{run.checkpoint}/symbols", _STATE)
 
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
-        earlier = states.before(batch.sparkSession, delivery.number)
-        with (
-            persisted(batch) as settled,
-            persisted(smooth(earlier.unionByName(settled, True), _ORDER, weight)) as smoothed,
-        ):
-            scored = smoothed.where("start_variance IS NULL")
-            published = ["msg_offset", "symbol", "event_time", "ewma_price", "zscore_price"]
-            scores.publish(scored.select(*published), str(delivery))
-            states.save(last_states(smoothed, _ORDER), delivery.number)
-
-    return run.for_each_batch(_settled_ticks(run.read(spark, ticks), run, lateness), deliver)
+        published = ["msg_offset", "symbol", "event_time", "ewma_price", "zscore_price"]
+        with persisted(batch) as released:
+            scored = released.where("price IS NULL").select(published)
+            bursts = released.where("price IS NOT NULL").drop("ewma_price", "zscore_price")
+            if bursts.count():
+                scored = scored.union(smooth(bursts, _ORDER, weight).select(published))
+            scores.publish(scored, str(delivery))
+
+    valid = valid_ticks(decode_ticks(run.read(spark, ticks))).select("symbol", *_ORDER, "price")
+    values = ", ".join(f"{name} double" for name in _RELEASED_VALUES)
+    released = hold_until_due(
+        run.watermarked(valid, "event_time", lateness).withColumn("shard", F.lit(0)),
+        series=["symbol"],
+        lanes=run.lanes(spark),
+        split_by=["shard"],
+        combine=partial(_set_bursts_aside, burst_rows(spark), memory_length(weight), lateness),
+        fields={"event_time": np.int64, "msg_offset": np.int64, "price": float, "in_burst": bool},
+        release=partial(_score_due_ticks, weight),
+        output=f"event_time bigint, msg_offset bigint, {values}",
+    )
+    timed = released.withColumn("event_time", F.timestamp_micros("event_time"))
+    return run.for_each_batch(timed, deliver)
+
+
+def _set_bursts_aside(limit: int, tail: int, lateness: int, ticks: pa.Table) -> pa.Table:
+    """Set aside all but the ``tail`` of each symbol that has over ``limit`` more ticks than that.
+
+    Only ticks that the next watermark is sure to pass count, as those all fall due together.
+    """
+    if ticks.num_rows <= limit + tail:
+        return ticks.append_column("in_burst", pa.repeat(False, ticks.num_rows))
+    numbered = ticks.append_column("group", pa.array(group_numbers(ticks, ["symbol"])))
+    ticks = sort_table(numbered, ["group", *_ORDER])
+    symbols, times = column(ticks, "group"), column(ticks, "event_time")
+    passed = times <= times.max() - lateness - MILLISECOND
+    counts = np.bincount(symbols, passed)
+    in_burst = passed & (counts > limit + tail)[symbols]
+    followers = counts.cumsum()[symbols] - passed.cumsum()
+    marked = ticks.append_column("in_burst", pa.array(in_burst))
+    return set_aside(marked, in_burst & (followers >= tail))
+
+
+def _score_due_ticks(weight: float, turn: Turn) -> Release:
+    """The memory is the mean and the variance, each as the integer with the same bits."""
+    ticks = turn.timely_rows()
+    ticks = ticks[np.lexsort([ticks[name] for name in reversed(_ORDER)])]
+    due, waiting = np.split(ticks, [ticks["event_time"].searchsorted(turn.watermark, "right")])
+    rest = {"held": waiting, "wake_at": int(waiting["event_time"][0]) if len(waiting) else None}
+    _, shard = turn.key
+    if shard or not len(due):
+        return Release(_released(due, price=due["price"]), memory=turn.memory, **rest)
+
+    state = tuple(np.array(turn.memory, np.int64).view(float)) if turn.memory else NOT_STARTED
+    scores, means, new_state = smooth_prices(due["price"], state, weight)
+    if not due["in_burst"].any():
+        output = _released(due, ewma_price=means, zscore_price=scores)
+    else:
+        # The state goes first, at the epoch, before which no tick is ever in time.
+        resumed = np.insert(due, 0, (0, 0, state[0], True))
+        variances = np.append(state[1], np.full(len(due), np.nan))
+        output = _released(resumed, price=resumed["price"], start_variance=variances)
+    return Release(output, memory=np.array(new_state).view(np.int64).tolist(), **rest)
+
+
+def _released(ticks: np.ndarray, **values: np.ndarray) -> dict[str, np.ndarray]:
+    nulls = dict.fromkeys(_RELEASED_VALUES, np.full(len(ticks), np.nan))
+    return {name: ticks[name] for name in _ORDER} | nulls | values
 
 
 def ewma_zscore_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

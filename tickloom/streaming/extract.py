@@ -2,10 +2,13 @@
 
 import logging
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.sources.messages import (
     POLL_OUTCOMES,
@@ -17,7 +20,8 @@ from tickloom.sources.messages import (
 )
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.topics import FolderTopic, Topic, captured_topic
-from tickloom.streaming.runtime import Run, await_all, finished_batches
+from tickloom.streaming.progress import BatchListener
+from tickloom.streaming.runtime import Run, await_all
 
 _METRICS = "poll_outcomes"
 _log = logging.getLogger(__name__)
@@ -36,32 +40,40 @@ def start_extract(
     return run.publish(counted.where("outcome = 'tick'").select(*tick_message()), ticks)
 
 
-class FailureReport:
-    """Logs the responses that a running extract stage had to skip, and totals all outcomes."""
+@contextmanager
+def extracting(
+    spark: SparkSession, responses: Topic, ticks: Topic, run: Run, precision: int = TICK_PRECISION
+) -> Iterator[tuple[StreamingQuery, Counter]]:
+    """Run the stage for the length of a block, and log the responses that it has to skip.
 
-    def __init__(self, extract: StreamingQuery):
-        self._extract, self._last_batch = extract, -1
-        self.outcomes = Counter()
+    Gives the query and the totals of all outcomes, which are complete once the block has ended.
+    """
+    totals = Counter()
 
-    def update(self) -> None:
-        """Report the micro-batches that have finished since the previous call."""
-        for progress in finished_batches(self._extract, after=self._last_batch):
-            self._last_batch = progress.batchId
-            outcomes = progress.observedMetrics[_METRICS].asDict()
-            self.outcomes.update(outcomes)
-            ticks = outcomes.pop("tick")
+    def report(batch: StreamingQueryProgress) -> None:
+        if batch.name == run.checkpoint:
+            outcomes = batch.observedMetrics[_METRICS].asDict()
+            totals.update(outcomes)
+            published = outcomes.pop("tick")
             if any(outcomes.values()):
-                _log.warning("batch %d: %d ticks, skipped %s", progress.batchId, ticks, outcomes)
+                _log.warning("batch %d: %d ticks, skipped %s", batch.batchId, published, outcomes)
+
+    with BatchListener(spark, report) as listener:
+        extract = start_extract(spark, responses, ticks, run, precision)
+        try:
+            yield extract, totals
+        finally:
+            extract.stop()
+            listener.flush(extract)
 
 
 def run_extract(
     spark: SparkSession, responses: Topic, ticks: Topic, run: Run, precision: int = TICK_PRECISION
 ) -> Counter:
     """Turn poll responses into tick messages until the run ends, reporting those that failed."""
-    extract = start_extract(spark, responses, ticks, run, precision)
-    failures = FailureReport(extract)
-    await_all([extract], failures.update)
-    return failures.outcomes
+    with extracting(spark, responses, ticks, run, precision) as (extract, outcomes):
+        await_all([extract])
+    return outcomes
 
 
 def extract_ticks_stream(

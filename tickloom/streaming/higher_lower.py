@@ -1,148 +1,160 @@
-"""For each streamed tick, how soon the price next goes higher and how soon lower."""
+"""For each streamed tick, how soon the price next goes higher and how soon lower.
 
-from collections.abc import Sequence
+Ticks wait in the state of their symbol and block of time, where they are also answered. A partition
+that reads a burst of ticks for one symbol and block sets them aside in a shard of its own, and
+sends only each instant's low and high to the block. When such ticks fall due, the block releases
+its ticks as material, and the batch operator answers the burst from that in as many tasks as it
+needs. So busy symbols are split as they occur, without being named or counted beforehand.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MINUTE, SECOND
 from tickloom.horizons import TICK_LATENESS
-from tickloom.operators.groups import max_group_rows, overlapping_blocks
-from tickloom.operators.lookahead import DIRECTIONS, LOOK_AHEAD, first_above
-from tickloom.sources.messages import decode_ticks, decode_waits, wait_message
-from tickloom.sources.scratch import output_folder, persisted
+from tickloom.operators.arrays import column, group_numbers
+from tickloom.operators.groups import overlapping_blocks
+from tickloom.operators.lookahead import (
+    DIRECTIONS,
+    LOOK_AHEAD,
+    first_above,
+    first_moves,
+    window_seconds,
+)
+from tickloom.operators.lookups import look_up
+from tickloom.sources.messages import decode_ticks, wait_message
+from tickloom.sources.scratch import materialize, output_folder, persisted
 from tickloom.sources.tables import valid_ticks
 from tickloom.sources.topics import FolderTopic, Topic, captured_topic
 from tickloom.streaming.runtime import Delivery, Run
-from tickloom.streaming.state import Release, Turn, hold_until_due
+from tickloom.streaming.state import Release, Turn, burst_rows, hold_until_due, set_aside
+
+WAITS = (
+    "msg_offset bigint, symbol string, event_time timestamp,"
+    " higher_window double, lower_window double"
+)
 
-# State is kept per symbol and block of time, which spreads a long backlog.
 _BLOCK = 15 * MINUTE
-_SALTS = 8
 _TICK = ["msg_offset", "symbol", "event_time"]
+_WINDOWS = [f"{direction}_window" for direction in DIRECTIONS]
+# What a released row is: a tick with its waits, a tick that lacks them, or material to find them.
+_ANSWERED, _OPEN, _MATERIAL = range(3)
 
 
-def finished_waits(
-    messages: DataFrame,
+def start_higher_lower(
+    spark: SparkSession,
+    ticks: Topic,
+    higher: Topic,
+    lower: Topic,
     run: Run,
     look_ahead: int = LOOK_AHEAD,
     lateness: int = TICK_LATENESS,
-    busy_symbols: Sequence[str] = (),
-    salts: int = _SALTS,
-) -> DataFrame:
-    """A stream of valid ticks with ``higher_window`` and ``lower_window`` in seconds.
-
-    A tick is finished, and leaves the state, once the watermark has passed its whole look-ahead.
-    The ticks of ``busy_symbols`` are dealt out over ``salts`` shards, each of which also learns the
-    low and high of every instant. Neither setting may change while a checkpoint is in use.
+    table: str | None = None,
+) -> StreamingQuery:
+    """Publish each tick's wait for a higher and a lower price; the look-ahead if there is none.
+
+    A tick is published, and leaves the state, once the watermark has passed its whole look-ahead.
+    A ``table`` also receives both waits side by side, with the offset of their tick.
     """
-    ticks = valid_ticks(decode_ticks(messages)).select(*_TICK, "price")
-    timely = run.watermarked(ticks, "event_time", lateness)
+
+    def deliver(batch: DataFrame, delivery: Delivery) -> None:
+        with _all_waits(batch, look_ahead) as waits:
+            for direction, topic in zip(DIRECTIONS, (higher, lower)):
+                topic.publish(waits.select(*wait_message(direction)), str(delivery))
+            if table is not None:
+                FolderTopic(table, WAITS).publish(waits, str(delivery))
+
+    valid = valid_ticks(decode_ticks(run.read(spark, ticks))).select(*_TICK, "price")
+    timely = run.watermarked(valid, "event_time", lateness).withColumn("shard", F.lit(0))
     block = max(_BLOCK, 4 * look_ahead)
-    shards = F.when(F.col("symbol").isin(list(busy_symbols)), salts).otherwise(1)
-    own_shard = F.pmod(F.xxhash64(*ticks.columns), shards)
-    copies = (
-        overlapping_blocks(timely, "event_time", block=block, after=look_ahead)
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        .withColumn("at_home", F.col("at_home") & (F.col("shard") == own_shard))
-    )
-    finished = hold_until_due(
-        copies,
+    whole_numbers = dict.fromkeys(["msg_offset", "event_time"], np.int64)
+    released = hold_until_due(
+        overlapping_blocks(timely, "event_time", block=block, after=look_ahead),
         series=["symbol"],
-        lanes=run.lanes(messages.sparkSession),
+        lanes=run.lanes(spark),
         split_by=["block", "shard"],
-        combine=_thin_copies,
-        fields={"msg_offset": np.int64, "event_time": np.int64, "price": float, "at_home": bool},
+        combine=partial(_thin_out, burst_rows(spark)),
+        fields={**whole_numbers, "price": float, "asks": bool, "stands_in": bool},
         release=partial(_finish_ticks, look_ahead),
-        output="msg_offset bigint, event_time bigint, higher_window double, lower_window double",
+        output="role int, block bigint, msg_offset bigint, event_time bigint, price double,"
+        " higher_window double, lower_window double",
     )
-    return finished.withColumn("event_time", F.timestamp_micros("event_time"))
+    timed = released.withColumn("event_time", F.timestamp_micros("event_time"))
+    return run.for_each_batch(timed, deliver)
 
 
-def _thin_copies(ticks: pa.Table) -> pa.Table:
-    """A copy only serves as a match for others, and for that an instant's low and high suffice."""
-    instant = ["symbol", "block", "shard", "event_time", "at_home"]
-    copies = ticks.filter(pc.invert(ticks["at_home"])).group_by(instant, use_threads=False)
-    names = [*instant, "msg_offset", "price"]
-    extremes = [
-        copies.aggregate([("msg_offset", "min"), ("price", extreme)]).rename_columns(names)
-        for extreme in ("min", "max")
-    ]
-    originals = ticks.filter(ticks["at_home"])
-    return pa.concat_tables([originals, *extremes], promote_options="default")
+def _thin_out(limit: int, ticks: pa.Table) -> pa.Table:
+    """Set bursts aside. To serve as a match for others, an instant's low and high suffice."""
+    groups, at_home = group_numbers(ticks, ["symbol", "block"]), column(ticks, "at_home")
+    in_burst = at_home & (np.bincount(groups, at_home) > limit)[groups]
+    asking = set_aside(ticks, in_burst).filter(at_home).rename_columns({"at_home": "asks"})
+    thinned = [asking.append_column("stands_in", pa.repeat(False, asking.num_rows))]
+
+    instant = ["symbol", "block", "shard", "event_time"]
+    serving = ticks.filter(~at_home | in_burst).group_by([*instant, "at_home"], use_threads=False)
+    for extreme in ("min", "max"):
+        prices = serving.aggregate([("msg_offset", "min"), ("price", extreme)])
+        prices = prices.rename_columns([*instant, "stands_in", "msg_offset", "price"])
+        thinned.append(prices.append_column("asks", pa.repeat(False, prices.num_rows)))
+    return pa.concat_tables(thinned, promote_options="default")
 
 
 def _finish_ticks(look_ahead: int, turn: Turn) -> Release:
+    _, block, shard = turn.key
     ticks = turn.timely_rows()
     ticks = ticks[ticks["event_time"].argsort(kind="stable")]
-    times = ticks["event_time"]
-    finished, waiting = np.split(ticks, [times.searchsorted(turn.watermark - look_ahead)])
+    cut = ticks["event_time"].searchsorted(turn.watermark - look_ahead)
+    finished, waiting = ticks[:cut], ticks[cut:]
     wake_at = int(waiting["event_time"][0]) + look_ahead + 1 if len(waiting) else None
-    due = finished[finished["at_home"]]
-    if not len(due):
+    if not len(finished):
         return Release({}, waiting, wake_at)
 
-    output = {"msg_offset": due["msg_offset"], "event_time": due["event_time"]}
-    starts, stops = (times.searchsorted(due["event_time"] + by, "right") for by in (0, look_ahead))
-    for direction, sign in DIRECTIONS.items():
-        found = first_above(sign * ticks["price"], sign * due["price"], starts, stops)
-        wait = np.where(found < 0, look_ahead, times[found] - due["event_time"])
-        output[f"{direction}_window"] = wait / SECOND
-    return Release(output, waiting, wake_at)
+    due = finished[finished["asks"]]
+    rows = np.concatenate([due, ticks]) if finished["stands_in"].any() else due
+    roles = np.repeat([_OPEN if shard else _ANSWERED, _MATERIAL], [len(due), len(rows) - len(due)])
+    windows = np.full((len(DIRECTIONS), len(rows)), np.nan)
+    if not shard:
+        windows[:, : len(due)] = _waits(due, ticks, look_ahead)
+    output = {"role": roles, "block": np.full(len(rows), block)}
+    output |= {name: rows[name] for name in ("msg_offset", "event_time", "price")}
+    return Release(output | dict(zip(_WINDOWS, windows)), waiting, wake_at)
 
 
-def start_higher_lower(
-    spark: SparkSession,
-    ticks: Topic,
-    higher: Topic,
-    lower: Topic,
-    run: Run,
-    look_ahead: int = LOOK_AHEAD,
-    lateness: int = TICK_LATENESS,
-    busy_symbols: Sequence[str] = (),
-    salts: int = _SALTS,
-) -> StreamingQuery:
-    """Publish each tick's wait for a higher and a lower price; the look-ahead if there is none."""
-
-    def deliver(batch: DataFrame, delivery: Delivery) -> None:
-        with persisted(batch) as waits:
-            for direction, topic in zip(DIRECTIONS, (higher, lower)):
-                topic.publish(waits.select("msg_offset", *wait_message(direction)), str(delivery))
-
-    messages = run.read(spark, ticks)
-    finished = finished_waits(messages, run, look_ahead, lateness, busy_symbols, salts)
-    return run.for_each_batch(finished, deliver)
-
+def _waits(due: np.ndarray, ticks: np.ndarray, look_ahead: int) -> list[np.ndarray]:
+    """Per direction, the seconds from each due tick to its first match among the sorted ticks."""
+    times, waits = ticks["event_time"], []
+    starts, stops = (times.searchsorted(due["event_time"] + by, "right") for by in (0, look_ahead))
+    for sign in DIRECTIONS.values():
+        found = first_above(sign * ticks["price"], sign * due["price"], starts, stops)
+        waits.append(np.where(found < 0, look_ahead, times[found] - due["event_time"]) / SECOND)
+    return waits
 
-def dominant_symbols(messages: DataFrame, share: float = 0.2) -> list[str]:
-    """The few symbols that hold this share of a topic, and more messages than suit one task.
 
-    A wrong guess costs only time, so the symbol is picked out of the text without decoding it.
-    """
-    total = messages.count()
-    threshold = max(share * total, max_group_rows(messages.sparkSession))
-    if total <= threshold:
-        return []
-    symbol = F.regexp_extract("msg_value", r'"symbol"\s*:\s*"([^"]*)"', 1).alias("symbol")
-    dominant = messages.groupBy(symbol).count().where(F.col("count") > threshold)
-    return [row.symbol for row in dominant.collect()]
+@contextmanager
+def _all_waits(batch: DataFrame, look_ahead: int) -> Iterator[DataFrame]:
+    """A micro-batch's ticks with their waits, those of bursts included, for several readers."""
+    with persisted(batch) as released:
+        waits = released.where(F.col("role") == _ANSWERED).select(*_TICK, *_WINDOWS)
+        numbered = released.drop(*_WINDOWS).withColumn("tick_id", F.col("msg_offset"))
+        asking, material = (numbered.where(F.col("role") == role) for role in (_OPEN, _MATERIAL))
+        if asking.count():
+            moves = look_up(asking, material, first_moves(look_ahead))
+            windows = (window_seconds(direction, look_ahead) for direction in DIRECTIONS)
+            waits = waits.union(materialize(moves.select(*_TICK, *windows).toDF(*waits.columns)))
+        yield waits
 
 
 def higher_lower_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the captured ticks into the higher and lower topics, and return both side by side."""
     folder = output_folder(spark, output)
     higher, lower = (FolderTopic(f"{folder}/{direction}") for direction in DIRECTIONS)
-    ticks = captured_topic(data_dir, "tick_messages")
-    busy = dominant_symbols(ticks.read(spark))
-    start_higher_lower(spark, ticks, higher, lower, Run.backlog(folder), busy_symbols=busy)
-    lower_waits = decode_waits(lower.read(spark), "lower").select("msg_offset", "lower_window")
-    return (
-        decode_waits(higher.read(spark), "higher")
-        .select(*_TICK, "higher_window")
-        .join(lower_waits.hint("merge"), "msg_offset")
-    )
+    ticks, waits = captured_topic(data_dir, "tick_messages"), FolderTopic(f"{folder}/waits", WAITS)
+    start_higher_lower(spark, ticks, higher, lower, Run.backlog(folder), table=waits.path)
+    return waits.read(spark)

@@ -1,8 +1,9 @@
 """Recording how the running stages keep up, and spotting those that stall."""
 
 import time
+from collections import defaultdict, deque
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +21,14 @@ from tickloom.sources.topics import FolderTopic, Topic
 from tickloom.streaming.drills import Redelivery, even_cuts
 from tickloom.streaming.load import start_load
 from tickloom.streaming.moving import start_moving_stats
-from tickloom.streaming.runtime import (
-    LATEST_EVENT,
-    Run,
-    await_all,
-    catch_up,
-    finished_batches,
-    stop_all,
-)
+from tickloom.streaming.progress import BatchListener
+from tickloom.streaming.runtime import LATEST_EVENT, Run, await_all, catch_up, stop_all
+from tickloom.streaming.state import TALLY
 from tickloom.streaming.zscore import start_zscore
 
 STALL_AFTER = 2 * MINUTE
 
+_INPUT = "input_"
 _OBSERVATION = (
     "stage string, observed_at timestamp, is_active boolean, batches bigint, input_messages bigint,"
     " backlog_messages bigint, messages_per_second double, latest_event_time timestamp,"
@@ -59,10 +56,10 @@ class _Stage:
     name: str
     query: StreamingQuery
     inputs: Sequence[MeteredTopic]
-    last_batch: int = -1
     latest_event: int | None = None
     waiting_since: int | None = None
-    state: Sequence = field(default_factory=list)
+    state_rows: int = 0
+    state_bytes: int = 0
 
 
 class ProgressMonitor:
@@ -71,16 +68,31 @@ class ProgressMonitor:
     A stage is ``stalled`` if it has stopped, or has had a backlog for ``stall_after`` without
     finishing a micro-batch. The backlog is counted in the topics, so a stage that hangs and reports
     nothing is noticed too.
+
+    For the moving statistics, ``late_drops`` counts the ticks that missed a closed window and
+    ``state_rows`` the slots. The z-score stage merges equal rows, so there repeats count once.
+
+    Stages are started inside the monitor's ``with`` block, whose end stops them.
     """
 
     def __init__(self, spark: SparkSession, table: str, stall_after: int = STALL_AFTER):
         self._spark, self._table, self._stall_after = spark, table, stall_after
         self._stages: list[_Stage] = []
+        self._unrecorded: dict[str, deque[StreamingQueryProgress]] = defaultdict(deque)
+        self._listener = BatchListener(spark, self._hear)
+
+    def __enter__(self) -> "ProgressMonitor":
+        self._listener.__enter__()
+        return self
+
+    def __exit__(self, *error) -> None:
+        stop_all(self.queries)
+        self._listener.__exit__(*error)
 
     @staticmethod
     def meter(topics: Sequence[Topic]) -> list[MeteredTopic]:
         """The versions of a stage's input topics that it must be started with."""
-        return [MeteredTopic(topic, f"input_{index}") for index, topic in enumerate(topics)]
+        return [MeteredTopic(topic, f"{_INPUT}{index}") for index, topic in enumerate(topics)]
 
     def watch(self, name: str, query: StreamingQuery, inputs: Sequence[MeteredTopic]) -> None:
         """Include a started stage in all further records."""
@@ -101,8 +113,14 @@ class ProgressMonitor:
         """All recorded rows."""
         return self._spark.read.schema(_OBSERVATION).parquet(self._table)
 
+    def _hear(self, progress: StreamingQueryProgress) -> None:
+        if any(metric.startswith(_INPUT) for metric in progress.observedMetrics):
+            self._unrecorded[str(progress.runId)].append(progress)
+
     def _observe(self, stage: _Stage) -> dict:
-        batches = finished_batches(stage.query, after=stage.last_batch)
+        self._listener.flush(stage.query)
+        heard = self._unrecorded[str(stage.query.runId)]
+        batches = [heard.popleft() for _ in range(len(heard))]
         messages = sum(_advance(stage, progress) for progress in batches)
         backlog = sum(i.topic.read(self._spark, i.read_until).count() for i in stage.inputs)
         busy_ms = sum(progress.durationMs["triggerExecution"] for progress in batches)
@@ -113,7 +131,6 @@ class ProgressMonitor:
         elif batches or stage.waiting_since is None:
             stage.waiting_since = now
         overdue = stage.waiting_since is not None and now - stage.waiting_since > self._stall_after
-        operators = [operator for progress in batches for operator in progress.stateOperators]
         return {
             "stage": stage.name,
             "observed_at": now,
@@ -124,16 +141,26 @@ class ProgressMonitor:
             "messages_per_second": 1_000 * messages / busy_ms if busy_ms else None,
             "latest_event_time": stage.latest_event,
             "event_delay_s": stage.latest_event and (now - stage.latest_event) / SECOND,
-            "state_rows": sum(operator.numRowsTotal for operator in stage.state),
-            "state_bytes": sum(operator.memoryUsedBytes for operator in stage.state),
-            "late_drops": sum(operator.numRowsDroppedByWatermark for operator in operators),
+            "state_rows": stage.state_rows,
+            "state_bytes": stage.state_bytes,
+            "late_drops": sum(map(_late_drops, batches)),
             "stalled": overdue or not stage.query.isActive,
         }
 
 
+def _late_drops(progress: StreamingQueryProgress) -> int:
+    if TALLY in progress.observedMetrics:
+        return progress.observedMetrics[TALLY]["late_rows"] or 0
+    return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+
+
 def _advance(stage: _Stage, progress: StreamingQueryProgress) -> int:
     """Take note of one finished micro-batch and return how many messages it read."""
-    stage.last_batch, stage.state = progress.batchId, progress.stateOperators
+    stage.state_bytes = sum(operator.memoryUsedBytes for operator in progress.stateOperators)
+    if TALLY in progress.observedMetrics:
+        stage.state_rows += progress.observedMetrics[TALLY]["held_change"] or 0
+    else:
+        stage.state_rows = sum(operator.numRowsTotal for operator in progress.stateOperators)
     reported = (row.asDict().get(LATEST_EVENT) for row in progress.observedMetrics.values())
     stage.latest_event = max(filter(None, [stage.latest_event, *reported]), default=None)
     messages = 0
@@ -178,13 +205,10 @@ def run_monitored(
     stall_after: int = STALL_AFTER,
 ) -> None:
     """Run moving statistics, z-score and load, and keep recording their progress in a table."""
-    monitor = ProgressMonitor(spark, table, stall_after)
-    try:
+    with ProgressMonitor(spark, table, stall_after) as monitor:
         inputs, outputs = (ticks, statistics, scores), (statistics, scores, store)
         start_monitored_stages(spark, monitor, inputs, outputs, run)
         await_all(monitor.queries, monitor.record)
-    finally:
-        stop_all(monitor.queries)
 
 
 def stream_progress_monitor(
@@ -201,8 +225,7 @@ def stream_progress_monitor(
         FolderTopic(f"{folder}/zscores"),
         FolderCollections(f"{folder}/collections"),
     )
-    monitor = ProgressMonitor(spark, f"{folder}/progress")
-    try:
+    with ProgressMonitor(spark, f"{folder}/progress") as monitor:
         run = Run(f"{folder}/checkpoint", trigger=SECOND // 10)
         start_monitored_stages(spark, monitor, tuple(feed.topic for feed in feeds), outputs, run)
         for piece in range(pieces):
@@ -212,6 +235,4 @@ def stream_progress_monitor(
             for query in monitor.queries:
                 catch_up(query)
             monitor.record()
-    finally:
-        stop_all(monitor.queries)
     return monitor.history()

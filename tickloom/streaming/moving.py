@@ -3,7 +3,7 @@
 One windowed aggregation per horizon would keep 669 open windows per symbol and touch each for every
 tick. This stage keeps one summary per slot instead, in a single stateful operator, and assembles
 all horizons when the watermark closes an end. A late tick is still merged into its slot, so it
-misses only the windows that have closed.
+misses only the windows that have closed. The stage reports each tick that misses any.
 """
 
 from functools import partial
@@ -50,9 +50,7 @@ def closed_windows(
     block = reach * _HORIZONS_PER_BLOCK
     slot_start = floor_time("event_time", horizons.slide).alias("slot_start")
     ticks = valid_ticks(decode_ticks(messages)).select("symbol", "event_time", slot_start, "price")
-    # Spark drops what is behind the watermark, so the watermark trails by a whole longest horizon:
-    # it marks the ticks that are too late for every window.
-    timely = run.watermarked(ticks, "event_time", lateness + reach)
+    timely = run.watermarked(ticks, "event_time", lateness)
     closed = hold_until_due(
         overlapping_blocks(timely, "slot_start", block=block, before=reach - 1).drop("at_home"),
         series=["symbol"],
@@ -91,7 +89,7 @@ def _close_windows(horizons: Horizons, block: int, turn: Turn) -> Release:
     _, block_number = turn.key
     block_start, block_end = block_number * block, (block_number + 1) * block
     reach = horizons.longest.duration
-    closed_until = max(turn.watermark + reach, block_start)
+    closed_until = max(turn.watermark, block_start)
     (closed_earlier,) = turn.memory or [closed_until]
 
     def ends_with_tick(slots: np.ndarray, after: int, until: int) -> np.ndarray:
@@ -103,13 +101,17 @@ def _close_windows(horizons: Horizons, block: int, turn: Turn) -> Release:
     due = ends_with_tick(turn.held, closed_earlier, closed_until)
     output = _statistics(turn.held, due, horizons) if len(due) else {}
 
+    # Copies from the block before are counted there.
+    first_ends = turn.arrived["slot_start"] + horizons.slide
+    late = int(turn.arrived["n"][(first_ends > block_start) & (first_ends <= closed_until)].sum())
+
     slots = _one_per_slot(np.concatenate([turn.held, turn.arrived]))
     last_uses = np.minimum(slots["slot_start"] + reach, block_end)
     needed = slots[last_uses > closed_until]
     if not len(needed):
-        return Release(output, needed, wake_at=None)
+        return Release(output, needed, wake_at=None, late=late)
     next_end = ends_with_tick(needed, closed_until, block_end).min(initial=last_uses[-1])
-    return Release(output, needed, wake_at=int(next_end) - reach, memory=[int(closed_until)])
+    return Release(output, needed, int(next_end), memory=[int(closed_until)], late=late)
 
 
 def _summaries(slots: np.ndarray) -> Summaries:

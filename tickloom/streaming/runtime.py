@@ -8,7 +8,6 @@ from time import monotonic
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.functions.times import SECOND, interval
 from tickloom.operators.groups import SHUFFLE_PARTITIONS, task_count
@@ -97,9 +96,19 @@ class Run:
         latest = F.max(F.unix_micros(time)).alias(LATEST_EVENT)
         return timely.observe(f"watermark-{uuid.uuid4().hex}", latest)
 
-    def publish(self, rows: DataFrame, topic: Topic) -> StreamingQuery:
-        """Start appending a stream to a topic."""
-        return self._start(rows.sparkSession, topic.stream_writer(rows).outputMode("append"))
+    def publish(
+        self,
+        rows: DataFrame,
+        topic: Topic,
+        finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> StreamingQuery:
+        """Start appending a stream to a topic, each micro-batch as ``finish`` turns it out."""
+
+        def deliver(batch: DataFrame, delivery: Delivery) -> None:
+            topic.publish(finish(batch), str(delivery))
+
+        topic.create(rows.sparkSession)
+        return self.for_each_batch(rows, deliver)
 
     def for_each_batch(
         self, rows: DataFrame, deliver: Callable[[DataFrame, Delivery], None], mode: str = "append"
@@ -129,8 +138,8 @@ class Run:
         return spark.readStream.text(signals.path)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the query. A run without a trigger returns only when it has ended."""
-        writer = writer.option("checkpointLocation", self.checkpoint)
+        """Start the query, named by its checkpoint. Without a trigger, wait until it has ended."""
+        writer = writer.queryName(self.checkpoint).option("checkpointLocation", self.checkpoint)
         if self.trigger is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -184,19 +193,6 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
         query.stop()
 
 
-def finished_batches(query: StreamingQuery, after: int = -1) -> list[StreamingQueryProgress]:
-    """The reports of the query's recent micro-batches with a number above ``after``."""
-    recent = query.recentProgress
-    return [batch for batch in recent if batch.batchId > after and "addBatch" in batch.durationMs]
-
-
-def await_input(query: StreamingQuery, rows: int) -> None:
-    """Wait until the recent micro-batches of a live query have read this many rows."""
-    while sum(batch.numInputRows for batch in finished_batches(query)) < rows:
-        if query.awaitTermination(0.2):
-            raise RuntimeError("the stream was stopped before it had read its input")
-
-
 def catch_up(query: StreamingQuery) -> None:
     """Wait until a live query has processed everything that was published before this call.
 

@@ -9,21 +9,29 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import MILLISECOND
+from tickloom.functions.times import DAY, MILLISECOND
 from tickloom.operators.arrays import column
 from tickloom.operators.groups import max_group_rows
 from tickloom.session import ship_code_with_tasks
-from tickloom.sources.files import Location, OwnFolder
-from tickloom.sources.store import no_rows
+
+# The observed metric with a micro-batch's ``late_rows`` and the ``held_change`` of its state. Over
+# a run, the changes add up to the rows held by all lanes that the run has touched.
+TALLY = "tally"
 
 _LANE_STATE = (
-    "series array<struct<name array<string>, held binary, wake_at bigint, memory array<bigint>>>"
+    "series array<struct<name array<string>, held binary, wake_at bigint, memory array<bigint>>>,"
+    " tallied_in string"
 )
+# Packs bear a time centuries ahead, or Spark would drop late ones before their rows were counted.
+_NEVER_LATE = 100_000 * DAY
+# How many input partitions are expected to send a series their largest share at the same time.
+_SIMULTANEOUS_SENDERS = 32
 
 
 def combine_locally(
@@ -51,6 +59,17 @@ def combine_locally(
     return rows.mapInArrow(combine_partition, schema)
 
 
+def burst_rows(spark: SparkSession) -> int:
+    """How many rows one input partition may send to one series before it sets them aside."""
+    return max_group_rows(spark) // _SIMULTANEOUS_SENDERS
+
+
+def set_aside(rows: pa.Table, chosen: np.ndarray) -> pa.Table:
+    """Move the chosen rows from ``shard`` 0 to a shard that only this input partition uses."""
+    shards = pa.array(np.where(chosen, TaskContext.get().partitionId() + 1, 0), pa.int32())
+    return rows.set_column(rows.schema.get_field_index("shard"), "shard", shards)
+
+
 class Turn(NamedTuple):
     """What a series sees in one micro-batch. Rows are numpy records, times epoch microseconds."""
 
@@ -67,12 +86,16 @@ class Turn(NamedTuple):
 
 
 class Release(NamedTuple):
-    """The columns that a series publishes, what it keeps, and the watermark of its next turn."""
+    """The columns that a series publishes, what it keeps, and the watermark of its next turn.
+
+    ``late`` is how many of the arrived rows the stage reports as having come too late.
+    """
 
     output: Mapping[str, np.ndarray]
     held: np.ndarray
     wake_at: int | None
     memory: list[int] | None = None
+    late: int = 0
 
 
 def hold_until_due(
@@ -97,7 +120,8 @@ def hold_until_due(
     shuffle, and the series are hashed into ``lanes`` that each share one state key.
     """
     keys, record = [*series, *split_by], np.dtype(list(fields.items()))
-    nothing = np.empty(0, record)
+    nothing, this_run = np.empty(0, record), uuid.uuid4().hex
+    results = StructType.fromDDL(output).names
 
     def take_turns(
         key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
@@ -105,11 +129,12 @@ def hold_until_due(
         # Spark's own serializer triggers this notice for every batch, which would flood the logs.
         warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
         watermark = state.getCurrentWatermarkMs() * MILLISECOND
-        kept = _restore(state, record)
+        kept, tallied_in = _restore(state, record)
+        held_before = _held_rows(kept) if tallied_in == this_run else 0
         turns = {name: nothing for name, last in kept.items() if _is_due(last, watermark)}
         turns |= {} if state.hasTimedOut else _unpack(frames, series, record)
 
-        published = {}
+        published, late = {}, 0
         for name, arrived in turns.items():
             last = kept.pop(name, Release({}, nothing, None))
             result = release(Turn((*name, *key[1:]), last.held, arrived, last.memory, watermark))
@@ -117,21 +142,27 @@ def hold_until_due(
                 kept[name] = result
             if result.output:
                 published[name] = result.output
-        _store(state, kept)
-        if published:
-            yield _as_frame(series, published)
+            late += result.late
+        _store(state, kept, this_run)
+        # The lane's tally travels as one more row, which belongs to no series.
+        published[(None,) * len(series)] = dict.fromkeys(results, np.zeros(1, np.int8))
+        tally = {"late_rows": late, "held_change": _held_rows(kept) - held_before}
+        yield _as_frame(series, published, tally)
 
     # The schema carries the mark by which Spark knows the watermarked column.
     pack = StructType(list(rows.select(*keys, "event_time").schema)).add("records", "binary")
     packs = combine_locally(rows, lambda table: _pack(combine(table), keys, record), pack)
     laned = packs.withColumn("lane", F.pmod(F.xxhash64(*series), F.lit(lanes)))
-    return laned.groupBy("lane", *split_by).applyInPandasWithState(
+    names = ", ".join(f"{name} string" for name in series)
+    released = laned.groupBy("lane", *split_by).applyInPandasWithState(
         take_turns,
-        ", ".join([*(f"{name} string" for name in series), output]),
+        f"{names}, {output}, late_rows bigint, held_change bigint",
         _LANE_STATE,
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+    totals = (F.sum(name).alias(name) for name in ("late_rows", "held_change"))
+    return released.observe(TALLY, *totals).dropna(subset=series[0]).select(*series, *results)
 
 
 def _pack(rows: pa.Table, keys: Sequence[str], record: np.dtype) -> pa.Table:
@@ -143,7 +174,9 @@ def _pack(rows: pa.Table, keys: Sequence[str], record: np.dtype) -> pa.Table:
         [("event_time", "max"), ("row", "list")]
     )
     packed = [records[members].tobytes() for members in packs["row_list"].to_numpy()]
-    return packs.drop_columns("row_list").append_column("records", pa.array(packed, pa.binary()))
+    times = pa.array(column(packs, "event_time_max").clip(_NEVER_LATE), pa.timestamp("us", "UTC"))
+    contents = pa.array(packed, pa.binary())
+    return packs.select(keys).append_column("event_time", times).append_column("records", contents)
 
 
 def _unpack(
@@ -160,58 +193,37 @@ def _is_due(last: Release, watermark: int) -> bool:
     return last.wake_at is not None and last.wake_at <= watermark
 
 
-def _restore(state: GroupState, record: np.dtype) -> dict[tuple, Release]:
-    (entries,) = state.get if state.exists else ([],)
-    return {
+def _held_rows(kept: Mapping[tuple, Release]) -> int:
+    return sum(len(last.held) for last in kept.values())
+
+
+def _restore(state: GroupState, record: np.dtype) -> tuple[dict[tuple, Release], str | None]:
+    entries, tallied_in = state.get if state.exists else ([], None)
+    kept = {
         tuple(name): Release({}, np.frombuffer(held, record), wake_at, memory)
         for name, held, wake_at, memory in entries
     }
+    return kept, tallied_in
 
 
-def _store(state: GroupState, kept: Mapping[tuple, Release]) -> None:
+def _store(state: GroupState, kept: Mapping[tuple, Release], run: str) -> None:
     if not kept:
         state.remove()
         return
-    state.update(([(name, k.held.tobytes(), k.wake_at, k.memory) for name, k in kept.items()],))
+    state.update(([(name, k.held.tobytes(), k.wake_at, k.memory) for name, k in kept.items()], run))
     if alarms := [last.wake_at for last in kept.values() if last.wake_at is not None]:
         # A timeout fires once the watermark is strictly beyond it.
         timeout = (min(alarms) - 1) // MILLISECOND
         state.setTimeoutTimestamp(max(timeout, state.getCurrentWatermarkMs(), 1))
 
 
-def _as_frame(series: Sequence[str], outputs: Mapping[tuple, Mapping]) -> pd.DataFrame:
+def _as_frame(
+    series: Sequence[str], outputs: Mapping[tuple, Mapping], in_last_row: Mapping[str, int]
+) -> pd.DataFrame:
     columns = list(next(iter(outputs.values())))
     lengths = [len(output[columns[0]]) for output in outputs.values()]
     names = np.array(list(outputs), dtype=object).repeat(lengths, axis=0)
     values = {name: np.concatenate([each[name] for each in outputs.values()]) for name in columns}
+    zeros = np.zeros(len(names) - 1, np.int64)
+    values |= {name: np.append(zeros, value) for name, value in in_last_row.items()}
     return pd.DataFrame({**dict(zip(series, names.T)), **values}, copy=False)
-
-
-class CarriedTable:
-    """A table that each micro-batch hands to the next, kept beside the stream's checkpoint.
-
-    A micro-batch that is run again finds the same predecessor, so it gives the same result.
-    """
-
-    def __init__(self, path: str, schema: str):
-        self._path, self._schema = path, schema
-        self._saved: list[OwnFolder] = []
-
-    def before(self, spark: SparkSession, batch: int) -> DataFrame:
-        """What the preceding micro-batch saved; nothing before the first."""
-        if batch == 0:
-            return no_rows(spark, self._schema)
-        root = Location(spark, self._path)
-        for name in root.names():
-            if name.startswith(f"{batch - 1}-") and (root / name).is_complete():
-                return spark.read.schema(self._schema).parquet((root / name).path)
-        raise FileNotFoundError(f"{self._path} has lost what micro-batch {batch - 1} saved")
-
-    def save(self, rows: DataFrame, batch: int) -> None:
-        """Save this micro-batch's table, and drop this run's tables that no restart can need."""
-        folder = OwnFolder(rows.sparkSession, f"{self._path}/{batch}-{uuid.uuid4().hex}")
-        rows.write.mode("append").parquet(folder.path)
-        folder.mark_complete()
-        self._saved.append(folder)
-        while len(self._saved) > 2:
-            self._saved.pop(0).remove()
