@@ -78,7 +78,7 @@ def test_references_white_space_and_inline_markup():
 
 
 def test_paths_that_tie_and_repeated_paragraphs_all_stay():
-    page = '<div class="a"><p>Same text.<p>Same text.</div><div class="b"><p>Same text.<p>Same text.'
+    page = '<div class="a">{0}{0}</div><div class="b">{0}{0}'.format("<p>Same text.")
     assert main_text(page).split("\n\n") == ["Same text."] * 4
 
 

@@ -107,7 +107,8 @@ def test_page_texts(spark, medium_sample):
 
 def test_held_out_languages(spark, medium_sample, sample):
     rows = by_id(queries.document_languages(spark, medium_sample))
-    assert [row["held_out"] for row in rows] == [crc32(b"%d" % d["doc_id"]) % 5 == 0 for d in sample]
+    folds = [crc32(b"%d" % document["doc_id"]) % 5 for document in sample]
+    assert [row["held_out"] for row in rows] == [fold == 0 for fold in folds]
     right = [row["lang_pred"] == d["lang"] for row, d in zip(rows, sample) if row["held_out"]]
     assert sum(right) >= 0.99 * len(right) > 100
     assert all(0 <= row["score"] <= 1 for row in rows)

@@ -23,7 +23,7 @@ from tickloom.llm.substrings import remove_repeated_passages
 from tickloom.llm.tables import SCHEMAS
 
 
-def assert_matches_counting_all_windows(spark, texts, window, **options):
+def assert_matches_brute_force(spark, texts, window, **options):
     rows = by_id(remove_repeated_passages(documents(spark, texts), window, **options))
     for row, expected in zip(rows, brute_force.without_repeats(texts, window), strict=True):
         removed = {n for span in row["removed_spans"] for n in range(span["start"], span["end"])}
@@ -35,8 +35,8 @@ def assert_matches_counting_all_windows(spark, texts, window, **options):
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("ab", max_size=30).map(" ".join), max_size=5), st.integers(1, 7))
 def test_long_factors_cover_the_repeated_windows(texts, window):
-    covered = [set() for _ in texts]
-    for text, start, end in zip(*ReferenceBlock(pa.array(texts, pa.string()), window).long_factors()):
+    block, covered = ReferenceBlock(pa.array(texts, pa.string()), window), [set() for _ in texts]
+    for text, start, end in zip(*block.long_factors()):
         covered[text].update(range(start, end))
     assert covered == [removed for _, removed, _ in brute_force.without_repeats(texts, window)]
 
@@ -60,7 +60,7 @@ def test_passages_around_the_window_length_and_odd_texts(spark):
         "to and fro " * 20_000,
         *ODD_TEXTS * 2,
     ]
-    removed = assert_matches_counting_all_windows(spark, texts, 35)
+    removed = assert_matches_brute_force(spark, texts, 35)
     assert removed[:9] == [115, 0, 35, 0, 80, 80, 0, 36, 60_000]
 
 
@@ -69,11 +69,11 @@ def test_common_lines_and_few_different_words(spark, window, block_segments):
     chance, line = random.Random(5), words(5, 14)
     texts = [" ".join(chance.choices("ab", k=chance.randint(0, 60))) for _ in range(60)]
     texts += [" ".join([*words(n, 9), *line[: 8 + n % 7], *words(f"{n}", 9)]) for n in range(60)]
-    assert any(assert_matches_counting_all_windows(spark, texts, window, block_segments=block_segments))
+    assert any(assert_matches_brute_force(spark, texts, window, block_segments=block_segments))
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (1, "x y z"), (None, "q b c"), (None, "p q r"), (None, None)]
+    rows = [(1, "a b c"), (1, "a b c"), (1, "x y z"), (None, "q b c"), (None, "p q r"), ()]
     odd = with_clashing_columns(table(spark, SCHEMAS["documents"], rows))
     assert counted(remove_repeated_passages(odd, 2), "doc_id", "text") == {
         (1, ""): 2,

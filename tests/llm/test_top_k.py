@@ -38,7 +38,8 @@ def test_a_third_of_copies_and_mixed_lengths_in_small_blocks(spark):
 def test_many_ties_and_scores_beyond_the_precision_of_floats(spark, largest):
     matrix = largest - np.random.default_rng(2).integers(0, 3, (300, 5))
     vectors = list(enumerate(matrix.tolist()))
-    assert search(spark, vectors[:9], vectors, 7) == brute_force.top_products(vectors[:9], vectors, 7)
+    found = search(spark, vectors[:9], vectors, 7)
+    assert found == brute_force.top_products(vectors[:9], vectors, 7)
 
 
 def test_odd_rows(spark):

@@ -53,7 +53,8 @@ def test_spans_cover_the_marked_words_of_their_own_text(texts):
     marked = np.array(["a" in word for text in split(texts) for word in text], bool)
     for text, spans in zip(split(texts), words_of(texts).spans(marked).to_pylist(), strict=True):
         flags = "".join("x" if "a" in word else "." for word in text)
-        assert [tuple(span.values()) for span in spans] == [m.span() for m in re.finditer("x+", flags)]
+        expected = [match.span() for match in re.finditer("x+", flags)]
+        assert [tuple(span.values()) for span in spans] == expected
 
 
 @generated

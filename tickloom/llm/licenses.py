@@ -108,7 +108,7 @@ def _catalog(templates: DataFrame, matching: Matching) -> DataFrame:
     size = F.size("shingles")
     sets = sets.withColumn("needed", F.ceil(size * Decimal(str(matching.containment))).cast("int"))
 
-    # At worst a window holds just the needed shingles, and those of other templates everywhere else.
+    # At worst a window holds just the needed shingles, and otherwise those of other templates.
     similarity = F.min(F.col("needed") / (2 * F.col("stride") + size - F.col("needed")))
     bands = F.log(F.lit(matching.miss_probability)) / F.log1p(-(similarity**matching.band_rows))
     scales = sets.groupBy("stride").agg(
@@ -122,11 +122,12 @@ def _spelled() -> Column:
 
 
 def _windows(documents: DataFrame, catalog: DataFrame, matching: Matching) -> DataFrame:
-    """The windows with enough known ``shingles`` for some template, and where those are ``placed``."""
+    """The windows with enough known ``shingles`` for a template, and where those are ``placed``."""
     scale = ["stride", "least_needed", "bands"]
     known = catalog.select(*scale, F.explode("shingles").alias("spelled"))
     # Hashing the words one after another gives a document's shingle this key without spelling it.
-    known = _small(known.select(*scale, F.xxhash64(F.split("spelled", " ")).alias("key")).distinct())
+    key = F.xxhash64(F.split("spelled", " ")).alias("key")
+    known = _small(known.select(*scale, key).distinct())
     texts = documents.select(document_key().alias("document"), "text")
     shingles = _shingled(texts, matching.shingle_words).withColumn("key", F.xxhash64("shingle"))
 

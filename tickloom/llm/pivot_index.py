@@ -94,7 +94,8 @@ def build_index(vectors: DataFrame) -> PivotIndex | None:
     def key(batch: pa.RecordBatch) -> Columns:
         matrix = as_matrix(batch["vector"], width)
         distances = _distances(matrix, shared.get())
-        return *batch.columns, distances.argmin(axis=1), distances.min(axis=1), squared_lengths(matrix)
+        nearest = distances.argmin(axis=1), distances.min(axis=1)
+        return *batch.columns, *nearest, squared_lengths(matrix)
 
     schema = "vec_id bigint, vector array<bigint>, pivot int, distance double, square double"
     keyed = map_slices(vectors, key, schema, texts=(), row_bytes=len(pivots) + width)

@@ -121,7 +121,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document the words in repeated runs of 35 words, and a digest of the text without them."""
+    """Per document the words in repeated runs of 35 words, and a digest of all other words."""
     documents = _for_all_cores(spark, data_dir, "documents")
     return remove_repeated_passages(documents, window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")

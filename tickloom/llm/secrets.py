@@ -84,7 +84,7 @@ def scan_secrets(
     that is kept from run to run. Without one, the run starts an empty ledger of its own.
 
     Every row is returned, repeated ones too, and null or empty texts have no findings. The other
-    columns, such as a path and a revision, may hold anything. A ``findings`` among them is replaced.
+    columns, such as a path and a revision, may hold anything; a ``findings`` is replaced.
     """
     if not rules or len(set(rules)) < len(rules):
         raise ValueError("give at least one rule, and each only once")
@@ -116,7 +116,7 @@ def _due_rules(contents: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) ->
 
 
 def _matches(rule: Rule) -> Column:
-    """Each match's ``size``, the ``step`` from the previous match's end to its own, and its fate."""
+    """Each match's ``size``, the ``step`` from the last match's end to its own, and its fate."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
@@ -134,7 +134,8 @@ def _matches(rule: Rule) -> Column:
         )
 
     due = F.array_contains("rules", rule.version) & text.contains(rule.keyword)
-    return F.when(due & text.rlike(rule.pattern), F.transform(pieces, measured)).otherwise(F.array())
+    matches = F.when(due & text.rlike(rule.pattern), F.transform(pieces, measured))
+    return matches.otherwise(F.array())
 
 
 def _scanned(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:

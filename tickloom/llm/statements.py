@@ -54,7 +54,8 @@ WITH worded AS (
     SELECT doc_id, item_id::varchar AS item, unnest(range(start, start + size)) AS word
     FROM document_windows JOIN item_windows USING (passage)
 )
-SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit,
+    count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
     n_hit > 0 AS contaminated
 FROM worded LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
@@ -68,7 +69,8 @@ WITH vectors AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::bigint AS score
     FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::int AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::int AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 20
 """
@@ -78,8 +80,9 @@ WITH worded AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), passages AS (
-    SELECT doc_id, unnest(range(1, len(words) - 33)) AS start,
-        unnest([array_to_string(words[i:i + 34], ' ') FOR i IN range(1, len(words) - 33)]) AS passage
+    SELECT doc_id, unnest(range(1, len(words) - 33)) AS start, unnest(
+        [array_to_string(words[i:i + 34], ' ') FOR i IN range(1, len(words) - 33)]
+    ) AS passage
     FROM worded
 ), repeated AS (
     SELECT doc_id, start FROM passages QUALIFY count(*) OVER (PARTITION BY passage) > 1
