@@ -16,6 +16,8 @@ from tickloom.sources.tables import SCHEMAS, table_path
 # Scores divide by small deviations, so they may also be off by a little in absolute terms.
 _RELATIVE = 1e-8
 _ABSOLUTE = {"z": 1e-6, "max_diff_bp": 1e-6, "slope": 1e-9, "intercept": 1e-9, "mean_z": 1e-12}
+# MACD is a small difference of two prices.
+_ABSOLUTE |= {"macd": 1e-9}
 
 
 def run_sql(data_dir: str, statement: str, **more_tables: pa.Table) -> pa.Table:

@@ -19,10 +19,12 @@ SPLITTING_JOBS = [
     "higher_lower_backfill",
     "higher_lower_stream",
     "higher_lower_unbounded",
+    "momentum_indicators",
     "rising_chains",
     "robust_zscore_outliers",
     "sigma_clipped_stats",
     "stale_price_runs",
+    "zscore_distribution_drift",
     "zscore_forward_returns",
     "zscore_round_trips",
     "zscore_trailing_per_tick",

@@ -25,7 +25,7 @@ from tickloom.functions.times import SECOND
 from tickloom.horizons import Horizons
 from tickloom.operators.groups import MAX_GROUP_ROWS_SETTING
 from tickloom.sources.documents import FolderCollections
-from tickloom.sources.messages import decode_moving, decode_waits, window_entries
+from tickloom.sources.messages import decode_moving, decode_ticks, decode_waits, window_entries
 from tickloom.sources.tables import SCHEMAS, table_path
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.alerts import start_alerts
@@ -237,7 +237,7 @@ def test_windows_count_exactly_the_ticks_that_came_before_they_closed(spark, tmp
     horizons = Horizons.parse(["10s", "20s"], "5s")
     sent, last_watermark, ticks = ticks_in_disorder(tmp_path)
     run = Run.backlog(str(tmp_path))
-    closed = closed_windows(run.read(spark, ticks), run, horizons)
+    closed = closed_windows(decode_ticks(run.read(spark, ticks)), run, horizons)
     output = FolderTopic(str(tmp_path / "output"), closed.schema)
     run.publish(closed, output)
     windows = output.read(spark)

@@ -19,6 +19,7 @@ from tickloom.sources.topics import parse_topic
 from tickloom.streaming.alerts import start_alerts
 from tickloom.streaming.baseline import start_baseline_scores
 from tickloom.streaming.chain import run_chain
+from tickloom.streaming.cutover import run_cutover
 from tickloom.streaming.ewma import start_ewma_scores
 from tickloom.streaming.extract import run_extract
 from tickloom.streaming.feed import start_dedup, start_sessions, start_top_movers
@@ -45,6 +46,7 @@ STAGES = {
     "load": Stage(start_load, ["scores"]),
     "higher-lower": Stage(start_higher_lower, ["ticks"], ["higher", "lower"]),
     "chain": Stage(run_chain, ["responses"], ["ticks", "statistics", "scores"]),
+    "cutover": Stage(run_cutover, ["ticks"], ["statistics", "scores"]),
     "monitored": Stage(run_monitored, ["ticks"], ["statistics", "scores"]),
     "every-tick": Stage(start_every_tick_scores, ["ticks", "statistics"], ["scores"]),
     "ewma": Stage(start_ewma_scores, ["ticks"], ["scores"]),
@@ -82,6 +84,7 @@ OPTIONS = {
     "salts": (int, "how many tasks share the simultaneous ticks of one symbol"),
     "pieces": (int, "in how many pieces the captured messages are delivered"),
     "day": (datetime.date.fromisoformat, "the one UTC day to rebuild, such as 2024-01-31"),
+    "cutoff": (str, "documents before this zoned ISO time are replaced by summaries"),
     "train_before": (str, "models learn from what lies before this zoned ISO time"),
     "restart_at": (str, "the stage is stopped when messages logged at this zoned ISO time are due"),
 }

@@ -45,11 +45,21 @@ def smooth_prices(
     return scores, means, (float(means[-1]), float(variances[-1]))
 
 
+def weighted_means(values: np.ndarray, weight: float, mean: float) -> np.ndarray:
+    """The mean after each value. A ``mean`` of NaN starts at the first value that is a number."""
+    waiting = np.isnan(values).sum()
+    if waiting == len(values):
+        return values
+    start = values[waiting] if math.isnan(mean) else mean
+    means = _decaying_sums(np.append(start, weight * values[waiting:]), weight)
+    return np.append(values[:waiting], means[1:])
+
+
 def _decaying_sums(terms: np.ndarray, weight: float) -> np.ndarray:
     """``sums[i] = (1 - weight) * sums[i - 1] + terms[i]``. Each pass doubles the terms covered."""
     sums, covered = terms.copy(), 1
-    while covered < min(len(sums), memory_length(weight)):
-        sums[covered:] += (1 - weight) ** covered * sums[:-covered]
+    while covered < len(sums) and (factor := (1 - weight) ** covered):
+        sums[covered:] += factor * sums[:-covered]
         covered *= 2
     return sums
 

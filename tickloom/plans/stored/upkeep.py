@@ -30,6 +30,12 @@ def _published(messages: DataFrame, labels: Sequence[str]) -> DataFrame:
     return score_entries(keyed(decode_zscores(messages)), labels)
 
 
+def latest_entries(messages: DataFrame, labels: Sequence[str] = STANDARD_LABELS) -> DataFrame:
+    """Per symbol, time and label the score of the last entry that was published for it."""
+    newest = F.max_by("zscore_price", F.struct("msg_offset", "position")).alias("zscore_price")
+    return _published(messages, labels).groupBy(*SCORE_KEY).agg(newest)
+
+
 def collection_store(path: str) -> PartitionedTable:
     """A folder per horizon and within it per day, so a merge rewrites only the days it touches."""
     return PartitionedTable.by_day(path, "collection", "day")
@@ -77,8 +83,7 @@ def upsert_scores(
             )
         )
 
-    newest = F.max_by("zscore_price", F.struct("msg_offset", "position")).alias("zscore_price")
-    incoming = _published(messages, labels).groupBy(*SCORE_KEY).agg(newest)
+    incoming = latest_entries(messages, labels)
     store.merge(materialize(_filed(incoming, prefix, from_topic=True)), combine)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.sources.files import Location, OwnFolder
+from tickloom.sources.scratch import materialize
 
 # Readers skip folders whose names begin with an underscore.
 _PENDING = "_rewrites"
@@ -111,6 +112,15 @@ class PartitionedTable:
         self._swap_in(spark.read.schema(changes.schema).parquet(pending.path))
         pending.remove()
 
+    def insert(self, rows: DataFrame) -> None:
+        """Add materialized rows, and leave each partition that gets any as few large files."""
+        columns = list(self.partition_by)
+        stored, _ = self.partitions_of(rows, rows.schema)
+        filled = materialize(stored.select(columns).distinct())
+        additions = rows.join(filled, columns, "semi")
+        self.merge(additions, lambda old, new: old.unionByName(new).hint("rebalance", *columns))
+        self.replace_partitions(rows.join(filled, columns, "anti"))
+
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert ``changes``, replacing stored rows that have the same non-null key."""
         self.merge(changes, lambda old, new: old.join(new, list(key), "anti").unionByName(new))

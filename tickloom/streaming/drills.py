@@ -15,7 +15,13 @@ from tickloom.functions.times import instant
 from tickloom.horizons import STANDARD
 from tickloom.operators.sliding import per_horizon
 from tickloom.sources.files import OwnFolder
-from tickloom.sources.messages import MISSING, decode_moving, published_scores, window_entries
+from tickloom.sources.messages import (
+    MISSING,
+    decode_moving,
+    decode_ticks,
+    published_scores,
+    window_entries,
+)
 from tickloom.sources.scratch import output_folder
 from tickloom.sources.tables import ENVELOPE, read_table
 from tickloom.sources.topics import FolderTopic
@@ -82,7 +88,8 @@ def moving_stats_restart(
     folder = output_folder(spark, output)
     run = Run.backlog(folder)
     for number, (ticks,) in _two_runs(spark, data_dir, folder, ["tick_messages"], restart_at):
-        windows = closed_windows(ticks, run).withColumn("closed_in_run", F.lit(number))
+        closed = closed_windows(decode_ticks(ticks), run)
+        windows = closed.withColumn("closed_in_run", F.lit(number))
         published = FolderTopic(f"{folder}/windows", windows.schema)
         run.publish(windows, published)
     entries = per_horizon(STANDARD, tick_count="count", avg_price="avg", std_price="std")
@@ -117,8 +124,9 @@ def zscore_restart(
     def messages_of_run(number: int, instants: DataFrame) -> DataFrame:
         return zscore_messages(instants).withColumn("published_in_run", F.lit(number))
 
-    for number, inputs in _two_runs(spark, data_dir, folder, tables, restart_at):
-        run.publish(settled_instants(*inputs, run), scores, partial(messages_of_run, number))
+    for number, (ticks, statistics) in _two_runs(spark, data_dir, folder, tables, restart_at):
+        instants = settled_instants(decode_ticks(ticks), statistics, run)
+        run.publish(instants, scores, partial(messages_of_run, number))
     return published_scores(scores.read(spark), "published_in_run")
 
 

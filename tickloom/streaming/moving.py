@@ -39,9 +39,9 @@ _HORIZONS_PER_BLOCK = 24
 
 
 def closed_windows(
-    messages: DataFrame, run: Run, horizons: Horizons = STANDARD, lateness: int = TICK_LATENESS
+    decoded: DataFrame, run: Run, horizons: Horizons = STANDARD, lateness: int = TICK_LATENESS
 ) -> DataFrame:
-    """A stream of ``symbol``, ``window_end`` and ``count_``, ``avg_`` and ``std_<label>``.
+    """From streamed ticks: ``symbol``, ``window_end`` and ``count_``, ``avg_`` and ``std_<label>``.
 
     An end closes once some tick is ``lateness`` beyond it, and gives a row if its shortest window
     holds a tick.
@@ -49,12 +49,12 @@ def closed_windows(
     reach = horizons.longest.duration
     block = reach * _HORIZONS_PER_BLOCK
     slot_start = floor_time("event_time", horizons.slide).alias("slot_start")
-    ticks = valid_ticks(decode_ticks(messages)).select("symbol", "event_time", slot_start, "price")
+    ticks = valid_ticks(decoded).select("symbol", "event_time", slot_start, "price")
     timely = run.watermarked(ticks, "event_time", lateness)
     closed = hold_until_due(
         overlapping_blocks(timely, "slot_start", block=block, before=reach - 1).drop("at_home"),
         series=["symbol"],
-        lanes=run.lanes(messages.sparkSession),
+        lanes=run.lanes(decoded.sparkSession),
         split_by=["block"],
         combine=_summarise_slots,
         fields={"slot_start": np.int64, "n": np.int64, "mean": float, "m2": float},
@@ -143,7 +143,7 @@ def start_moving_stats(
     lateness: int = TICK_LATENESS,
 ) -> StreamingQuery:
     """Publish each symbol's mean and deviation over all horizons at every window end."""
-    windows = closed_windows(run.read(spark, ticks), run, horizons, lateness)
+    windows = closed_windows(decode_ticks(run.read(spark, ticks)), run, horizons, lateness)
     return run.publish(windows.select(*moving_message(horizons.labels)), statistics)
 
 
