@@ -1,4 +1,4 @@
-"""The cutover, retention and backup across stops and reruns, and the survey of payloads.
+"""The cutover, retention and backup across stops and reruns, and the census of payloads.
 
 The broken payloads are made up for these tests.
 """

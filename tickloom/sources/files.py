@@ -26,6 +26,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def is_mounted(self) -> bool:
         """Whether the path is a plain one of the operating system."""
         return self._files.getUri().getScheme() == "file"
