@@ -40,6 +40,13 @@ LAYOUTS = {
         f'<div class="a1">{MENU}</div><div class="b2">Buy it now</div><div class="c3">{TITLE}'
         f'<div class="d4">{BODY}</div><div class="e5">Share this</div></div><div>© The site</div>'
     ),
+    "comments under a heading": (
+        f'<div class="a">{TITLE}{BODY}<h3>Comments (9)</h3>{f"<div><p>{LONG}</div>" * 9}</div>'
+    ),
+    "comments with authors": (
+        f'<div class="a"><div class="b">{TITLE}{BODY}</div>'
+        f'<div class="c">{f"<div><b>nobody</b><p>{LONG}</div>" * 9}</div></div>'
+    ),
     "a table": (
         f'<table><tr><td class="l">{MENU}<td class="m">{TITLE}{BODY}'
         '<tr><td class="f">© The site</table>'
@@ -67,6 +74,13 @@ def test_ratios_alone_find_an_article_without_a_title():
     assert main_text(page).split("\n\n") == BLOCKS[1:]
 
 
+def test_sections_after_an_introduction_are_no_comments():
+    section = f'<div class="part"><h2>A heading</h2><p>{LONG}<ul><li>An item</ul></div>'
+    page = f'<div class="story">{TITLE}<p>{LONG}<p>{LONG}{section * 3}</div>'
+    sections = ["A heading", LONG, "An item"] * 3
+    assert main_text(page).split("\n\n") == [BLOCKS[0], LONG, LONG, *sections]
+
+
 def test_a_tiny_article_beats_long_furniture():
     page = f'<div class="ad">{LONG}</div><article><h1>A</h1><p>B.</article><footer>{LONG}</footer>'
     assert main_text(page) == "A\n\nB."

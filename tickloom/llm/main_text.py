@@ -10,9 +10,9 @@ markup says what is furniture or where the article lies, only the remaining path
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, takewhile
 from statistics import fmean
 
 import pyarrow as pa
@@ -22,7 +22,15 @@ from tickloom.llm.batches import Columns, with_computed
 from tickloom.llm.html_blocks import HEADINGS, Block, Element, Page
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।،؟]")
+# The headings under which English, German, French and Spanish pages begin their reader comments.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|kommentare?|commentaires?|comentarios?)( ?\(\d+\)|:)?"
+    r"|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 _ARTICLE_TAGS = ("article", "main")
+# What structures the sections of an article without being a sentence.
+_SECTION_TAGS = frozenset("h2 h3 li dt dd td th pre figcaption".split())
 # The weight of the running text around a path in its smoothed ratios.
 _SMOOTHING = 0.6
 # The part of a page around its title must hold this share of the text to count as the article's.
@@ -50,8 +58,7 @@ def main_text(html: str, threshold: float = 0.3) -> str:
     Character references are decoded, white space in a block becomes one space, and the blocks are
     joined in page order by an empty line. Paths that tie are all taken.
     """
-    page = Page(html)
-    blocks, title = _candidates(page)
+    blocks, title = _candidates(Page(html))
     paths = _tag_paths(blocks)
     scores = _fused_scores(paths)
     least = threshold * max(scores.values(), default=0)
@@ -125,6 +132,7 @@ def _candidates(page: Page) -> tuple[list[Block], Block | None]:
     title = title or next((block for block in headlines if block.element not in furniture), None)
 
     is_open = [block is title or block.element not in furniture for block in page.blocks]
+    _close_comments(page.blocks, is_open, page.blocks.index(title) if title else 0)
     lengths = (
         len(block.text) * (1 - block.link_share) * (free and block.element.tag not in HEADINGS)
         for block, free in zip(page.blocks, is_open)
@@ -145,6 +153,39 @@ def _candidates(page: Page) -> tuple[list[Block], Block | None]:
     return [page.blocks[number] for number in numbers if is_open[number]], title
 
 
+def _close_comments(blocks: list[Block], is_open: list[bool], start: int) -> None:
+    """Rule out reader comments that no tag or class names, once a running text has ended.
+
+    They follow a telling heading, or else form a list of like records that each name an author.
+    """
+    following = [number for number in range(start, len(blocks)) if is_open[number]]
+    paragraphs, article = Counter(), None
+    for block in (blocks[number] for number in following):
+        paragraphs[block.element.flow] += _is_paragraph(block)
+        if paragraphs[block.element.flow] > 1:
+            article = block.element.flow
+            break
+    later = list(takewhile(lambda n: blocks[n].element.flow != article, reversed(following)))
+    if article is None or not later:
+        return
+
+    labels = Counter(
+        blocks[number].element.flow
+        for number in later
+        if not _is_paragraph(blocks[number]) and blocks[number].element.tag not in _SECTION_TAGS
+    )
+    earlier = following[-len(later) - 1]
+    headings = (n for n in (*later, earlier) if _COMMENTS_HEADING.fullmatch(blocks[n].text))
+    first_comment = min(headings, default=len(blocks))
+    for number in (*later, earlier):
+        is_open[number] = number < first_comment and labels[blocks[number].element.flow] < 2
+
+
+def _is_paragraph(block: Block) -> bool:
+    is_prose = block.element.tag not in HEADINGS and block.link_share < 0.5
+    return is_prose and bool(_PUNCTUATION.search(block.text[-5:]))
+
+
 def _enclosing_articles(page: Page) -> dict[Element | None, Element | None]:
     """For each element the nearest ``article`` or ``main`` around it, itself included."""
     articles = {None: None}
