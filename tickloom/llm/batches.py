@@ -42,7 +42,7 @@ class Shared(Generic[Value]):
 
 
 def arrow_schema(schema: str) -> pa.Schema:
-    """A schema in DDL as Arrow's. Only the driver process can parse DDL."""
+    """A schema in DDL as Arrow's. This needs a session, so tasks cannot call it."""
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

@@ -21,8 +21,8 @@ def content_digest(text: Column) -> Column:
 class ContentStore:
     """A Parquet folder that only grows, and in which every row is true on its own.
 
-    An append that fails halfway therefore leaves less work for the next run and no damage. Runs
-    side by side may store a row twice, which readers have to allow for.
+    An append that fails halfway therefore does no damage, but the next one may store a row twice,
+    which readers have to allow for. One job at a time may append.
     """
 
     path: str
