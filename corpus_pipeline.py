@@ -21,7 +21,7 @@ from tickloom.llm.decontamination import find_contamination
 from tickloom.llm.language import UNDETERMINED, identify_languages, train_language_model
 from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.secrets import redacted, scan_secrets
-from tickloom.llm.tables import checkpoint_step, read_corpus_table
+from tickloom.llm.tables import checkpoint_step, read_corpus_table, read_for_all_cores
 from tickloom.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -88,7 +88,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_for_all_cores(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = checkpoint_step(spark, partial(stage, spark, docs, sf_dir))
     return docs

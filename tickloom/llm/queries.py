@@ -12,17 +12,16 @@ from tickloom.llm.minhash import Resemblance
 from tickloom.llm.near_duplicates import find_near_duplicates
 from tickloom.llm.secrets import BASE_RULES, scan_secrets
 from tickloom.llm.substrings import remove_repeated_passages
-from tickloom.llm.tables import read_corpus_table
+from tickloom.llm.tables import read_corpus_table, read_for_all_cores
 from tickloom.llm.token_counts import count_tokens
 from tickloom.llm.top_k import quantized, top_inner_products
-from tickloom.sources.tables import leaves_cores_idle, spread
 
 CONTEXT_TOKENS = 2048
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its group of texts that share 85 % of their three-word shingles."""
-    documents = _for_all_cores(spark, data_dir, "documents")
+    documents = read_for_all_cores(spark, data_dir, "documents")
     return find_near_duplicates(documents, Resemblance(shingle_words=3, similarity=0.85))
 
 
@@ -47,7 +46,7 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Per document its number of tokens, and digests of its ids and of the text they decode to."""
-    documents = _for_all_cores(spark, data_dir, "documents")
+    documents = read_for_all_cores(spark, data_dir, "documents")
     return encode_documents(documents, tokenizer, decode=True).select(
         "doc_id",
         "n_tokens",
@@ -60,14 +59,14 @@ def token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None, cache: str | None = None
 ) -> DataFrame:
     """Per document its bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
-    counts = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer, cache)
+    counts = count_tokens(read_for_all_cores(spark, data_dir, "documents"), tokenizer, cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its licenses, and its notices as ``license:start:end`` counted in words."""
     spans = F.transform("notices", lambda n: F.concat_ws(":", n["license"], n["start"], n["end"]))
-    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+    return scan_licenses(read_for_all_cores(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("notices").cast("bigint").alias("n_notices"),
         F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("licenses"),
@@ -78,7 +77,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the words that lie in ten-word windows of benchmark items, and those items."""
-    documents = _for_all_cores(spark, data_dir, "documents")
+    documents = read_for_all_cores(spark, data_dir, "documents")
     return find_contamination(documents, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -91,7 +90,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page its main text and that text's length in code points."""
-    pages = extract_main_text(_for_all_cores(spark, data_dir, "pages"))
+    pages = extract_main_text(read_for_all_cores(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
@@ -101,7 +100,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     A document without an id belongs to neither part: it is not learned from, and its flag is null.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    documents = _for_all_cores(spark, data_dir, "documents").withColumn("held_out", held_out)
+    documents = read_for_all_cores(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = train_language_model(documents.where("NOT held_out"))
     return identify_languages(documents, model).select(
         "doc_id",
@@ -122,13 +121,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the words in repeated runs of 35 words, and a digest of all other words."""
-    documents = _for_all_cores(spark, data_dir, "documents")
+    documents = read_for_all_cores(spark, data_dir, "documents")
     return remove_repeated_passages(documents, window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
-
-
-def _for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table, dealt out if it is so small that its scan would leave cores idle."""
-    rows = read_corpus_table(spark, data_dir, name)
-    return spread(rows) if leaves_cores_idle(rows) else rows

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.session import session_settings
+from tickloom.sources.files import Location
 from tickloom.sources.scratch import materialize, new_scratch, scratch_scope
-from tickloom.sources.tables import table_path
+from tickloom.sources.tables import spread, table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -17,6 +18,7 @@ SCHEMAS = {
 }
 DOCUMENT_KEY = "struct<id_hash: bigint, text_hash: bigint>"
 
+_SMALL_BYTES_PER_CORE = 1 << 24
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -25,6 +27,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table, dealt out if it is so small that its scan would leave cores idle."""
+    rows, cores = read_corpus_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    stored = Location(spark, table_path(data_dir, name))
+    is_small = len(rows.inputFiles()) < cores and stored.size() < cores * _SMALL_BYTES_PER_CORE
+    return spread(rows) if is_small else rows
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column in which null has become the empty text."""
     return F.coalesce(column, F.lit(""))
@@ -49,7 +59,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder and free the shuffle files that led to them."""
+    """Write rows to the shared checkpoint folder and free the shuffle files that led to them.
+
+    Totals per key also go through here before they are joined back to their rows. Spark splits a
+    hot key of a join, but only if no aggregation shares the join's stage.
+    """
     with session_settings(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows)
 
