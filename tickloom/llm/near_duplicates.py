@@ -28,7 +28,7 @@ TILE_SHINGLES = 1 << 18
 _LINKS = "low bigint, high bigint"
 # Short texts weigh at least this much, which also bounds the number of nodes in a tile.
 _LEAST_WEIGHT = 1 << 10
-# Another round of stars follows as long as the last one left at most this share of the crowding.
+# Another pass of stars follows as long as the last one left at most this share of the crowding.
 _WORTHWHILE_SHRINKING = 0.75
 
 
@@ -87,7 +87,7 @@ def _with_keepers(documents: DataFrame, resemblance: Resemblance, tile: int) ->
         .withColumn("node", F.monotonically_increasing_id())
     )
     rooted = _with_roots(nodes, _linked_roots(nodes, texts, resemblance, tile))
-    keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
+    keepers = checkpoint(rooted.groupBy("root").agg(F.min("first").alias("keeper")))
     by_set = rooted.join(keepers, "root").select("set_digest", "keeper")
     joined = sketches.join(by_set, "set_digest", "left")
     return joined.withColumn("keeper", F.coalesce("keeper", itself))
@@ -99,20 +99,22 @@ def _linked_roots(
     """Each ``node`` that is linked to a smaller one, and the ``root`` of its component."""
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
     members = nodes.select("node", weight, F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
-    members = checkpoint(members.join(shared, "bucket", "semi")).withColumn("root", F.col("node"))
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.document")
+    spokes = _spokes(members.withColumn("root", F.col("node")))
+    candidates = spokes.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
+    wanted = nodes.join(candidates, "node").select("node", "first.document")
     texts = documents.select("document", "text").dropDuplicates(["document"])
     texts = checkpoint(texts.join(wanted, "document").select("node", "text"))
 
     roots, crowding = no_rows(nodes.sparkSession, "node bigint, root bigint"), math.inf
     while True:
-        spokes = _spokes(members)
         roots = _joined(roots, _confirmed(spokes, texts, resemblance))
-        members = checkpoint(_in_open_buckets(spokes.select("bucket", "node", "weight"), roots))
+        members = _in_open_buckets(_with_roots(spokes.select("bucket", "node", "weight"), roots))
+        if members is None:
+            return roots
         before, crowding = crowding, _crowding(members, tile)
         if not 0 < crowding <= before * _WORTHWHILE_SHRINKING:
             return _joined(roots, _links_of_strays(members, texts, resemblance, tile))
+        spokes = _spokes(members)
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -131,10 +133,13 @@ def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 def _spokes(members: DataFrame) -> DataFrame:
     """All members but each bucket's smallest, with that ``centre`` and its root."""
-    centres = members.groupBy("bucket").agg(
-        F.min("node").alias("centre"), F.min_by("root", "node").alias("centre_root")
+    buckets = members.groupBy("bucket").agg(
+        F.min("node").alias("centre"),
+        F.min_by("root", "node").alias("centre_root"),
+        F.count("*").alias("size"),
     )
-    return members.join(centres, "bucket").where("node != centre")
+    centres = checkpoint(buckets.where("size > 1").drop("size"))
+    return checkpoint(members.join(centres, "bucket").where("node != centre"))
 
 
 def _confirmed(spokes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -153,13 +158,13 @@ def _confirmed(spokes: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     return map_slices(pairs, confirm, _LINKS, ("text", "centre_text"))
 
 
-def _in_open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the ``main`` one of each bucket."""
-    members = _with_roots(members, roots)
+def _in_open_buckets(members: DataFrame) -> DataFrame | None:
+    """The members of buckets that span several components, with the ``main`` one; None if none."""
     parts = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
     main = F.max(F.struct("weight", "root"))["root"].alias("main")
-    buckets = parts.groupBy("bucket").agg(main, F.count("*").alias("parts")).where("parts > 1")
-    return members.join(buckets.drop("parts"), "bucket")
+    buckets = parts.groupBy("bucket").agg(main, F.count("*").alias("parts"))
+    open_buckets = checkpoint(buckets.where("parts > 1").drop("parts"))
+    return None if open_buckets.isEmpty() else checkpoint(members.join(open_buckets, "bucket"))
 
 
 def _crowding(members: DataFrame, tile: int) -> int:
@@ -186,7 +191,7 @@ def _links_of_strays(
     own = F.when(stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
     partners = F.sequence(F.lit(0), F.when(stray, strays + mains).otherwise(strays) - 1)
     cells = (
-        pooled.join(sizes, "main")
+        pooled.join(checkpoint(sizes), "main")
         .join(texts, "node")
         .select("main", "root", "text", own.alias("own"), F.explode(partners).alias("other"))
         .where("own != other")
