@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Columns, arrow_schema, map_slices
 from tickloom.llm.lempel_ziv import ReferenceBlock
-from tickloom.llm.spans import SPANS
+from tickloom.llm.spans import SPANS, merged
 from tickloom.llm.tables import DOCUMENT_KEY, checkpoint, document_key
 from tickloom.llm.words import BETWEEN_SPACES, Words, combine, covered, ranges, run_hashes
 from tickloom.operators.arrays import bundles
@@ -50,18 +50,24 @@ def remove_repeated_passages(
         raise ValueError("a window holds at least one word")
     texts = documents.select("doc_id", "text", document_key()).toDF("doc_id", "text", "document")
     segments = _segments(texts, window)
-    repeated = segments.groupBy("seed").count().where("count > 1")
-    segments = checkpoint(segments.join(repeated, "seed", "semi"))
+    repeated = segments.groupBy("seed").agg(F.sum("repeats").alias("uses")).where("uses > 1")
+    segments = checkpoint(segments.join(checkpoint(repeated.select("seed")), "seed", "semi"))
 
     pieces = checkpoint(_pieces(segments, texts, window, block_segments))
-    factors = _factors(pieces, window)
-    span = F.expr("struct(first + start AS start, first + end AS end)")
-    spans = segments.join(factors, _SEGMENT).groupBy("document").agg(F.collect_set(span))
-    return _without_spans(texts.join(spans.toDF("document", "spans"), "document", "left"))
+    # A segment that follows itself is covered wholly, and so are all its repeats.
+    further = (F.col("repeats") - 1) * (F.col("size") - window + 1)
+    start, end = F.col("first") + F.col("start"), F.col("first") + F.col("end") + further
+    span = F.struct(start.alias("start"), end.alias("end"))
+    factored = segments.join(_factors(pieces, window), _SEGMENT)
+    spans = factored.groupBy("document").agg(merged(F.collect_set(span)).alias("spans"))
+    return _without_spans(texts.join(checkpoint(spans), "document", "left"))
 
 
 def _segments(texts: DataFrame, window: int) -> DataFrame:
-    """Each run of windows with one seed: where it lies, and fingerprints of seed and content."""
+    """Each run of windows with one seed: where it lies, and fingerprints of seed and content.
+
+    Periodic text would give a segment for every period, so equal neighbours count as ``repeats``.
+    """
     seed_words = -(-window // 3)
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -75,11 +81,14 @@ def _segments(texts: DataFrame, window: int) -> DataFrame:
         first, owners = starts[opening], owners[opening]
         # All windows of a segment hold its seed, so the first and the last cover it.
         contents = combine(combine(windows[first], windows[first + more]), more.view(np.uint64))
-        fingerprints = seeds[chosen[opening]].view(np.int64), contents.view(np.int64)
-        place = batch["document"].take(owners), first - words.first[owners], window + more
-        return *fingerprints, *place
-
-    schema = f"seed bigint, content bigint, document {DOCUMENT_KEY}, first int, size int"
+        new = np.flatnonzero(np.diff(owners, prepend=-1) | (np.roll(contents, 1) != contents))
+        first, owners, repeats = first[new], owners[new], np.diff(new, append=len(contents))
+        fingerprints = seeds[chosen[opening[new]]].view(np.int64), contents[new].view(np.int64)
+        place = batch["document"].take(owners), first - words.first[owners], window + more[new]
+        return *fingerprints, *place, repeats
+
+    place = f"document {DOCUMENT_KEY}, first int, size int"
+    schema = f"seed bigint, content bigint, {place}, repeats int"
     return map_slices(texts.select("document", "text"), cut, schema)
 
 
@@ -97,10 +106,11 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 def _pieces(segments: DataFrame, texts: DataFrame, window: int, block_segments: int) -> DataFrame:
     """The ``words`` of each distinct segment, or of each of its windows, and their ``block``."""
     home = F.min(F.struct("document", "first", "size")).alias("home")
-    distinct = segments.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), home)
+    distinct = checkpoint(segments.groupBy(*_SEGMENT).agg(F.sum("repeats").alias("copies"), home))
     seeds = distinct.groupBy("seed").agg((F.count("*") > block_segments).alias("crowded"))
+    marked = distinct.join(checkpoint(seeds.where("crowded")), "seed", "left").fillna(False)
     order = F.struct(*_SEGMENT, "copies", "crowded", "home.first", "home.size")
-    wanted = distinct.join(seeds, "seed").groupBy("home.document").agg(F.collect_list(order))
+    wanted = marked.groupBy("home.document").agg(F.collect_list(order))
 
     def cut(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"], BETWEEN_SPACES)
@@ -134,7 +144,9 @@ def _factors(pieces: DataFrame, window: int) -> DataFrame:
             keys = (block[name].to_numpy()[texts[own]] for name in ("key_hash", "piece"))
             yield pa.record_batch([*keys, starts[own], ends[own]], schema=fields)
 
-    distinct = pieces.groupBy("block", "piece", "words").agg(F.sum("copies").alias("copies"))
+    key = ["block", "piece", "words"]
+    windows = pieces.where("crowded").groupBy(*key).agg(F.sum("copies"))
+    distinct = pieces.where("NOT crowded").select(*key, "copies").union(windows)
     blocks = distinct.withColumnRenamed("block", "key_hash").repartition("key_hash")
     factors = blocks.sortWithinPartitions("key_hash").mapInArrow(parse, schema)
     placed = pieces.join(factors, ["block", "piece"])
