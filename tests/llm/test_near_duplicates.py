@@ -1,6 +1,7 @@
 """Near-duplicate groups equal those of comparing all pairs."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -17,8 +18,9 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
+from tickloom.llm import near_duplicates
 from tickloom.llm.minhash import Resemblance, Sketcher
-from tickloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tickloom.llm.near_duplicates import TILE_SHINGLES, drop_near_duplicates, find_near_duplicates
 from tickloom.llm.tables import SCHEMAS
 
 THREE_WORDS = Resemblance(shingle_words=3, similarity=0.85)
@@ -66,11 +68,21 @@ def test_links_that_no_first_centre_shows_are_found_across_tiles(spark):
     assert components == [number // 2 * 2 for number in range(60)]
 
 
-def test_a_large_loose_group(spark):
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    template = [prose(part, 24) for part in range(6)]
+    texts = [f" field{number} ".join(template) for number in range(300)]
+    with mock.patch.object(near_duplicates, "_links_of_strays", side_effect=AssertionError):
+        components = assert_matches_all_pairs(spark, texts, THREE_WORDS, tile_shingles=20_000)
+    assert components == list(range(300))
+
+
+@pytest.mark.parametrize("tile", [TILE_SHINGLES, 20_000])
+def test_a_large_loose_group(spark, tile):
     family, chance = [words(3, 150)], random.Random(3)
     for _ in range(300):
         family.append(edited(chance.choice(family[:30]), chance, chance.randint(0, 5)))
-    components = assert_matches_all_pairs(spark, list(map(" ".join, family)), THREE_WORDS)
+    texts = list(map(" ".join, family))
+    components = assert_matches_all_pairs(spark, texts, THREE_WORDS, tile_shingles=tile)
     assert 5 < len(set(components)) < 100
 
 

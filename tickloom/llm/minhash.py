@@ -10,15 +10,19 @@ import hashlib
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from tickloom.llm.batches import SLICE_BYTES, Columns, bounded_slices, byte_lengths
 from tickloom.llm.words import BETWEEN_SPACES_LOWERED, Words, combine, mix, run_hashes
 
 SKETCH = "n_shingles bigint, set_digest binary, buckets array<bigint>"
 
+Sizes = TypeVar("Sizes", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -46,7 +50,7 @@ class Resemblance:
         in_one_band = self.similarity**self.band_rows
         return math.ceil(math.log(self.miss_probability) / math.log1p(-in_one_band))
 
-    def linked(self, shared: np.ndarray, total: np.ndarray) -> np.ndarray:
+    def linked(self, shared: Sizes, total: Sizes) -> Sizes:
         """Whether two sets are similar enough, given their common and their summed sizes."""
         least = Fraction(self.similarity).limit_denominator(1_000_000)
         return shared * least.denominator >= (total - shared) * least.numerator

@@ -8,6 +8,9 @@ other nodes have ended up in one component has nothing more to tell. In the few
 every stray node outside the main component becomes a centre too. That happens inside tasks, on
 tiles of bounded size, and only links that join two components leave them. So no link is lost to
 the stars, and no bucket is ever capped, expanded into pairs or held by one task.
+
+Pages from one template can crowd a bucket with strays. Such buckets first lose the nodes that have
+too many shingles of their own to be linked at all, and get new stars around their plainest nodes.
 """
 
 import math
@@ -97,9 +100,8 @@ def _linked_roots(
     nodes: DataFrame, documents: DataFrame, resemblance: Resemblance, tile: int
 ) -> DataFrame:
     """Each ``node`` that is linked to a smaller one, and the ``root`` of its component."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    members = nodes.select("node", weight, F.explode("buckets").alias("bucket"))
-    spokes = _spokes(members.withColumn("root", F.col("node")))
+    members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    spokes = _spokes(members.withColumn("root", F.col("node")), centre_by="node")
     candidates = spokes.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
     wanted = nodes.join(candidates, "node").select("node", "first.document")
     texts = documents.select("document", "text").dropDuplicates(["document"])
@@ -108,13 +110,13 @@ def _linked_roots(
     roots, crowding = no_rows(nodes.sparkSession, "node bigint, root bigint"), math.inf
     while True:
         roots = _joined(roots, _confirmed(spokes, texts, resemblance))
-        members = _in_open_buckets(_with_roots(spokes.select("bucket", "node", "weight"), roots))
+        members = _in_open_buckets(spokes, roots)
         if members is None:
             return roots
         before, crowding = crowding, _crowding(members, tile)
         if not 0 < crowding <= before * _WORTHWHILE_SHRINKING:
             return _joined(roots, _links_of_strays(members, texts, resemblance, tile))
-        spokes = _spokes(members)
+        spokes = _spokes(_linkable(members, texts, resemblance), centre_by="oddness")
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -131,11 +133,11 @@ def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     return checkpoint(moved.selectExpr("node", "coalesce(target, root) AS root").union(moves))
 
 
-def _spokes(members: DataFrame) -> DataFrame:
-    """All members but each bucket's smallest, with that ``centre`` and its root."""
+def _spokes(members: DataFrame, centre_by: str) -> DataFrame:
+    """All members but each bucket's first by some column, with that ``centre`` and its root."""
     buckets = members.groupBy("bucket").agg(
-        F.min("node").alias("centre"),
-        F.min_by("root", "node").alias("centre_root"),
+        F.min_by("node", centre_by).alias("centre"),
+        F.min_by("root", centre_by).alias("centre_root"),
         F.count("*").alias("size"),
     )
     centres = checkpoint(buckets.where("size > 1").drop("size"))
@@ -158,8 +160,10 @@ def _confirmed(spokes: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     return map_slices(pairs, confirm, _LINKS, ("text", "centre_text"))
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame | None:
+def _in_open_buckets(spokes: DataFrame, roots: DataFrame) -> DataFrame | None:
     """The members of buckets that span several components, with the ``main`` one; None if none."""
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
+    members = _with_roots(spokes.select("bucket", "node", "n_shingles", weight), roots)
     parts = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
     main = F.max(F.struct("weight", "root"))["root"].alias("main")
     buckets = parts.groupBy("bucket").agg(main, F.count("*").alias("parts"))
@@ -173,6 +177,33 @@ def _crowding(members: DataFrame, tile: int) -> int:
     return strays.where(F.col("weight") > tile).agg(F.sum("weight")).first()[0] or 0
 
 
+def _linkable(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members that could still be linked within their pool, and the ``oddness`` of each.
+
+    A pool is all buckets with one main component. A node shares at most the shingles that another
+    node of the pool has too, and its partner brings along at least as many as the smallest.
+    """
+
+    def shingles_of(batch: pa.Array) -> Columns:
+        return [[shingles.view(np.int64) for shingles in resemblance.shingle_sets(batch)]]
+
+    pooled = checkpoint(members.select("main", "node", "n_shingles").distinct())
+    sets = with_computed(pooled.join(texts, "node"), "text", shingles_of, "shingles array<bigint>")
+    uses = sets.select("main", "node", F.explode("shingles").alias("shingle"))
+    only_user = F.when(F.count("*") == 1, F.min("node")).alias("node")
+    owners = uses.groupBy("main", "shingle").agg(only_user).dropna()
+    private = owners.groupBy("main", "node").agg(F.count("*").alias("own"))
+    pooled = checkpoint(pooled.join(private, ["main", "node"], "left").fillna({"own": 0}))
+
+    least = pooled.groupBy("main").agg(F.min("n_shingles"), F.min("own"))
+    bounded = pooled.join(checkpoint(least.toDF("main", "smallest", "fewest_own")), "main")
+    shared = F.col("n_shingles") - F.col("own")
+    total = F.col("n_shingles") + F.greatest("smallest", shared + F.col("fewest_own"))
+    oddness = (F.shiftleft("own", 32) + F.hash("node")).alias("oddness")
+    hopeful = bounded.where(resemblance.linked(shared, total)).select("main", "node", oddness)
+    return members.join(checkpoint(hopeful), ["main", "node"])
+
+
 def _links_of_strays(
     members: DataFrame, texts: DataFrame, resemblance: Resemblance, tile: int
 ) -> DataFrame:
