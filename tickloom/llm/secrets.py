@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.content_store import ContentStore, content_digest, with_one_text
 from tickloom.llm.spans import replaced
-from tickloom.llm.tables import unused_name, whole_text
+from tickloom.llm.tables import checkpoint, unused_name, whole_text
 from tickloom.sources.scratch import output_folder
 
 LEDGER = (
@@ -97,7 +97,7 @@ def scan_secrets(
         store.append(_scanned(unseen, rules))
 
     key, found = unused_name(versions, "digest"), unused_name(versions, "found")
-    known = _findings(store.read(spark), rules).toDF(key, found)
+    known = checkpoint(_findings(store.read(spark), rules).toDF(key, found))
     joined = versions.withColumn(key, digest).join(known, key, "left")
     return joined.withColumn("findings", F.coalesce(found, F.array())).drop(key, found)
 
