@@ -27,8 +27,10 @@ class Topic(Protocol):
     Rows to publish have ``msg_key`` and ``msg_value``, or are plain records with a ``symbol``.
     """
 
-    def read_stream(self, spark: SparkSession, limit_batches: bool = True) -> DataFrame:
-        """All messages from the start, and those still to come."""
+    def read_stream(
+        self, spark: SparkSession, limit_batches: bool = True, live: bool = False
+    ) -> DataFrame:
+        """All messages from the start. A ``live`` reader stays for those still to come."""
 
     def read(self, spark: SparkSession, logged_after: int | None = None) -> DataFrame:
         """The messages so far, optionally only those after an epoch time in microseconds."""
@@ -53,7 +55,9 @@ class FolderTopic:
     schema: StructType | str = ENVELOPE
     batch_bytes: int | None = None
 
-    def read_stream(self, spark: SparkSession, limit_batches: bool = True) -> DataFrame:
+    def read_stream(
+        self, spark: SparkSession, limit_batches: bool = True, live: bool = False
+    ) -> DataFrame:
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if self.batch_bytes and limit_batches:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
@@ -62,7 +66,8 @@ class FolderTopic:
             # A file stream takes a folder or a pattern, so a single file is named as a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         stream = reader.parquet(path)
-        return spread(stream) if leaves_cores_idle(self.read(spark)) else stream
+        # Only a backlog is known to stay small enough for this shuffle to pay.
+        return spread(stream) if not live and leaves_cores_idle(self.read(spark)) else stream
 
     def read(self, spark: SparkSession, logged_after: int | None = None) -> DataFrame:
         if not Location(spark, self.path).exists():
@@ -127,7 +132,9 @@ class KafkaTopic:
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
-    def read_stream(self, spark: SparkSession, limit_batches: bool = True) -> DataFrame:
+    def read_stream(
+        self, spark: SparkSession, limit_batches: bool = True, live: bool = False
+    ) -> DataFrame:
         options = self.source_options(limit_batches)
         # Messages are keyed by symbol, so without this one task would read all of a busy symbol.
         options["minPartitions"] = str(spark.sparkContext.defaultParallelism)

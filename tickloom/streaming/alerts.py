@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.scores import is_finite
 from tickloom.functions.times import MINUTE
 from tickloom.horizons import STANDARD_LABELS, TICK_LATENESS
-from tickloom.operators.arrays import sort_table
+from tickloom.operators.arrays import follow, sort_table
 from tickloom.sources.documents import SCORE_KEY
 from tickloom.sources.messages import decode_zscores, score_entries
 from tickloom.sources.scratch import output_folder
@@ -78,22 +78,20 @@ def _raise_alerts(pause: int, turn: Turn) -> Release:
     due, waiting = breaches[:settled], breaches[settled:]
 
     quiet_until, suppressed = turn.memory or (0, 0)
-    raised, suppressed_before = [], []
-    for index, (time, count) in enumerate(due[["event_time", "breaches"]].tolist()):
-        if time >= quiet_until:
-            raised.append(index)
-            suppressed_before.append(suppressed)
-            quiet_until, suppressed = time + pause, count - 1
-        else:
-            suppressed += count
+    times, counted = due["event_time"], np.append(0, due["breaches"].cumsum())
+    successors = np.maximum(times.searchsorted(times + pause), np.arange(1, len(due) + 1))
+    raised = follow(successors, start=times.searchsorted(quiet_until))
+    # What lies between the alerts, and after the last one.
+    between = np.diff(counted[raised], prepend=-suppressed - 1, append=counted[-1]) - 1
+    memory = [int(times[raised[-1]]) + pause if len(raised) else quiet_until, int(between[-1])]
     output = {
         "event_time": due["event_time"][raised],
         "msg_offset": due["msg_offset"][raised],
         "zscore_price": due["zscore_price"][raised],
-        "suppressed_before": np.array(suppressed_before),
+        "suppressed_before": between[:-1],
     }
     wake_at = int(waiting["event_time"][0]) if len(waiting) else None
-    return Release(output if raised else {}, waiting, wake_at, [quiet_until, suppressed])
+    return Release(output, waiting, wake_at, memory)
 
 
 def zscore_alerts_stream(

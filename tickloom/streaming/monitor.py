@@ -45,9 +45,9 @@ class MeteredTopic:
     metric: str
     read_until: int | None = None
 
-    def read_stream(self, spark: SparkSession, limit_batches: bool = True) -> DataFrame:
+    def read_stream(self, spark: SparkSession, **options: bool) -> DataFrame:
         newest = F.max(F.unix_micros("logged_at")).alias("newest")
-        stream = self.topic.read_stream(spark, limit_batches)
+        stream = self.topic.read_stream(spark, **options)
         return stream.observe(self.metric, newest, F.count("*").alias("messages"))
 
 

@@ -74,7 +74,7 @@ class Run:
 
     def read(self, spark: SparkSession, topic: Topic) -> DataFrame:
         """A topic as a stream. A drain takes all that is left at once, or some would be late."""
-        return topic.read_stream(spark, limit_batches=not self.drain)
+        return topic.read_stream(spark, limit_batches=not self.drain, live=self.trigger is not None)
 
     def lanes(self, spark: SparkSession) -> int:
         """Over how many keys to hash state: a few per task, and never changed by a restart."""
