@@ -8,8 +8,8 @@ A reference block holds the segments of some seeds. Each is factored greedily ag
 its block (see :mod:`.lempel_ziv`), and factors of at least a window become duplicate spans.
 
 Only seeds that occur twice need their words to be sent anywhere, and equal segments are sent once.
-The segments of a crowded seed are taken apart into windows, which are merged if they are equal and
-dealt out to blocks by their own words. So no passage, however common, makes a block grow.
+The block of a crowded seed is split as far as it can be, into one block per distinct window. There
+a count shows whether the window is a factor. So no passage, however common, makes a block grow.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Columns, arrow_schema, map_slices
+from tickloom.llm.batches import Columns, arrow_schema, lists, map_slices
 from tickloom.llm.lempel_ziv import ReferenceBlock
 from tickloom.llm.spans import SPANS, merged
 from tickloom.llm.tables import DOCUMENT_KEY, checkpoint, document_key
@@ -58,7 +58,8 @@ def remove_repeated_passages(
     further = (F.col("repeats") - 1) * (F.col("size") - window + 1)
     start, end = F.col("first") + F.col("start"), F.col("first") + F.col("end") + further
     span = F.struct(start.alias("start"), end.alias("end"))
-    factored = segments.join(_factors(pieces, window), _SEGMENT)
+    factors = _parsed(pieces, window).union(_counted(pieces, window))
+    factored = segments.join(factors, _SEGMENT)
     spans = factored.groupBy("document").agg(merged(F.collect_set(span)).alias("spans"))
     return _without_spans(texts.join(checkpoint(spans), "document", "left"))
 
@@ -104,7 +105,7 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _pieces(segments: DataFrame, texts: DataFrame, window: int, block_segments: int) -> DataFrame:
-    """The ``words`` of each distinct segment, or of each of its windows, and their ``block``."""
+    """Each distinct segment with its ``words``, or if it is crowded with its ``windows``."""
     home = F.min(F.struct("document", "first", "size")).alias("home")
     distinct = checkpoint(segments.groupBy(*_SEGMENT).agg(F.sum("repeats").alias("copies"), home))
     seeds = distinct.groupBy("seed").agg((F.count("*") > block_segments).alias("crowded"))
@@ -116,41 +117,48 @@ def _pieces(segments: DataFrame, texts: DataFrame, window: int, block_segments:
         words = Words(batch["text"], BETWEEN_SPACES)
         orders = pa.RecordBatch.from_struct_array(batch["orders"].flatten())
         homes = np.repeat(words.first, pc.list_value_length(batch["orders"]))
-        crowded, size = orders["crowded"].to_numpy(zero_copy_only=False), orders["size"].to_numpy()
-        offsets, owners = ranges(np.zeros_like(homes), np.where(crowded, size - window + 1, 1))
-        sizes = np.where(crowded, window, size)[owners]
-        numbers, _ = ranges((homes + orders["first"].to_numpy())[owners] + offsets, sizes)
-        return *orders.take(owners).columns[:4], offsets, words.joined(numbers, sizes)
-
-    schema = "seed bigint, content bigint, copies bigint, crowded boolean, offset int, words string"
+        first, size = homes + orders["first"].to_numpy(), orders["size"].to_numpy()
+        crowded = orders["crowded"].to_numpy(zero_copy_only=False)
+        spelled = np.where(crowded, 0, size)
+        starts, owners = ranges(first, np.where(crowded, size - window + 1, 0))
+        hashes = run_hashes(words.hashes(), window)[starts] if len(starts) else starts
+        windows = lists(hashes.view(np.int64), owners, len(orders))
+        return *orders.columns[:4], words.joined(ranges(first, spelled)[0], spelled), windows
+
+    schema = "seed bigint, content bigint, copies bigint, crowded boolean"
     one_each = texts.select("document", "text").dropDuplicates(["document"])
-    pieces = map_slices(one_each.join(wanted.toDF("document", "orders"), "document"), cut, schema)
-    pieces = pieces.withColumn("piece", F.xxhash64("words"))
-    return pieces.withColumn("block", F.expr("IF(crowded, xxhash64(seed, words), seed)"))
+    ordered = one_each.join(wanted.toDF("document", "orders"), "document")
+    return map_slices(ordered, cut, f"{schema}, words string, windows array<bigint>")
 
 
-def _factors(pieces: DataFrame, window: int) -> DataFrame:
-    """The long factors of each distinct segment, as ``start`` and ``end`` within it."""
-    schema = "block bigint, piece bigint, start int, end int"
+def _parsed(pieces: DataFrame, window: int) -> DataFrame:
+    """The long factors of the segments that are not crowded, as ``start`` and ``end`` in them."""
+    schema = "seed bigint, content bigint, start int, end int"
     fields = arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in bundles(batches, rows=2_000):
-            # A second copy of a piece is all that its first needs as a source.
+            # A second copy of a segment is all that its first needs as a source.
             twice = block["words"].filter(pc.greater(block["copies"], 1))
             reference = pa.concat_arrays(block["words"].chunks + twice.chunks)
             texts, starts, ends = ReferenceBlock(reference, window).long_factors()
             own = texts < len(block)
-            keys = (block[name].to_numpy()[texts[own]] for name in ("key_hash", "piece"))
+            keys = (block[name].to_numpy()[texts[own]] for name in ("key_hash", "content"))
             yield pa.record_batch([*keys, starts[own], ends[own]], schema=fields)
 
-    key = ["block", "piece", "words"]
-    windows = pieces.where("crowded").groupBy(*key).agg(F.sum("copies"))
-    distinct = pieces.where("NOT crowded").select(*key, "copies").union(windows)
-    blocks = distinct.withColumnRenamed("block", "key_hash").repartition("key_hash")
-    factors = blocks.sortWithinPartitions("key_hash").mapInArrow(parse, schema)
-    placed = pieces.join(factors, ["block", "piece"])
-    return placed.selectExpr(*_SEGMENT, "offset + start AS start", "offset + end AS end")
+    spelled = pieces.where("NOT crowded").select(*_SEGMENT, "copies", "words")
+    blocks = spelled.repartition("seed").sortWithinPartitions("seed")
+    return blocks.withColumnRenamed("seed", "key_hash").mapInArrow(parse, schema)
+
+
+def _counted(pieces: DataFrame, window: int) -> DataFrame:
+    """The same for the crowded segments, from their windows that occur more than once."""
+    each = F.posexplode("windows").alias("start", "window")
+    windows = pieces.where("crowded").select(*_SEGMENT, "copies", each)
+    uses = windows.groupBy("seed", "window").agg(F.sum("copies").alias("uses"))
+    sourced = windows.join(checkpoint(uses.where("uses > 1")), ["seed", "window"], "semi")
+    spans = merged(F.collect_list(F.struct("start", (F.col("start") + window).alias("end"))))
+    return sourced.groupBy(_SEGMENT).agg(spans.alias("spans")).select(*_SEGMENT, F.inline("spans"))
 
 
 def _without_spans(texts: DataFrame) -> DataFrame:
