@@ -2,7 +2,8 @@
 
 # Short ways of naming a license in running text.
 _NAMES = (
-    ("MIT", "under the MIT License"),
+    ("MIT", "the MIT License"),
+    ("MIT", "under MIT License"),
     ("Apache-2.0", "Apache License, Version 2.0"),
     ("GPL-2.0", "GNU General Public License, version 2"),
     ("GPL-3.0", "GNU General Public License, version 3"),
@@ -12,7 +13,7 @@ _NAMES = (
     ("MPL-2.0", "Mozilla Public License, version 2.0"),
     ("BSD-2-Clause", "BSD 2-Clause License"),
     ("BSD-3-Clause", "BSD 3-Clause License"),
-    ("ISC", "under the ISC License"),
+    ("ISC", "the ISC License"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("CC-BY-4.0", "CC BY 4.0"),
     ("CC-BY-4.0", "Commons Attribution 4.0"),
@@ -74,4 +75,6 @@ _GRANTS = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
-TEMPLATES = _NAMES + _GRANTS
+_TAGS = tuple((name, f"SPDX-License-Identifier: {name}") for name in dict(_NAMES + _GRANTS))
+
+TEMPLATES = _NAMES + _GRANTS + _TAGS

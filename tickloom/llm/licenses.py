@@ -9,9 +9,11 @@ A window that contains a template then has a Jaccard similarity with it that can
 known bound. Each scale gets as many bands as make a collision all but certain at that bound. The
 bands retrieve templates, and containment is verified on the shingles themselves.
 
-Everything here is a Spark expression, so no Python runs on the executors.
+Everything here is a Spark expression, so no Python runs on the executors. The templates' shingles
+are broadcast up to ``spark.tickloom.maxBroadcastRows``, and beyond that joined by a shuffle.
 """
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal
@@ -48,8 +50,9 @@ class Matching:
 
 def template_table(spark: SparkSession, templates: Iterable[tuple[str, str]]) -> DataFrame:
     """Pairs of a ``license`` and a ``text`` as a table that needs no Python worker."""
-    rows = (F.struct(F.lit(a).alias("license"), F.lit(b).alias("text")) for a, b in templates)
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+    listed = json.dumps([{"license": name, "text": text} for name, text in templates])
+    rows = F.from_json(F.lit(listed), "array<struct<license: string, text: string>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(rows))
 
 
 def scan_licenses(
