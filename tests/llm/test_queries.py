@@ -5,6 +5,7 @@ import re
 from functools import partial
 from zlib import crc32
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -57,6 +58,20 @@ def test_empty_tables(query, overlapped, tmp_path):
     overlapped(check)
 
 
+@pytest.mark.parametrize("query", [name for name in STATED + OTHERS if "embed" not in name])
+def test_texts_that_are_not_utf8(query, overlapped, tmp_path):
+    def check(spark, query):
+        assert len(getattr(queries, query)(spark, data_dir).collect()) == 3
+
+    # These bytes are corrupted on purpose, and made up for the test.
+    texts = pa.array([b"a\xff b\xc3 " * count for count in (1, 40, 9_000)]).view(pa.string())
+    data_dir, ids = write_corpus(tmp_path, benchmark=[(1, "a b")]), [1, 2, 3]
+    columns = {"doc_id": ids, "page_id": ids, "text": texts, "html": texts, "lang": ["xx"] * 3}
+    for name in ("documents", "pages"):
+        pq.write_table(pa.table(columns), table_path(data_dir, name))
+    overlapped(check)
+
+
 def test_secret_findings(spark, medium_sample, sample):
     rows = by_id(queries.secret_findings(spark, medium_sample))
     for row, document in zip(rows, sample, strict=True):

@@ -45,7 +45,8 @@ def encode_documents(
     to ``leaf_chars`` code points are trees of one leaf, and are encoded without any shuffle.
 
     Every row is returned, repeated ones too. Null and empty texts have no tokens and decode to the
-    empty text. Other columns may hold anything; those named like a result are replaced.
+    empty text. Bytes that are not UTF-8 count as U+FFFD. Other columns may hold anything; those
+    named like a result are replaced.
     """
     if leaf_chars < 1:
         raise ValueError("a leaf holds at least one character")
@@ -67,14 +68,15 @@ def encode_documents(
         whole = results(pa.ListArray.from_arrays([0, len(ids)], ids))
         return pa.table([leaves["digest"][:1], *whole], schema=joined_fields)
 
+    readable = F.make_valid_utf8(whole_text())
     # Counting bytes is free, and spares most texts the count of their code points.
     is_long = (F.octet_length(whole_text()) > leaf_chars) & (F.length(whole_text()) > leaf_chars)
     short, long = documents.where(~is_long), documents.where(is_long)
-    encoded = with_computed(short, whole_text(), encode_whole, schema, ENCODING_SLICE_BYTES)
+    encoded = with_computed(short, readable, encode_whole, schema, ENCODING_SLICE_BYTES)
 
     key = unused_name(documents, "digest")
     long = long.withColumn(key, content_digest(whole_text()))
-    leaves = _encoded_leaves(long.select(F.col(key).alias("digest"), "text"), codec, leaf_chars)
+    leaves = _encoded_leaves(long.select(key, readable), codec, leaf_chars)
     trees = leaves.groupBy("digest").applyInArrow(join_leaves, joined_schema)
     long = long.drop(*joined_fields.names[1:]).join(trees.withColumnRenamed("digest", key), key)
     return encoded.unionByName(long.drop(key))

@@ -60,7 +60,7 @@ def train_language_model(labelled: DataFrame, max_languages: int = 256) -> Langu
     megabyte per language whatever the size of the corpus, and more than ``max_languages`` labels
     are refused. Repeated rows count as often as they occur, and other columns are ignored.
     """
-    labelled = labelled.select("lang", "text").toDF("lang", "text").dropna()
+    labelled = labelled.select("lang", F.make_valid_utf8("text")).toDF("lang", "text").dropna()
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
@@ -107,9 +107,9 @@ def identify_languages(
     if the model has learned no language. Every row is returned and judged by its text alone. Other
     columns may hold anything; those named like a result are replaced.
     """
-    shared = Shared(documents.sparkSession, model)
+    shared, readable = Shared(documents.sparkSession, model), F.make_valid_utf8("text")
     return with_computed(
-        documents, F.col("text"), lambda texts: _predict(shared.get(), texts, penalty), PREDICTION
+        documents, readable, lambda texts: _predict(shared.get(), texts, penalty), PREDICTION
     )
 
 

@@ -51,6 +51,7 @@ def count_tokens(
 
 def _normalised(text: Column, codec: Codec) -> Column:
     """The text without differences that cannot change its count, so that more texts share one."""
+    text = F.make_valid_utf8(text)
     if not codec.drops_white_space:
         return text
     return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
