@@ -222,11 +222,12 @@ def test_a_late_tick_misses_only_closed_windows(spark, tmp_path):
     assert means == {10: 100, 20: 100, 30: 250, 40: 200, 50: 200, 60: 200}
 
 
-def ticks_in_disorder(folder: Path):
+def ticks_in_disorder(folder: Path, per_instant: int = 1):
     """Six micro-batches of ticks that may be minutes late, with the watermark each of them met."""
     chance, sent, watermark = random.Random(8), [], -1e9
     for start in range(0, 900, 150):
-        ticks = [(start + chance.randrange(-90, 150), chance.randint(1, 5)) for _ in range(40)]
+        times = [start + chance.randrange(-90, 150) for _ in range(40)]
+        ticks = [(time, chance.randint(1, 5 * per_instant)) for time in times * per_instant]
         send(folder, TICKS, [tick_json(*tick) for tick in ticks], first_offset=len(sent))
         sent += [(*tick, watermark) for tick in ticks]
         watermark = max(time for time, *_ in sent) - 10
@@ -254,10 +255,10 @@ def test_windows_count_exactly_the_ticks_that_came_before_they_closed(spark, tmp
     assert rows_of(windows, "window_end", "count_10s", "count_20s") == expected
 
 
-@pytest.mark.parametrize("group_rows", ["1000000", "100", "640"])
-def test_waits_are_those_among_the_ticks_that_came_in_time(spark, tmp_path, group_rows):
+@pytest.mark.parametrize(("group_rows", "per_instant"), [("1000000", 1), ("8", 12), ("1200", 12)])
+def test_waits_are_those_among_the_timely_ticks(spark, tmp_path, group_rows, per_instant):
     """With no burst, with nothing but bursts, and with bursts in only some micro-batches."""
-    sent, last_watermark, ticks = ticks_in_disorder(tmp_path)
+    sent, last_watermark, ticks = ticks_in_disorder(tmp_path, per_instant)
     higher, lower = (FolderTopic(str(tmp_path / name)) for name in ("higher", "lower"))
     session = with_settings(spark, {MAX_GROUP_ROWS_SETTING: group_rows})
     start_higher_lower(session, ticks, higher, lower, Run.backlog(str(tmp_path)))
@@ -281,7 +282,7 @@ def test_a_burst_of_a_tenth_of_the_ticks_is_split_without_being_named(spark, tmp
         run = Run.backlog(f"{tmp_path}/{group_rows}")
         return state_rows(start_higher_lower(session, ticks, *outputs, run))
 
-    assert state_keys("1000") == state_keys("1000000") + spark.sparkContext.defaultParallelism
+    assert state_keys("400") == state_keys("1000000") + spark.sparkContext.defaultParallelism
 
 
 def test_weighted_scores_run_on_through_a_burst(spark, tmp_path):

@@ -35,7 +35,7 @@ def test_a_repeated_delivery_is_published_once(spark, tmp_path):
     assert rows_of(topic.read(spark), "msg_value") == [("a",), ("b",)]
 
 
-def test_a_half_moved_delivery_is_finished_and_not_doubled(spark, tmp_path, monkeypatch):
+def test_a_delivery_that_an_object_store_half_moved_is_finished(spark, tmp_path, monkeypatch):
     topic, move = FolderTopic(str(tmp_path)), Location.move_to
     messages = spark.range(0, 6, 1, 3).selectExpr("string(id) AS msg_value")
 
@@ -45,6 +45,7 @@ def test_a_half_moved_delivery_is_finished_and_not_doubled(spark, tmp_path, monk
         move(source, target)
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Location, "touch", lambda file: False)
         patched.setattr(Location, "move_to", crash_at_second_file)
         topic.publish(messages, "first")
     assert topic.read(spark).count() == 2

@@ -50,7 +50,7 @@ class Deliveries:
         highest = F.max("msg_offset" if are_messages else F.lit(0)).alias("highest")
 
         staged = OwnFolder(self._spark, f"{self._staged.path}/{name}@{uuid.uuid4().hex}")
-        rows.observe(written, highest).write.mode("append").parquet(staged.path)
+        rows.observe(written, highest).write.parquet((staged / "files").path)
         if (highest := written.get["highest"]) is not None:
             if highest >= unused:
                 (self._offsets / str(unused)).move_to(self._offsets / str(highest + 1))
@@ -68,13 +68,20 @@ class Deliveries:
         return self._folder / f"delivery={name}"
 
     def _move_in(self, staged: Location, name: str) -> None:
-        """Streams take files by their modification time, so each gets a later one than the last."""
-        home = self._home(name)
-        home.make_folder()
-        parts = [file for file in staged.names() if file.startswith("part-")]
-        for file in sorted(parts, key=lambda file: int(file.split("-")[1])):
-            (staged / file).touch()
-            (staged / file).move_to(home / file)
+        """Streams take files by their modification time, so each gets a later one than the last.
+
+        A store that lets those times be set shows the whole batch at once. Others stamp a file as
+        it arrives, so there the files are moved in order.
+        """
+        files, home = staged / "files", self._home(name)
+        parts = [file for file in files.names() if file.startswith("part-")]
+        parts.sort(key=lambda file: int(file.split("-")[1]))
+        if all((files / file).touch() for file in parts) and not home.exists():
+            files.move_to(home)
+        else:
+            home.make_folder()
+            for file in parts:
+                (files / file).move_to(home / file)
         home.mark_complete()
 
 

@@ -51,10 +51,12 @@ class Location:
         """The paths that this one matches as a pattern with ``*``."""
         return (entry.getPath().toString() for entry in self._files.globStatus(self._path) or [])
 
-    def touch(self) -> None:
-        """Give the file a modification time that lies after those of all earlier calls."""
+    def touch(self) -> bool:
+        """Give the file a later modification time than any earlier call; whether the store can."""
         time.sleep(0.001)
-        self._files.setTimes(self._path, time.time_ns() // 1_000_000, -1)
+        now = time.time_ns() // 1_000_000
+        self._files.setTimes(self._path, now, -1)
+        return self._files.getFileStatus(self._path).getModificationTime() == now
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +62,10 @@ class PartitionedTable:
         """
         spark = rows.sparkSession
         self._finish_interrupted_rewrites(spark)
-        earlier = self._files(spark, **scope)
+        earlier = set(self._files(spark, **scope))
         self._swap_in(self._regrouped(rows))
         nothing = no_rows(spark, rows.drop(*self.partition_by).schema)
-        stale = earlier and earlier & self._files(spark, **scope)
+        stale = earlier and earlier.intersection(self._files(spark, **scope))
         for partition in {file.rpartition("/")[0] for file in stale}:
             nothing.write.mode("overwrite").parquet(partition)
 
@@ -77,7 +77,7 @@ class PartitionedTable:
     def is_new(self, spark: SparkSession) -> bool:
         """Whether nothing has ever been stored, so that nothing can be lost."""
         self._finish_interrupted_rewrites(spark)
-        return not self._files(spark)
+        return not any(self._files(spark))
 
     def partitions_of(self, touched: DataFrame, schema: StructType) -> tuple[DataFrame, int]:
         """The stored rows of the partitions that occur in ``touched``, and how many those are."""
@@ -125,9 +125,9 @@ class PartitionedTable:
         """Insert ``changes``, replacing stored rows that have the same non-null key."""
         self.merge(changes, lambda old, new: old.join(new, list(key), "anti").unionByName(new))
 
-    def _files(self, spark: SparkSession, **scope: object) -> set[str]:
+    def _files(self, spark: SparkSession, **scope: object) -> Iterator[str]:
         folders = (f"{column}={scope.get(column, '*')}" for column in self.partition_by)
-        return set(Location(spark, "/".join([self.path, *folders, "part-*"])).matches())
+        return Location(spark, "/".join([self.path, *folders, "part-*"])).matches()
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows

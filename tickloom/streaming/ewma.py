@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MILLISECOND
 from tickloom.horizons import TICK_LATENESS
-from tickloom.operators.arrays import column, group_numbers, sort_table
+from tickloom.operators.arrays import column, group_numbers
 from tickloom.operators.smoothing import (
     DEFAULT_WEIGHT,
     NOT_STARTED,
@@ -78,21 +78,20 @@ def start_ewma_scores(
 
 
 def _set_bursts_aside(limit: int, tail: int, lateness: int, ticks: pa.Table) -> pa.Table:
-    """Set aside all but the ``tail`` of each symbol that has over ``limit`` more ticks than that.
+    """Of ticks that fall due together, set aside all but the ``tail`` if those are over ``limit``.
 
-    Only ticks that the next watermark is sure to pass count, as those all fall due together.
+    That holds for a symbol's ticks that the next watermark is sure to pass, and for each instant's.
     """
-    if ticks.num_rows <= limit + tail:
-        return ticks.append_column("in_burst", pa.repeat(False, ticks.num_rows))
-    numbered = ticks.append_column("group", pa.array(group_numbers(ticks, ["symbol"])))
-    ticks = sort_table(numbered, ["group", *_ORDER])
-    symbols, times = column(ticks, "group"), column(ticks, "event_time")
-    passed = times <= times.max() - lateness - MILLISECOND
-    counts = np.bincount(symbols, passed)
-    in_burst = passed & (counts > limit + tail)[symbols]
-    followers = counts.cumsum()[symbols] - passed.cumsum()
-    marked = ticks.append_column("in_burst", pa.array(in_burst))
-    return set_aside(marked, in_burst & (followers >= tail))
+    times = column(ticks, "event_time")
+    ticks = ticks.append_column("due", pa.array(times.clip(times.max() - lateness - MILLISECOND)))
+    groups = group_numbers(ticks, ["symbol", "due"])
+    in_burst = (np.bincount(groups) > limit + tail)[groups]
+
+    rows = np.flatnonzero(in_burst)
+    rows = rows[np.lexsort([column(ticks, "msg_offset")[rows], times[rows], groups[rows]])]
+    aside = np.zeros(len(times), bool)
+    aside[rows[:-tail]] = groups[rows[:-tail]] == groups[rows[tail:]]
+    return set_aside(ticks.append_column("in_burst", pa.array(in_burst)), aside)
 
 
 def _score_due_ticks(weight: float, turn: Turn) -> Release:

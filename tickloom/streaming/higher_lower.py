@@ -93,7 +93,10 @@ def start_higher_lower(
 def _thin_out(limit: int, ticks: pa.Table) -> pa.Table:
     """Set bursts aside. To serve as a match for others, an instant's low and high suffice."""
     groups, at_home = group_numbers(ticks, ["symbol", "block"]), column(ticks, "at_home")
-    in_burst = at_home & (np.bincount(groups, at_home) > limit)[groups]
+    instants = group_numbers(ticks, ["symbol", "block", "event_time"])
+    # What each tick would save the block, if its instant were sent as two rows.
+    savings = at_home * (1 - 2 / np.bincount(instants)[instants])
+    in_burst = at_home & (np.bincount(groups, savings) > limit)[groups]
     asking = set_aside(ticks, in_burst).filter(at_home).rename_columns({"at_home": "asks"})
     thinned = [asking.append_column("stands_in", pa.repeat(False, asking.num_rows))]
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import DAY, MILLISECOND
 from tickloom.operators.arrays import column
-from tickloom.operators.groups import max_group_rows
+from tickloom.operators.groups import max_group_rows, task_count
 from tickloom.session import ship_code_with_tasks
 
 # The observed metric with a micro-batch's ``late_rows`` and the ``held_change`` of its state. Over
@@ -30,8 +30,8 @@ _LANE_STATE = (
 )
 # Packs bear a time centuries ahead, or Spark would drop late ones before their rows were counted.
 _NEVER_LATE = 100_000 * DAY
-# How many input partitions are expected to send a series their largest share at the same time.
-_SIMULTANEOUS_SENDERS = 32
+# A backlog has several input partitions for each task that can run at a time.
+_PARTITIONS_PER_TASK = 4
 
 
 def combine_locally(
@@ -60,8 +60,8 @@ def combine_locally(
 
 
 def burst_rows(spark: SparkSession) -> int:
-    """How many rows one input partition may send to one series before it sets them aside."""
-    return max_group_rows(spark) // _SIMULTANEOUS_SENDERS
+    """An input partition's share of the rows that one series may get, beyond those it needs."""
+    return max_group_rows(spark) // (_PARTITIONS_PER_TASK * task_count(spark))
 
 
 def set_aside(rows: pa.Table, chosen: np.ndarray) -> pa.Table:
