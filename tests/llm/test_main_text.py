@@ -47,6 +47,11 @@ LAYOUTS = {
         f'<div class="a"><div class="b">{TITLE}{BODY}</div>'
         f'<div class="c">{f"<div><b>nobody</b><p>{LONG}</div>" * 9}</div></div>'
     ),
+    "a blog": (
+        f'<div class="site-header"><h1>The site</h1>{MENU}</div><div class="post">'
+        f'<header class="entry-header">{TITLE}<div>By nobody</div></header>'
+        f'<div class="entry-content">{BODY}</div><div class="entry-footer">{LONG}</div></div>'
+    ),
     "a table": (
         f'<table><tr><td class="l">{MENU}<td class="m">{TITLE}{BODY}'
         '<tr><td class="f">© The site</table>'

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।،؟]")
+
 # Elements that structure running text, and elements that lay out a page.
 _PROSE = HEADINGS | frozenset(
     "p blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption"
@@ -31,6 +33,8 @@ _FURNITURE_NAMES = frozenset(
     " ad ads advert adverts advertisement advertising sponsor sponsored promo"
     " comment comments reply replies respond disqus".split()
 )
+# A header with one of these names is the article's own.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 # The open elements that a start tag ends.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -133,7 +137,8 @@ class Page(HTMLParser):
         outer, element = self._stack[-1], self._stack[-1].element
         classes = _name_parts(attributes.get("class"))
         names = classes + _name_parts(attributes.get("id")) + _name_parts(attributes.get("role"))
-        is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names)
+        marks = _FURNITURE_NAMES.intersection(names) | _FURNITURE_TAGS.intersection([tag])
+        is_furniture = bool(marks if _ARTICLE_NAMES.isdisjoint(names) else marks - {"header"})
         if is_block:
             path = self._paths.setdefault((element.path, tag, names), len(self._paths) + 1)
             flow = element.flow if tag in _PROSE or (tag == "section" and not classes) else path
