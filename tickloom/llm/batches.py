@@ -19,6 +19,9 @@ from tickloom.session import ship_code_with_tasks
 # Array code needs some thirty times the size of its text, and is fastest within the CPU's cache.
 SLICE_BYTES = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 23
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 Value = TypeVar("Value")
 
@@ -83,8 +86,9 @@ def with_computed(
         for texts in batches:
             for part in bounded_slices(byte_lengths(texts), slice_bytes):
                 yield pa.record_batch(list(compute(texts[part])), schema=fields).to_struct_array()
+            _return_memory()
 
-    ship_code_with_tasks()
+    _prepare(rows.sparkSession)
     result = unused_name(rows, "computed")
     # Otherwise a filter on the result would be pushed down with a second copy of the function.
     once = F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()
@@ -107,6 +111,22 @@ def map_slices(
             sizes = np.full(len(batch), row_bytes) + sum(byte_lengths(batch[t]) for t in texts)
             for part in bounded_slices(sizes, SLICE_BYTES):
                 yield pa.record_batch(list(compute(batch[part])), schema=fields)
+            _return_memory()
 
-    ship_code_with_tasks()
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let it hand texts to Python 8 MB at a time.
+
+    Both sides hold several batches per task, which at the default of 64 MB crowds a small executor.
+    """
+    ship_code_with_tasks()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _return_memory() -> None:
+    """Arrow's allocator keeps what it has freed, and workers live as long as their executor."""
+    pa.default_memory_pool().release_unused()
