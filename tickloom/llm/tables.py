@@ -45,9 +45,8 @@ def document_key() -> Column:
 
     Unlike a digest of the text alone, it spreads a large group of copies over all tasks.
     """
-    return F.struct(
-        F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(whole_text()).alias("text_hash")
-    )
+    # With the very type that it has when read back, a join needs no cast and so no new shuffle.
+    return F.struct(F.xxhash64("doc_id"), F.xxhash64(whole_text())).cast(DOCUMENT_KEY)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
