@@ -8,8 +8,6 @@ multiplies one shard with one group. So neither a vector that fills a third of t
 annulus that all queries want ends up in one task.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -112,7 +110,9 @@ def _scan_annuli(
     # One row per annulus, and the number of annuli is bounded by that of the pivots.
     cuts = F.broadcast(cuts.withColumn("shards", F.ceil(F.col("entries") / block_rows)))
     askers = (
-        visits.join(queries, "query")
+        # Visits take next to no room on disk, by which Spark would judge them fit for a broadcast.
+        visits.hint("merge")
+        .join(queries, "query")
         .join(cuts, "annulus")
         .selectExpr(
             "annulus",
@@ -128,10 +128,9 @@ def _scan_annuli(
         "vec_id",
         "vector",
     )
-    scan = partial(_scan_block, k=k, width=index.directory.pivots.shape[1])
-    blocks = askers.groupBy("annulus", "shard", "group")
+    blocks, width = askers.groupBy("annulus", "shard", "group"), index.directory.pivots.shape[1]
     paired = blocks.cogroup(entries.groupBy("home", "shard", "group"))
-    return paired.applyInArrow(lambda askers, entries: scan(askers, entries), _FOUND)
+    return paired.applyInArrow(lambda group, shard: _scan_block(group, shard, k, width), _FOUND)
 
 
 def _scan_block(askers: pa.Table, entries: pa.Table, k: int, width: int) -> pa.Table:
@@ -148,7 +147,8 @@ def _scan_block(askers: pa.Table, entries: pa.Table, k: int, width: int) -> pa.T
         above, level = scores > floors, scores == floors
         room = k - above.sum(axis=1, keepdims=True)
         rows, columns = (above | (level & (level.cumsum(axis=1) <= room))).nonzero()
-        found.append(np.stack([batch["query"].to_numpy()[rows], ids[columns], scores[rows, columns]]))
+        asking = batch["query"].to_numpy()[rows]
+        found.append(np.stack([asking, ids[columns], scores[rows, columns]]))
     return pa.table(list(np.concatenate(found, axis=1)), ["query", "vec_id", "score"])
 
 
