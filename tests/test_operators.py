@@ -132,11 +132,11 @@ def test_a_calm_series_in_ten_parts_settles_within_three_passes(spark):
     assert 2 <= scans.call_count <= 4
 
 
-def test_a_long_chain_is_one_component(spark):
-    nodes = np.random.default_rng(6).permutation(40).tolist()
-    links = [tuple(sorted(pair)) for pair in zip(nodes, nodes[1:])] + [(50, 51)]
-    roots = component_roots(frame(spark, "low int, high int", links))
-    assert rows_of(roots) == [*((node, 0) for node in range(1, 40)), (51, 50)]
+def test_a_long_chain_is_one_component(any_spark):
+    nodes = np.random.default_rng(6).permutation(300).tolist()
+    links = [tuple(sorted(pair)) for pair in zip(nodes, nodes[1:])] + [(500, 501)]
+    roots = component_roots(frame(any_spark, "low int, high int", links).repartition(4, "low"))
+    assert rows_of(roots) == [*((node, 0) for node in range(1, 300)), (501, 500)]
 
 
 def test_correlations_across_tiles_and_weeks(spark):

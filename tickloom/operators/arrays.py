@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.operators.groups import max_group_rows
 from tickloom.session import ship_code_with_tasks
 
 # Enough rows to make the cost of a Python call negligible, few enough to stay in the CPU's cache.
@@ -67,6 +68,31 @@ def follow(successors: np.ndarray, start: int = 0) -> np.ndarray:
     return way[way < size]
 
 
+def combine_locally(
+    rows: DataFrame, combine: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Reduce the rows of each input partition before they are shuffled, a bounded number at once.
+
+    This serves where an aggregation cannot, such as ahead of a custom stateful operator. A key may
+    still come out several times.
+    """
+    limit = max_group_rows(rows.sparkSession)
+
+    def combine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.num_rows
+            if size >= limit:
+                yield from combine(pa.Table.from_batches(waiting)).to_batches()
+                waiting, size = [], 0
+        if waiting:
+            yield from combine(pa.Table.from_batches(waiting)).to_batches()
+
+    ship_code_with_tasks()
+    return rows.mapInArrow(combine_partition, schema)
+
+
 def apply_sorted(
     rows: DataFrame,
     keys: Sequence[str],

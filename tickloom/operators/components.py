@@ -1,12 +1,20 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 Each step is an aggregation and a join, so neither a component nor a neighbourhood has to fit into
-one task, and a chain of n nodes takes about log n passes.
+one task, and a chain of n nodes takes about log n passes. Beforehand, each task turns a bounded
+number of links into stars by itself, which saves the passes for all that it can see.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.arrays import combine_locally
+from tickloom.operators.groups import max_group_rows
 from tickloom.sources.scratch import materialize
 
 
@@ -15,12 +23,29 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` is read more than once and should be materialized.
     """
+    tasks = math.ceil(links.count() / max_group_rows(links.sparkSession)) or 1
+    links = links.select("low", "high").coalesce(tasks)
+    links = materialize(combine_locally(links, _as_stars, links.schema.toNullable()))
     # Totals are materialized before they are joined back, as only then can Spark split the join.
-    while not (nodes := materialize(_neighbourhoods(links))).where("tangled").isEmpty():
+    while tasks > 1 and (nodes := materialize(_neighbourhoods(links))).where("tangled").count():
         links = materialize(_small_star(_large_star(links, nodes)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _as_stars(links: pa.Table) -> pa.Table:
+    """Links that connect the same nodes, each straight to the smallest that it can reach."""
+    nodes = pa.chunked_array(links["low"].chunks + links["high"].chunks).unique().sort()
+    ends = np.stack([pc.index_in(side, nodes).to_numpy() for side in links.columns])
+    roots = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends][:, roots[ends[0]] != roots[ends[1]]]
+    attached = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.table({"low": nodes.take(roots[attached]), "high": nodes.take(attached)})
+
+
 def _neighbourhoods(links: DataFrame) -> DataFrame:
     """Each node with a lower neighbour: the ``lowest``, and if it is ``tangled`` in more links."""
     ends = links.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.scores import change_bp, rounded
 from tickloom.functions.times import MINUTE, interval
 from tickloom.horizons import MAX_SILENCE, TICK_LATENESS
+from tickloom.operators.arrays import combine_locally
 from tickloom.operators.resampling import first_price, last_price
 from tickloom.sources.messages import decode_ticks, tick_message
 from tickloom.sources.scratch import output_folder, persisted
 from tickloom.sources.tables import valid_ticks
 from tickloom.sources.topics import FolderTopic, Topic, captured_topic
 from tickloom.streaming.runtime import Delivery, Run
-from tickloom.streaming.state import combine_locally
 
 _TICK = ["symbol", "event_time", "price"]
 _SESSION = (

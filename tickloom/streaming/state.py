@@ -16,9 +16,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import DAY, MILLISECOND
-from tickloom.operators.arrays import column
+from tickloom.operators.arrays import column, combine_locally
 from tickloom.operators.groups import max_group_rows, task_count
-from tickloom.session import ship_code_with_tasks
 
 # The observed metric with a micro-batch's ``late_rows`` and the ``held_change`` of its state. Over
 # a run, the changes add up to the rows held by all lanes that the run has touched.
@@ -34,31 +33,6 @@ _NEVER_LATE = 100_000 * DAY
 _PARTITIONS_PER_TASK = 4
 
 
-def combine_locally(
-    rows: DataFrame, combine: Callable[[pa.Table], pa.Table], schema: StructType | str
-) -> DataFrame:
-    """Reduce the rows of each input partition before they are shuffled.
-
-    Spark allows no aggregation ahead of a custom stateful operator, so without this every row of a
-    busy key would travel to one task. A key may still come out several times.
-    """
-    limit = max_group_rows(rows.sparkSession)
-
-    def combine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            waiting.append(batch)
-            size += batch.num_rows
-            if size >= limit:
-                yield from combine(pa.Table.from_batches(waiting)).to_batches()
-                waiting, size = [], 0
-        if waiting:
-            yield from combine(pa.Table.from_batches(waiting)).to_batches()
-
-    ship_code_with_tasks()
-    return rows.mapInArrow(combine_partition, schema)
-
-
 def burst_rows(spark: SparkSession) -> int:
     """An input partition's share of the rows that one series may get, beyond those it needs."""
     return max_group_rows(spark) // (_PARTITIONS_PER_TASK * task_count(spark))
