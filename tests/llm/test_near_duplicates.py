@@ -72,11 +72,11 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark):
     template = [prose(part, 24) for part in range(6)]
     texts = [f" field{number} ".join(template) for number in range(300)]
     with mock.patch.object(near_duplicates, "_links_of_strays", side_effect=AssertionError):
-        components = assert_matches_all_pairs(spark, texts, THREE_WORDS, tile_shingles=20_000)
+        components = assert_matches_all_pairs(spark, texts, THREE_WORDS, tile_shingles=5_000)
     assert components == list(range(300))
 
 
-@pytest.mark.parametrize("tile", [TILE_SHINGLES, 20_000])
+@pytest.mark.parametrize("tile", [TILE_SHINGLES, 3_000])
 def test_a_large_loose_group(spark, tile):
     family, chance = [words(3, 150)], random.Random(3)
     for _ in range(300):

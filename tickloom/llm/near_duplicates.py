@@ -31,7 +31,9 @@ TILE_SHINGLES = 1 << 18
 _LINKS = "low bigint, high bigint"
 # Short texts weigh at least this much, which also bounds the number of nodes in a tile.
 _LEAST_WEIGHT = 1 << 10
-# Another pass of stars follows as long as the last one left at most this share of the crowding.
+# Another pass of stars costs about as much as sending a bucket to this many tiles of strays. It
+# follows only beyond that, and as long as the last pass left at most this share of the crowding.
+_CROWDED_TILES = 8
 _WORTHWHILE_SHRINKING = 0.75
 
 
@@ -125,10 +127,12 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     """The roots after adding links between the present roots."""
-    links = checkpoint(links.distinct())
+    links = checkpoint(links)
     if links.isEmpty():
         return roots
     moves = component_roots(links)
+    if roots.isEmpty():
+        return moves
     moved = roots.join(moves.toDF("root", "target"), "root", "left")
     return checkpoint(moved.selectExpr("node", "coalesce(target, root) AS root").union(moves))
 
@@ -172,9 +176,10 @@ def _in_open_buckets(spokes: DataFrame, roots: DataFrame) -> DataFrame | None:
 
 
 def _crowding(members: DataFrame, tile: int) -> int:
-    """The weight of the strays in buckets that have more than one tile of them."""
+    """The weight of the strays in buckets that have many tiles of them."""
     strays = members.where("root != main").groupBy("bucket").agg(F.sum("weight").alias("weight"))
-    return strays.where(F.col("weight") > tile).agg(F.sum("weight")).first()[0] or 0
+    crowded = strays.where(F.col("weight") > _CROWDED_TILES * tile)
+    return crowded.agg(F.sum("weight")).first()[0] or 0
 
 
 def _linkable(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
