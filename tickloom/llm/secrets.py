@@ -59,13 +59,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", "AKIA"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-# The published formats of PEM keys, service tokens, JSON web tokens and passwords in URLs.
+# A key reaches to its closing line. One that was cut off ends with its last header or Base64 line,
+# whose line breaks may be escaped. Possessive loops keep the matcher's stack flat on long keys.
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_CUT_OFF_KEY = r"(?:(?:\s|\\[rn])++(?:(?:Proc-Type|DEK-Info): [\w,-]++|[A-Za-z0-9+/=]{16,}+))*+"
+# The published formats of PEM and PGP keys, service tokens, JSON web tokens and passwords in URLs.
 FORMAT_RULES = (
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        "PRIVATE KEY",
-    ),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})", "PRIVATE KEY"),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}", "_"),
     Rule("slack_token", r"xox[abprs]-[0-9][A-Za-z0-9-]{10,}", "xox"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", ".eyJ"),
