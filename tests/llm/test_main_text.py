@@ -86,6 +86,28 @@ def test_sections_after_an_introduction_are_no_comments():
     assert main_text(page).split("\n\n") == [BLOCKS[0], LONG, LONG, *sections]
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<h2 id="related-work">{}</h2><p>{}',
+        '<h2 class="section-header">{}</h2><p>{}',
+        '<h2><span id="Social_impact">{}</span></h2><p>{}',
+        '<h2><a class="header" href="#binary-search">{}</a></h2><p>{}',
+        '<section id="binary-search"><h2>{}</h2><p>{}</section>',
+        '<table><tr class="header"><th>{}<tr class="odd"><td>{}</table>',
+    ],
+)
+def test_parts_of_an_article_may_be_named_like_furniture(part):
+    comments = f'<section id="reader-comments"><p>{LONG}</section>'
+    page = f"<article>{TITLE}{BODY}{part.format('A topic', LONG)}{comments}</article>"
+    assert main_text(page).split("\n\n") == [*BLOCKS, "A topic", LONG]
+
+
+def test_the_topics_of_a_post_do_not_make_it_furniture():
+    page = f'<nav>{MENU}</nav><div class="post tag-social category-advertising">{BODY}</div>'
+    assert main_text(page).split("\n\n") == BLOCKS[1:]
+
+
 def test_a_tiny_article_beats_long_furniture():
     page = f'<div class="ad">{LONG}</div><article><h1>A</h1><p>B.</article><footer>{LONG}</footer>'
     assert main_text(page) == "A\n\nB."

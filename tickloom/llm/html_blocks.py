@@ -35,6 +35,14 @@ _FURNITURE_NAMES = frozenset(
 )
 # A header with one of these names is the article's own.
 _ARTICLE_NAMES = frozenset("article entry post story".split())
+# A header that is one of these elements heads a section or a table, and not the page.
+_HEADING_CONTENT = (HEADINGS - {"h1"}) | {"thead", "tr", "th"}
+# Words that only say where a part of the page lies or what it holds.
+_PLACE_NAMES = frozenset(
+    "site page main top bottom left right area section wrap wrapper container box bar block list"
+    " form title links posts articles reader user".split()
+)
+_LAYOUT_NAMES = _FURNITURE_NAMES | _ARTICLE_NAMES | _PLACE_NAMES
 # The open elements that a start tag ends.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -47,6 +55,8 @@ _IMPLIED_ENDS = {
 _ENDED_BY_ANY_BLOCK = {"p", "head"}
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*|\d\w*")
+# Blogs give a post a class for each of its topics.
+_TOPIC_CLASS = re.compile(r"(?<!\S)(?:tag|category)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -135,10 +145,14 @@ class Page(HTMLParser):
 
     def _push(self, tag: str, attributes: dict[str, str], is_block: bool) -> None:
         outer, element = self._stack[-1], self._stack[-1].element
-        classes = _name_parts(attributes.get("class"))
-        names = classes + _name_parts(attributes.get("id")) + _name_parts(attributes.get("role"))
-        marks = _FURNITURE_NAMES.intersection(names) | _FURNITURE_TAGS.intersection([tag])
-        is_furniture = bool(marks if _ARTICLE_NAMES.isdisjoint(names) else marks - {"header"})
+        in_heading = not is_block and element.tag in HEADINGS
+        classes = _name_parts(_TOPIC_CLASS.sub("", attributes.get("class", "")))
+        anchor = _name_parts(attributes.get("id"))
+        # Headings and sections mostly take their id from their wording, as in "related-work".
+        if (in_heading or tag in HEADINGS or tag == "section") and set(anchor) - _LAYOUT_NAMES:
+            anchor = ()
+        names = classes + anchor + _name_parts(attributes.get("role"))
+        is_furniture = _is_furniture(tag, names, in_heading)
         if is_block:
             path = self._paths.setdefault((element.path, tag, names), len(self._paths) + 1)
             flow = element.flow if tag in _PROSE or (tag == "section" and not classes) else path
@@ -172,6 +186,13 @@ class Page(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
+def _is_furniture(tag: str, names: tuple[str, ...], in_heading: bool) -> bool:
+    """Whether its tag or its names mark an element as one that merely surrounds an article."""
+    marks = _FURNITURE_NAMES.intersection(names) | _FURNITURE_TAGS.intersection([tag])
+    heads_content = in_heading or tag in _HEADING_CONTENT or not _ARTICLE_NAMES.isdisjoint(names)
+    return bool(marks - {"header"} if heads_content else marks)
+
+
 def _name_parts(names: str | None) -> tuple[str, ...]:
     """The words in class names or an id, without the numbers that tell list entries apart."""
     if not names:
