@@ -105,11 +105,11 @@ def without_repeats(texts, size=35):
 
 
 def top_products(queries, vectors, k):
-    """Rows of query id, rank, vector id and inner product."""
-    rows = []
+    """Rows of query id, rank, vector id and inner product, which stops at the limits of 64 bits."""
+    rows, limit = [], 2**63 - 1
     for query_id, query in queries:
         scored = sorted(
-            (-sum(a * b for a, b in zip(query, vector)), vec_id)
+            (-max(-limit, min(sum(a * b for a, b in zip(query, vector)), limit)), vec_id)
             for vec_id, vector in vectors
             if vec_id != query_id
         )

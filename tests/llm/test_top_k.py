@@ -42,9 +42,19 @@ def test_many_ties_and_scores_beyond_the_precision_of_floats(spark, largest):
     assert found == brute_force.top_products(vectors[:9], vectors, 7)
 
 
+def test_outliers_of_any_length_are_found_and_answered(spark):
+    matrix = clustered(400)
+    matrix[::40] <<= 30
+    matrix[1::40] <<= 54
+    vectors = list(enumerate(matrix.tolist()))
+    found = search(spark, vectors[:5], vectors, 398)
+    assert found == brute_force.top_products(vectors[:5], vectors, 398)
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (1, [1, 2]), (2, [3, -4, 5]), (3, []), (4, [-1])]
-    unusable = [(None, [9, 9]), (5, None), (6, [9, None]), (7, [2**62, 1])]
+    usable += [(7, [2**62, 1]), (9, [-(2**63), 2**62]), (10, [2**40, 2**41])]
+    unusable = [(None, [9, 9]), (5, None), (6, [9, None])]
     queries = [*usable, (8, [1, 1, 1, 1])]
     found = search(spark, queries + unusable, usable + unusable, 20)
     assert found == brute_force.top_products(queries, usable, 20)
@@ -52,9 +62,10 @@ def test_odd_rows(spark):
 
 
 def test_quantizing_rounds_down_and_gives_null_for_what_is_not_finite(spark):
-    vector = [0.999, -0.001, 1 / 64, math.nan, -math.inf, None, 3e38]
+    vector = [0.999, -0.001, 1 / 64, math.nan, -math.inf, None, 3e38, -3e38]
     rows = table(spark, "embedding array<float>", [(vector,)])
-    assert rows.select(quantized("embedding")).first()[0] == [63, -1, 1, None, None, None, None]
+    expected = [63, -1, 1, None, None, None, 2**63 - 1, -(2**63)]
+    assert rows.select(quantized("embedding")).first()[0] == expected
 
 
 def test_bounds_hold_and_rule_out_most_annuli(spark):

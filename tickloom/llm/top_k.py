@@ -13,28 +13,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.scores import finite_or_null
 from tickloom.llm.batches import Columns, Shared, map_slices
 from tickloom.llm.pivot_index import Directory, PivotIndex, as_matrix, build_index, squared_lengths
 from tickloom.llm.tables import checkpoint
 from tickloom.sources.store import no_rows
 
 _FOUND = "query bigint, vec_id bigint, score bigint"
-_NO_FLOOR = np.iinfo(np.int64).min + 1
-# Below this squared length no inner product can overflow 64 bits.
-_LONGEST = 2.0**62
+_HIGHEST_SCORE = np.iinfo(np.int64).max
+_NO_FLOOR = -_HIGHEST_SCORE
+# Below these products of two lengths, an inner product is exact in floats and in 64-bit integers.
+_EXACT_IN_FLOATS = 2.0**52
+_EXACT_IN_INTEGERS = 2.0**62
 _FIRST_WAVE = 4
 _WAVE_GROWTH = 8
 _SCORES_AT_ONCE = 1 << 20
 
 
 def quantized(vector: Column | str, scale: float = 64) -> Column:
-    """Each component x as ``floor(scale * x)``, or as null if that is no 64-bit integer."""
-
-    def rounded(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < _LONGEST, F.floor(scaled))
-
-    return F.transform(vector, rounded)
+    """Each component x as the 64-bit integer nearest ``floor(scale * x)``; null if not finite."""
+    return F.transform(vector, lambda x: F.floor(finite_or_null(x.cast("double")) * scale))
 
 
 def top_inner_products(
@@ -46,8 +44,8 @@ def top_inner_products(
     Ranks count from 1 and ties go to the smaller ``vec_id``. A query never finds a row with its own
     id. ``block_rows`` bounds the vectors and the queries of one task and changes no result.
 
-    Rows take no part if their id, their vector or a component is null, or if the squared length
-    reaches 2^62, where scores could overflow. Missing components of shorter vectors count as 0.
+    Rows take no part if their id, their vector or a component is null. A score beyond ±(2^63 - 1)
+    counts as that limit. Missing components of shorter vectors count as 0.
     Repeated vectors are found, and repeated queries answered, once per row. Without queries or
     vectors the result is empty. Other columns are ignored.
     """
@@ -63,7 +61,7 @@ def top_inner_products(
         while wave.start < len(index.directory.annuli):
             floors = found.where(F.col("rank") == k).selectExpr("query", "score AS floor")
             searching = queries.join(floors, "query", "left")
-            searching = searching.withColumn("floor", F.coalesce("floor", F.lit(int(_NO_FLOOR))))
+            searching = searching.withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
             visits = checkpoint(_visits(searching, index, directory, wave))
             if visits.isEmpty():
                 break
@@ -75,8 +73,8 @@ def top_inner_products(
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     typed = rows.select(F.col(id_column).cast("bigint"), F.col("vector").cast("array<bigint>"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return typed.toDF(id_column, "vector").where(F.col(id_column).isNotNull() & (square < _LONGEST))
+    is_whole = F.col(id_column).isNotNull() & F.forall("vector", F.isnotnull)
+    return typed.toDF(id_column, "vector").where(is_whole)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -95,7 +93,8 @@ def _visits(
         # One query at a time, so that its order is the same to the last bit in every wave.
         bounds = np.concatenate([directory.get().bounds(query[None]) for query in matrix])
         order = (-bounds).argsort(axis=1, kind="stable")[:, wave]
-        hopeful = np.take_along_axis(bounds, order, axis=1) >= batch["floor"].to_numpy()[:, None]
+        reach = np.take_along_axis(bounds, order, axis=1).clip(_NO_FLOOR)
+        hopeful = reach >= batch["floor"].to_numpy()[:, None]
         return batch["query"].take(hopeful.nonzero()[0]), directory.get().annuli[order[hopeful]]
 
     return map_slices(queries, plan, "query bigint, annulus int", (), row_bytes=width + annuli)
@@ -154,6 +153,12 @@ def _scan_block(askers: pa.Table, entries: pa.Table, k: int, width: int) -> pa.T
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact inner products. Floats are far faster, and exact while no sum can reach 2^53."""
-    if squared_lengths(queries).max() * squared_lengths(vectors).max() < 2.0**104:
+    query_lengths, lengths = np.sqrt(squared_lengths(queries)), np.sqrt(squared_lengths(vectors))
+    if query_lengths.max() * lengths.max() < _EXACT_IN_FLOATS:
         return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
-    return queries @ vectors.T
+    scores = queries @ vectors.T
+    for row in np.flatnonzero(query_lengths * lengths.max() >= _EXACT_IN_INTEGERS):
+        may_overflow = query_lengths[row] * lengths >= _EXACT_IN_INTEGERS
+        unbounded = vectors[may_overflow].astype(object) @ queries[row].astype(object)
+        scores[row, may_overflow] = unbounded.clip(_NO_FLOOR, _HIGHEST_SCORE)
+    return scores
