@@ -10,7 +10,8 @@ known bound. Each scale gets as many bands as make a collision all but certain a
 bands retrieve templates, and containment is verified on the shingles themselves.
 
 Everything here is a Spark expression, so no Python runs on the executors. The templates' shingles
-are broadcast up to ``spark.tickloom.maxBroadcastRows``, and beyond that joined by a shuffle.
+are broadcast up to ``spark.tickloom.maxBroadcastRows``. Beyond that a sieve of the same size is
+broadcast, and only the shingles that pass it are shuffled (see :mod:`.sieve`).
 """
 
 import json
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.license_templates import TEMPLATES
+from tickloom.llm.sieve import join_known
 from tickloom.llm.spans import bound
 from tickloom.llm.tables import checkpoint, document_key, unused_name
 from tickloom.operators.groups import broadcast_if_small
@@ -130,14 +132,14 @@ def _windows(documents: DataFrame, catalog: DataFrame, matching: Matching) -> Da
     known = catalog.select(*scale, F.explode("shingles").alias("spelled"))
     # Hashing the words one after another gives a document's shingle this key without spelling it.
     key = F.xxhash64(F.split("spelled", " ")).alias("key")
-    known = _small(known.select(*scale, key).distinct())
+    known = known.select(*scale, key).distinct()
     texts = documents.select(document_key().alias("document"), "text")
     shingles = _shingled(texts, matching.shingle_words).withColumn("key", F.xxhash64("shingle"))
 
     last_window = F.expr("position div stride")
     placed = F.collect_set(F.struct("position", _spelled().alias("shingle"))).alias("placed")
     return (
-        shingles.join(known, "key")
+        join_known(shingles, known)
         .withColumn("window", F.explode(F.array(last_window - 1, last_window)))
         .groupBy("document", "window", *scale)
         .agg(placed)
