@@ -82,7 +82,8 @@ def test_ties_go_to_the_first_label_and_no_labels_give_no_language(spark):
         return row.lang_pred, row.score
 
     assert predict([("yy", "same words"), ("xx", "same words")]) == ("xx", 0.5)
-    assert predict([]) == ("und", 0)
+    assert predict([("yy", "same words"), ("xx", None), (None, "same")]) == ("yy", 1)
+    assert predict([]) == predict([("xx", None)]) == ("und", 0)
 
 
 def test_too_many_labels_are_refused(spark):

@@ -60,36 +60,20 @@ def train_language_model(labelled: DataFrame, max_languages: int = 256) -> Langu
     megabyte per language whatever the size of the corpus, and more than ``max_languages`` labels
     are refused. Repeated rows count as often as they occur, and other columns are ignored.
     """
-    labelled = labelled.select("lang", F.make_valid_utf8("text")).toDF("lang", "text").dropna()
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
-    if len(sizes) > max_languages:
+    labelled = labelled.select("lang", F.make_valid_utf8("text")).toDF("lang", "text")
+    named = labelled.select("lang").dropna().distinct().orderBy("lang")
+    labels = [row.lang for row in named.take(max_languages + 1)]
+    if len(labels) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
-    languages, schema = list(sizes), "language int, bucket int, grams bigint"
-    fields = arrow_schema(schema)
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = defaultdict(lambda: np.zeros(_BUCKETS + 1, np.int64))
-        for batch in batches:
-            for label in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], label))
-                for part in bounded_slices(byte_lengths(texts), SLICE_BYTES):
-                    for buckets in _Phrases(texts[part]).buckets():
-                        counts[label.as_py()] += np.bincount(buckets, minlength=_BUCKETS + 1)
-        for label, grams in counts.items():
-            seen = np.flatnonzero(grams[:_BUCKETS])
-            language = np.full(len(seen), languages.index(label))
-            yield pa.record_batch([language, seen, grams[seen]], schema=fields)
-
-    ship_code_with_tasks()
-    partial = labelled.mapInArrow(count_grams, schema)
-    totals = partial.groupBy("language", "bucket").sum("grams").toArrow()
-    counts = np.zeros((len(languages), _BUCKETS + 1))
-    counts[totals[0].to_numpy(), totals[1].to_numpy()] = totals[2].to_numpy()
+    documents, grams = _counts_per_label(labelled.dropna(), labels)
+    learned = np.flatnonzero(documents)
 
-    seen = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    # The bucket of the n-grams that leave their text is equally unlikely in all languages.
+    grams = np.pad(grams[learned], ((0, 0), (0, 1)))
+    seen = grams / np.maximum(grams.sum(axis=1, keepdims=True), 1)
     log_probabilities = np.log((1 - _UNSEEN_SHARE) * seen + _UNSEEN_SHARE / _BUCKETS)
-    documents = np.array(list(sizes.values()), float)
-    log_priors = np.log(documents / documents.sum())
+    log_priors = np.log(documents[learned] / documents.sum())
+    languages = [labels[number] for number in learned]
     return LanguageModel(languages, log_priors, log_probabilities.astype(np.float32))
 
 
@@ -154,6 +138,33 @@ class _Phrases:
         return np.maximum(evidence - evidence.max(axis=0), -_STRONGEST_EVIDENCE)
 
 
+def _counts_per_label(labelled: DataFrame, labels: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Per label its number of texts and its n-grams by bucket, from one pass over the texts."""
+    schema = "label int, bucket int, uses bigint"
+    fields = arrow_schema(schema)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The place after the last bucket counts the texts.
+        counts = defaultdict(lambda: np.zeros(_BUCKETS + 1, np.int64))
+        for batch in batches:
+            for label in batch["lang"].unique():
+                texts = batch["text"].filter(pc.equal(batch["lang"], label))
+                uses = counts[labels.index(label.as_py())]
+                uses[-1] += len(texts)
+                for part in bounded_slices(byte_lengths(texts), SLICE_BYTES):
+                    for buckets in _Phrases(texts[part]).buckets():
+                        uses[:-1] += np.bincount(buckets, minlength=_BUCKETS + 1)[:-1]
+        for number, uses in counts.items():
+            seen = np.flatnonzero(uses)
+            yield pa.record_batch([np.full(len(seen), number), seen, uses[seen]], schema=fields)
+
+    ship_code_with_tasks()
+    totals = labelled.mapInArrow(count, schema).groupBy("label", "bucket").sum("uses").toArrow()
+    counts = np.zeros((len(labels), _BUCKETS + 1))
+    counts[totals[0].to_numpy(), totals[1].to_numpy()] = totals[2].to_numpy()
+    return counts[:, -1], counts[:, :-1]
+
+
 def _predict(model: LanguageModel, texts: pa.Array, penalty: float) -> Columns:
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
     rows = np.flatnonzero(has_letter.to_numpy(zero_copy_only=False))
