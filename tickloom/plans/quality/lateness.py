@@ -22,7 +22,7 @@ from tickloom.functions.times import (
 from tickloom.horizons import STANDARD, STANDARD_SLIDE, TICK_LATENESS, Horizons
 from tickloom.operators.ordering import range_parts, with_earlier_max
 from tickloom.sources.messages import decode_header, decode_ticks
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import persisted
 from tickloom.sources.tables import archived_ticks, read_payloads, valid_ticks
 
 AUDITED_HORIZONS = Horizons.parse(["30s", "5m", "1h"], STANDARD_SLIDE)
@@ -52,10 +52,11 @@ def late_ticks(
         F.least(closed_ends, F.lit(horizon.slots)).cast("int").alias(f"missed_{horizon.label}")
         for horizon in horizons
     ]
-    return (
-        with_front(materialize(ticks), ["msg_offset"])
-        .where(micros_between("event_time", "front") > lateness)
-        .select(*ticks.columns, seconds_between("event_time", "front").alias("lateness_s"), *missed)
+    # The ticks are read once to find the bounds of their ranges, and once to be written in them.
+    with persisted(ticks):
+        fronts = with_front(ticks, ["msg_offset"])
+    return fronts.where(micros_between("event_time", "front") > lateness).select(
+        *ticks.columns, seconds_between("event_time", "front").alias("lateness_s"), *missed
     )
 
 
