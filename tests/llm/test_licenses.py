@@ -42,10 +42,9 @@ def test_several_notices_edited_notices_and_none(spark):
     grant = next(text for _, text in TEMPLATES if text.startswith("Permission is hereby"))
     licenses = {
         f"{prose(1, 200_000)} Released under the MIT License.": ["MIT"],
-        "Licensed under CC BY-NC 4.0. All rights reserved. " * 2_000: [
-            "CC-BY-NC-4.0",
-            "LicenseRef-All-Rights-Reserved",
-        ],
+        "Licensed under CC BY-NC 4.0. All rights reserved. " * 2_000: (
+            ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"] * 2_000
+        ),
         grant.replace("any person", "any company"): ["MIT"],
         "The GNU General Public License, version 9, and all rights are reserved mit Lizenz.": [],
         **dict.fromkeys(ODD_TEXTS, []),
@@ -56,6 +55,58 @@ def test_several_notices_edited_notices_and_none(spark):
     assert 0.8 <= found[2][0]["containment"] < 1
 
 
+def longest(name):
+    """A license and the words of its longest template."""
+    return name, max((re.findall(r"\w+", text) for own, text in TEMPLATES if own == name), key=len)
+
+
+def filler(size):
+    return None, ["filler"] * size
+
+
+def assert_finds_the_parts(spark, layouts):
+    """Each text is made of parts, and those that name a license are exactly its notices."""
+    texts, expected = [], []
+    for parts in layouts:
+        text, spans = [], []
+        for name, part in parts:
+            spans += [(name, len(text), len(text) + len(part))] if name else []
+            text += part
+        texts.append(" ".join(text))
+        expected.append(spans)
+    found = notices_of(spark, texts)
+    assert [[(n["license"], n["start"], n["end"]) for n in row] for row in found] == expected
+
+
+def test_every_copy_of_a_notice_is_found_however_close_they_lie(spark):
+    notices = [(name, re.findall(r"\w+", text)) for name, text in TEMPLATES]
+    gaps = 0, 1, 3, 20, 90, 170, 600
+    assert_finds_the_parts(spark, [[notice, filler(gap)] * 5 for notice in notices for gap in gaps])
+
+
+def test_a_license_stands_beside_a_relative_that_shares_its_wording(spark):
+    pairs = [("BSD-3-Clause", "BSD-2-Clause"), ("LGPL-2.1", "GPL-3.0")]
+    layouts = [
+        [filler(lead), longest(first), filler(gap), longest(second)]
+        for first, second in pairs + [pair[::-1] for pair in pairs]
+        for lead in (0, 50, 100)
+        for gap in (0, 10, 100, 1_000)
+    ]
+    assert_finds_the_parts(spark, layouts)
+
+
+def test_edited_copies_and_the_notices_between_them_stay_apart(spark):
+    # The altered grants are made up for the test.
+    name, grant = longest("GPL-3.0")
+    early, late = ((name, [*grant[:at], "changed", *grant[at + 1 :]]) for at in (4, 32))
+    name, grant = longest("MIT")
+    reordered = name, grant[15:] + grant[:15]
+    reserved = "LicenseRef-All-Rights-Reserved", ["All", "rights", "reserved"]
+    layouts = [early, late] * 3, [early, reserved, late], [reordered, filler(40)] * 4
+    leads = range(0, 64, 7)
+    assert_finds_the_parts(spark, [[filler(lead), *parts] for parts in layouts for lead in leads])
+
+
 def best_containment(text, template):
     """The largest share of a template's shingles in any window of its scale."""
     shingles, own = runs(text, 3), runs(template, 3)

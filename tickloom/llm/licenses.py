@@ -7,7 +7,8 @@ containment, and without them ordinary prose costs one lookup per word and is ne
 
 A window that contains a template then has a Jaccard similarity with it that cannot fall below a
 known bound. Each scale gets as many bands as make a collision all but certain at that bound. The
-bands retrieve templates, and containment is verified on the shingles themselves.
+bands retrieve templates, and containment is verified on the shingles themselves. A window may hold
+several copies of a notice, which are told apart where the template's wording starts over.
 
 Everything here is a Spark expression, so no Python runs on the executors. The templates' shingles
 are broadcast up to ``spark.tickloom.maxBroadcastRows``. Beyond that a sieve of the same size is
@@ -19,7 +20,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.license_templates import TEMPLATES
@@ -62,8 +63,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the ``notices`` of each row with a ``doc_id`` and a ``text``, sorted by their start.
 
-    A notice is a template's best match in the document, the first if several tie: its ``start``
-    and ``end`` in words, its ``license`` and its ``containment``. Licenses share much wording, so
+    Every occurrence of a template is a notice, however often it is repeated. It has a ``start``
+    and an ``end`` in words, a ``license`` and a ``containment``. Licenses share much wording, so
     of overlapping matches only those with the most shared shingles, and then with the highest
     containment, are reported. ``templates`` has ``license`` and ``text`` and defaults to notices
     of common licenses. Templates without a name or with fewer words than a shingle match nothing.
@@ -77,12 +78,13 @@ def scan_licenses(
     windows = _windows(documents, catalog, matching)
 
     bands = _small(catalog.select("template", _band_keys(matching)))
-    retrieved = windows.select("document", "placed", _band_keys(matching)).join(bands, "band")
+    banded = windows.select("document", "window", "placed", _band_keys(matching))
     wording = _small(catalog.select("template", "license", "needed", "shingles"), "shingles")
-    candidates = retrieved.drop("band").distinct().join(wording, "template")
+    candidates = banded.join(bands, "band").drop("band").distinct().join(wording, "template")
+    matches = _matches(_verified(candidates, catalog), matching)
 
     key, found = unused_name(documents, "document"), unused_name(documents, "found")
-    notices = _best_notices(_verified(candidates, matching)).toDF(key, found)
+    notices = _notices(matches).toDF(key, found)
     joined = documents.withColumn(key, document_key()).join(notices, key, "left")
     return joined.withColumn("notices", F.coalesce(found, F.array())).drop(key, found)
 
@@ -109,7 +111,8 @@ def _catalog(templates: DataFrame, matching: Matching) -> DataFrame:
     named = named.withColumn("template", F.xxhash64("license", "text"))
     sets = _shingled(named, matching.shingle_words).groupBy("template", "license")
     stride = F.pow(F.lit(2), F.ceil(F.log2(F.count("*") * _STRETCH))).cast("int")
-    sets = sets.agg(F.collect_set(_spelled()).alias("shingles"), stride.alias("stride"))
+    sets = sets.agg(_placed(), stride.alias("stride"))
+    sets = sets.withColumn("shingles", F.array_distinct("placed.shingle"))
     size = F.size("shingles")
     sets = sets.withColumn("needed", F.ceil(size * Decimal(str(matching.containment))).cast("int"))
 
@@ -126,6 +129,10 @@ def _spelled() -> Column:
     return F.expr("concat_ws(' ', array(shingle.*))")
 
 
+def _placed() -> Column:
+    return F.collect_set(F.struct("position", _spelled().alias("shingle"))).alias("placed")
+
+
 def _windows(documents: DataFrame, catalog: DataFrame, matching: Matching) -> DataFrame:
     """The windows with enough known ``shingles`` for a template, and where those are ``placed``."""
     scale = ["stride", "least_needed", "bands"]
@@ -137,12 +144,11 @@ def _windows(documents: DataFrame, catalog: DataFrame, matching: Matching) -> Da
     shingles = _shingled(texts, matching.shingle_words).withColumn("key", F.xxhash64("shingle"))
 
     last_window = F.expr("position div stride")
-    placed = F.collect_set(F.struct("position", _spelled().alias("shingle"))).alias("placed")
     return (
         join_known(shingles, known)
         .withColumn("window", F.explode(F.array(last_window - 1, last_window)))
         .groupBy("document", "window", *scale)
-        .agg(placed)
+        .agg(_placed())
         .withColumn("shingles", F.array_distinct("placed.shingle"))
         .where(F.size("shingles") >= F.col("least_needed"))
     )
@@ -164,46 +170,139 @@ def _band_keys(matching: Matching) -> Column:
     return F.explode(bound(hashes, keys)).alias("band")
 
 
-def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:
-    """The candidates that hold enough of their template, with the words that the match spans."""
-    in_order = F.sort_array("placed")
-    matches = candidates.withColumn("placed", in_order)
-    # An intersection keeps the order of its first array, so its ends are the outermost shingles.
-    forwards, backwards = F.col("placed"), F.reverse("placed")
+def _verified(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The candidates that hold enough of their template, with the shared shingles as ``hits``.
+
+    Hits are sorted by their ``position`` in the document and have ``offsets`` in the template.
+    """
+    own = catalog.select("template", F.size("placed").alias("length"), F.inline("placed"))
+    offsets = F.sort_array(F.collect_list("position")).alias("offsets")
+    own = _small(own.groupBy("template", "length", "shingle").agg(offsets), "offsets")
+    hits = F.sort_array(F.collect_set(F.struct("position", "shingle", "offsets")))
+    keys = ["document", "window", "template", "license", "needed"]
+    return (
+        candidates.where(F.size(F.array_intersect("placed.shingle", "shingles")) >= F.col("needed"))
+        .select(*keys, F.size("shingles").alias("distinct"), F.inline("placed"))
+        .join(own, ["template", "shingle"])
+        .groupBy(*keys, "distinct", "length")
+        .agg(hits.alias("hits"))
+    )
+
+
+def _passages(matching: Matching) -> Column:
+    """The ``hits``, cut where the template starts over or either side skips half its length.
+
+    A passage is ``intact`` if it holds enough of the template by itself.
+    """
+    hits, reach = F.col("hits"), F.col("length") / 2 + matching.shingle_words
+
+    def state(offset: Column, cuts: Column) -> Column:
+        return F.struct(offset.alias("offset"), cuts.alias("cuts"))
+
+    def follow(last: Column, number: Column) -> Column:
+        hit = hits[number]
+        offset = F.get(F.filter(hit["offsets"], lambda offset: offset > last["offset"]), 0)
+        is_near = hit["position"] - hits[number - 1]["position"] <= reach
+        goes_on = is_near & (offset - last["offset"] <= reach)
+        anew = state(hit["offsets"][0], F.array_append(last["cuts"], number))
+        return F.when(goes_on, state(offset, last["cuts"])).otherwise(anew)
+
+    def passage(first: Column, stop: Column) -> Column:
+        shingles = F.array_distinct(F.slice(hits, first + 1, stop - first)["shingle"])
+        return F.struct(
+            hits[first]["position"].alias("start"),
+            (hits[stop - 1]["position"] + matching.shingle_words).alias("end"),
+            shingles.alias("shingles"),
+            (F.size(shingles) >= F.col("needed")).alias("intact"),
+        )
+
+    def cut(last: Column) -> Column:
+        return F.zip_with(last["cuts"], F.array_append(_rest(last["cuts"]), F.size(hits)), passage)
 
-    def first_shared(placed: Column) -> Column:
-        shingle = F.array_intersect(placed["shingle"], "shingles")[0]
-        return placed[F.array_position(placed["shingle"], shingle).cast("int") - 1]["position"]
+    numbers = _rest(F.sequence(F.lit(0), F.size(hits) - 1))
+    return F.aggregate(numbers, state(hits[0]["offsets"][0], F.array(F.lit(0))), follow, cut)
 
-    shared = F.size(F.array_intersect("placed.shingle", "shingles"))
+
+def _rest(array: Column) -> Column:
+    return F.slice(array, 2, F.size(array))
+
+
+def _matches(verified: DataFrame, matching: Matching) -> DataFrame:
+    """The possible copies of a template in each verified window, which has at least one.
+
+    A copy is an intact passage, or lesser ones in a row, as when a notice's clauses are reordered.
+    Any of those may be its first, and it ends where it has enough and the wording repeats.
+    """
+
+    def extend(copy: Column, passage: Column) -> Column:
+        is_enough = F.size(copy["shingles"]) >= F.col("needed")
+        repeats = is_enough & F.arrays_overlap(copy["shingles"], passage["shingles"])
+        shingles = F.array_union(copy["shingles"], passage["shingles"])
+        longer = copy.withField("end", passage["end"]).withField("shingles", shingles)
+        closed = copy.withField("closed", F.lit(True))
+        return F.when(copy["closed"] | passage["intact"] | repeats, closed).otherwise(longer)
+
+    def copies(passages: Column) -> Column:
+        def starting_at(first: Column, number: Column) -> Column:
+            later = F.slice(passages, number + 2, F.size(passages))
+            return F.aggregate(later, first.withField("closed", first["intact"]), extend)
+
+        return F.transform(passages, starting_at)
+
+    matches = verified.select("*", F.inline(bound(_passages(matching), copies)))
+    shared = F.size("shingles")
     return matches.where(shared >= F.col("needed")).select(
         "document",
         "template",
-        first_shared(forwards).alias("start"),
-        (first_shared(backwards) + matching.shingle_words).alias("end"),
+        "start",
+        "end",
         "license",
-        (shared / F.size("shingles")).alias("containment"),
+        (shared / F.col("distinct")).alias("containment"),
         shared.alias("shared"),
+        "intact",
     )
 
 
-def _best_notices(matches: DataFrame) -> DataFrame:
-    """Per document each template's best match, unless a stronger one overlaps it."""
-    reported = ["start", "end", "license", "containment"]
-    preference = F.struct(-F.col("shared"), "start", "end")
-    best = F.min_by(F.struct(*reported, "shared"), preference).alias("match")
-    per_template = matches.groupBy("document", "template").agg(best)
-    per_document = per_template.groupBy("document").agg(F.collect_set("match").alias("matches"))
+def _notices(matches: DataFrame) -> DataFrame:
+    """Per document one match for each place of a template, unless a stronger rival overlaps it."""
+    # All steps below stay within a document, so one shuffle serves them all.
+    matches = matches.repartition("document").distinct()
+    start, end, intact = F.col("start"), F.col("end"), F.col("intact")
+
+    # A window may piece a match together from the end of one notice and the start of the next.
+    own = Window.partitionBy("document", "template")
+    ends_inside = F.max(F.when(intact, end)).over(own.orderBy(start)) > start
+    starts_inside = F.min(F.when(intact, start)).over(own.orderBy(start.desc())) < end
+    borrowed = ~intact & F.coalesce(ends_inside | starts_inside, F.lit(False))
+    matches = matches.withColumn("borrowed", borrowed).where("NOT borrowed")
+
+    fullest = [F.col("shared"), start - end, -start]
+    occurrences = _strongest(matches, ["document", "template"], fullest)
+    standing = _strongest(occurrences, ["document"], [F.col("shared"), F.col("containment")])
+    notice = F.struct("start", "end", "license", "containment")
+    return standing.groupBy("document").agg(F.sort_array(F.collect_set(notice)))
 
-    def strength(match: Column) -> Column:
-        return F.struct(match["shared"], match["containment"])
 
-    def stands(match: Column) -> Column:
+def _strongest(matches: DataFrame, keys: list[str], strength: list[Column]) -> DataFrame:
+    """The matches that no stronger one with their keys overlaps. A beaten match beats no other.
+
+    Only the matches of one ``place``, a stretch that they cover without a break, are compared.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.coalesce(reached, F.lit(0)) <= F.col("start"), F.col("start"))
+    matches = matches.withColumn("place", opening)
+    matches = matches.withColumn("place", F.max("place").over(in_order))
+
+    def admit(kept: Column, match: Column) -> Column:
         def beats(rival: Column) -> Column:
             overlaps = (rival["start"] < match["end"]) & (match["start"] < rival["end"])
-            return overlaps & (strength(rival) > strength(match))
+            return overlaps & (rival["strength"] > match["strength"])
 
-        return ~F.exists("matches", beats)
+        return F.when(F.exists(kept, beats), kept).otherwise(F.array_append(kept, match))
 
-    notices = F.transform(F.filter("matches", stands), lambda match: match.dropFields("shared"))
-    return per_document.select("document", F.sort_array(notices))
+    fields = "start", "end", "license", "containment", "shared"
+    rivals = F.collect_list(F.struct(F.struct(*strength).alias("strength"), *fields))
+    places = matches.groupBy(*keys, "place").agg(F.sort_array(rivals, asc=False).alias("rivals"))
+    kept = F.aggregate(_rest(F.col("rivals")), F.slice("rivals", 1, 1), admit)
+    return places.select(*keys, F.inline(kept)).drop("strength")
