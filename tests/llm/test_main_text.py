@@ -86,6 +86,25 @@ def test_sections_after_an_introduction_are_no_comments():
     assert main_text(page).split("\n\n") == [BLOCKS[0], LONG, LONG, *sections]
 
 
+LONG_BODIES = {
+    "two minor headings": ([("h4", "A heading")] + [("p", LONG)] * 100) * 2,
+    "a heading per paragraph": [("h5", "A heading"), ("p", LONG)] * 200,
+    "two bare labels": ([("b", "A label")] + [("p", LONG)] * 100) * 2,
+    "some open paragraphs": [("p", LONG[:-1]), ("p", LONG)] * 100,
+    "only open paragraphs": [("p", LONG[:-1])] * 200,
+}
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("body", LONG_BODIES)
+def test_a_lead_and_the_long_body_after_it_both_stay(wrapper, body):
+    lead, parts = [sentences("d", 1), sentences("e", 2)], LONG_BODIES[body]
+    page = f'<{wrapper}>{TITLE}<div class="lead"><p>{lead[0]}<p>{lead[1]}</div><div class="body">'
+    page += "".join(f"<{tag}>{text}</{tag}>" for tag, text in parts)
+    page += f'</div><div class="c">{f"<div><b>nobody</b><p>{LONG}</div>" * 90}</div>'
+    assert main_text(page).split("\n\n") == [BLOCKS[0], *lead, *(text for _, text in parts)]
+
+
 @pytest.mark.parametrize(
     "part",
     [

@@ -1,7 +1,7 @@
 """What a page's markup says about where its article lies and what merely surrounds it."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate, takewhile
 
 from tickloom.llm.html_blocks import HEADINGS, PUNCTUATION, Block, Element, Page
@@ -15,7 +15,7 @@ _COMMENTS_HEADING = re.compile(
     re.IGNORECASE,
 )
 # What structures the sections of an article without being a sentence.
-_SECTION_TAGS = frozenset("h2 h3 li dt dd td th pre figcaption".split())
+_SECTION_TAGS = frozenset("h2 h3 h4 h5 h6 li dt dd td th pre figcaption".split())
 # The part of a page around its title must hold this share of the text to count as the article's.
 _LEAST_SCOPE = 0.2
 
@@ -50,32 +50,47 @@ def candidate_blocks(page: Page) -> tuple[list[Block], Block | None]:
     return [page.blocks[number] for number in numbers if is_open[number]], title
 
 
+def opening_flow(blocks: list[Block]) -> int | None:
+    """The first running text to reach two paragraphs: an article's body, or else its lead."""
+    paragraphs = Counter()
+    for block in blocks:
+        paragraphs[block.element.flow] += _is_paragraph(block)
+        if paragraphs[block.element.flow] > 1:
+            return block.element.flow
+    return None
+
+
 def _close_comments(blocks: list[Block], is_open: list[bool], start: int) -> None:
     """Rule out reader comments that no tag or class names, once a running text has ended.
 
     They follow a telling heading, or else form a list of like records that each name an author.
     """
     following = [number for number in range(start, len(blocks)) if is_open[number]]
-    paragraphs, article = Counter(), None
-    for block in (blocks[number] for number in following):
-        paragraphs[block.element.flow] += _is_paragraph(block)
-        if paragraphs[block.element.flow] > 1:
-            article = block.element.flow
-            break
+    article = opening_flow([blocks[number] for number in following])
     later = list(takewhile(lambda n: blocks[n].element.flow != article, reversed(following)))
     if article is None or not later:
         return
 
-    labels = Counter(
-        blocks[number].element.flow
-        for number in later
-        if not _is_paragraph(blocks[number]) and blocks[number].element.tag not in _SECTION_TAGS
-    )
+    signed = _signed_flows([blocks[number] for number in later])
     earlier = following[-len(later) - 1]
     headings = (n for n in (*later, earlier) if _COMMENTS_HEADING.fullmatch(blocks[n].text))
     first_comment = min(headings, default=len(blocks))
     for number in (*later, earlier):
-        is_open[number] = number < first_comment and labels[blocks[number].element.flow] < 2
+        is_open[number] = number < first_comment and blocks[number].element.flow not in signed
+
+
+def _signed_flows(blocks: list[Block]) -> set[int]:
+    """The flows in which a label, such as an author's name, recurs about once per paragraph."""
+    paragraphs, labels = Counter(), defaultdict(set)
+    for block in blocks:
+        element = block.element
+        if _is_paragraph(block):
+            paragraphs[element.flow] += 1
+        elif element.tag not in _SECTION_TAGS:
+            # Sibling paragraphs belong to one text, however many lack their closing punctuation.
+            labels[element.flow].add(element.parent if element.tag == "p" else block)
+    counts = {flow: len(found) for flow, found in labels.items() if len(found) > 1}
+    return {flow for flow, count in counts.items() if count / 2 <= paragraphs[flow] <= 2 * count}
 
 
 def _is_paragraph(block: Block) -> bool:

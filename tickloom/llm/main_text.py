@@ -10,6 +10,7 @@ markup says what is furniture or where the article lies, only the remaining path
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.llm.batches import Columns, with_computed
 from tickloom.llm.html_blocks import HEADINGS, PUNCTUATION, Block, Page
-from tickloom.llm.html_regions import ARTICLE_TAGS, candidate_blocks
+from tickloom.llm.html_regions import ARTICLE_TAGS, candidate_blocks, opening_flow
 
 # The weight of the running text around a path in its smoothed ratios.
 _SMOOTHING = 0.6
@@ -47,7 +48,7 @@ def main_text(html: str, threshold: float = 0.3) -> str:
     """
     blocks, title = candidate_blocks(Page(html))
     paths = _tag_paths(blocks)
-    scores = _fused_scores(paths)
+    scores = _fused_scores(paths, _leads(blocks, title))
     least = threshold * max(scores.values(), default=0)
 
     def is_content(block: Block) -> bool:
@@ -90,21 +91,34 @@ def _tag_paths(blocks: list[Block]) -> dict[int, _TagPath]:
     return paths
 
 
-def _fused_scores(paths: dict[int, _TagPath]) -> dict[int, float]:
+def _leads(blocks: list[Block], title: Block | None) -> set[int | None]:
+    """The running texts with which the article begins after its title."""
+    return {opening_flow(blocks[blocks.index(title) :])} if title in blocks else set()
+
+
+def _fused(ratios: Sequence[float]) -> float:
+    return math.prod(ratios) ** (1 / len(ratios))
+
+
+def _fused_scores(paths: dict[int, _TagPath], leads: set[int | None]) -> dict[int, float]:
     """The geometric mean of each path's smoothed ratios. Lists of links get no score.
 
     Smoothing draws a path towards the mean of its running text, weighted by length. That lifts the
-    headings, list items and table cells between an article's paragraphs, and no others.
+    headings, list items and table cells between an article's paragraphs, and no others. ``leads``
+    are drawn towards the best running text instead, so that a long body does not outweigh them.
     """
     flows = defaultdict(dict)
     for number, path in paths.items():
         if not path.is_link_list():
             flows[path.flow][number] = path.ratios()
-    scores = {}
-    for members in flows.values():
+    means, scores = {}, {}
+    for flow, members in flows.items():
         weights = [paths[number].chars for number in members]
-        means = [fmean(values, weights) for values in zip(*members.values())]
+        means[flow] = [fmean(values, weights) for values in zip(*members.values())]
+    body = max(means, key=lambda flow: _fused(means[flow]), default=None)
+    for flow, members in flows.items():
+        around = means[body if flow in leads else flow]
         for number, ratios in members.items():
-            smoothed = [own + _SMOOTHING * (mean - own) for own, mean in zip(ratios, means)]
-            scores[number] = math.prod(smoothed) ** (1 / len(smoothed))
+            smoothed = [own + _SMOOTHING * (mean - own) for own, mean in zip(ratios, around)]
+            scores[number] = _fused(smoothed)
     return scores
