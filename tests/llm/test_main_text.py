@@ -79,6 +79,20 @@ def test_ratios_alone_find_an_article_without_a_title():
     assert main_text(page).split("\n\n") == BLOCKS[1:]
 
 
+def test_the_threshold_chooses_among_the_paths_of_a_marked_article():
+    page = f"<article>{TITLE}{BODY}</article>"
+    assert main_text(page).split("\n\n") == BLOCKS
+    assert main_text(page, 0.9).split("\n\n") == [text for text in BLOCKS if text != "An item"]
+    assert main_text(page, 2).split("\n\n") == [BLOCKS[0], "A heading"]
+
+
+def test_short_parts_of_a_marked_article_score_enough_beside_long_ones():
+    page = f'<article>{TITLE}<p>Short.<div class="body">{f"<p>{LONG}" * 200}</div><p>The end.'
+    assert main_text(page).split("\n\n") == [BLOCKS[0], "Short.", *[LONG] * 200, "The end."]
+    page = f"<article>{TITLE}<p>{sentences('f', 100)}<table>{'<tr><td>A cell' * 20_000}"
+    assert main_text(page).split("\n\n") == [BLOCKS[0], sentences("f", 100), *["A cell"] * 20_000]
+
+
 def test_sections_after_an_introduction_are_no_comments():
     section = f'<div class="part"><h2>A heading</h2><p>{LONG}<ul><li>An item</ul></div>'
     page = f'<div class="story">{TITLE}<p>{LONG}<p>{LONG}{section * 3}</div>'

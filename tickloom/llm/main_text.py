@@ -41,23 +41,22 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
 
 
 def main_text(html: str, threshold: float = 0.3) -> str:
-    """The blocks on paths that score at least ``threshold`` times the best, and their title.
+    """The blocks on paths that score at least ``threshold`` times as high as the article's body.
 
+    The body is the best running text. The title and the headings beside it need no score.
     Character references are decoded, white space in a block becomes one space, and the blocks are
     joined in page order by an empty line. Paths that tie are all taken.
     """
     blocks, title = candidate_blocks(Page(html))
     paths = _tag_paths(blocks)
     scores = _fused_scores(paths, _leads(blocks, title))
-    least = threshold * max(scores.values(), default=0)
 
     def is_content(block: Block) -> bool:
         element = block.element
         if paths[element.path].is_link_list():
             return block is title
         beside_title = title is not None and element.flow == title.element.flow
-        belongs = element.tag in HEADINGS or (title and title.element.parent.tag in ARTICLE_TAGS)
-        return scores[element.path] >= least or bool(beside_title and belongs)
+        return scores[element.path] >= threshold or (beside_title and element.tag in HEADINGS)
 
     return "\n\n".join(block.text for block in blocks if is_content(block))
 
@@ -93,7 +92,10 @@ def _tag_paths(blocks: list[Block]) -> dict[int, _TagPath]:
 
 def _leads(blocks: list[Block], title: Block | None) -> set[int | None]:
     """The running texts with which the article begins after its title."""
-    return {opening_flow(blocks[blocks.index(title) :])} if title in blocks else set()
+    if title not in blocks:
+        return set()
+    opening = opening_flow(blocks[blocks.index(title) :])
+    return {opening, title.element.flow} if title.element.parent.tag in ARTICLE_TAGS else {opening}
 
 
 def _fused(ratios: Sequence[float]) -> float:
@@ -101,24 +103,31 @@ def _fused(ratios: Sequence[float]) -> float:
 
 
 def _fused_scores(paths: dict[int, _TagPath], leads: set[int | None]) -> dict[int, float]:
-    """The geometric mean of each path's smoothed ratios. Lists of links get no score.
+    """The geometric mean of each path's smoothed ratios, where the body's text averages 1.
 
     Smoothing draws a path towards the mean of its running text, weighted by length. That lifts the
     headings, list items and table cells between an article's paragraphs, and no others. ``leads``
     are drawn towards the best running text instead, so that a long body does not outweigh them.
+    Lists of links get no score.
     """
     flows = defaultdict(dict)
     for number, path in paths.items():
         if not path.is_link_list():
             flows[path.flow][number] = path.ratios()
+    if not flows:
+        return {}
     means, scores = {}, {}
     for flow, members in flows.items():
         weights = [paths[number].chars for number in members]
         means[flow] = [fmean(values, weights) for values in zip(*members.values())]
-    body = max(means, key=lambda flow: _fused(means[flow]), default=None)
+    body = max(means, key=lambda flow: _fused(means[flow]))
     for flow, members in flows.items():
         around = means[body if flow in leads else flow]
         for number, ratios in members.items():
             smoothed = [own + _SMOOTHING * (mean - own) for own, mean in zip(ratios, around)]
             scores[number] = _fused(smoothed)
-    return scores
+    in_body = [scores[number] for number in flows[body]]
+    average = fmean(in_body, [paths[number].chars for number in flows[body]])
+    # Rounding must not lift the average above the best path.
+    unit = min(average, max(in_body))
+    return {number: score / unit for number, score in scores.items()}
