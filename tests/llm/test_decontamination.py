@@ -1,6 +1,7 @@
 """The prefix filter finds every window that a search at all positions finds."""
 
 import random
+from unittest import mock
 
 import pytest
 
@@ -70,6 +71,17 @@ def test_partial_containment_allows_for_an_exchanged_word(spark):
     assert [len(hit) for _, hit, _ in found] == [12] * 12 + [0]
 
 
+def test_a_large_benchmark_is_joined_without_being_collected(spark):
+    chance = random.Random(4)
+    texts = [" ".join(chance.choices("abc", k=chance.randint(0, 700))) for _ in range(20)]
+    items = [(n, " ".join(chance.choices("abc", k=chance.randint(6, 20)))) for n in range(20)]
+    overlap = Overlap(containment=0.7)
+    expected = hits_of(spark, texts, items, overlap=overlap)
+    with mock.patch("tickloom.llm.decontamination._shared_index", side_effect=AssertionError):
+        assert hits_of(spark, texts, items, overlap=overlap, block_bytes=100) == expected
+    assert any(hit for _, hit, _ in expected)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert hits_of(spark, ["a b", None], []) == [(2, set(), []), (0, set(), [])]
 

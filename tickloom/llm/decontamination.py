@@ -6,20 +6,20 @@ rare they are in the whole corpus, and only that many of the rarest are joined t
 joined shingle fixes where the window would have to lie. Places at which it does not fit into the
 document are dropped, and the others are verified on the words themselves.
 
-The benchmark is the broadcast side, a block of checked size at a time. Texts are never shuffled
-for the join, so a passage that a third of all documents share causes no skew.
+A benchmark that is checked to be small is indexed and broadcast, and then no text is shuffled. A
+larger one stays a table: its windows, their rarity and their prefixes are found by joins, so the
+number of passes over the documents does not depend on its size.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import (
@@ -31,6 +31,7 @@ from tickloom.llm.batches import (
     lists,
     with_computed,
 )
+from tickloom.llm.sieve import join_known
 from tickloom.llm.spans import SPANS, merged
 from tickloom.llm.tables import checkpoint, document_key, unused_name
 from tickloom.llm.words import Words, covered, ranges, run_hashes, word_rule
@@ -38,6 +39,7 @@ from tickloom.llm.words import Words, covered, ranges, run_hashes, word_rule
 # Words are runs of ASCII letters, digits and anything beyond ASCII.
 _ALPHANUMERIC = word_rule(rb"[^A-Za-z0-9\x80-\xFF]", lower_case=True)
 _CANDIDATES_AT_ONCE = 100_000
+_PASSAGE_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -68,8 +70,9 @@ def find_contamination(
 
     That is ``n_words``, the merged ``hit_spans`` of word positions inside any occurrence, their
     total size ``n_hit``, and the distinct ``item_ids`` that occur, as sorted strings. Case and
-    punctuation are ignored within ASCII. ``benchmark`` has ``item_id`` and ``text``; every
-    ``block_bytes`` of it cost two passes over the documents.
+    punctuation are ignored within ASCII. ``benchmark`` has ``item_id`` and ``text``. Up to
+    ``block_bytes`` it is broadcast and costs two passes over the documents; beyond that it is
+    joined and costs four.
 
     Every row is returned, whatever its id and however often it is repeated. Null and empty texts
     have no words, on either side. An item without an id hits words but is not listed. Other
@@ -77,28 +80,15 @@ def find_contamination(
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").toDF("item_id", "text")
     items = items.where("text != ''").distinct()
-    *earlier, last = (items.where(block) for block in _blocks(items, block_bytes))
-    stored = [_stored_hits(documents, block, overlap) for block in earlier]
-    found = _probed(documents, _shared_index(documents, last, overlap))
-    if stored:
-        found = _with_more_hits(found, reduce(DataFrame.union, stored))
+    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= block_bytes:
+        found = _probed(documents, _shared_index(documents, items, overlap))
+    else:
+        found = _joined(documents, items, overlap)
     total = F.aggregate("hit_spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
     in_order = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
     return found.withColumns({"n_hit": total.cast("bigint"), "item_ids": in_order})
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> list[Column]:
-    """Conditions that split the items into blocks of at most ``block_bytes`` and one more item."""
-    size, count = F.octet_length("text"), 1
-    while True:
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        sizes = items.groupBy(block).agg((F.sum(size) - F.max(size)).alias("size"))
-        largest = sizes.agg(F.max("size")).first()[0] or 0
-        if largest <= block_bytes:
-            return [block == number for number in range(count)]
-        count = math.ceil(count * largest / block_bytes)
-
-
 class _Lookup:
     """Finds fingerprints in a list that may repeat them. A bitmap turns most strangers away."""
 
@@ -246,20 +236,91 @@ def _probed(documents: DataFrame, index: Shared[_Index]) -> DataFrame:
     return with_computed(documents, "text", lambda texts: index.get().probe(texts), schema)
 
 
-def _stored_hits(documents: DataFrame, block: DataFrame, overlap: Overlap) -> DataFrame:
-    """The hits of one block as a table, so that its index can be freed before the next is built."""
-    index = _shared_index(documents, block, overlap)
-    found = _probed(documents.select(document_key().alias("document"), "text"), index)
-    hits = checkpoint(found.where(F.size("hit_spans") > 0).drop("text", "n_words"))
-    index.release()
-    return hits
+def _joined(documents: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """What probing adds to the documents, found by joins that hold no side in one place."""
+    item_windows = checkpoint(_item_windows(items, overlap))
+    passages = _passages(documents, overlap)
+    hits = checkpoint(_occurrences(passages, item_windows.select("window").distinct(), overlap))
 
+    span = F.struct("start", (F.col("start") + F.size("window")).alias("end"))
+    spans = hits.groupBy("document").agg(merged(F.collect_set(span)).alias("hit_spans"))
+    named = hits.select("document", "window").distinct().join(item_windows, "window")
+    ids = named.groupBy("document").agg(F.collect_set("item_id").alias("item_ids"))
 
-def _with_more_hits(found: DataFrame, stored: DataFrame) -> DataFrame:
-    key, more = unused_name(found, "document"), unused_name(found, "more")
+    key, found = unused_name(documents, "document"), unused_name(documents, "found")
     names = "hit_spans", "item_ids"
-    gathered = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in names))
-    by_document = stored.groupBy("document").agg(gathered).toDF(key, more)
-    spans, items = (F.concat(name, F.coalesce(F.col(more)[name], F.array())) for name in names)
-    joined = found.withColumn(key, document_key()).join(by_document, key, "left")
-    return joined.withColumns({"hit_spans": merged(spans), "item_ids": items}).drop(key, more)
+    by_document = spans.join(ids, "document").select("document", F.struct(*names)).toDF(key, found)
+    counted = with_computed(
+        documents, "text", lambda texts: [Words(texts, _ALPHANUMERIC).counts], "n_words bigint"
+    )
+    joined = counted.withColumn(key, document_key()).join(by_document, key, "left")
+    results = {name: F.coalesce(F.col(found)[name], F.array()) for name in names}
+    return joined.withColumns(results).drop(key, found)
+
+
+def _worded(rows: DataFrame) -> DataFrame:
+    """The rows that have any ``words``, with those in place of their ``text``."""
+
+    def split(texts: pa.Array) -> Columns:
+        words = Words(texts, _ALPHANUMERIC)
+        numbers = np.arange(len(words))
+        return [lists(words.take(numbers), words.text_of(numbers), len(texts))]
+
+    worded = with_computed(rows, "text", split, "words array<string>")
+    return worded.drop("text").where(F.size("words") > 0)
+
+
+def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``item_id`` with the words of each ``window`` of that item."""
+    last = F.greatest(F.size("words") - overlap.window_words + 1, F.lit(1))
+    starts = _worded(items).withColumn("start", F.explode(F.sequence(F.lit(1), last)))
+    return starts.select("item_id", F.slice("words", "start", overlap.window_words).alias("window"))
+
+
+def _passages(documents: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each document's ``words`` in pieces from a ``first`` one on, which overlap by a window."""
+    texts = _worded(documents.select(document_key().alias("document"), "text"))
+    firsts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(_PASSAGE_WORDS))
+    piece = F.slice("words", F.col("first") + 1, _PASSAGE_WORDS + overlap.window_words)
+    return texts.withColumn("first", F.explode(firsts)).withColumn("words", piece)
+
+
+def _occurrences(passages: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """The ``document``, ``start`` and ``window`` of every occurrence."""
+    size, width, offset = F.size("window"), F.col("width"), F.col("offset")
+    share, count = Fraction(str(overlap.containment)), size - width + 1
+    needed = F.lit([math.ceil(share * n) for n in range(overlap.window_words + 1)])[count]
+    offsets = F.sequence(F.lit(0), count - 1)
+    windows = checkpoint(windows.withColumn("width", F.least(size, F.lit(overlap.shingle_words))))
+    wanted = windows.withColumn("offset", F.explode(offsets))
+    wanted = wanted.withColumn("key", F.xxhash64(F.slice("window", offset + 1, width)))
+
+    widths = F.lit(windows.agg(F.collect_set("width")).first()[0]).cast("array<int>")
+    places = F.sequence(F.lit(0), F.least(F.size("words") - width, F.lit(_PASSAGE_WORDS - 1)))
+    shingles = passages.withColumn("width", F.explode(widths)).where(F.size("words") >= width)
+    shingles = shingles.withColumn("place", F.explode(places)).select(
+        "document",
+        (F.col("first") + F.col("place")).alias("position"),
+        F.xxhash64(F.slice("words", F.col("place") + 1, width)).alias("key"),
+    )
+
+    known = join_known(shingles.select("key"), wanted.select("key").distinct())
+    ranked = wanted.join(checkpoint(known.groupBy("key").count()), "key", "left")
+    rank = F.row_number().over(Window.partitionBy("window").orderBy("count", "offset"))
+    prefixes = ranked.withColumn("rank", rank).where(F.col("rank") <= count - needed + 1)
+
+    start, inside = F.col("start"), F.col("start") - F.col("first")
+    candidates = (
+        join_known(shingles, prefixes.drop("count", "rank"))
+        .select("document", "window", "width", (F.col("position") - offset).alias("start"))
+        .where(start >= 0)
+        .withColumn("first", start - start % _PASSAGE_WORDS)
+        .join(passages.dropDuplicates(["document", "first"]), ["document", "first"])
+        .where(inside + size <= F.size("words"))
+    )
+
+    def is_shared(at: Column) -> Column:
+        return F.slice("words", inside + at + 1, width) == F.slice("window", at + 1, width)
+
+    verified = candidates.where(F.size(F.filter(offsets, is_shared)) >= needed)
+    return verified.select("document", "start", "window")
