@@ -124,7 +124,7 @@ def apply_on_one_clock(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bundle in bundles(batches):
-            for result in function(_on_one_clock(bundle, keys, order, reach)):
+            for result in function(on_one_clock(bundle, keys, order, reach)):
                 yield from result.to_batches(BUNDLE_ROWS)
 
     ship_code_with_tasks()
@@ -148,9 +148,10 @@ def bundles(batches: Iterator[pa.RecordBatch], rows: int = BUNDLE_ROWS) -> Itera
         yield pa.Table.from_batches(waiting)
 
 
-def _on_one_clock(
+def on_one_clock(
     bundle: pa.Table, keys: Sequence[str], order: Sequence[str], reach: int
 ) -> pa.Table:
+    """The rows in order, with the ``group`` and ``clock`` of :func:`apply_on_one_clock`."""
     groups = group_numbers(bundle, keys)
     table = sort_table(bundle.append_column("group", pa.array(groups)), ["group", *order])
 

@@ -24,7 +24,8 @@ def rally_peaks(ticks: DataFrame, reach: int = LOOK_AHEAD) -> DataFrame:
     doubling that follows, which needs a logarithmic number of joins for a rally of any length.
     """
     block = block_length(reach)
-    climb = Lookup(partial(_climb, reach, block), _PEAK_COLUMNS, possible_matches, after=reach)
+    answer = partial(_climb, reach, block)
+    climb = Lookup(answer, _PEAK_COLUMNS, possible_matches, after=reach, whole_block=True)
     local = materialize(look_around(ticks, climb, block=block))
     entered = local.where("open").select(F.col("peak_tick_id").alias("tick_id")).distinct()
     near_start = local.where(F.pmod(F.unix_micros("event_time"), F.lit(block)) < reach)

@@ -96,7 +96,8 @@ def first_moves(reach: int | None = LOOK_AHEAD) -> Lookup:
     without a match. Among matches at one instant the lowest ``tick_id`` wins.
     """
     schema = ", ".join(f"{name}_tick_id bigint, {name}_wait_us bigint" for name in DIRECTIONS)
-    return Lookup(partial(find_moves, reach=reach), schema, possible_matches, after=reach or 0)
+    answer = partial(find_moves, reach=reach)
+    return Lookup(answer, schema, possible_matches, after=reach or 0, whole_block=reach is None)
 
 
 def window_seconds(direction: str, reach: int = LOOK_AHEAD) -> Column:

@@ -6,20 +6,25 @@ answered from each block's sorted arrays.
 
 Within a block a row ``asks``, or ``serves`` as material for the answers, or both. The asking ticks
 of a crowded block are dealt out over shards, and each shard gets a condensed copy of the material.
+
+Spark sorts each block by time. A task answers its ticks a bundle at a time and keeps only the
+material that is still in reach, so its memory does not follow the size of a block.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import MINUTE, period_index
-from tickloom.operators.arrays import apply_on_one_clock
-from tickloom.operators.groups import crowded_groups, overlapping_blocks
+from tickloom.functions.times import MINUTE, SECOND, floor_div, period_index
+from tickloom.operators.arrays import BUNDLE_ROWS, column, on_one_clock
+from tickloom.operators.groups import crowded_groups, max_group_rows, overlapping_blocks
+from tickloom.session import ship_code_with_tasks
 
 Answers = dict[str, pa.Array | pa.ChunkedArray]
 
@@ -27,6 +32,14 @@ _BLOCK = ["symbol", "block"]
 # Values of "serves" besides the position of the one lookup that a condensed row is made for.
 _EVERY_LOOKUP, _NO_LOOKUP = -1, -2
 
+_REACHES_PER_BLOCK = 6
+# While it is in reach, a row and its working arrays weigh as much as this many plain rows.
+_WEIGHT_IN_REACH = 10
+# Longer than any span of time, yet safe to add to a time or to take from it twice.
+_FOREVER = 2**61
+# More than there are seconds between any two timestamps.
+_TURNS_PER_LANE = 2**45
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -34,6 +47,8 @@ class Lookup:
 
     ``answer(asking, answering)`` computes ``columns`` from two tables that are sorted by ``clock``
     and ``tick_id``. ``condense`` reduces ticks to few rows per instant that give the same answers.
+    ``asking`` may be any part of a block's ticks. ``answering`` holds at least what lies in their
+    reach, or with ``whole_block`` all the material of their block.
     """
 
     answer: Callable[[pa.Table, pa.Table], Answers]
@@ -41,11 +56,12 @@ class Lookup:
     condense: Callable[[DataFrame], DataFrame]
     before: int = 0
     after: int = 0
+    whole_block: bool = False
 
 
 def block_length(reach: int) -> int:
     """A block of time long enough that few ticks must be copied to its neighbours."""
-    return max(10 * MINUTE, 6 * reach)
+    return max(10 * MINUTE, _REACHES_PER_BLOCK * reach)
 
 
 def look_around(
@@ -64,7 +80,9 @@ def look_around(
         return copies.withColumns(roles).drop("at_home")
 
     placed = ticks.withColumn("block", period_index("event_time", block))
-    crowded = crowded_groups(placed, _BLOCK) if may_crowd else None
+    held = _most_in_reach(lookups, block) * _WEIGHT_IN_REACH
+    too_dense = held > max_group_rows(ticks.sparkSession)
+    crowded = crowded_groups(placed, _BLOCK, also=too_dense) if may_crowd else None
     if crowded is None:
         return _answer(material(ticks, _EVERY_LOOKUP), lookups, ticks.schema, crowded)
 
@@ -83,6 +101,22 @@ def look_up(asking: DataFrame, answering: DataFrame, lookup: Lookup) -> DataFram
     return _answer(rows, [lookup], asking.schema, crowded_groups(asking, _BLOCK))
 
 
+def _sight(*lookups: Lookup) -> tuple[int, int]:
+    """How far before and after a tick the lookups read within its block."""
+    if any(each.whole_block for each in lookups):
+        return _FOREVER, _FOREVER
+    return max(each.before for each in lookups), max(each.after for each in lookups)
+
+
+def _most_in_reach(lookups: Sequence[Lookup], block: int) -> Column:
+    """An aggregate: the ticks in a block's busiest part. No tick reads more than two parts."""
+    parts = min(block // (sum(_sight(*lookups)) or 1), _REACHES_PER_BLOCK)
+    if parts < 2:
+        return F.count("*")
+    part = F.floor(F.pmod(F.unix_micros("event_time"), F.lit(block)) / block * parts)
+    return F.greatest(*(F.count_if(part == number) for number in range(parts)))
+
+
 def _only_asking(ticks: DataFrame) -> DataFrame:
     return ticks.withColumns({"asks": F.lit(True), "serves": F.lit(_NO_LOOKUP)})
 
@@ -100,23 +134,72 @@ def _answer(
     rows: DataFrame, lookups: Sequence[Lookup], kept: StructType, crowded: DataFrame | None
 ) -> DataFrame:
     answers, names = [lookup.answer for lookup in lookups], kept.names
+    keys, order = [*_BLOCK, "shard"], [name for name in ("event_time", "tick_id") if name in names]
+    reach = max(max(lookup.before, lookup.after) for lookup in lookups)
+    befores, (_, after) = [_sight(lookup)[0] for lookup in lookups], _sight(*lookups)
 
-    def extend(groups: pa.Table) -> Iterator[pa.Table]:
+    def extend(groups: pa.Table) -> pa.Table:
         asking = groups.filter(groups["asks"])
-        if not asking.num_rows:
-            return
         result = {name: asking[name] for name in names}
         for index, answer in enumerate(answers):
             serves = pc.is_in(groups["serves"], pa.array([_EVERY_LOOKUP, index], pa.int32()))
             result |= answer(asking, groups.filter(serves))
-        yield pa.table(result)
-
+        return pa.table(result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in _answerable_bundles(batches, befores, after):
+            if pc.any(bundle["asks"]).as_py():
+                needed = bundle.drop_columns(["lane", "turn"])
+                yield from extend(on_one_clock(needed, keys, order, reach)).to_batches(BUNDLE_ROWS)
+
+    ship_code_with_tasks()
+    # A tick that only asks takes its turn behind all its material, so it never has to wait.
+    delay = F.when(F.col("serves") == _NO_LOOKUP, after + SECOND).otherwise(0)
+    turn = floor_div(F.unix_micros("event_time") + delay, SECOND)
+    # Lane and turn fit into one number, which Spark sorts by radix. Groups may share a lane.
+    lane = F.pmod(F.xxhash64(*keys), F.lit(2**63 // _TURNS_PER_LANE))
     added = StructType.fromDDL(", ".join(lookup.columns for lookup in lookups))
-    return apply_on_one_clock(
-        _with_shards(rows, crowded),
-        extend,
-        StructType(kept.fields + added.fields),
-        keys=[*_BLOCK, "shard"],
-        order=[name for name in ("event_time", "tick_id") if name in names],
-        reach=max(max(lookup.before, lookup.after) for lookup in lookups),
+    return (
+        _with_shards(rows, crowded)
+        .repartition(*keys)
+        .withColumns({"lane": lane, "turn": turn})
+        .sortWithinPartitions(F.col("lane") * _TURNS_PER_LANE + F.col("turn"))
+        .mapInArrow(run, StructType(kept.fields + added.fields))
     )
+
+
+def _answerable_bundles(
+    batches: Iterator[pa.RecordBatch], befores: Sequence[int], after: int
+) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``lane`` and ``turn`` into tables that overlap by the reach.
+
+    Each tick ``asks`` in exactly one table, which holds all its material.
+    """
+    # Indexed by "serves", whose two negative values count from the end.
+    look_back = np.array([*befores, 0, max(befores)])
+    waiting, missing = [], BUNDLE_ROWS
+    for batch in batches:
+        waiting.append(batch)
+        missing -= batch.num_rows
+        if missing > 0:
+            continue
+        rows = pa.Table.from_batches(waiting)
+        lanes, times, asks, serves = (
+            column(rows, name) for name in ("lane", "event_time", "asks", "serves")
+        )
+        # Only the last lane can go on, and all its material before the last turn has come.
+        goes_on, ready_before = lanes == lanes[-1], rows["turn"][-1].as_py() * SECOND - after
+        waits = goes_on & (times >= ready_before)
+        yield _with_asks(rows, asks & ~waits)
+
+        in_reach = times >= ready_before - SECOND - look_back[serves]
+        rows = _with_asks(rows, asks & waits).filter(goes_on & in_reach & (serves != _NO_LOOKUP))
+        # A third of the next table is new, which keeps the work linear however much is carried.
+        waiting, missing = rows.to_batches(), max(BUNDLE_ROWS, rows.num_rows // 2)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _with_asks(rows: pa.Table, asks: np.ndarray) -> pa.Table:
+    index = rows.schema.get_field_index("asks")
+    return rows.set_column(index, rows.field(index), pa.array(asks))

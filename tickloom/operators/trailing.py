@@ -46,10 +46,14 @@ def trailing_windows(
         ends, end_of_tick = np.unique(step_starts(asking), return_inverse=True)
         windows = merge_ranges(steps, *window_ranges(starts, ends, horizons))
 
+        def moment(name: str) -> np.ndarray:
+            return windows.statistic(name).take(end_of_tick, axis=1)
+
+        # If this called itself, the cycle would keep all these arrays until a garbage collection.
         def per_tick(name: str) -> np.ndarray:
             if name != "z":
-                return windows.statistic(name).take(end_of_tick, axis=1)
-            distance, deviation = column(asking, "price") - per_tick("avg"), per_tick("std")
+                return moment(name)
+            distance, deviation = column(asking, "price") - moment("avg"), moment("std")
             return distance / np.where(deviation > 0, deviation, np.nan)
 
         return {
