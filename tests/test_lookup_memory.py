@@ -18,11 +18,15 @@ from tickloom.horizons import STANDARD
 from tickloom.operators.arrays import BUNDLE_ROWS, on_one_clock
 from tickloom.operators.lookahead import first_moves
 from tickloom.operators.lookups import look_around
-from tickloom.operators.trailing import trailing_windows
+from tickloom.operators.trailing import previous_tick, trailing_windows
 
 # What each job looks up, and a span of time that lies within one of its blocks.
 LOOKUPS = {
     "zscore_vs_next_move": ([trailing_windows(STANDARD, on_grid=True), first_moves()], 6 * HOUR),
+    "next_move_classifier": (
+        [trailing_windows(STANDARD, ["count", "z"]), previous_tick(HOUR), first_moves()],
+        6 * HOUR,
+    ),
 }
 EXACT_JOBS = [
     "higher_lower_backfill",
