@@ -13,10 +13,10 @@ from tests.compare import assert_same_rows, run_sql
 from tests.conftest import TINY_TASKS, with_settings
 from tickloom.catalog import jobs
 from tickloom.definitions import definition
-from tickloom.functions.times import HOUR, SECOND
-from tickloom.horizons import STANDARD
+from tickloom.functions.times import HOUR, MINUTE, SECOND
+from tickloom.horizons import STANDARD, Horizons
 from tickloom.operators.arrays import BUNDLE_ROWS, on_one_clock
-from tickloom.operators.lookahead import first_moves
+from tickloom.operators.lookahead import first_moves, later_prices
 from tickloom.operators.lookups import look_around
 from tickloom.operators.trailing import previous_tick, trailing_windows
 
@@ -27,12 +27,20 @@ LOOKUPS = {
         [trailing_windows(STANDARD, ["count", "z"]), previous_tick(HOUR), first_moves()],
         6 * HOUR,
     ),
+    "zscore_forward_returns": (
+        [
+            trailing_windows(Horizons.parse(["5m"], "10s"), on_grid=True),
+            later_prices([10 * SECOND, MINUTE, 5 * MINUTE]),
+        ],
+        HOUR,
+    ),
 }
 EXACT_JOBS = [
     "higher_lower_backfill",
     "higher_lower_unbounded",
     "rising_chains",
     "spread_zscore_to_busiest",
+    "zscore_forward_returns",
     "zscore_vs_next_move",
 ]
 
