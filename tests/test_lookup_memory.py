@@ -19,6 +19,7 @@ from tickloom.operators.arrays import BUNDLE_ROWS, on_one_clock
 from tickloom.operators.lookahead import first_moves, later_prices
 from tickloom.operators.lookups import look_around
 from tickloom.operators.trailing import previous_tick, trailing_windows
+from tickloom.plans.models.next_move import PACE_HORIZONS
 
 # What each job looks up, and a span of time that lies within one of its blocks.
 LOOKUPS = {
@@ -34,6 +35,10 @@ LOOKUPS = {
         ],
         HOUR,
     ),
+    "wait_time_model": (
+        [trailing_windows(PACE_HORIZONS, ["count", "z"]), previous_tick(5 * MINUTE), first_moves()],
+        30 * MINUTE,
+    ),
 }
 EXACT_JOBS = [
     "higher_lower_backfill",
