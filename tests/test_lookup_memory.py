@@ -39,6 +39,7 @@ LOOKUPS = {
         [trailing_windows(PACE_HORIZONS, ["count", "z"]), previous_tick(5 * MINUTE), first_moves()],
         30 * MINUTE,
     ),
+    "zscore_trailing_per_tick": ([trailing_windows(STANDARD)], 6 * HOUR),
 }
 EXACT_JOBS = [
     "higher_lower_backfill",
@@ -46,6 +47,7 @@ EXACT_JOBS = [
     "rising_chains",
     "spread_zscore_to_busiest",
     "zscore_forward_returns",
+    "zscore_trailing_per_tick",
     "zscore_vs_next_move",
 ]
 
