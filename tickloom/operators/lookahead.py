@@ -1,5 +1,6 @@
 """Lookups into each tick's future: the next higher price, lower price or later price."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -8,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import SECOND
+from tickloom.functions.times import SECOND, order_key
 from tickloom.operators.arrays import column, pick
 from tickloom.operators.groups import task_count
 from tickloom.operators.lookups import Answers, Lookup
-from tickloom.operators.resampling import last_per_instant
+from tickloom.operators.resampling import last_per_instant, last_per_stretch
 
 LOOK_AHEAD = 20 * SECOND
 # A lower price is a higher one with the sign turned.
@@ -77,16 +78,28 @@ def possible_matches(ticks: DataFrame) -> DataFrame:
     No other tick can be anyone's first match. Repeated prices go before the shuffle, and the filter
     runs on slices of an instant first, so a huge instant is thinned before it meets in one task.
     """
+    prices = ticks.groupBy("event_time", "symbol", "price").agg(F.min("tick_id").alias("tick_id"))
+    return _record_setters(prices, ["event_time", "symbol"])
+
+
+def _matches_per_stretch(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`possible_matches`, for ticks that look into a group from before it."""
+    prices = ticks.groupBy(*keys, "price").agg(
+        F.min("event_time").alias("event_time"),
+        F.min_by("tick_id", order_key("event_time", "tick_id")).alias("tick_id"),
+    )
+    return _record_setters(prices, keys)
 
-    def record_setters(rows: DataFrame, *slices: Column) -> DataFrame:
-        in_instant = Window.partitionBy("event_time", "symbol", *slices).orderBy("tick_id")
-        earlier = in_instant.rowsBetween(Window.unboundedPreceding, -1)
+
+def _record_setters(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def thinned(rows: DataFrame, *slices: Column) -> DataFrame:
+        in_group = Window.partitionBy(*keys, *slices).orderBy("event_time", "tick_id")
+        earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
         covered = F.col("price").between(F.min("price").over(earlier), F.max("price").over(earlier))
         return rows.withColumn("covered", covered).where("covered IS NOT TRUE").drop("covered")
 
-    prices = ticks.groupBy("event_time", "symbol", "price").agg(F.min("tick_id").alias("tick_id"))
-    slice_ = F.pmod(F.xxhash64("tick_id"), F.lit(task_count(ticks.sparkSession)))
-    return record_setters(record_setters(prices, slice_))
+    slice_ = F.pmod(F.xxhash64("tick_id"), F.lit(task_count(prices.sparkSession)))
+    return thinned(thinned(prices, slice_))
 
 
 def first_moves(reach: int | None = LOOK_AHEAD) -> Lookup:
@@ -96,8 +109,14 @@ def first_moves(reach: int | None = LOOK_AHEAD) -> Lookup:
     without a match. Among matches at one instant the lowest ``tick_id`` wins.
     """
     schema = ", ".join(f"{name}_tick_id bigint, {name}_wait_us bigint" for name in DIRECTIONS)
-    answer = partial(find_moves, reach=reach)
-    return Lookup(answer, schema, possible_matches, after=reach or 0, whole_block=reach is None)
+    return Lookup(
+        partial(find_moves, reach=reach),
+        schema,
+        possible_matches,
+        after=reach or 0,
+        whole_block=reach is None,
+        outline=_matches_per_stretch,
+    )
 
 
 def window_seconds(direction: str, reach: int = LOOK_AHEAD) -> Column:

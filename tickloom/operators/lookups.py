@@ -4,13 +4,18 @@ A self-join on a time range would pair each tick with every tick in reach. Here
 shuffled once, into blocks of time that overlap by that reach, and any number of lookups are
 answered from each block's sorted arrays.
 
-Within a block a row ``asks``, or ``serves`` as material for the answers, or both. The asking ticks
-of a crowded block are dealt out over shards, and each shard gets a condensed copy of the material.
+Within a block a row ``asks``, or ``serves`` as material for the answers, or both.
+
+A busy block is split by ``phase``, a tick's place within a period that divides every window. A
+window thus begins and ends in the same phase, and what lies between in other phases is needed only
+in outline. If a burst leaves a group crowded, its asking ticks are dealt out over shards, and each
+shard gets a condensed copy of the material.
 
 Spark sorts each block by time. A task answers its ticks a bundle at a time and keeps only the
 material that is still in reach, so its memory does not follow the size of a block.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,12 +34,15 @@ from tickloom.session import ship_code_with_tasks
 Answers = dict[str, pa.Array | pa.ChunkedArray]
 
 _BLOCK = ["symbol", "block"]
+_PHASE = [*_BLOCK, "phase"]
 # Values of "serves" besides the position of the one lookup that a condensed row is made for.
 _EVERY_LOOKUP, _NO_LOOKUP = -1, -2
 
 _REACHES_PER_BLOCK = 6
 # While it is in reach, a row and its working arrays weigh as much as this many plain rows.
 _WEIGHT_IN_REACH = 10
+# Ticks never fall quite evenly, so a block gets this many times the phases that would just do.
+_PHASE_SLACK = 1.25
 # Longer than any span of time, yet safe to add to a time or to take from it twice.
 _FOREVER = 2**61
 # More than there are seconds between any two timestamps.
@@ -49,6 +57,10 @@ class Lookup:
     and ``tick_id``. ``condense`` reduces ticks to few rows per instant that give the same answers.
     ``asking`` may be any part of a block's ticks. ``answering`` holds at least what lies in their
     reach, or with ``whole_block`` all the material of their block.
+
+    ``outline(ticks, keys)`` reduces each group, an unbroken stretch of time, to few rows that give
+    the same answers to ticks outside it. It may rely on no multiple of ``period`` falling within
+    the stretch, whether counted from the asking tick or from the epoch.
     """
 
     answer: Callable[[pa.Table, pa.Table], Answers]
@@ -57,6 +69,8 @@ class Lookup:
     before: int = 0
     after: int = 0
     whole_block: bool = False
+    outline: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+    period: int = 0
 
 
 def block_length(reach: int) -> int:
@@ -73,32 +87,34 @@ def look_around(
     """
     before, after = max(each.before for each in lookups), max(each.after for each in lookups)
     block = block or block_length(before + after)
+    copies = overlapping_blocks(ticks, "event_time", block=block, before=before, after=after)
+    rows = copies.withColumnRenamed("at_home", "asks").withColumn("serves", F.lit(_EVERY_LOOKUP))
+    if not may_crowd:
+        return _answer(rows, _BLOCK, lookups, ticks.schema)
 
-    def material(rows: DataFrame, serves: int) -> DataFrame:
-        copies = overlapping_blocks(rows, "event_time", block=block, before=before, after=after)
-        roles = {"asks": F.col("at_home") & (serves == _EVERY_LOOKUP), "serves": F.lit(serves)}
-        return copies.withColumns(roles).drop("at_home")
-
-    placed = ticks.withColumn("block", period_index("event_time", block))
     held = _most_in_reach(lookups, block) * _WEIGHT_IN_REACH
-    too_dense = held > max_group_rows(ticks.sparkSession)
-    crowded = crowded_groups(placed, _BLOCK, also=too_dense) if may_crowd else None
-    if crowded is None:
-        return _answer(material(ticks, _EVERY_LOOKUP), lookups, ticks.schema, crowded)
-
-    dense = placed.join(crowded, _BLOCK, "semi")
-    rows = material(placed.join(crowded, _BLOCK, "anti"), _EVERY_LOOKUP)
-    rows = rows.unionByName(_only_asking(dense))
-    for index, lookup in enumerate(lookups):
-        rows = rows.unionByName(material(lookup.condense(dense), index), allowMissingColumns=True)
-    return _answer(rows, lookups, ticks.schema, crowded)
+    group, material = _BLOCK, []
+    if all(each.outline and not each.whole_block for each in lookups):
+        busy = crowded_groups(rows, _BLOCK, size=held)
+        if busy is None:
+            return _answer(rows, _BLOCK, lookups, ticks.schema)
+        group, (rows, material) = _PHASE, _in_phases(rows, busy, lookups)
+
+    crowded = crowded_groups(rows, group, also=held > max_group_rows(ticks.sparkSession))
+    if crowded is not None:
+        dense = rows.join(crowded, group, "semi")
+        rows = rows.join(crowded, group, "anti").unionByName(_only_asking(dense.where("asks")))
+        material += _condensed(dense, group, lookups)
+    for more in material:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return _answer(rows, group, lookups, ticks.schema, crowded)
 
 
 def look_up(asking: DataFrame, answering: DataFrame, lookup: Lookup) -> DataFrame:
     """Answer ticks from the already condensed rows with the same ``symbol`` and ``block``."""
-    material = answering.withColumns({"asks": F.lit(False), "serves": F.lit(_EVERY_LOOKUP)})
+    material = _only_serving(answering, _EVERY_LOOKUP)
     rows = _only_asking(asking).unionByName(material, allowMissingColumns=True)
-    return _answer(rows, [lookup], asking.schema, crowded_groups(asking, _BLOCK))
+    return _answer(rows, _BLOCK, [lookup], asking.schema, crowded_groups(asking, _BLOCK))
 
 
 def _sight(*lookups: Lookup) -> tuple[int, int]:
@@ -113,28 +129,65 @@ def _most_in_reach(lookups: Sequence[Lookup], block: int) -> Column:
     parts = min(block // (sum(_sight(*lookups)) or 1), _REACHES_PER_BLOCK)
     if parts < 2:
         return F.count("*")
-    part = F.floor(F.pmod(F.unix_micros("event_time"), F.lit(block)) / block * parts)
-    return F.greatest(*(F.count_if(part == number) for number in range(parts)))
+    part = F.floor((F.unix_micros("event_time") - F.col("block") * block) / block * parts)
+    # The copies from the two neighbouring blocks make a part each.
+    return F.greatest(*(F.count_if(part == number) for number in range(-1, parts + 1)))
+
+
+def _in_phases(
+    rows: DataFrame, busy: DataFrame, lookups: Sequence[Lookup]
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows with their ``phase``, and per lookup the outlines that each phase needs."""
+    period = math.gcd(*(each.period for each in lookups)) or max(*_sight(*lookups), SECOND)
+    wanted = F.ceil(F.col("shards") * _PHASE_SLACK)
+    rows = rows.join(busy, _BLOCK, "left").withColumn("phases", F.coalesce(wanted, F.lit(1)))
+    place = F.pmod(F.unix_micros("event_time"), F.lit(period))
+    rows = rows.withColumn("phase", floor_div(place * F.col("phases"), period))
+
+    split = rows.where("shards IS NOT NULL").withColumn("lap", period_index("event_time", period))
+    others = F.explode(F.expr("array_remove(sequence(0, phases - 1), phase)"))
+    outlines = (each.outline(split, [*_PHASE, "phases", "lap"]) for each in lookups)
+    return rows.drop("shards", "phases"), [
+        _only_serving(outline.withColumn("phase", others).drop("phases", "lap"), index)
+        for index, outline in enumerate(outlines)
+    ]
+
+
+def _condensed(rows: DataFrame, group: Sequence[str], lookups: Sequence[Lookup]) -> list[DataFrame]:
+    """Per lookup the condensed material. Groups overlap, so each passes for a symbol of its own."""
+    series = rows.select(F.struct(*group).alias("symbol"), *rows.drop(*group).columns)
+    return [
+        _only_serving(few.select("symbol.*", *few.drop("symbol").columns), index)
+        for index, few in enumerate(each.condense(series) for each in lookups)
+    ]
 
 
 def _only_asking(ticks: DataFrame) -> DataFrame:
     return ticks.withColumns({"asks": F.lit(True), "serves": F.lit(_NO_LOOKUP)})
 
 
-def _with_shards(rows: DataFrame, crowded: DataFrame | None) -> DataFrame:
-    """Send each asking row of a crowded block to one of its shards, and the material to all."""
+def _only_serving(rows: DataFrame, serves: int) -> DataFrame:
+    return rows.withColumns({"asks": F.lit(False), "serves": F.lit(serves)})
+
+
+def _with_shards(rows: DataFrame, group: Sequence[str], crowded: DataFrame | None) -> DataFrame:
+    """Send each asking row of a crowded group to one of its shards, and the material to all."""
     if crowded is None:
         return rows.withColumn("shard", F.lit(0))
     shards = "IF(asks, array(int(pmod(xxhash64(tick_id), shards))), sequence(0, shards - 1))"
-    counted = rows.join(crowded, _BLOCK, "left").fillna({"shards": 1})
+    counted = rows.join(crowded, group, "left").fillna({"shards": 1})
     return counted.withColumn("shard", F.explode(F.expr(shards))).drop("shards")
 
 
 def _answer(
-    rows: DataFrame, lookups: Sequence[Lookup], kept: StructType, crowded: DataFrame | None
+    rows: DataFrame,
+    group: Sequence[str],
+    lookups: Sequence[Lookup],
+    kept: StructType,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     answers, names = [lookup.answer for lookup in lookups], kept.names
-    keys, order = [*_BLOCK, "shard"], [name for name in ("event_time", "tick_id") if name in names]
+    keys, order = [*group, "shard"], [name for name in ("event_time", "tick_id") if name in names]
     reach = max(max(lookup.before, lookup.after) for lookup in lookups)
     befores, (_, after) = [_sight(lookup)[0] for lookup in lookups], _sight(*lookups)
 
@@ -160,7 +213,7 @@ def _answer(
     lane = F.pmod(F.xxhash64(*keys), F.lit(2**63 // _TURNS_PER_LANE))
     added = StructType.fromDDL(", ".join(lookup.columns for lookup in lookups))
     return (
-        _with_shards(rows, crowded)
+        _with_shards(rows, group, crowded)
         .repartition(*keys)
         .withColumns({"lane": lane, "turn": turn})
         .sortWithinPartitions(F.col("lane") * _TURNS_PER_LANE + F.col("turn"))

@@ -1,5 +1,7 @@
 """Turning irregular ticks into closes, returns and spans of time during which a price stood."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def last_per_instant(ticks: DataFrame) -> DataFrame:
     )
 
 
+def last_per_stretch(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last tick of each group, by ``event_time`` and then ``tick_id``."""
+    return ticks.groupBy(*keys).agg(
+        F.max("event_time").alias("event_time"),
+        F.max_by("tick_id", order_key("event_time", "tick_id")).alias("tick_id"),
+        last_price().alias("price"),
+    )
+
+
 def closing_prices(ticks: DataFrame, length: int) -> DataFrame:
     """Per symbol and period that has a tick: its ``period_start`` and ``close``."""
     period = floor_time("event_time", length).alias("period_start")

@@ -1,5 +1,6 @@
 """Lookups into each tick's past: the statistics of trailing windows, and the price before it."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,7 +13,7 @@ from tickloom.functions.times import floor_time
 from tickloom.horizons import Horizons
 from tickloom.operators.arrays import column, nan_as_null, pick
 from tickloom.operators.lookups import Answers, Lookup
-from tickloom.operators.resampling import last_per_instant
+from tickloom.operators.resampling import last_per_instant, last_per_stretch
 from tickloom.operators.summaries import (
     Summaries,
     labelled,
@@ -62,8 +63,20 @@ def trailing_windows(
             for name, values in labelled(statistic, per_tick(statistic), horizons.labels).items()
         }
 
-    schema = labelled_schema(statistics, horizons.labels)
-    return Lookup(look_back, schema, per_step, before=horizons.longest.duration + step - 1)
+    return Lookup(
+        look_back,
+        labelled_schema(statistics, horizons.labels),
+        per_step,
+        before=horizons.longest.duration + step - 1,
+        outline=_summary_per_stretch,
+        period=step if on_grid else math.gcd(*(horizon.duration for horizon in horizons)),
+    )
+
+
+def _summary_per_stretch(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    start = F.min("event_time").alias("event_time")
+    summaries = ticks.groupBy(*keys).agg(start, *summarise("price"))
+    return summaries.withColumnRenamed("mean", "price").withColumn("tick_id", F.lit(0))
 
 
 def _as_summaries(rows: pa.Table) -> Summaries:
@@ -87,4 +100,4 @@ def previous_tick(reach: int) -> Lookup:
         }
 
     schema = "previous_price double, previous_time timestamp"
-    return Lookup(look_back, schema, last_per_instant, before=reach)
+    return Lookup(look_back, schema, last_per_instant, before=reach, outline=last_per_stretch)
