@@ -134,5 +134,11 @@ def later_prices(leads: Sequence[int]) -> Lookup:
             prices[f"later_{lead}"] = pick(answering, "price", np.where(stop > first, stop - 1, -1))
         return prices
 
-    schema = ", ".join(f"later_{lead} double" for lead in leads)
-    return Lookup(look_ahead, schema, last_per_instant, after=max(leads))
+    return Lookup(
+        look_ahead,
+        ", ".join(f"later_{lead} double" for lead in leads),
+        last_per_instant,
+        after=max(leads),
+        outline=last_per_stretch,
+        period=math.gcd(*leads),
+    )
