@@ -18,6 +18,7 @@ from tickloom.operators.lookups import look_around
 JOBS = [
     "next_move_classifier",
     "zscore_forward_returns",
+    "wait_time_model",
 ]
 
 
