@@ -69,3 +69,30 @@ def test_splitting_blocks_by_phase_changes_nothing(spark, job):
     )
     assert whole.num_rows == ticks.num_rows
     assert_same_rows(split, whole)
+
+
+def most_held(spark, lookups, count, micros, price):
+    """The most rows of one group that any lookup reads at once, on ticks made from their ``id``."""
+
+    def with_size(lookup, name):
+        def answer(asking, answering):
+            size = np.bincount(column(answering, "group")).max(initial=0)
+            return lookup.answer(asking, answering) | {name: pa.repeat(size, asking.num_rows)}
+
+        return replace(lookup, answer=answer, columns=f"{lookup.columns}, {name} bigint")
+
+    ticks = spark.range(count).select(F.col("id"), F.lit("A"), F.timestamp_micros(micros), price)
+    ticks = ticks.toDF("tick_id", "symbol", "event_time", "price")
+    sizes = [f"size_{number}" for number in range(len(lookups))]
+    answered = look_around(ticks, *map(with_size, lookups, sizes))
+    rows, *largest = answered.agg(F.count("*"), *map(F.max, sizes)).first()
+    assert rows == count
+    return max(largest)
+
+
+@pytest.mark.parametrize("beats", [1, 10])
+@pytest.mark.parametrize("job", ["wait_time_model", "zscore_trailing_per_tick"])
+def test_ticks_that_come_on_a_beat_are_never_held_together(spark, job, beats):
+    number, count = F.col("id"), 6 * BUNDLE_ROWS
+    micros = number % beats * 30 * SECOND + number
+    assert most_held(spark, LOOKUPS[job][0], count, micros, number % 7 + 1.0) <= 3 * BUNDLE_ROWS

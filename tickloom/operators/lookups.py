@@ -8,8 +8,9 @@ Within a block a row ``asks``, or ``serves`` as material for the answers, or bot
 
 A busy block is split by ``phase``, a tick's place within a period that divides every window. A
 window thus begins and ends in the same phase, and what lies between in other phases is needed only
-in outline. If a burst leaves a group crowded, its asking ticks are dealt out over shards, and each
-shard gets a condensed copy of the material.
+in outline. The period is cut so that phases carry equal loads. If repeated instants leave a group
+crowded, its asking ticks are dealt out over shards, and each shard gets a condensed copy of the
+material.
 
 Spark sorts each block by time. A task answers its ticks a bundle at a time and keeps only the
 material that is still in reach, so its memory does not follow the size of a block.
@@ -22,14 +23,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import MINUTE, SECOND, floor_div, period_index
 from tickloom.operators.arrays import BUNDLE_ROWS, column, on_one_clock
-from tickloom.operators.groups import crowded_groups, max_group_rows, overlapping_blocks
+from tickloom.operators.groups import (
+    broadcast_if_small,
+    crowded_groups,
+    max_group_rows,
+    overlapping_blocks,
+)
 from tickloom.session import ship_code_with_tasks
+from tickloom.sources.scratch import materialize
 
 Answers = dict[str, pa.Array | pa.ChunkedArray]
 
@@ -93,14 +100,18 @@ def look_around(
         return _answer(rows, _BLOCK, lookups, ticks.schema)
 
     held = _most_in_reach(lookups, block) * _WEIGHT_IN_REACH
-    group, material = _BLOCK, []
+    limit = max_group_rows(ticks.sparkSession)
     if all(each.outline and not each.whole_block for each in lookups):
         busy = crowded_groups(rows, _BLOCK, size=held)
         if busy is None:
             return _answer(rows, _BLOCK, lookups, ticks.schema)
-        group, (rows, material) = _PHASE, _in_phases(rows, busy, lookups)
+        phases = _even_phases(rows.join(busy, _BLOCK, "semi"), held, lookups)
+        group, (rows, material) = _PHASE, _in_phases(rows, phases, lookups)
+        crowded = crowded_groups(phases, group, also=F.sum("held") > limit, size=F.sum("ticks"))
+    else:
+        group, material = _BLOCK, []
+        crowded = crowded_groups(rows, group, also=held > limit)
 
-    crowded = crowded_groups(rows, group, also=held > max_group_rows(ticks.sparkSession))
     if crowded is not None:
         dense = rows.join(crowded, group, "semi")
         rows = rows.join(crowded, group, "anti").unionByName(_only_asking(dense.where("asks")))
@@ -134,22 +145,63 @@ def _most_in_reach(lookups: Sequence[Lookup], block: int) -> Column:
     return F.greatest(*(F.count_if(part == number) for number in range(-1, parts + 1)))
 
 
+def _period(lookups: Sequence[Lookup]) -> int:
+    return math.gcd(*(each.period for each in lookups)) or max(*_sight(*lookups), SECOND)
+
+
+def _place(period: int) -> Column:
+    return F.pmod(F.unix_micros("event_time"), F.lit(period))
+
+
+def _even_phases(rows: DataFrame, held: Column, lookups: Sequence[Lookup]) -> DataFrame:
+    """Each block's phases: the place where a ``phase`` begins, its ``ticks`` and its ``held``.
+
+    Ticks that are polled on a beat crowd at a few places, so the period is cut by load.
+    """
+    limit, period = max_group_rows(rows.sparkSession), _period(lookups)
+    # A slot is so narrow that its distinct instants in reach fit into the slack of a phase.
+    spare_rows = (limit - limit / _PHASE_SLACK) / _WEIGHT_IN_REACH
+    width = max(int(spare_rows * period / max(sum(_sight(*lookups)), period)), 1)
+    slot = (floor_div(_place(period), width) * width).alias("slot")
+    slots = rows.groupBy(*_BLOCK, slot).agg(F.count("*").alias("ticks"), held.alias("held"))
+
+    in_block = Window.partitionBy(*_BLOCK)
+    total = F.sum("held").over(in_block)
+    earlier = F.sum("held").over(in_block.orderBy("slot")) - F.col("held")
+    wanted = F.ceil(F.ceil(total / limit) * _PHASE_SLACK)
+    return materialize(
+        slots.withColumn("number", F.floor(earlier * wanted / total))
+        .groupBy(*_BLOCK, "number")
+        .agg(F.min("slot").alias("phase"), *(F.sum(name).alias(name) for name in ("ticks", "held")))
+    )
+
+
 def _in_phases(
-    rows: DataFrame, busy: DataFrame, lookups: Sequence[Lookup]
+    rows: DataFrame, phases: DataFrame, lookups: Sequence[Lookup]
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """The rows with their ``phase``, and per lookup the outlines that each phase needs."""
-    period = math.gcd(*(each.period for each in lookups)) or max(*_sight(*lookups), SECOND)
-    wanted = F.ceil(F.col("shards") * _PHASE_SLACK)
-    rows = rows.join(busy, _BLOCK, "left").withColumn("phases", F.coalesce(wanted, F.lit(1)))
-    place = F.pmod(F.unix_micros("event_time"), F.lit(period))
-    rows = rows.withColumn("phase", floor_div(place * F.col("phases"), period))
-
-    split = rows.where("shards IS NOT NULL").withColumn("lap", period_index("event_time", period))
-    others = F.explode(F.expr("array_remove(sequence(0, phases - 1), phase)"))
-    outlines = (each.outline(split, [*_PHASE, "phases", "lap"]) for each in lookups)
-    return rows.drop("shards", "phases"), [
-        _only_serving(outline.withColumn("phase", others).drop("phases", "lap"), index)
-        for index, outline in enumerate(outlines)
+    """The rows with their ``phase``, and per lookup what each phase needs of the others."""
+    period = _period(lookups)
+    cuts = phases.groupBy(*_BLOCK).agg(F.sort_array(F.collect_list("phase")).alias("phases"))
+    most = cuts.agg(F.max(F.size("phases"))).first()[0]
+    cuts = broadcast_if_small(cuts, F.size("phases"))
+
+    # A binary search for the last phase that begins at or before the tick's place.
+    rows = rows.join(cuts, _BLOCK, "left").withColumn("phase", F.lit(0))
+    for level in reversed(range((most - 1).bit_length())):
+        begun = F.get("phases", F.col("phase") + (1 << level)) <= _place(period)
+        rows = rows.withColumn("phase", F.col("phase") + F.when(begun, 1 << level).otherwise(0))
+    rows = rows.withColumn("phase", F.expr("nvl(get(phases, phase), 0)"))
+
+    split = rows.where("phases IS NOT NULL").withColumn("lap", period_index("event_time", period))
+    others = F.explode(F.expr("array_remove(phases, phase)"))
+
+    def needed(lookup: Lookup) -> DataFrame:
+        outlines = lookup.outline(split, [*_PHASE, "lap"])
+        return outlines.join(cuts, _BLOCK).withColumn("phase", others)
+
+    return rows.drop("phases"), [
+        _only_serving(needed(lookup).drop("phases", "lap"), index)
+        for index, lookup in enumerate(lookups)
     ]
 
 
