@@ -13,6 +13,7 @@ from tests.test_lookup_memory import LOOKUPS
 from tickloom.functions.times import SECOND
 from tickloom.operators.arrays import BUNDLE_ROWS, column
 from tickloom.operators.groups import MAX_GROUP_ROWS_SETTING
+from tickloom.operators.lookahead import first_moves
 from tickloom.operators.lookups import look_around
 
 JOBS = [
@@ -96,3 +97,33 @@ def test_ticks_that_come_on_a_beat_are_never_held_together(spark, job, beats):
     number, count = F.col("id"), 6 * BUNDLE_ROWS
     micros = number % beats * 30 * SECOND + number
     assert most_held(spark, LOOKUPS[job][0], count, micros, number % 7 + 1.0) <= 3 * BUNDLE_ROWS
+
+
+@pytest.mark.parametrize("step", [1.0, -1.0], ids=["rising", "falling"])
+def test_a_steady_trend_is_never_held_whole(spark, step):
+    lookups, count = LOOKUPS["wait_time_model"][0], 6 * BUNDLE_ROWS
+    micros, price = F.col("id") * (20 * SECOND // count), F.col("id") * step + count
+    assert most_held(spark, lookups, count, micros, price) <= 3 * BUNDLE_ROWS
+
+
+@pytest.mark.parametrize("reach", [20 * SECOND, 70 * SECOND])
+def test_first_moves_are_found_across_phases_in_trends(spark, reach):
+    random, count = np.random.default_rng(11), 6_000
+    # Falls, rises and standstills of several speeds, with shared instants and a few misprints.
+    trends = np.repeat(random.choice([-9, -1, 0, 1, 9], 30), count // 30)
+    times = np.sort(random.integers(-1_000, 1_000, count)) * (SECOND // 10)
+    ticks = pa.table(
+        {
+            "tick_id": random.permutation(count) - count // 2,
+            "symbol": random.choice(["A", "B"], count, p=[0.8, 0.2]),
+            "event_time": pa.array(times, pa.timestamp("us", "UTC")),
+            "price": (60_000.0 + trends.cumsum()) * random.choice([1, 10], count, p=[0.999, 0.001]),
+        }
+    )
+    lookups = [*LOOKUPS["wait_time_model"][0][:-1], first_moves(reach)]
+    split, whole = (
+        look_around(session.createDataFrame(ticks), *lookups).toArrow()
+        for session in (with_settings(spark, {MAX_GROUP_ROWS_SETTING: "2000"}), spark)
+    )
+    assert whole.num_rows == count
+    assert_same_rows(split, whole)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import SECOND, order_key
+from tickloom.functions.times import SECOND, micros_between, order_key, period_index
 from tickloom.operators.arrays import column, pick
 from tickloom.operators.groups import task_count
 from tickloom.operators.lookups import Answers, Lookup
@@ -82,13 +82,66 @@ def possible_matches(ticks: DataFrame) -> DataFrame:
     return _record_setters(prices, ["event_time", "symbol"])
 
 
-def _matches_per_stretch(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`possible_matches`, for ticks that look into a group from before it."""
-    prices = ticks.groupBy(*keys, "price").agg(
+def _prices_per_stretch(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first tick of each group at each price, and the ``last_time`` of that price."""
+    return ticks.groupBy(*keys, "price").agg(
         F.min("event_time").alias("event_time"),
         F.min_by("tick_id", order_key("event_time", "tick_id")).alias("tick_id"),
+        F.max("event_time").alias("last_time"),
+    )
+
+
+def _matches_beyond_stretch(
+    prices: DataFrame, series: Sequence[str], stretch: Sequence[str], reach: int
+) -> DataFrame:
+    """For each price of a stretch, the first higher and the first lower tick after that stretch.
+
+    A price is sent to the one stretch that first passes it. So a stretch gets at most two ticks
+    per price of its own, however many new highs and lows are in reach.
+    """
+    levels = prices.select(
+        *series,
+        F.struct(*stretch).alias("stretch"),
+        F.struct("event_time", "tick_id", "price").alias("tick"),
+        "last_time",
+        F.explode(F.lit(list(DIRECTIONS.values()))).alias("sign"),
+    )
+    levels, keys = levels.withColumn("level", F.expr("sign * tick.price")), [*series, "sign"]
+    asked = (
+        levels.join(_passing_stretches(levels, keys, reach), [*keys, "stretch"])
+        .where("level < top AND (passed IS NULL OR level >= passed)")
+        .selectExpr(*keys, "later AS stretch", "level", "stretch AS asker")
+    )
+    # An asked level has no tick, so it sorts ahead of an equal price and sees only higher ones.
+    from_top = Window.partitionBy(*keys, "stretch").orderBy(F.desc("level"), "tick")
+    match = F.min("tick").over(from_top.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        asked.unionByName(levels.drop("last_time"), allowMissingColumns=True)
+        .withColumn("match", match)
+        .where("asker IS NOT NULL")
+        .select(*series, "asker.*", "match.*")
+        .distinct()
+    )
+
+
+def _passing_stretches(levels: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Per stretch, each ``later`` one in reach whose ``top`` exceeds what others had ``passed``."""
+    spans = levels.groupBy(*keys, "stretch").agg(
+        F.min("tick.event_time").alias("start"),
+        F.max("last_time").alias("end"),
+        F.max("level").alias("top"),
+    )
+    near = F.explode(F.array(period_index("end", reach), period_index("end", reach) + 1))
+    earlier = spans.select(*keys, "stretch", "end", near.alias("near"))
+    later = spans.withColumnRenamed("stretch", "later").drop("end")
+    in_turn = Window.partitionBy(*keys, "stretch").orderBy("start")
+    return (
+        earlier.join(later.withColumn("near", period_index("start", reach)), [*keys, "near"])
+        .where(micros_between("end", "start").between(1, reach))
+        .withColumn("passed", F.max("top").over(in_turn.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("passed IS NULL OR top > passed")
+        .select(*keys, "stretch", "later", "passed", "top")
     )
-    return _record_setters(prices, keys)
 
 
 def _record_setters(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,7 +168,8 @@ def first_moves(reach: int | None = LOOK_AHEAD) -> Lookup:
         possible_matches,
         after=reach or 0,
         whole_block=reach is None,
-        outline=_matches_per_stretch,
+        outline=_prices_per_stretch if reach else None,
+        excerpt=partial(_matches_beyond_stretch, reach=reach),
     )
 
 

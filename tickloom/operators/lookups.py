@@ -68,6 +68,9 @@ class Lookup:
     ``outline(ticks, keys)`` reduces each group, an unbroken stretch of time, to few rows that give
     the same answers to ticks outside it. It may rely on no multiple of ``period`` falling within
     the stretch, whether counted from the asking tick or from the epoch.
+
+    Outlines that can be long need ``excerpt(outlines, series, stretch)``. It picks for each stretch
+    of a series the rows that it needs of the others, and returns them under that stretch's keys.
     """
 
     answer: Callable[[pa.Table, pa.Table], Answers]
@@ -78,6 +81,7 @@ class Lookup:
     whole_block: bool = False
     outline: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
     period: int = 0
+    excerpt: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] | None = None
 
 
 def block_length(reach: int) -> int:
@@ -197,6 +201,8 @@ def _in_phases(
 
     def needed(lookup: Lookup) -> DataFrame:
         outlines = lookup.outline(split, [*_PHASE, "lap"])
+        if lookup.excerpt:
+            return lookup.excerpt(materialize(outlines), _BLOCK, ["phase", "lap"])
         return outlines.join(cuts, _BLOCK).withColumn("phase", others)
 
     return rows.drop("phases"), [
